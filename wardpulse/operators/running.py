@@ -1,0 +1,89 @@
+"""Running totals and extremes over any number of rows, without sorting them in one task.
+
+Rows are scanned within blocks of their order key. Only one total per block goes on to the next
+level, and what precedes a block is joined back to its rows. Blocks follow from the key's value
+alone, so a task that is run again gives the same answer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from wardpulse.operators.timeline import BLOCK_SLOTS, block_of
+
+# Width of a block in a scan over a whole table, and so the most rows in any of its groups.
+FAN_IN = 16_384
+
+
+class Fold(NamedTuple):
+    """An aggregate, and the way to join two of its results of which either may be null."""
+
+    aggregate: Callable[[Column], Column]
+    join: Callable[[Column, Column], Column]
+
+
+TOTAL = Fold(F.sum, lambda a, b: F.coalesce(a + b, a, b))
+HIGHEST = Fold(F.max, F.greatest)
+LOWEST = Fold(F.min, F.least)
+
+
+def with_earlier(
+    rows: DataFrame,
+    name: str,
+    fold: Fold,
+    value: Column,
+    *,
+    keys: Sequence[str],
+    order: str,
+    block_sizes: Sequence[int] = (BLOCK_SLOTS,),
+) -> DataFrame:
+    """Add the fold of ``value`` over all earlier rows with the same keys; null if there are none.
+
+    ``order`` is a whole number that is unique within the keys. ``HIGHEST`` of a struct that begins
+    with the order gives the nearest earlier row. The rows are read twice.
+    """
+    if not block_sizes:
+        return rows.withColumn(name, fold.aggregate(value).over(_earlier(keys, order)))
+
+    block = f"_block{len(block_sizes)}"
+    blocked = rows.withColumn(block, block_of(F.col(order), block_sizes[0]))
+    totals = blocked.groupBy(*keys, block).agg(fold.aggregate(value).alias("_total"))
+    carried = with_earlier(
+        totals, name, fold, F.col("_total"), keys=keys, order=block, block_sizes=block_sizes[1:]
+    )
+    return (
+        blocked.withColumn("_within", fold.aggregate(value).over(_earlier([*keys, block], order)))
+        .join(carried.drop("_total"), [*keys, block])
+        .withColumn(name, fold.join(F.col(name), F.col("_within")))
+        .drop(block, "_within")
+    )
+
+
+def with_earlier_overall(
+    rows: DataFrame, name: str, fold: Fold, value: Column, *, order: str
+) -> DataFrame:
+    """Like ``with_earlier`` for a table without keys.
+
+    The range of ``order`` decides how many levels it takes to get down to about ``FAN_IN`` totals,
+    and only those are scanned in a single task.
+    """
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    span, block_sizes = (high or 0) - (low or 0), []
+    while span >= FAN_IN:
+        span //= FAN_IN
+        block_sizes.append(FAN_IN)
+    return with_earlier(rows, name, fold, value, keys=(), order=order, block_sizes=block_sizes)
+
+
+def with_row_index(rows: DataFrame, order: str) -> DataFrame:
+    """Add ``row_index``: the position from 0, without gaps, by a unique whole-number column."""
+    counted = with_earlier_overall(rows, "row_index", TOTAL, F.lit(1), order=order)
+    return counted.fillna({"row_index": 0})
+
+
+def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
