@@ -1,0 +1,221 @@
+"""Sustained heart-rate alerts from bedside monitors, live or from stored readings."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardpulse.jobs import backfill, merge, prepare
+from wardpulse.jobs.ingest import Ingest
+from wardpulse.jobs.monitor import Monitor, MonitorSettings
+from wardpulse.jobs.status_board import StatusBoard
+from wardpulse.operators.cleaning import usable_readings
+from wardpulse.operators.preparation import SLICE_ROWS, Rota, preparation_summary
+from wardpulse.plans.catalog import all_queries
+from wardpulse.session import open_session
+from wardpulse.settings import IDLE_SECONDS, Condition, Pace
+from wardpulse.sources.feed import stream_feed
+from wardpulse.sources.publish import publish_table
+from wardpulse.sources.schemas import TABLE_SCHEMAS
+from wardpulse.streaming.sinks import run_until_interrupted
+
+Arguments = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wardpulse").setLevel(logging.INFO)
+    try:
+        args.run(open_session(args.master, dict(args.conf)), args)
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="wardpulse", description=__doc__)
+    parser.add_argument("--master", help="Spark master, if not run by spark-submit")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, *options: Callable, **paths: str):
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        for path, meaning in paths.items():
+            sub.add_argument(path, help=meaning)
+        for add_options in options:
+            add_options(sub)
+        return sub
+
+    feed, checkpoint = "folder of CSV files to watch", "folder for the job's progress and state"
+    sheet, stored = "Parquet table or CSV export of the sheet", "Parquet table of stored readings"
+
+    sub = command("monitor", _monitor, _condition_options, _pace_options, feed=feed)
+    sub.add_argument("output", help="folder for the CSV alert feed")
+    sub.add_argument("checkpoint", help=checkpoint)
+    sub.add_argument("--console", action="store_true", help="also print windows and alerts")
+    sub.add_argument("--window-table", help="folder for closed windows (default: in checkpoint)")
+    sub.add_argument("--bridge-gaps", action="store_true", help="let gaps not break a run")
+    _number(sub, "--forget-after-seconds", IDLE_SECONDS, "silence that clears a flag; 0: never")
+
+    landing = "folder for the readings and the quarantine"
+    command("ingest", _ingest, _pace_options, feed=feed, landing=landing, checkpoint=checkpoint)
+    sub = command("status-board", _status_board, _condition_options, _pace_options, feed=feed)
+    sub.add_argument("table", help="folder for the board")
+    sub.add_argument("checkpoint", help=checkpoint)
+
+    command("prepare", _prepare, _sheet_options, source=sheet, output="folder for the readings")
+    sub = command("export-slices", _export, _sheet_options, source=sheet, target="folder of files")
+    _number(sub, "--slice-rows", SLICE_ROWS, "readings per file")
+
+    table = "folder of the table"
+    sub = command("backfill-windows", _windows, _condition_options, readings=stored, table=table)
+    sub.add_argument("--date", action="append", type=date.fromisoformat, help="rebuild only this")
+    command("backfill-alerts", _alerts, _condition_options, readings=stored, output="CSV folder")
+    command("quarantine", _quarantine, readings=stored, table=table)
+    delivery = {"readings": "Parquet table of one delivery", "day": "its date", "table": table}
+    command("merge-readings", _merge_readings, **delivery)
+    command("merge-windows", _merge_windows, _condition_options, **delivery)
+
+    sub = command("query", _query)
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(
+        f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()
+    )
+    sub.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
+    sub.add_argument("data_dir", help="folder that holds the Parquet tables")
+    sub.add_argument("--output", help="write the result as Parquet instead of showing it")
+    return parser
+
+
+def _monitor(spark: SparkSession, args: Arguments) -> None:
+    """Watch a folder of CSV readings and append sustained alerts to a CSV folder."""
+    settings = MonitorSettings(
+        condition=_condition(args),
+        pace=_pace(args),
+        bridge_gaps=args.bridge_gaps,
+        forget_after_seconds=args.forget_after_seconds if args.bridge_gaps else None,
+        console=args.console,
+        window_table=args.window_table,
+    )
+    Monitor.of_folder(spark, args.feed, args.output, args.checkpoint, settings).run()
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Land a folder of CSV readings in a table, and set unusable lines aside."""
+    ingest = Ingest(spark, args.feed, args.landing, args.checkpoint, _pace(args))
+    run_until_interrupted([ingest.start()])
+
+
+def _status_board(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table with one current row per patient."""
+    readings = usable_readings(stream_feed(spark, args.feed, _pace(args)), "timestamp")
+    board = StatusBoard(args.table, args.checkpoint, _condition(args))
+    run_until_interrupted([board.start(readings, _pace(args))])
+
+
+def _prepare(spark: SparkSession, args: Arguments) -> None:
+    """Turn the spreadsheet into CSV readings with times and patient ids, and summarise them."""
+    readings = prepare.prepare_sheet(spark, args.source, args.output, _rota(args), args.max_rows)
+    preparation_summary(readings, _rota(args)).show(truncate=False)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write the prepared spreadsheet as numbered feed files."""
+    slices = prepare.export_slices(
+        spark, args.source, args.target, args.slice_rows, _rota(args), args.max_rows
+    )
+    slices.orderBy("slice_no").show(truncate=False)
+
+
+def _windows(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the window table, or single dates of it, from stored readings."""
+    backfill.backfill_windows(_stored(spark, args), args.table, args.date, _condition(args))
+
+
+def _alerts(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the CSV alert feed from stored readings."""
+    backfill.backfill_alerts(_stored(spark, args), args.output, _condition(args))
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Store the readings that the monitor cannot use, with the reasons."""
+    backfill.quarantine_rejects(_stored(spark, args), args.table)
+
+
+def _merge_readings(spark: SparkSession, args: Arguments) -> None:
+    """Upsert one delivery into a table with one reading per patient and second."""
+    merge.merge_readings(_stored(spark, args), date.fromisoformat(args.day), args.table)
+
+
+def _merge_windows(spark: SparkSession, args: Arguments) -> None:
+    """Add one delivery to a stored window table."""
+    day = date.fromisoformat(args.day)
+    merge.merge_windows(_stored(spark, args), day, args.table, _condition(args))
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made report, model or replay over a data folder."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        publish_table(result, args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _condition_options(parser: argparse.ArgumentParser) -> None:
+    _number(parser, "--threshold", float(Condition.threshold), "heart rate that a mean must exceed")
+    _number(parser, "--window-seconds", Condition.window_seconds, "length of a window")
+    _number(parser, "--run-windows", Condition.run_windows, "elevated windows per alert")
+    _number(parser, "--delay-seconds", Condition.delay_seconds, "a stream's wait for late readings")
+
+
+def _condition(args: Arguments) -> Condition:
+    return Condition(
+        threshold=args.threshold,
+        window_seconds=args.window_seconds,
+        run_windows=args.run_windows,
+        delay_seconds=args.delay_seconds,
+    )
+
+
+def _pace_options(parser: argparse.ArgumentParser) -> None:
+    _number(parser, "--trigger-seconds", float(Pace.trigger_seconds), "time between triggers")
+    _number(parser, "--files-per-trigger", Pace.files_per_trigger, "most files at a time; 0: all")
+    parser.add_argument("--once", action="store_true", help="process what is there, then stop")
+
+
+def _pace(args: Arguments) -> Pace:
+    return Pace(None if args.once else args.trigger_seconds, args.files_per_trigger or None)
+
+
+def _sheet_options(parser: argparse.ArgumentParser) -> None:
+    _number(parser, "--patients", Rota.patients, "patients that take turns")
+    _number(parser, "--step-seconds", Rota.step_seconds, "time from one row to the next")
+    parser.add_argument("--max-rows", type=int, help="use only the first rows (default: all)")
+
+
+def _rota(args: Arguments) -> Rota:
+    return Rota(step_seconds=args.step_seconds, patients=args.patients)
+
+
+def _stored(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS["vital_readings"]).parquet(args.readings)
+
+
+def _number(parser: argparse.ArgumentParser, flag: str, default: float, meaning: str) -> None:
+    text = f"{meaning} (default: {default:g})"
+    parser.add_argument(flag, type=type(default), default=default, metavar="N", help=text)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
