@@ -22,7 +22,7 @@ from wardpulse.settings import IDLE_SECONDS, Condition, Pace
 from wardpulse.sources.feed import stream_feed
 from wardpulse.sources.publish import publish_table
 from wardpulse.sources.schemas import TABLE_SCHEMAS
-from wardpulse.streaming.sinks import run_until_interrupted
+from wardpulse.streaming.running import run_until_interrupted
 
 Arguments = argparse.Namespace
 
@@ -111,8 +111,7 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land a folder of CSV readings in a table, and set unusable lines aside."""
-    ingest = Ingest(spark, args.feed, args.landing, args.checkpoint, _pace(args))
-    run_until_interrupted([ingest.start()])
+    Ingest(spark, args.feed, args.landing, args.checkpoint, _pace(args)).run()
 
 
 def _status_board(spark: SparkSession, args: Arguments) -> None:

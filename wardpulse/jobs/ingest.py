@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wardpulse.functions.clock import utc_date
 from wardpulse.operators.cleaning import with_rejection_reasons
 from wardpulse.settings import LIVE, Pace
-from wardpulse.sources.feed import stream_feed
+from wardpulse.sources.feed import small_file_settings, stream_feed
+from wardpulse.streaming.running import run_until_interrupted
 from wardpulse.streaming.sinks import Sink
 
 
@@ -43,6 +44,11 @@ class Ingest:
             }
         )
 
+    def run(self) -> None:
+        """Run live until interrupted or, if the pace is not live, until the input is used up."""
+        with small_file_settings(self._spark):
+            run_until_interrupted([self.start()])
+
     def start(self) -> StreamingQuery:
         """Start landing the files that the checkpoint has not seen."""
         return self._sink.start(self._lines, self._pace)

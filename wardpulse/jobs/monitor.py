@@ -20,9 +20,10 @@ from wardpulse.operators.sustained import require_pair
 from wardpulse.operators.windows import window_columns
 from wardpulse.settings import HIGH_HEART_RATE, LIVE, Condition, Pace
 from wardpulse.sources import folders
-from wardpulse.sources.feed import stream_feed
+from wardpulse.sources.feed import small_file_settings, stream_feed
 from wardpulse.streaming.last_flag import flag_stream_across_gaps
-from wardpulse.streaming.sinks import Sink, console_view, finish, run_until_interrupted
+from wardpulse.streaming.running import finish, run_until_interrupted
+from wardpulse.streaming.sinks import Sink, console_view
 from wardpulse.streaming.sustained import flag_stream
 from wardpulse.streaming.windows import closed_windows
 
@@ -99,11 +100,12 @@ class Monitor:
 
     def run(self) -> None:
         """Run live until interrupted or, if the pace is not live, until the input is used up."""
-        if self.settings.pace.is_live:
-            run_until_interrupted(self.start())
-        else:
-            for query in self.start():
-                finish(query)
+        with small_file_settings(self._spark):
+            if self.settings.pace.is_live:
+                run_until_interrupted(self.start())
+            else:
+                for query in self.start():
+                    finish(query)
 
     def start(self) -> Iterator[StreamingQuery]:
         """Start the streams one by one, each after the one it follows."""
@@ -127,12 +129,11 @@ class Monitor:
         if self.settings.bridge_gaps:
             flagged = flag_stream_across_gaps(flagged, condition, lifetime)
         alerts = alert_feed(flagged.where("sustained_alert"), condition)
-        writer = self._alert_sink.writer(alerts, self._follower_pace())
         if lifetime and not self.settings.pace.is_live:
             # Wall-clock timeouts always ask for one more trigger, so this stream would never be
             # done. A single trigger takes all of its input.
-            writer = writer.trigger(once=True)
-        return writer.start()
+            return self._alert_sink.start_single_trigger(alerts)
+        return self._alert_sink.start(alerts, self._follower_pace())
 
     def windows(self) -> DataFrame:
         """The windows closed so far."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse.settings import CATCH_UP, HIGH_HEART_RATE, Condition, Pace
 from wardpulse.sources.publish import merge_once, read_published
-from wardpulse.streaming.sinks import stream_writer
+from wardpulse.streaming.running import paced, start_stream
 from wardpulse.streaming.sustained import flag_stream
 from wardpulse.streaming.windows import closed_windows
 
@@ -36,8 +36,8 @@ class StatusBoard:
     def start(self, readings: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start updating the board from a stream of usable readings."""
         flagged = flag_stream(closed_windows(readings, self.condition), self.condition)
-        writer = stream_writer(flagged, self.name, self.checkpoint, pace)
-        return writer.foreachBatch(self.apply).start()
+        writer = paced(flagged.writeStream.foreachBatch(self.apply), pace)
+        return start_stream(readings.sparkSession, writer, self.name, self.checkpoint)
 
     def apply(self, flagged: DataFrame, trigger_no: int) -> None:
         """Upsert the patients of one trigger's flagged windows. A repeated trigger does nothing."""

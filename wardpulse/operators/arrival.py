@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import received_time, slot_of, slot_start
 from wardpulse.operators.joins import lookup_join
-from wardpulse.operators.running import HIGHEST, LOWEST, with_earlier_overall
+from wardpulse.operators.scans import HIGHEST, LOWEST, with_earlier_overall
 from wardpulse.settings import HIGH_HEART_RATE, LIVE, Condition
 from wardpulse.sources.scratch import materialise
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import utc_seconds
-from wardpulse.operators.running import HIGHEST, with_earlier
+from wardpulse.operators.scans import HIGHEST, with_earlier
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 from wardpulse.sources.scratch import materialise
 

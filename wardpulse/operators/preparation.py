@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import format_time
 from wardpulse.functions.values import percent
-from wardpulse.operators.running import FAN_IN, TOTAL, with_earlier_overall, with_row_index
+from wardpulse.operators.scans import FAN_IN, TOTAL, with_earlier_overall, with_row_index
 from wardpulse.operators.timeline import block_of
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 from wardpulse.sources.feed import feed_file_name, format_feed_line

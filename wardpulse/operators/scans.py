@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardpulse.operators.timeline import BLOCK_SLOTS, block_of
 
 # Width of a block in a scan over a whole table, and so the most rows in any of its groups.
-FAN_IN = 16_384
+FAN_IN = 4_096
 
 
 class Fold(NamedTuple):
@@ -72,9 +72,8 @@ def with_earlier_overall(
     and only those are scanned in a single task.
     """
     low, high = rows.agg(F.min(order), F.max(order)).first()
-    span, block_sizes = (high or 0) - (low or 0), []
-    while span >= FAN_IN:
-        span //= FAN_IN
+    block_sizes = [FAN_IN]
+    while (high or 0) - (low or 0) >= FAN_IN ** (len(block_sizes) + 1):
         block_sizes.append(FAN_IN)
     return with_earlier(rows, name, fold, value, keys=(), order=order, block_sizes=block_sizes)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import slot_start
-from wardpulse.operators.running import HIGHEST, with_earlier
+from wardpulse.operators.scans import HIGHEST, with_earlier
 from wardpulse.operators.timeline import Timeline
 from wardpulse.operators.windows import with_bounds
 from wardpulse.settings import HIGH_HEART_RATE, Condition

@@ -19,7 +19,6 @@ from wardpulse.sources.feed import read_feed, restore_feed
 from wardpulse.sources.schemas import LABELS, VITALS
 from wardpulse.sources.scratch import work_folder
 from wardpulse.sources.tables import read_table
-from wardpulse.streaming.sinks import finish
 
 # A whole archive is landed in this many triggers.
 _INGEST_TRIGGERS = 3
@@ -38,7 +37,7 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = restore_feed(read_table(spark, data_dir, "feed_files"), f"{work}/feed").count()
     pace = Pace(trigger_seconds=None, files_per_trigger=math.ceil(files / _INGEST_TRIGGERS))
     ingest = Ingest(spark, f"{work}/feed", f"{work}/landing", f"{work}/checkpoint", pace, name=work)
-    finish(ingest.start())
+    ingest.run()
     return (
         ingest.accepted()
         .groupBy("reading_date")

@@ -29,7 +29,8 @@ from wardpulse.sources.tables import read_table, stream_table
 from wardpulse.streaming.endings import finished_episodes, silence_notices
 from wardpulse.streaming.last_flag import flag_stream_across_gaps
 from wardpulse.streaming.rules import apply_rules_to_stream
-from wardpulse.streaming.sinks import Sink, finish
+from wardpulse.streaming.running import finish
+from wardpulse.streaming.sinks import Sink
 from wardpulse.streaming.sustained import sustained_across_pauses, sustained_stream
 from wardpulse.streaming.windows import closed_distinct_windows, closed_windows
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardpulse.functions.clock import slot_of, slot_start
 from wardpulse.functions.values import tidy_label
 from wardpulse.operators.joins import lookup_join
-from wardpulse.operators.running import HIGHEST, TOTAL, with_earlier
+from wardpulse.operators.scans import HIGHEST, TOTAL, with_earlier
 from wardpulse.operators.spans import merge_spans
 from wardpulse.operators.sustained import ends_run, flag_sustained
 from wardpulse.operators.timeline import Timeline

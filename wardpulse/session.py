@@ -1,32 +1,47 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""Sessions and their settings. Library functions work with any session and leave it as it was."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Feed files hold a few kilobytes each; Spark's default would give every 32 of them a task.
-    "spark.sql.files.openCostInBytes": "256k",
-}
+from pyspark.sql import SparkSession
 
 
-def open_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def open_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Whatever ``spark-submit`` or ``settings`` configure is kept."""
     builder = SparkSession.builder.appName("wardpulse").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=settings or {}).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
 
-    defaults = dict(_DEFAULTS)
+    defaults = {"spark.sql.session.timeZone": "UTC"}
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, defaults)
     return spark
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use settings for the length of a block, except where the session has made its own choice."""
+    added = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

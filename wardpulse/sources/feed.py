@@ -6,10 +6,13 @@ becomes null, and the rest of its line survives, so no file can fail a job.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import utc_seconds
+from wardpulse.session import preferring
 from wardpulse.settings import LIVE, Pace
 from wardpulse.sources import folders
 from wardpulse.sources.schemas import FEED_FIELDS, FEED_SCHEMA
@@ -48,6 +51,20 @@ def stream_feed(spark: SparkSession, folder: str, pace: Pace = LIVE) -> DataFram
     return _with_file_id(reader.csv(folder))
 
 
+def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, tasks take feed files by the hundred.
+
+    Spark's defaults expect large files: they would spend one task on looking up each file of a
+    trigger, and another on reading every 32 of them.
+    """
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+    }
+    return preferring(spark, settings)
+
+
 def restore_feed(archive: DataFrame, folder: str, subfolder: Column | None = None) -> DataFrame:
     """Turn archived files (``file_id``, ``dropped_at``, ``csv_text``) back into real files.
 

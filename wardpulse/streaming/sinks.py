@@ -1,19 +1,17 @@
-"""Where streams write, and how they are run."""
+"""Where streams write."""
 
 from __future__ import annotations
 
 import posixpath
-import time
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardpulse.settings import CATCH_UP, Pace
 from wardpulse.sources import csv_folder, folders
+from wardpulse.streaming.running import finish, paced, start_stream
 
 
 @dataclass(frozen=True)
@@ -28,20 +26,17 @@ class Sink:
 
     @classmethod
     def inside(cls, folder: str, name: str, format: str = "parquet") -> Sink:
-        """A sink whose output and checkpoint lie in a working folder, and that is named after it."""
+        """A sink that keeps its output and checkpoint in a working folder and is named after it."""
         query_name = f"{posixpath.basename(folder)}-{name}"
         return cls(query_name, f"{folder}/{name}", f"{folder}/checkpoints/{name}", format)
 
-    def writer(self, rows: DataFrame, pace: Pace = CATCH_UP) -> DataStreamWriter:
-        """The configured writer, not yet started."""
-        writer = stream_writer(rows, self.name, self.checkpoint, pace).format(self.format)
-        if self.format == "csv":
-            writer = writer.options(**csv_folder.WRITE_OPTIONS)
-        return writer.partitionBy(*self.partition_by).option("path", self.path)
-
     def start(self, rows: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start appending, from where the checkpoint left off."""
-        return self.writer(rows, pace).start()
+        return self._start(rows.sparkSession, paced(rows.writeStream, pace))
+
+    def start_single_trigger(self, rows: DataFrame) -> StreamingQuery:
+        """Start appending what the present input gives, in exactly one trigger."""
+        return self._start(rows.sparkSession, rows.writeStream.trigger(once=True))
 
     def catch_up(self, rows: DataFrame) -> StreamingQuery:
         """Append everything that the present input gives, and return the finished query."""
@@ -57,54 +52,22 @@ class Sink:
         """The committed rows as a new stream, which gets each trigger's rows together."""
         return self._load(spark, spark.readStream.schema(schema))
 
-    def _load(self, spark: SparkSession, reader) -> DataFrame:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        writer = writer.format(self.format).partitionBy(*self.partition_by).option("path", self.path)
+        if self.format == "csv":
+            writer = writer.options(**csv_folder.WRITE_OPTIONS)
+        return start_stream(spark, writer, self.name, self.checkpoint)
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         folders.create(spark, self.path)
         if self.format == "csv":
             reader = reader.options(**csv_folder.READ_OPTIONS)
         return reader.format(self.format).load(self.path)
 
 
-def stream_writer(rows: DataFrame, name: str, checkpoint: str, pace: Pace) -> DataStreamWriter:
-    """A named, checkpointed writer in append mode."""
-    writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-    if pace.is_live:
-        return writer.trigger(processingTime=f"{round(pace.trigger_seconds * 1000)} milliseconds")
-    return writer.trigger(availableNow=True)
-
-
 def console_view(
     rows: DataFrame, name: str, checkpoint: str, pace: Pace, shown_rows: int = 30
 ) -> StreamingQuery:
     """Print the first rows of every trigger, untruncated."""
-    writer = stream_writer(rows, name, checkpoint, pace)
-    return writer.format("console").options(truncate=False, numRows=shown_rows).start()
-
-
-@contextmanager
-def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
-    """Hold queries that are stopped on leaving, also if a later one of them fails to start."""
-    started: list[StreamingQuery] = []
-    try:
-        for query in queries:
-            started.append(query)
-        yield started
-    finally:
-        for query in started:
-            query.stop()
-
-
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for queries that stop by themselves. If one fails, stop the others and raise."""
-    with running(queries):
-        for query in queries:
-            query.awaitTermination()
-
-
-def run_until_interrupted(queries: Iterable[StreamingQuery]) -> None:
-    """Keep live queries running until Ctrl-C or until one of them ends, then stop them all."""
-    with suppress(KeyboardInterrupt), running(queries) as started:
-        while all(query.isActive for query in started):
-            time.sleep(0.2)
-        for query in started:
-            if error := query.exception():
-                raise error
+    writer = rows.writeStream.format("console").options(truncate=False, numRows=shown_rows)
+    return start_stream(rows.sparkSession, paced(writer, pace), name, checkpoint)
