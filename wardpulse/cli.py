@@ -87,10 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("query", _query)
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(
-        f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()
-    )
-    sub.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
+    purposes = {name: inspect.getdoc(run).splitlines()[0] for name, run in all_queries().items()}
+    sub.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+    sub.add_argument("name", choices=purposes, metavar="NAME", help="one of those below")
     sub.add_argument("data_dir", help="folder that holds the Parquet tables")
     sub.add_argument("--output", help="write the result as Parquet instead of showing it")
     return parser

@@ -14,28 +14,32 @@ DAY_SECONDS = 86_400
 
 # The layout of times in the feed, as a Spark pattern and as a regular expression.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_TIME_LAYOUT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-
-_YEAR_ONE_TO_EPOCH_SECONDS = 62_135_596_800
+_TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def utc_seconds(wall_clock: Column) -> Column:
     """Seconds since the epoch, rounded down, of a zone-less timestamp that is meant as UTC."""
-    # The cast cuts towards zero, so count from a time that lies before every timestamp.
-    since_year_one = wall_clock - F.lit("0001-01-01").cast("timestamp_ntz")
-    return since_year_one.cast("long") - _YEAR_ONE_TO_EPOCH_SECONDS
+    # unix_timestamp applies no zone to a zone-less time, but it cuts fractions towards 1970.
+    is_cut_upwards = (wall_clock < _epoch()) & (F.date_part(F.lit("second"), wall_clock) % 1 > 0)
+    return F.unix_timestamp(wall_clock) - is_cut_upwards.cast("long")
+
+
+def utc_time(wall_clock: Column) -> Column:
+    """A zone-less timestamp that is meant as UTC, as an instant cut down to the whole second."""
+    return F.timestamp_seconds(utc_seconds(wall_clock))
 
 
 def parse_time(text: Column) -> Column:
     """The UTC time in a text, or null unless it is a real time in exactly the feed's layout."""
+    # A check and a cast take a third of the time that parsing by pattern takes.
     wall_clock = F.when(text.rlike(_TIME_LAYOUT), text.try_cast("timestamp_ntz"))
-    return F.timestamp_seconds(utc_seconds(wall_clock))
+    return F.timestamp_seconds(F.unix_timestamp(wall_clock))
 
 
 def format_time(time: Column) -> Column:
     """A timestamp as UTC text in the feed's layout."""
     since_epoch = F.unix_seconds(time).cast("interval second")
-    return (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).cast("string")
+    return (_epoch() + since_epoch).cast("string")
 
 
 def slot_of(time: Column | str, seconds: Column | int) -> Column:
@@ -55,4 +59,8 @@ def utc_date(time: Column | str) -> Column:
 
 def received_time() -> Column:
     """When a stored reading landed, as a timestamp cut down to the whole second."""
-    return F.timestamp_seconds(utc_seconds(F.col("received_at")))
+    return utc_time(F.col("received_at"))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

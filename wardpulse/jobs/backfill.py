@@ -15,7 +15,7 @@ from wardpulse.operators.sustained import sustained_windows
 from wardpulse.operators.windows import window_columns, window_stats
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 from wardpulse.sources.csv_folder import publish_csv
-from wardpulse.sources.publish import publish_table, replace_partitions
+from wardpulse.sources.publish import publish_table, read_published, replace_partitions
 
 
 def backfill_windows(
@@ -35,7 +35,8 @@ def backfill_windows(
     beyond = max(dates) + timedelta(days=2, seconds=condition.window_seconds)
     nearby = raw_readings.where(F.col("time_text").between(str(min(dates)), str(beyond)))
     windows = _dated_windows(nearby, condition).where(F.col("window_date").isin(*dates))
-    return replace_partitions(windows, table, "window_date", dates)
+    replace_partitions(windows, table, "window_date", dates)
+    return read_published(windows.sparkSession, table, windows.schema)
 
 
 def backfill_alerts(
@@ -48,12 +49,12 @@ def backfill_alerts(
 
 def quarantine_rejects(raw_readings: DataFrame, table: str) -> DataFrame:
     """Store the unusable readings, whole and with their ``reasons``, and return them."""
-    judged = with_rejection_reasons(raw_readings).drop("event_time")
-    return publish_table(judged.where(F.col("reasons").isNotNull()), table)
+    checked = with_rejection_reasons(raw_readings).drop("event_time")
+    return publish_table(checked.where(F.col("reasons").isNotNull()), table)
 
 
 def _dated_windows(raw_readings: DataFrame, condition: Condition) -> DataFrame:
     windows = window_stats(usable_readings(raw_readings), condition)
-    dated = windows.select(*window_columns(condition), utc_date("window_start").alias("window_date"))
+    window_date = utc_date("window_start").alias("window_date")
     # Without this every task would write a file for every date. Large dates are split again.
-    return dated.hint("rebalance", "window_date")
+    return windows.select(*window_columns(condition), window_date).hint("rebalance", "window_date")

@@ -53,7 +53,8 @@ class Handover:
         warm_up = self._first_slot - (self.condition.run_windows - 1)
         recent = raw_stream.where(F.col("time_text") >= self._start_text(warm_up))
         windows = closed_windows(usable_readings(recent), self.condition)
-        return self._sink.start(_labelled(sustained_stream(windows, self.condition), "stream"), pace)
+        alerts = _labelled(sustained_stream(windows, self.condition), "stream")
+        return self._sink.start(alerts, pace)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Both sides as one feed."""

@@ -22,7 +22,7 @@ _REPORT_SCHEMA = "reading_count bigint, late_count bigint, watermark timestamp,
 
 
 class DeliveryWindows:
-    """A window table in ``folder`` that is fed by a stream of usable readings, once per delivery."""
+    """A window table in ``folder``, fed by a stream of usable readings once per delivery."""
 
     def __init__(self, readings: DataFrame, folder: str, condition: Condition = HIGH_HEART_RATE):
         self._spark = readings.sparkSession
@@ -64,7 +64,7 @@ class DeliveryWindows:
         return self._sink.read(self._spark, self._closed(self._readings, date.min).schema)
 
     def report(self) -> DataFrame:
-        """Per ``delivery``: its readings, how many were dropped as late, and the watermark after."""
+        """Per ``delivery``: its readings, how many were dropped as late, and its watermark."""
         return read_published(self._spark, self._report, _REPORT_SCHEMA)
 
     def _closed(self, readings: DataFrame, day: date) -> DataFrame:

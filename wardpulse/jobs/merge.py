@@ -16,7 +16,7 @@ from wardpulse.operators.cleaning import usable_readings
 from wardpulse.operators.windows import merged_measures, window_stats, with_mean
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 from wardpulse.sources.publish import merge_once, read_published
-from wardpulse.sources.schemas import VITALS, column_names
+from wardpulse.sources.schemas import VITALS
 
 _READINGS_SCHEMA = """
     patient_id string, event_time timestamp, received_at timestamp_ntz, arrival_id bigint,
@@ -34,28 +34,31 @@ def merge_readings(delivery: DataFrame, day: date, table: str) -> bool:
 
     Returns whether the delivery was new.
     """
+    keys = ["patient_id", "event_time"]
     versions = usable_readings(delivery).withColumns(
         {"version_count": F.lit(1).cast("long"), "event_date": utc_date("event_time")}
     )
 
     def latest_versions(rows: DataFrame) -> DataFrame:
         return (
-            rows.groupBy("patient_id", "event_time", "event_date")
+            rows.groupBy(*keys, "event_date")
             .agg(
                 F.max(F.struct("received_at", "arrival_id", *VITALS)).alias("latest"),
                 F.sum("version_count").alias("version_count"),
             )
-            .select("patient_id", "event_time", "latest.*", "version_count", "event_date")
+            .select(*keys, "latest.*", "version_count", "event_date")
         )
 
-    changes = versions.select(*column_names(_READINGS_SCHEMA))
-    return merge_once(changes, table, str(day), partition="event_date", combine=latest_versions)
+    return merge_once(
+        versions, table, str(day), keys=keys, partition="event_date", combine=latest_versions
+    )
 
 
 def merge_windows(
     delivery: DataFrame, day: date, table: str, condition: Condition = HIGH_HEART_RATE
 ) -> bool:
     """Add a delivery to the stored sums of its windows. Returns whether the delivery was new."""
+    keys = ["patient_id", "window_start"]
     parts = window_stats(usable_readings(delivery), condition).withColumns(
         {
             "last_delivery": F.lit(day),
@@ -65,15 +68,16 @@ def merge_windows(
     )
 
     def whole_windows(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("patient_id", "window_start", "window_end", "window_date").agg(
+        merged = rows.groupBy(*keys, "window_end", "window_date").agg(
             *merged_measures(condition),
             F.max("last_delivery").alias("last_delivery"),
             F.sum("delivery_count").alias("delivery_count"),
         )
         return with_mean(merged, condition)
 
-    changes = parts.select(*column_names(_WINDOWS_SCHEMA))
-    return merge_once(changes, table, str(day), partition="window_date", combine=whole_windows)
+    return merge_once(
+        parts, table, str(day), keys=keys, partition="window_date", combine=whole_windows
+    )
 
 
 def read_merged_readings(spark: SparkSession, table: str) -> DataFrame:

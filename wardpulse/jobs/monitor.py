@@ -21,7 +21,7 @@ from wardpulse.operators.windows import window_columns
 from wardpulse.settings import HIGH_HEART_RATE, LIVE, Condition, Pace
 from wardpulse.sources import folders
 from wardpulse.sources.feed import small_file_settings, stream_feed
-from wardpulse.streaming.last_flag import flag_stream_across_gaps
+from wardpulse.streaming.last_flag import sustained_across_gaps
 from wardpulse.streaming.running import finish, run_until_interrupted
 from wardpulse.streaming.sinks import Sink, console_view
 from wardpulse.streaming.sustained import flag_stream
@@ -125,10 +125,11 @@ class Monitor:
         """Start the stream from the window table to the alert feed."""
         self._claim_checkpoint()
         condition, lifetime = self.settings.condition, self.settings.forget_after_seconds
-        flagged = self._follow_windows()
         if self.settings.bridge_gaps:
-            flagged = flag_stream_across_gaps(flagged, condition, lifetime)
-        alerts = alert_feed(flagged.where("sustained_alert"), condition)
+            sustained = sustained_across_gaps(self._follow_windows(), condition, lifetime)
+        else:
+            sustained = self._follow_windows().where("sustained_alert")
+        alerts = alert_feed(sustained, condition)
         if lifetime and not self.settings.pace.is_live:
             # Wall-clock timeouts always ask for one more trigger, so this stream would never be
             # done. A single trigger takes all of its input.

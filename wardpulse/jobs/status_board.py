@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse.settings import CATCH_UP, HIGH_HEART_RATE, Condition, Pace
-from wardpulse.sources.publish import merge_once, read_published
-from wardpulse.streaming.running import paced, start_stream
+from wardpulse.sources.publish import BUCKETS, bucket_of, merge_once, read_published
+from wardpulse.streaming.sinks import for_each_trigger
 from wardpulse.streaming.sustained import flag_stream
 from wardpulse.streaming.windows import closed_windows
 
@@ -30,14 +30,13 @@ class StatusBoard:
     table: str
     checkpoint: str
     condition: Condition = HIGH_HEART_RATE
-    buckets: int = 8
+    buckets: int = BUCKETS
     name: str = "status-board"
 
     def start(self, readings: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start updating the board from a stream of usable readings."""
         flagged = flag_stream(closed_windows(readings, self.condition), self.condition)
-        writer = paced(flagged.writeStream.foreachBatch(self.apply), pace)
-        return start_stream(readings.sparkSession, writer, self.name, self.checkpoint)
+        return for_each_trigger(flagged, self.apply, self.name, self.checkpoint, pace)
 
     def apply(self, flagged: DataFrame, trigger_no: int) -> None:
         """Upsert the patients of one trigger's flagged windows. A repeated trigger does nothing."""
@@ -50,15 +49,14 @@ class StatusBoard:
             F.when(F.col("sustained_alert"), F.col("window_end")).alias("last_alert_end"),
             F.when(opens_run, F.col("window_start")).alias("last_run_start"),
         )
-        changes = self._combine(statuses).persist()
-        try:
-            # Counting runs the whole trigger, which Spark needs in order to commit its state.
-            if changes.count():
-                merge_once(
-                    changes, self.table, str(trigger_no), partition="bucket", combine=self._combine
-                )
-        finally:
-            changes.unpersist()
+        merge_once(
+            statuses,
+            self.table,
+            str(trigger_no),
+            keys=["patient_id"],
+            partition="bucket",
+            combine=self._combine,
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The board as it stands."""
@@ -78,6 +76,6 @@ class StatusBoard:
         return patients.withColumns(
             {
                 "run_windows": F.when(is_running, run_windows).otherwise(0),
-                "bucket": F.pmod(F.hash("patient_id"), F.lit(self.buckets)),
+                "bucket": bucket_of("patient_id", self.buckets),
             }
         )

@@ -1,14 +1,15 @@
 """Predicting the disease label from the five vitals with Gaussian naive Bayes.
 
-Training is one aggregation and scoring one column expression. A vital that is missing or
+Training is one aggregation, and scoring one pass without a shuffle. A vital that is missing or
 impossible simply drops out of a row's likelihood, so nothing has to be imputed.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -19,22 +20,18 @@ from wardpulse.sources.schemas import VITALS
 KNOWN_LABELS = 16
 
 
-@dataclass(frozen=True)
-class LabelProfile:
+class LabelProfile(NamedTuple):
     """How often a label occurs, and the mean and variance of each vital under it."""
 
     label: str
     rows: int
-    moments: dict[str, tuple[float, float]]
+    means: np.ndarray
+    variances: np.ndarray
 
-    def log_likelihood(self) -> Column:
-        """How well a row's plausible vitals fit this label, up to a constant."""
-        score = F.lit(math.log(self.rows))
-        for vital, (mean, variance) in self.moments.items():
-            deviation = F.col(vital) - mean
-            misfit = deviation * deviation * (0.5 / variance) + 0.5 * math.log(variance)
-            score -= F.coalesce(misfit, F.lit(0.0))
-        return score
+    def log_likelihood(self, vitals: np.ndarray) -> np.ndarray:
+        """How well each row of vitals fits this label, up to a constant. NaN is passed over."""
+        misfit = (vitals - self.means) ** 2 / self.variances + np.log(self.variances)
+        return np.log(self.rows) - np.nansum(misfit, axis=1) / 2
 
 
 def classify_sheet(sheet: DataFrame, held_out: Column) -> DataFrame:
@@ -62,7 +59,7 @@ def train(rows: DataFrame, label: str) -> list[LabelProfile]:
         .take(KNOWN_LABELS)
     )
     return [
-        LabelProfile(row[label], row["rows"], {v: _moments(v, row[v]) for v in VITALS})
+        LabelProfile(row[label], row["rows"], *np.transpose([_moments(v, row[v]) for v in VITALS]))
         for row in summaries
     ]
 
@@ -71,15 +68,19 @@ def predict(profiles: list[LabelProfile]) -> Column:
     """The most likely label, or null if there is none to choose from."""
     if not profiles:
         return F.lit(None).cast("string")
-    ranked = (
-        F.struct(profile.log_likelihood().alias("score"), F.lit(profile.label).alias("label"))
-        for profile in profiles
-    )
-    return F.array_max(F.array(*ranked))["label"]
+    labels = np.array([profile.label for profile in profiles], dtype=object)
+
+    @F.pandas_udf("string")
+    def most_likely(rows: pd.DataFrame) -> pd.Series:
+        vitals = rows.to_numpy(dtype=float)
+        scores = [profile.log_likelihood(vitals) for profile in profiles]
+        return pd.Series(labels[np.argmax(scores, axis=0)])
+
+    return most_likely(F.struct(*VITALS))
 
 
 def _moments(vital: str, summary: Row) -> tuple[float, float]:
-    """Mean and variance, widened by one vague observation so that a rare label cannot be certain."""
+    """Mean and variance, widened by one vague observation so that a rare label is never certain."""
     count, mean, variance = summary
     low, high = PLAUSIBLE_RANGES[vital]
     vague = (high - low) ** 2 / 12

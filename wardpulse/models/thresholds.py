@@ -25,7 +25,7 @@ def learn_thresholds(
     rate = F.least(F.greatest("heart_rate", F.lit(lowest)), F.lit(highest + 1)).alias("rate")
     counts = (
         readings.groupBy("patient_id", rate)
-        .agg(F.count_if(label == "high").alias("high"), F.count_if(label == "normal").alias("normal"))
+        .agg(*(F.count_if(label == name).alias(name) for name in ("high", "normal")))
         .where(F.col("high") + F.col("normal") > 0)
     )
 

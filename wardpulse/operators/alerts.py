@@ -10,7 +10,9 @@ from wardpulse.sources.schemas import column_names
 
 # The wording of an alert. Consumers of the feed match on these texts.
 ALERT_TYPE = ">>> CLINICAL ALERT <<<"
-_REASON = "Avg HR > {threshold:g} bpm sustained across {windows} consecutive {minutes:g}-min windows"
+_REASON = (
+    "Avg HR > {threshold:g} bpm sustained across {windows} consecutive {minutes:g}-min windows"
+)
 
 ALERT_SCHEMA = """
     alert_type string, patient_id string, window_start timestamp, window_end timestamp,

@@ -51,7 +51,7 @@ class ArrivalLog:
         return joined.withColumn("overdue", F.col("seen") - window_end).drop("seen")
 
     def with_closing_time(self, windows: DataFrame) -> DataFrame:
-        """Add ``closed_at``, the end of the trigger that closed a window. Open ones are left out."""
+        """The closed windows, each with ``closed_at``: the end of the trigger that closed it."""
         condition = self.condition
         windows = materialise(windows)
         watermark = F.col("latest") - condition.delay_seconds

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.functions.clock import parse_time, received_time, utc_seconds
+from wardpulse.functions.clock import parse_time, received_time, utc_time
 from wardpulse.functions.values import finite
 from wardpulse.settings import Condition
 
@@ -48,7 +48,7 @@ def usable_measurements(rows: DataFrame, time_column: str, condition: Condition)
         & F.col(time_column).isNotNull()
         & finite(condition.metric).isNotNull()
     )
-    return complete.withColumn("event_time", F.timestamp_seconds(utc_seconds(F.col(time_column))))
+    return complete.withColumn("event_time", utc_time(F.col(time_column)))
 
 
 def lag_seconds() -> Column:

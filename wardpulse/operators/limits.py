@@ -14,7 +14,7 @@ from wardpulse.sources.scratch import materialise
 def apply_limits(
     windows: DataFrame, limits: DataFrame, condition: Condition = HIGH_HEART_RATE
 ) -> DataFrame:
-    """Judge each window by the limit that held at its start.
+    """Compare each window with the limit that held at its start.
 
     Adds ``hr_limit`` and ``limit_id`` and replaces ``elevated``. The latest entry holds, and among
     equally late ones the highest ``limit_id``. Without an entry, or after one without a limit, the

@@ -61,8 +61,8 @@ def load_rules(rules: DataFrame) -> RuleBook:
         log.warning("Rule %s is skipped: %s", rule.rule_id, rule.problems)
 
     applied = checked.where(F.col("problems") == "").drop("problems", "is_active")
-    lengths, longest_run = applied.agg(F.collect_set("window_seconds"), F.max("run_windows")).first()
-    return RuleBook(broadcast_if_small(applied), skipped, sorted(lengths), longest_run or 1)
+    lengths, longest = applied.agg(F.collect_set("window_seconds"), F.max("run_windows")).first()
+    return RuleBook(broadcast_if_small(applied), skipped, sorted(lengths), longest or 1)
 
 
 def with_rule_slots(readings: DataFrame, book: RuleBook) -> DataFrame:

@@ -26,8 +26,8 @@ class Timeline:
     """Rows that are unique in ``keys`` and ``slot``, each able to see its near neighbours.
 
     ``split`` copies the rows near the edge of a block into the block next to it, so that every row
-    finds the ``back`` slots before it and the ``ahead`` slots after it. ``rejoin`` drops the copies.
-    The rows stay partitioned by keys and ``block``, so grouping by those costs no further shuffle.
+    finds the ``back`` slots before it and the ``ahead`` slots after it. ``rejoin`` drops the
+    copies. The rows stay partitioned by keys and ``block``, so grouping by those needs no shuffle.
     """
 
     def __init__(self, *keys: str, back: int = 0, ahead: int = 0, block_slots: int | None = None):

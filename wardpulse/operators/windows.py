@@ -99,7 +99,7 @@ def vital_window_stats(
     All metrics are aggregated side by side and only then turned into rows, so the shuffle carries
     one row per window.
     """
-    statistics = {"avg_value": F.avg, "value_count": F.count, "max_value": F.max, "min_value": F.min}
+    statistics = dict(avg_value=F.avg, value_count=F.count, max_value=F.max, min_value=F.min)
     wide = readings.groupBy("patient_id", slot_of("event_time", window_seconds).alias("slot")).agg(
         *(
             aggregate(finite(metric)).alias(f"{metric}_{name}")

@@ -42,7 +42,8 @@ GAP_BRIDGED_ALERTS = f"""
 WITH {WINDOWS}
 SELECT patient_id, window_start, prev_end - INTERVAL 2 MINUTE AS prev_window_start,
     avg_heart_rate, prev_avg AS prev_avg_heart_rate,
-    date_diff('second', prev_end, window_start) AS gap_seconds, gap_seconds >= 600 AS past_idle_limit
+    date_diff('second', prev_end, window_start) AS gap_seconds,
+    gap_seconds >= 600 AS past_idle_limit
 FROM windows WHERE elevated AND prev_avg > 100 AND prev_end < window_start"""
 
 RULE_ALERTS = f"WITH {RULE_BREACHES} SELECT * FROM rule_alerts"

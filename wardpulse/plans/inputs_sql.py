@@ -115,7 +115,8 @@ split_lines AS (
         regexp_extract_all(line || ',', '("(?:[^"]|"")*"?|[^,]*),', 1),
         lambda f: if(f LIKE '"%', replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"'), f)
     ) AS fields
-    FROM (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files)
+    FROM (
+        SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files)
     WHERE line_no > 1),
 feed AS (
     SELECT file_id, line_no, {_field(1)} AS "timestamp", {_field(2)} AS patient_id,

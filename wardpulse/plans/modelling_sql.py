@@ -29,4 +29,5 @@ SELECT patient_id, labelled_count, learned_threshold, error_count,
         AS default_error_count
 FROM tried
 QUALIFY 1 = row_number() OVER (
-    PARTITION BY patient_id ORDER BY error_count, abs(learned_threshold - 100), learned_threshold)"""
+    PARTITION BY patient_id
+    ORDER BY error_count, abs(learned_threshold - 100), learned_threshold)"""

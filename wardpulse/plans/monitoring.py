@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import HOUR_SECONDS, utc_date
 from wardpulse.jobs.clock_guard import start_guarded_alerts
+from wardpulse.jobs.flag_history import FlagHistory
 from wardpulse.jobs.handover import Handover
 from wardpulse.jobs.late_windows import DeliveryWindows
 from wardpulse.jobs.monitor import Monitor, MonitorSettings
@@ -27,7 +28,6 @@ from wardpulse.sources.feed import restore_feed
 from wardpulse.sources.scratch import work_folder
 from wardpulse.sources.tables import read_table, stream_table
 from wardpulse.streaming.endings import finished_episodes, silence_notices
-from wardpulse.streaming.last_flag import flag_stream_across_gaps
 from wardpulse.streaming.rules import apply_rules_to_stream
 from wardpulse.streaming.running import finish
 from wardpulse.streaming.sinks import Sink
@@ -81,17 +81,15 @@ def monitor_window_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_flagged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream closed windows, each flagged against its patient's nearest earlier window."""
     work = work_folder(spark, "flags")
-    windows, table = closed_windows(_reading_stream(spark, data_dir)), Sink.inside(work, "windows")
-    windows = windows.drop("window")
-    table.catch_up(windows)
-    flagged = flag_stream_across_gaps(table.follow(spark, windows.schema)).select(
+    history = FlagHistory(_reading_stream(spark, data_dir), work, name=posixpath.basename(work))
+    finish(history.start())
+    return history.read().select(
         *WINDOW_KEY,
         F.bround("avg_heart_rate", 2).alias("avg_heart_rate"),
         "reading_count",
         "max_heart_rate",
         *FLAG_COLUMNS,
     )
-    return _run(flagged, work, "flagged")
 
 
 def monitor_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,9 +45,9 @@ def time_to_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_evidence_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the readings of the four minutes that caused it."""
-    return review.alert_evidence(stored_readings(spark, data_dir)).select(
-        "patient_id", "window_start", "arrival_id", "event_time", "heart_rate", "spo2", "window_role"
-    )
+    reading = ("arrival_id", "event_time", "heart_rate", "spo2")
+    evidence = review.alert_evidence(stored_readings(spark, data_dir))
+    return evidence.select("patient_id", "window_start", *reading, "window_role")
 
 
 def falls_after_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,8 @@ WITH {WINDOWS}
 SELECT arrival_id, r.patient_id, event_time AS fall_time, max(window_end) AS last_alert_at,
     count(*) FILTER (window_end >= event_time - INTERVAL 10 MINUTE) AS recent_alert_count
 FROM readings r
-LEFT JOIN (FROM windows WHERE is_alert) a ON a.patient_id = r.patient_id AND window_end <= event_time
+LEFT JOIN (FROM windows WHERE is_alert) a
+    ON a.patient_id = r.patient_id AND window_end <= event_time
 WHERE lower(trim(fall_detection, ' ')) = 'yes' GROUP BY arrival_id, r.patient_id, event_time"""
 
 PATIENT_DAILY_BURDEN = f"""
@@ -154,7 +155,8 @@ QUALIFY rank_no <= 10"""
 ALERT_CENSUS = f"""
 WITH {WINDOWS},
 placed AS (
-    SELECT *, row_number() OVER (PARTITION BY patient_id, elevated, run ORDER BY window_start) AS nth
+    SELECT *,
+        row_number() OVER (PARTITION BY patient_id, elevated, run ORDER BY window_start) AS nth
     FROM windows),
 periods AS (
     SELECT window_start, count(*) AS patient_count, count(*) FILTER (elevated) AS elevated_count,
@@ -169,7 +171,8 @@ WINDOW_ROLLUP = f"""
 WITH {WINDOWS},
 periods AS (
     SELECT *, unnest(['hour', 'day']) AS grain,
-        unnest([{period_start("window_start", 3600)}, window_start::DATE::TIMESTAMP]) AS period_start
+        unnest([{period_start("window_start", 3600)}, window_start::DATE::TIMESTAMP])
+            AS period_start
     FROM windows)
 SELECT patient_id, grain, period_start, count(*) AS window_count,
     count(*) FILTER (elevated) AS elevated_count,

@@ -23,7 +23,7 @@ _HLL_LOG_SIZE = 14
 
 
 def hourly_percentiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Per hour and vital: the 5th, 50th and 95th percentile, to a rank error of 1 / ``accuracy``."""
+    """Per hour and vital: percentiles 5, 50 and 95, to a rank error of 1 / ``accuracy``."""
     hour_start = slot_start(slot_of("event_time", HOUR_SECONDS), HOUR_SECONDS).alias("hour_start")
     hours = readings.groupBy(hour_start).agg(
         *(F.count(finite(vital)).alias(f"count_{vital}") for vital in VITALS),

@@ -123,7 +123,7 @@ def find_stuck_sensors(
     min_readings: int = 3,
     min_windows: int = 2,
 ) -> DataFrame:
-    """Runs of back-to-back windows that repeat one value, and the alerts that rest on them alone."""
+    """Runs of back-to-back windows that repeat one value, and the alerts that rest on them."""
     metric, length = condition.metric, condition.window_seconds
     lowest, highest = F.col(condition.column("min")), F.col(condition.column("max"))
     flat = (

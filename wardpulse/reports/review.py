@@ -55,7 +55,7 @@ def find_episodes(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -
 
 
 def first_alerts(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
-    """Per patient: the time, on the clock and under monitoring, that passed until the first alert."""
+    """Per patient: the time, on the clock and under monitoring, until the first alert."""
     entity = condition.entity
     windows = window_stats(readings, condition, first_reading_at=F.min("event_time"))
     is_alert = F.col("sustained_alert")

@@ -38,7 +38,9 @@ def sweep_thresholds(
             for age, name in enumerate(means)
         },
     )
-    runs = {k: {"lowest": F.least(mean, *means[:k]), "before": F.col(means[k])} for k in run_lengths}
+    runs = {
+        k: {"lowest": F.least(mean, *means[:k]), "before": F.col(means[k])} for k in run_lengths
+    }
     limit = F.col("threshold") + condition.tolerance
     counts = (
         history.select(condition.entity, one_row_each("run_windows", runs))

@@ -43,7 +43,7 @@ def daily_burden(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) ->
     elevated = F.col("elevated")
     opening_slot = F.when(timeline.at(-1, elevated), None).otherwise(F.col("slot"))
     run_length = F.col("slot") - F.max(opening_slot).over(timeline.order) + 1
-    excess = (F.col(condition.column("avg")) - condition.threshold) * (condition.window_seconds / 60)
+    excess = (F.col(condition.column("avg")) - condition.threshold) * condition.window_seconds / 60
     return (
         days.withColumn("run_length", F.when(elevated, run_length).otherwise(0))
         .groupBy(condition.entity, "block")
@@ -80,7 +80,7 @@ def handover_list(
 
 
 def census(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
-    """Per period: patients monitored, elevated, alerting and newly alerting, and the hour's alerts."""
+    """Per period: patients monitored, elevated and (newly) alerting, and the hour's alerts."""
     runs = condition.run_windows
     patient = Timeline(condition.entity, back=runs)
     periods = (

@@ -7,12 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Settings that can only be made at the start. The cache holds the compiled code of all of a job's
+# streams, so that triggers do not compile it again.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Whatever ``spark-submit`` or ``settings`` configure is kept."""
-    builder = SparkSession.builder.appName("wardpulse").config("spark.ui.enabled", "false")
+    """Start or join a session. ``settings`` take precedence over the library's own."""
+    builder = SparkSession.builder.appName("wardpulse").config(map=_AT_START)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardpulse.functions.clock import received_time, utc_date, utc_seconds
+from wardpulse.functions.clock import received_time, utc_date, utc_time
 from wardpulse.sources import folders
 from wardpulse.sources.feed import restore_feed
+from wardpulse.sources.publish import write_partitioned
 
 _PARTITION = "delivery"
 
@@ -64,7 +65,7 @@ def deliveries_of_readings(
     """Sort the given columns of stored readings into deliveries by their date of arrival."""
     deliveries = ReadingDeliveries(readings.sparkSession, folder, readings.select(*columns).schema)
     dated = readings.select(*columns, utc_date(received_time()).alias(_PARTITION))
-    dated.write.partitionBy(_PARTITION).parquet(deliveries.waiting)
+    write_partitioned(dated, deliveries.waiting, _PARTITION)
     folders.create(deliveries.spark, deliveries.inbox)
     return deliveries
 
@@ -72,7 +73,7 @@ def deliveries_of_readings(
 def deliveries_of_files(archive: DataFrame, folder: str) -> Deliveries:
     """Restore archived feed files as deliveries, by the date on which they were dropped."""
     deliveries = Deliveries(archive.sparkSession, folder)
-    day = utc_date(F.timestamp_seconds(utc_seconds(F.col("dropped_at"))))
+    day = utc_date(utc_time(F.col("dropped_at")))
     restore_feed(archive, deliveries.waiting, F.concat(F.lit(f"{_PARTITION}="), day.cast("string")))
     folders.create(deliveries.spark, deliveries.inbox)
     return deliveries

@@ -95,12 +95,17 @@ def parse_feed_line(line: Column) -> Column:
 def format_feed_line() -> Column:
     """A row's ten feed fields as one line. Line breaks inside a text become spaces."""
     fields = (
-        F.translate(name, "\r\n", "  ").alias(name) if kind == "string" else F.col(name)
+        _on_one_line(name).alias(name) if kind == "string" else F.col(name)
         for name, kind in FEED_FIELDS.items()
     )
     return F.to_csv(F.struct(*fields), _DIALECT)
 
 
+def _on_one_line(column: str) -> Column:
+    space = F.lit(" ")
+    return F.replace(F.replace(column, F.lit("\r"), space), F.lit("\n"), space)
+
+
 def _with_file_id(lines: DataFrame) -> DataFrame:
     number = F.regexp_extract(F.col("_metadata.file_name"), _FILE_NUMBER, 1)
     return lines.select(number.try_cast("bigint").alias("file_id"), "*")

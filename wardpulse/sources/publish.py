@@ -14,11 +14,15 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardpulse.session import preferring
 from wardpulse.sources import folders
 
+BUCKETS = 4
+
 
 @contextmanager
 def replacing(spark: SparkSession, target: str) -> Iterator[str]:
@@ -33,20 +37,19 @@ def replacing(spark: SparkSession, target: str) -> Iterator[str]:
 def publish_table(rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
     """Write rows as a Parquet table in place of any earlier one, and return the table."""
     with replacing(rows.sparkSession, table) as staged:
-        rows.write.partitionBy(*partition_by).parquet(staged)
+        write_partitioned(rows, staged, *partition_by)
     return read_published(rows.sparkSession, table, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, table: str, partition: str, values: Iterable) -> DataFrame:
-    """Make ``rows`` the whole content of the named partitions, and return the table."""
+def replace_partitions(rows: DataFrame, table: str, partition: str, values: Iterable = ()) -> None:
+    """Make ``rows`` the whole content of their partitions, and of those named by ``values``."""
     spark = rows.sparkSession
     staged = _staging_folder(table)
-    rows.write.partitionBy(partition).parquet(staged)
+    write_partitioned(rows, staged, partition)
     emptied = {f"{partition}={value}" for value in values} - set(folders.subfolders(spark, staged))
     for name in emptied:
         _set_aside(spark, f"{table}/{name}")
     _move_partitions(spark, staged, table)
-    return read_published(spark, table, rows.schema)
 
 
 def merge_once(
@@ -54,14 +57,16 @@ def merge_once(
     table: str,
     merge_id: str,
     *,
+    keys: list[str],
     partition: str,
     combine: Callable[[DataFrame], DataFrame],
 ) -> bool:
     """Upsert ``changes`` into a partitioned Parquet table, unless ``merge_id`` is already in it.
 
-    Only the partitions that the changes fall into are read and rewritten. ``combine`` gets their
-    stored rows together with the changes and returns one row per key. ``partition`` must be a
-    date or a bucket number.
+    ``combine`` reduces changes, or stored rows together with changes, to one row per ``keys``.
+    ``partition`` must be a date or a bucket number that follows from the keys. The changes are
+    computed once. Only the stored partitions that they fall into are read and rewritten, and in
+    those only the changed keys are combined.
 
     A merge is decided by one rename, of its complete result into ``_pending``. A run that stops
     before that has changed nothing; one that stops after it is finished by the next call.
@@ -73,17 +78,31 @@ def merge_once(
     if folders.exists(spark, f"{table}/_merged/{merge_id}"):
         return False
 
-    touched = _touched_partitions(changes, table, partition)
-    if touched:
-        stored = spark.read.schema(changes.schema).option("basePath", table).parquet(*touched)
-        changes = changes.unionByName(stored)
-    staged = _staging_folder(table)
-    combine(changes).write.partitionBy(partition).parquet(staged)
+    staged, changes = _staging_folder(table), combine(changes)
+    write_partitioned(changes, staged, partition)
+    known = set(folders.subfolders(spark, staged)) & set(folders.subfolders(spark, table))
+    if known:
+        stored = _read_partitions(spark, table, known, changes.schema)
+        updates = _read_partitions(spark, staged, known, changes.schema)
+        updated = combine(stored.join(updates, keys, "semi").unionByName(updates))
+        rewritten = stored.join(updates, keys, "anti").unionByName(updated)
+        replace_partitions(rewritten, staged, partition)
     folders.move(spark, staged, f"{table}/_pending/{merge_id}")
     _finish_pending_merges(spark, table)
     return True
 
 
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """The partition of a key in a table that has no date to be divided by."""
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+def write_partitioned(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write a new Parquet folder. A task that meets few partitions does not sort its rows."""
+    with preferring(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "5"}):
+        rows.write.partitionBy(*partition_by).parquet(folder)
+
+
 def read_published(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
     """A Parquet table, which is empty if nothing has been written to it yet."""
     if not folders.exists(spark, table):
@@ -91,12 +110,11 @@ def read_published(spark: SparkSession, table: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(table)
 
 
-def _touched_partitions(changes: DataFrame, table: str, partition: str) -> list[str]:
-    stored = folders.subfolders(changes.sparkSession, table)
-    if not stored:
-        return []
-    changed = {f"{partition}={value}" for (value,) in changes.select(partition).distinct().collect()}
-    return [f"{table}/{name}" for name in stored if name in changed]
+def _read_partitions(
+    spark: SparkSession, table: str, names: Iterable[str], schema: StructType
+) -> DataFrame:
+    reader = spark.read.schema(schema).option("basePath", table)
+    return reader.parquet(*(f"{table}/{name}" for name in names))
 
 
 def _finish_pending_merges(spark: SparkSession, table: str) -> None:

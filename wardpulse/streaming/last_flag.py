@@ -1,4 +1,4 @@
-"""The gap-tolerant rule on a stream: each entity's last flag is kept in state.
+"""Live alerts by the gap-tolerant rule, from each entity's last flag in state that can time out.
 
 Spark allows no custom state after an aggregation, so this runs as a stream of its own that follows
 a table of closed windows.
@@ -11,67 +11,62 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardpulse.operators.sustained import require_pair
 from wardpulse.operators.windows import describe_windows, measure_columns
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 
-_STATE = "elevated boolean, stored_at_ms bigint"
+Frames = Iterator[pd.DataFrame]
 
 
-def flag_stream_across_gaps(
+def sustained_across_gaps(
     windows: DataFrame,
     condition: Condition = HIGH_HEART_RATE,
     forget_after_seconds: float | None = None,
 ) -> DataFrame:
-    """Every window with its three flags, compared with its entity's nearest earlier window.
+    """The elevated windows whose entity's nearest earlier window is elevated too.
 
     Triggers must bring an entity's windows in time order; within a trigger any order will do. A
     group is the windows that one trigger brings for one entity, so its size follows from the time
     that the trigger covers and not from the number of readings.
 
-    With ``forget_after_seconds``, a flag is dropped when that much wall-clock time has passed
-    without a new window.
+    Only an entity whose last window is elevated has state. With ``forget_after_seconds``, that is
+    dropped when so much wall-clock time has passed without a new window.
     """
     require_pair(condition)
     lifetime_ms = int(forget_after_seconds * 1000) if forget_after_seconds else None
 
-    def recall(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def raise_alerts(_: tuple, parts: Frames, state: GroupState) -> Frames:
         if state.hasTimedOut:
             state.remove()
             return
         now = state.getCurrentProcessingTimeMs()
-        remembered, stored_at = state.getOption or (False, now)
         # Spark fires no timeout for a group that has new rows, however long it was silent.
-        if lifetime_ms and now - stored_at >= lifetime_ms:
-            remembered = False
+        remembered = state.exists and not (lifetime_ms and now - state.get[0] >= lifetime_ms)
 
-        group = pd.concat(parts, ignore_index=True)
+        group = pd.concat(parts, ignore_index=True, copy=False)
         by_time = np.argsort(group["slot"].to_numpy())
         flags = np.append(remembered, group["elevated"].to_numpy()[by_time])
-        previous = np.empty(len(group), dtype=bool)
-        previous[by_time] = flags[:-1]
+        if flags[-1]:
+            state.update((now,))
+            if lifetime_ms:
+                state.setTimeoutDuration(lifetime_ms)
+        elif state.exists:
+            state.remove()
 
-        state.update((bool(flags[-1]), now))
-        if lifetime_ms:
-            state.setTimeoutDuration(lifetime_ms)
-        group["prev_elevated"] = previous
-        yield group
+        alerts = by_time[flags[:-1] & flags[1:]]
+        if alerts.size:
+            yield group.take(alerts)
 
     measured = windows.select(condition.entity, "slot", *measure_columns(condition), "elevated")
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if lifetime_ms else GroupStateTimeout.NoTimeout
-    recalled = measured.groupBy(condition.entity).applyInPandasWithState(
-        recall,
-        outputStructType=measured.withColumn("prev_elevated", F.col("elevated")).schema,
-        stateStructType=_STATE,
+    sustained = measured.groupBy(condition.entity).applyInPandasWithState(
+        raise_alerts,
+        outputStructType=measured.schema,
+        stateStructType="elevated_at_ms bigint",
         outputMode="append",
-        timeoutConf=timeout,
-    )
-    return describe_windows(recalled, condition).withColumns(
-        {
-            "this_elevated": F.col("elevated"),
-            "sustained_alert": F.col("elevated") & F.col("prev_elevated"),
-        }
+        timeoutConf=(
+            GroupStateTimeout.ProcessingTimeTimeout if lifetime_ms else GroupStateTimeout.NoTimeout
+        ),
     )
+    return describe_windows(sustained, condition)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -53,7 +54,7 @@ class Sink:
         return self._load(spark, spark.readStream.schema(schema))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.format(self.format).partitionBy(*self.partition_by).option("path", self.path)
+        writer = writer.format(self.format).partitionBy(*self.partition_by).options(path=self.path)
         if self.format == "csv":
             writer = writer.options(**csv_folder.WRITE_OPTIONS)
         return start_stream(spark, writer, self.name, self.checkpoint)
@@ -65,6 +66,27 @@ class Sink:
         return reader.format(self.format).load(self.path)
 
 
+def for_each_trigger(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], name: str, checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Hand the rows and number of every trigger that has rows to ``apply``.
+
+    ``apply`` may read the rows several times. After a failure it gets the same trigger again.
+    """
+
+    def handle(batch: DataFrame, trigger_no: int) -> None:
+        batch.persist()
+        try:
+            # Counting runs the whole trigger, which Spark needs in order to commit its state.
+            if batch.count():
+                apply(batch, trigger_no)
+        finally:
+            batch.unpersist()
+
+    writer = paced(rows.writeStream.foreachBatch(handle), pace)
+    return start_stream(rows.sparkSession, writer, name, checkpoint)
+
+
 def console_view(
     rows: DataFrame, name: str, checkpoint: str, pace: Pace, shown_rows: int = 30
 ) -> StreamingQuery:

@@ -62,7 +62,9 @@ def sustained_across_pauses(
     )
 
 
-def _frames(windows: DataFrame, condition: Condition, periods: int, **measures: Column) -> DataFrame:
+def _frames(
+    windows: DataFrame, condition: Condition, periods: int, **measures: Column
+) -> DataFrame:
     """Each window with aggregates over its frame, in which ``age`` counts periods back from 0."""
     length = condition.window_seconds
     frame = F.window("last_instant", f"{periods * length} seconds", f"{length} seconds")
