@@ -7,12 +7,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardpulse.operators.alerts import alert_feed
 from wardpulse.operators.cleaning import lag_seconds
 from wardpulse.settings import CATCH_UP, HIGH_HEART_RATE, Condition, Pace
+from wardpulse.streaming import outputs
 from wardpulse.streaming.sinks import Sink
-from wardpulse.streaming.sustained import sustained_stream
-from wardpulse.streaming.windows import closed_windows
 
 ALLOWED_LEAD_SECONDS = 60
 
@@ -31,6 +29,5 @@ def start_guarded_alerts(
     taken out before the watermark is set, and so can never move it.
     """
     is_ahead = lag_seconds() < -allowed_lead_seconds
-    windows = closed_windows(readings.where(~is_ahead), condition)
-    yield alerts.start(alert_feed(sustained_stream(windows, condition), condition), pace)
+    yield alerts.start(outputs.alerts(readings.where(~is_ahead), condition), pace)
     yield quarantine.start(readings.where(is_ahead), pace)

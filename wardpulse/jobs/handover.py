@@ -14,6 +14,7 @@ from wardpulse.operators.cleaning import usable_readings
 from wardpulse.operators.sustained import sustained_windows
 from wardpulse.operators.windows import window_stats
 from wardpulse.settings import CATCH_UP, HIGH_HEART_RATE, Condition, Pace
+from wardpulse.sources import folders
 from wardpulse.sources.publish import publish_table, read_published
 from wardpulse.sources.schemas import column_names
 from wardpulse.streaming.sinks import Sink
@@ -42,12 +43,16 @@ class Handover:
             raise ValueError("cutover must have a time zone")
 
     def backfill(self, raw_readings: DataFrame) -> None:
-        """Store the alerts from before the cutover."""
+        """Store the alerts from before the cutover. Run this once their readings have landed."""
         history = raw_readings.where(F.col("time_text") < self._start_text(self._first_slot))
         windows = window_stats(usable_readings(history), self.condition)
         alerts = _labelled(sustained_windows(windows, self.condition), "backfill")
         publish_table(alerts, self._backfill_table)
 
+    def is_backfilled(self, spark: SparkSession) -> bool:
+        """Whether a backfill has been completed."""
+        return folders.exists(spark, self._backfill_table)
+
     def start(self, raw_stream: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start the stream. It recomputes just the windows that its first alerts rest on."""
         warm_up = self._first_slot - (self.condition.run_windows - 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +54,10 @@ def risk_by_band(
     # Every record ends, so the chain stops from every band and the system has one solution.
     ever = np.linalg.solve(np.eye(len(bands)) - to_bands, to_alert).clip(soon, 1)
 
-    return readings.sparkSession.createDataFrame(
-        list(zip(bands, windows.tolist(), soon.tolist(), ever.tolist())),
-        "band_bpm int, window_count bigint, risk_10min double, risk_ever double",
-    )
+    risks = {
+        "band_bpm": pa.array(bands, pa.int32()),
+        "window_count": windows,
+        "risk_10min": soon,
+        "risk_ever": ever,
+    }
+    return readings.sparkSession.createDataFrame(pa.table(risks))

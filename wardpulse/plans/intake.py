@@ -35,7 +35,7 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived feed over several triggers, and total the accepted readings by date."""
     work = work_folder(spark, "ingest")
     files = restore_feed(read_table(spark, data_dir, "feed_files"), f"{work}/feed").count()
-    pace = Pace(trigger_seconds=None, files_per_trigger=math.ceil(files / _INGEST_TRIGGERS))
+    pace = Pace(trigger_seconds=None, files_per_trigger=math.ceil(files / _INGEST_TRIGGERS) or 1)
     ingest = Ingest(spark, f"{work}/feed", f"{work}/landing", f"{work}/checkpoint", pace, name=work)
     ingest.run()
     return (

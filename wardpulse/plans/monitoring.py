@@ -16,7 +16,7 @@ from wardpulse.jobs.handover import Handover
 from wardpulse.jobs.late_windows import DeliveryWindows
 from wardpulse.jobs.monitor import Monitor, MonitorSettings
 from wardpulse.jobs.status_board import StatusBoard
-from wardpulse.operators.alerts import ALERT_SCHEMA, alert_feed
+from wardpulse.operators.alerts import ALERT_SCHEMA
 from wardpulse.operators.cleaning import timed_readings, usable_measurements, usable_readings
 from wardpulse.operators.rules import load_rules
 from wardpulse.operators.sustained import FLAG_COLUMNS
@@ -27,12 +27,12 @@ from wardpulse.sources.deliveries import deliveries_of_files, deliveries_of_read
 from wardpulse.sources.feed import restore_feed
 from wardpulse.sources.scratch import work_folder
 from wardpulse.sources.tables import read_table, stream_table
-from wardpulse.streaming.endings import finished_episodes, silence_notices
+from wardpulse.streaming import outputs
 from wardpulse.streaming.rules import apply_rules_to_stream
 from wardpulse.streaming.running import finish
 from wardpulse.streaming.sinks import Sink
-from wardpulse.streaming.sustained import sustained_across_pauses, sustained_stream
-from wardpulse.streaming.windows import closed_distinct_windows, closed_windows
+from wardpulse.streaming.sustained import sustained_stream
+from wardpulse.streaming.windows import closed_windows
 
 CUTOVER = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
@@ -74,7 +74,7 @@ def monitor_wall_clock_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_window_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored readings into a table of closed 2-minute windows."""
-    windows = closed_windows(_reading_stream(spark, data_dir)).select(*window_columns())
+    windows = outputs.window_view(_reading_stream(spark, data_dir))
     return _run(windows, work_folder(spark, "view"), "windows")
 
 
@@ -94,14 +94,7 @@ def monitor_flagged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV alert feed of a monitor that is stopped and restarted after every delivery."""
-    alerts = _replay(
-        spark,
-        data_dir,
-        lambda readings: alert_feed(sustained_stream(closed_windows(readings))),
-        "alerts",
-        "csv",
-    )
-    return alerts.drop("alert_type", "reason")
+    return _replay(spark, data_dir, outputs.alerts, "csv").drop("alert_type", "reason")
 
 
 def stream_two_stage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,37 +136,22 @@ def stream_late_drop_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed windows in which a reading that was sent several times counts once."""
-    return _replay(
-        spark,
-        data_dir,
-        lambda readings: closed_distinct_windows(readings).select(*window_columns()),
-        "windows",
-    )
+    return _replay(spark, data_dir, outputs.distinct_window_view)
 
 
 def stream_idle_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that tolerate a short gap, but not 10 minutes of silence in reading time."""
-    columns = (*WINDOW_KEY, "avg_heart_rate", "reading_count", "gap_seconds")
-    return _replay(
-        spark,
-        data_dir,
-        lambda readings: sustained_across_pauses(closed_windows(readings)).select(*columns),
-        "alerts",
-    )
+    return _replay(spark, data_dir, outputs.pause_tolerant_alerts)
 
 
 def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per episode of high heart rate, as soon as it is known to be over."""
-    return _replay(
-        spark, data_dir, lambda readings: finished_episodes(closed_windows(readings)), "episodes"
-    )
+    return _replay(spark, data_dir, outputs.episodes)
 
 
 def stream_silence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice whenever a patient's monitor has been silent for 10 minutes."""
-    return _replay(
-        spark, data_dir, lambda readings: silence_notices(closed_windows(readings)), "notices"
-    )
+    return _replay(spark, data_dir, outputs.silences)
 
 
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,13 +231,13 @@ def _replay(
     spark: SparkSession,
     data_dir: str,
     transform: Callable[[DataFrame], DataFrame],
-    name: str,
     format: str = "parquet",
 ) -> DataFrame:
     """Run a stream of usable readings once per delivery, each time from the same checkpoint."""
     work = work_folder(spark, "replay")
     deliveries = deliveries_of_readings(raw_readings(spark, data_dir), work, MONITORED_COLUMNS)
-    rows, sink = transform(usable_readings(deliveries.stream())), Sink.inside(work, name, format)
+    rows = transform(usable_readings(deliveries.stream()))
+    sink = Sink.inside(work, "output", format)
     for _ in deliveries.release():
         sink.catch_up(rows)
     return sink.read(spark, rows.schema)

@@ -72,6 +72,17 @@ class Pace:
     trigger_seconds: float | None = 30
     files_per_trigger: int | None = 5
 
+    def __post_init__(self) -> None:
+        if self.trigger_seconds is not None and self.trigger_seconds < 0:
+            raise ValueError("trigger_seconds must not be negative")
+        if self.files_per_trigger is not None and self.files_per_trigger < 1:
+            raise ValueError("files_per_trigger must be positive")
+
+    @property
+    def source_options(self) -> dict[str, int]:
+        """The options that hold a file stream to this pace."""
+        return {"maxFilesPerTrigger": self.files_per_trigger} if self.files_per_trigger else {}
+
     @property
     def is_live(self) -> bool:
         """Whether the stream keeps running once it has caught up."""

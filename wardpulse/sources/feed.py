@@ -44,10 +44,8 @@ def stream_feed(spark: SparkSession, folder: str, pace: Pace = LIVE) -> DataFram
     """
     folders.create(spark, folder)
     reader = spark.readStream.schema(f"{FEED_SCHEMA}, malformed_line string").options(
-        **_FOLDER_OPTIONS, columnNameOfCorruptRecord="malformed_line"
+        **_FOLDER_OPTIONS, **pace.source_options, columnNameOfCorruptRecord="malformed_line"
     )
-    if pace.files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_trigger)
     return _with_file_id(reader.csv(folder))
 
 

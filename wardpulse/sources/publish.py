@@ -106,7 +106,8 @@ def write_partitioned(rows: DataFrame, folder: str, *partition_by: str) -> None:
 def read_published(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
     """A Parquet table, which is empty if nothing has been written to it yet."""
     if not folders.exists(spark, table):
-        return spark.createDataFrame([], schema)
+        # The limit tells the optimiser that there is nothing to run.
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(table)
 
 

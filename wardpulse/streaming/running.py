@@ -43,7 +43,7 @@ def start_stream(
     spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str
 ) -> StreamingQuery:
     """Start a named stream in append mode, from where its checkpoint left off."""
-    settings = dict(_EVERY_STREAM)
+    settings = {**_EVERY_STREAM, "spark.sql.shuffle.partitions": str(_state_partitions(spark))}
     if not is_local(spark):
         settings |= _ON_A_CLUSTER
     if folders.qualified(spark, checkpoint).startswith("file:"):
@@ -83,3 +83,9 @@ def run_until_interrupted(queries: Iterable[StreamingQuery]) -> None:
             if is_done:
                 return
             time.sleep(0.2)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. Spark never adapts this later, so a cluster gets room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, 200)
