@@ -25,7 +25,7 @@ _ARROW_TYPES = {
 MIDNIGHT = datetime(2025, 3, 1)
 LAST_ARRIVAL = MIDNIGHT + timedelta(hours=26)
 
-ODD_IDS = ["", " ", "p1", "P1 ", "a,b", '"q"', "two\nlines", "back\\slash", "null", "#1", "Ünï", "😀"]
+ODD_IDS = ["", " ", "p1", "P1 ", "a,b", '"q"', "two\nlines", "a\\b", "null", "#1", "Ünï", "😀"]
 BAD_TIMES = [
     None,
     "",
@@ -113,7 +113,8 @@ def _readings(dice: random.Random) -> Iterator[tuple]:
     ids = iter(dice.sample(range(-1_000, 1_000_000), 20_000))
     delays = [0, 0.5, 2, 29.999] * 25 + [60, 60.5, 61, 200, 700, 4_000, 90_000, -60, -60.5, -400]
     for patient, time, rate in _measurements(dice):
-        text = dice.choice(BAD_TIMES) if dice.random() < 0.02 and patient != "endless" else str(time)
+        is_damaged = dice.random() < 0.02 and patient != "endless"
+        text = dice.choice(BAD_TIMES) if is_damaged else str(time)
         sent = time if time.year == MIDNIGHT.year else MIDNIGHT - timedelta(minutes=5)
         for version in [rate] + dice.choice([[]] * 30 + [[rate], [rate, rate], [140]]):
             received = min(sent + timedelta(seconds=dice.choice(delays)), LAST_ARRIVAL)
@@ -132,10 +133,10 @@ def _feed_files(dice: random.Random) -> Iterator[tuple]:
         for patient in ["P1", "p1", " P1", "", '"P1"', '"a,b"', "Ünï", "shared", "shared"]
         for time, rate in _stay(dice, MIDNIGHT - timedelta(minutes=10), 12)
     ]
-    lines += ["", "   ", FEED_HEADER, "# monitor restarted", ",,,", "2025-03-01 27:46:30,P1,150"] * 3
+    lines += ["", "   ", FEED_HEADER, "# restarted", ",,,", "2025-03-01 27:46:30,P1,150"] * 3
     dice.shuffle(lines)
 
-    headers = [FEED_HEADER, FEED_HEADER.upper(), f"﻿{FEED_HEADER}", f"\n  \n{FEED_HEADER}", ""]
+    headers = ["", FEED_HEADER.upper(), *(lead + FEED_HEADER for lead in ("", "\ufeff", "\n  \n"))]
     texts = [
         ending.join([header, *lines[place::10], dice.choice(["", "2025-03-01 00:0"])])
         for place, (header, ending) in enumerate(zip(headers * 2, ["\n", "\r\n"] * 5))
@@ -189,4 +190,5 @@ def _events(dice: random.Random) -> Iterator[tuple]:
         step = dice.choice([timedelta(minutes=7.5), timedelta(hours=9, microseconds=1)])
         time = MIDNIGHT + dice.randrange(90) * step if dice.random() < 0.97 else None
         user, kind = dice.choice([1, 2, -3, None]), dice.choice(["view", "View", "", None])
-        yield from [(dice.randrange(500), time, user, kind, dice.choice(values))] * dice.randint(1, 2)
+        event = dice.randrange(500), time, user, kind, dice.choice(values)
+        yield from [event] * dice.randint(1, 2)

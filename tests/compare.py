@@ -6,9 +6,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wardpulse.plans.inputs_sql import WINDOWS
 from wardpulse.sources.schemas import TABLE_SCHEMAS
 
 
@@ -21,6 +23,16 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def usable_frame(data_dir: str, source: str = "readings") -> pd.DataFrame:
+    """A folder's ``timed`` rows, usable ``readings`` or ``windows``, as DuckDB finds them."""
+    return database(data_dir).sql(f"WITH {WINDOWS} FROM {source}").to_arrow_table().to_pandas()
+
+
+def as_frame(result: DataFrame) -> pd.DataFrame:
+    """A Spark result with its timestamps as zone-less UTC."""
+    return as_arrow(result).to_pandas()
+
+
 def as_arrow(result: DataFrame) -> pa.Table:
     """A Spark result with its timestamps as zone-less UTC, the way DuckDB has them."""
     table = result.toArrow()

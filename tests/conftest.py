@@ -6,9 +6,23 @@ import os
 import time
 
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as hypothesis_settings
 
 from tests import awkward_tables
+from tests.builders import Feed
 from wardpulse.session import open_session
+from wardpulse.sources.schemas import SHEET_HEADINGS
+
+# Every example is a Spark job, so there are few of them and each holds several patients.
+hypothesis_settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
+hypothesis_settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +63,27 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def feed(tmp_path):
+    return Feed(tmp_path / "feed")
+
+
+@pytest.fixture
+def sheet_export(tmp_path):
+    """A function that writes a made-up spreadsheet with the given heart rates as a CSV export."""
+
+    def write(rates):
+        rows = (f"1,{rate},97,120,80,36.6,Normal,No,Healthy" for rate in rates)
+        path = tmp_path / f"sheet-{len(rates)}.csv"
+        path.write_text("\n".join([",".join(["Ward", *SHEET_HEADINGS]), *rows]), encoding="utf-8")
+        return str(path)
+
+    return write
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def data_dir(request):
+    """Usual tables, then awkward ones."""
+    return request.getfixturevalue(request.param)
