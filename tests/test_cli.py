@@ -29,7 +29,8 @@ def test_from_spreadsheet_to_alerts(run, rows_in, sheet_export, capsys):
 
     run(f"export-slices {source} @slices --patients 1 --slice-rows 10")
     run("monitor @slices @alerts @state --once")
-    assert [rows_in(folder) for folder in ("prepared", "slices", "alerts")] == [61, 61, 3]
+    run("notify @alerts @notices @pager --once")
+    assert list(map(rows_in, ["prepared", "slices", "alerts", "notices"])) == [61, 61, 3, 1]
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,7 @@
 """The streaming variants: when they emit, what they keep, and how they recover."""
 
 import logging
-from datetime import date, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -27,6 +27,8 @@ from wardpulse.operators.cleaning import usable_readings
 from wardpulse.operators.rules import load_rules
 from wardpulse.settings import CATCH_UP
 from wardpulse.sources.schemas import TABLE_SCHEMAS
+from wardpulse.streaming import outputs
+from wardpulse.streaming.cooldown import live_notices
 from wardpulse.streaming.endings import finished_episodes, silence_notices
 from wardpulse.streaming.rules import apply_rules_to_stream
 from wardpulse.streaming.running import finish
@@ -114,6 +116,25 @@ def test_rules_with_different_windows_share_one_restartable_stream(spark, feed,
     ]
 
 
+def test_cooldown_survives_restarts_and_clocks_centuries_ahead(spark, feed, tmp_path):
+    run, pager = Run(outputs.alerts(feed.stream(spark)), feed), Sink.inside(str(tmp_path), "pager")
+    notices = live_notices(run.sink.follow(spark, ALERT_SCHEMA))
+    for patient, first in [("P", 0), ("P", 4), ("wrong", 10**9)]:
+        run.deliver(series(patient, [120] * 4, first) + tick(first + 4))
+        [state] = pager.catch_up(notices).lastProgress.stateOperators
+    given = windows_in(pager.read(spark, notices.schema), "window_end")
+    assert given == [("P", 2), ("P", 7), ("wrong", 10**9 + 2)]
+    assert state.numRowsTotal == 1
+
+
+def test_reading_from_before_1970_is_reported_as_late_from_the_start(spark, feed, tmp_path):
+    job = DeliveryWindows(feed.stream(spark), f"{tmp_path}/job")
+    feed.drop([reading(str(year), datetime(year, 1, 1), 70) for year in (1969, 1970)] + tick(0))
+    job.process(date(2025, 3, 3))
+    assert tuples(job.windows(), "patient_id") == [("1970",)]
+    assert tuples(job.report(), "late_count") == [(1,)]
+
+
 def test_late_readings_are_counted_one_by_one(spark, feed, tmp_path):
     job = DeliveryWindows(feed.stream(spark), f"{tmp_path}/job")
     monday, tuesday = date(2025, 3, 3), date(2025, 3, 4)

@@ -15,6 +15,7 @@ from wardpulse.cli.options import (
     delay_option,
     pace_of,
     pace_options,
+    trigger_options,
 )
 from wardpulse.jobs.clock_guard import ALLOWED_LEAD_SECONDS, start_guarded_alerts
 from wardpulse.jobs.flag_history import FlagHistory
@@ -22,13 +23,17 @@ from wardpulse.jobs.handover import Handover
 from wardpulse.jobs.ingest import Ingest
 from wardpulse.jobs.monitor import Monitor, MonitorSettings
 from wardpulse.jobs.status_board import StatusBoard
+from wardpulse.operators.alerts import ALERT_SCHEMA
 from wardpulse.operators.cleaning import timed_readings, usable_readings
+from wardpulse.operators.cooldown import COOLDOWN_SECONDS
 from wardpulse.operators.rules import load_rules
 from wardpulse.settings import IDLE_SECONDS
+from wardpulse.sources.csv_folder import stream_csv
 from wardpulse.sources.feed import stream_feed
 from wardpulse.sources.schemas import TABLE_SCHEMAS
 from wardpulse.sources.tables import stream_landed_readings
 from wardpulse.streaming import outputs
+from wardpulse.streaming.cooldown import live_notices
 from wardpulse.streaming.rules import apply_rules_to_stream
 from wardpulse.streaming.running import run_until_interrupted
 from wardpulse.streaming.sinks import Sink
@@ -43,6 +48,7 @@ _OUTPUTS = {
     "distinct-windows": outputs.distinct_window_view,
     "episodes": outputs.episodes,
     "silences": outputs.silences,
+    "census": outputs.census,
     "pause-tolerant-alerts": outputs.pause_tolerant_alerts,
 }
 
@@ -50,7 +56,8 @@ _OUTPUTS = {
 def add_commands(commands: Action) -> None:
     """Add this module's commands to the parser."""
     usual = (condition_options, pace_options)
-    paths = {"feed": _FEED, "output": "folder to write to", "checkpoint": _CHECKPOINT}
+    written = {"output": "folder to write to", "checkpoint": _CHECKPOINT}
+    paths = {"feed": _FEED, **written}
 
     parser = add_command(commands, monitor, *usual, **paths)
     parser.add_argument("--console", action="store_true", help="also print windows and alerts")
@@ -64,6 +71,8 @@ def add_commands(commands: Action) -> None:
     add_command(commands, status_board, *usual, **paths)
     add_command(commands, flag_history, *usual, feed=_FEED, folder=_FOLDER)
 
+    parser = add_command(commands, notify, trigger_options, alerts="a monitor's output", **written)
+    add_number(parser, "--cooldown-seconds", COOLDOWN_SECONDS, "least time between two notices")
     parser = add_command(commands, guard_clocks, *usual, readings=_LANDED, folder=_FOLDER)
     add_number(parser, "--lead-seconds", ALLOWED_LEAD_SECONDS, "how far a clock may run ahead")
     parser = add_command(commands, hand_over, *usual, readings=_LANDED, folder=_FOLDER)
@@ -100,6 +109,12 @@ def watch_rules(spark: SparkSession, args: Namespace) -> None:
     _append(apply_rules_to_stream(readings, book, args.delay_seconds), "rule-alerts", args)
 
 
+def notify(spark: SparkSession, args: Namespace) -> None:
+    """Follow an alert feed, and append at most one notice per patient and cooldown to a table."""
+    alerts = stream_csv(spark, args.alerts, ALERT_SCHEMA)
+    _append(live_notices(alerts, args.cooldown_seconds), "notices", args)
+
+
 def status_board(spark: SparkSession, args: Namespace) -> None:
     """Keep a table with one current row per patient."""
     board = StatusBoard(args.output, args.checkpoint, condition_of(args))

@@ -58,9 +58,15 @@ def condition_of(args: Namespace) -> Condition:
 
 def pace_options(parser: ArgumentParser) -> None:
     """Add the options that ``pace_of`` reads."""
-    add_number(parser, "--trigger-seconds", float(Pace.trigger_seconds), "time between triggers")
+    trigger_options(parser)
     add_number(parser, "--files-per-trigger", Pace.files_per_trigger, "files at a time; 0: all")
+
+
+def trigger_options(parser: ArgumentParser) -> None:
+    """The same for a stream that always takes all new files."""
+    add_number(parser, "--trigger-seconds", float(Pace.trigger_seconds), "time between triggers")
     parser.add_argument("--once", action="store_true", help="process what is there, then stop")
+    parser.set_defaults(files_per_trigger=None)
 
 
 def pace_of(args: Namespace) -> Pace:

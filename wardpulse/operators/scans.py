@@ -27,6 +27,7 @@ class Fold(NamedTuple):
 
 
 TOTAL = Fold(F.sum, lambda a, b: F.coalesce(a + b, a, b))
+PRODUCT = Fold(F.product, lambda a, b: F.coalesce(a * b, a, b))
 HIGHEST = Fold(F.max, F.greatest)
 LOWEST = Fold(F.min, F.least)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardpulse.functions.clock import slot_start
 from wardpulse.operators.scans import HIGHEST, with_earlier
 from wardpulse.operators.timeline import Timeline
-from wardpulse.operators.windows import with_bounds
+from wardpulse.operators.windows import window_stats, with_bounds
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 
 FLAG_COLUMNS = ("this_elevated", "prev_elevated", "sustained_alert")
@@ -58,6 +58,31 @@ def sustained_windows(windows: DataFrame, condition: Condition = HIGH_HEART_RATE
     return with_bounds(runs.where(F.col("run_start").isNotNull()), condition.window_seconds)
 
 
+def alerts_with_and_without(
+    readings: DataFrame, is_doubtful: Column, condition: Condition = HIGH_HEART_RATE
+) -> DataFrame:
+    """The windows that alert by the strict rule with all readings, without some, or both ways.
+
+    One pass gives ``is_alert`` and ``is_alert_without``, and the ``count_without`` and
+    ``avg_without`` of the readings that are not doubtful.
+    """
+    kept = F.when(~is_doubtful, F.col(condition.metric))
+    windows = window_stats(
+        readings,
+        condition,
+        count_without=F.count(kept),
+        avg_without=F.try_divide(F.sum(kept), F.count(kept)),
+    )
+    elevated_without = condition.exceeded_by("avg_without")
+    timeline = Timeline(condition.entity, back=condition.run_windows - 1)
+    alerts = timeline.annotate(
+        windows.where(F.col("elevated") | elevated_without),
+        is_alert=ends_run(timeline, condition.run_windows),
+        is_alert_without=ends_run(timeline, condition.run_windows, elevated_without),
+    ).where(F.col("is_alert") | F.col("is_alert_without"))
+    return with_bounds(alerts, condition.window_seconds)
+
+
 def flag_across_gaps(windows: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
     """Add the three flags by the gap-tolerant rule, which compares two windows.
 

@@ -17,6 +17,8 @@ from wardpulse.functions.values import finite, one_row_each
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 from wardpulse.sources.schemas import VITALS
 
+SECONDS_PER_MASK = 60
+
 
 def window_stats(
     readings: DataFrame, condition: Condition = HIGH_HEART_RATE, **extra: Column
@@ -54,6 +56,20 @@ def merged_measures(condition: Condition) -> list[Column]:
     return [merge(name).alias(name) for merge, name in zip(merges, measure_columns(condition))]
 
 
+def second_masks(window_seconds: int) -> list[Column]:
+    """Aggregates with one bit for each second of a window that has a reading, earliest first.
+
+    They tell when readings came without sorting them, in a few bytes however many there are.
+    """
+    second = F.pmod(F.unix_seconds("event_time"), F.lit(window_seconds)).cast("int")
+    masks = []
+    for offset in range(0, window_seconds, SECONDS_PER_MASK):
+        place = offset + SECONDS_PER_MASK - 1 - second
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        masks.append(F.bit_or(F.when(place.between(0, SECONDS_PER_MASK - 1), bit).otherwise(0)))
+    return masks
+
+
 def with_mean(rows: DataFrame, condition: Condition) -> DataFrame:
     """Add the metric's ``avg_`` from its sum and count."""
     mean = F.col(condition.column("sum")) / F.col("reading_count")

@@ -11,6 +11,7 @@ from wardpulse.functions.clock import DAY_SECONDS
 from wardpulse.jobs.backfill import backfill_alerts, backfill_windows
 from wardpulse.operators.cleaning import timed_readings, usable_measurements
 from wardpulse.operators.cooldown import cooldown_notices
+from wardpulse.operators.deterioration import sudden_rises, warning_score_alerts
 from wardpulse.operators.limits import apply_limits
 from wardpulse.operators.rules import apply_rules, load_rules
 from wardpulse.operators.sustained import (
@@ -20,7 +21,7 @@ from wardpulse.operators.sustained import (
     sustained_windows,
 )
 from wardpulse.operators.windows import vital_window_stats, window_columns, window_stats
-from wardpulse.plans.inputs import WINDOW_KEY, raw_readings, stored_windows
+from wardpulse.plans.inputs import WINDOW_KEY, raw_readings, stored_readings, stored_windows
 from wardpulse.settings import HIGH_HEART_RATE, IDLE_SECONDS, TOLERANCE, Condition
 from wardpulse.sources.scratch import work_folder
 from wardpulse.sources.tables import read_table
@@ -93,6 +94,16 @@ def alert_cooldown_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooldown_notices(stored_windows(spark, data_dir))
 
 
+def sudden_rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two windows more than 20 bpm above the patient's own last hour, even below the threshold."""
+    return sudden_rises(stored_readings(spark, data_dir))
+
+
+def multi_vital_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two windows in which four vitals together reach an early-warning score of five."""
+    return warning_score_alerts(timed_readings(raw_readings(spark, data_dir)))
+
+
 def events_sustained_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector on another table: users whose mean value is above 50 for two days running."""
     events = usable_measurements(read_table(spark, data_dir, "events"), "ts", HIGH_DAILY_VALUE)

@@ -2,12 +2,15 @@
 
 from wardpulse.plans.inputs_sql import (
     FEED_COLUMNS,
+    LIMITED,
+    READINGS,
     RULE_BREACHES,
     TIMED,
     VITAL_COLUMNS,
     WINDOW_COLUMNS,
     WINDOWS,
     period_start,
+    windows_of,
 )
 
 WINDOW_TABLE_BACKFILL = f"""
@@ -49,16 +52,10 @@ FROM windows WHERE elevated AND prev_avg > 100 AND prev_end < window_start"""
 RULE_ALERTS = f"WITH {RULE_BREACHES} SELECT * FROM rule_alerts"
 
 PATIENT_LIMIT_ALERTS = f"""
-WITH {WINDOWS},
-limited AS (
-    SELECT w.patient_id, window_start, window_end, avg_heart_rate, reading_count,
-        coalesce(l.hr_limit, 100) AS hr_limit, limit_id
-    FROM windows w
-    LEFT JOIN patient_limits l ON l.patient_id = w.patient_id AND effective_at <= window_start
-    QUALIFY 1 = row_number()
-        OVER (PARTITION BY w.patient_id, window_start ORDER BY effective_at DESC, limit_id DESC)),
+WITH {LIMITED},
 above AS (FROM limited WHERE avg_heart_rate > hr_limit)
-SELECT * FROM above a
+SELECT patient_id, window_start, window_end, avg_heart_rate, reading_count, hr_limit, limit_id
+FROM above a
 SEMI JOIN above b ON a.patient_id = b.patient_id AND a.window_start = b.window_end"""
 
 ALERT_COOLDOWN_NOTICES = f"""
@@ -76,6 +73,48 @@ SELECT a.patient_id, window_start, avg_heart_rate, count(*) - 1 AS muted_count
 FROM walk JOIN alerts a ON a.patient_id = walk.patient_id AND window_start = notice
 GROUP BY a.patient_id, window_start, avg_heart_rate"""
 
+SUDDEN_RISE_ALERTS = f"""
+WITH {READINGS}, possible AS (FROM readings WHERE heart_rate BETWEEN 20 AND 250),
+{windows_of("possible")}
+SELECT patient_id, window_start, window_end, avg_heart_rate,
+    sum(total) OVER hour_before / sum(reading_count) OVER hour_before AS baseline_bpm,
+    NOT is_alert AS under_threshold
+FROM windows
+WINDOW hour_before AS (
+    PARTITION BY patient_id ORDER BY window_start
+    RANGE BETWEEN INTERVAL 62 MINUTE PRECEDING AND INTERVAL 4 MINUTE PRECEDING)
+QUALIFY prev_end = window_start AND count(*) OVER hour_before >= 5
+    AND least(avg_heart_rate, prev_avg) - baseline_bpm > 20 + 1e-9"""
+
+MULTI_VITAL_ALERTS = f"""
+WITH {TIMED},
+means AS (
+    SELECT patient_id, {period_start("event_time", 120)} AS window_start,
+        avg(heart_rate) FILTER (heart_rate BETWEEN 20 AND 250) AS pulse,
+        avg(spo2) FILTER (spo2 BETWEEN 50 AND 100) AS oxygen,
+        avg(systolic_bp) FILTER (systolic_bp BETWEEN 40 AND 260) AS pressure,
+        avg(temperature) FILTER (temperature BETWEEN 30 AND 44) - 1e-9 AS warmth
+    FROM timed GROUP BY patient_id, window_start),
+points AS (
+    SELECT patient_id, window_start,
+        CASE WHEN pulse <= 40 OR pulse > 130 THEN 3 WHEN pulse > 110 THEN 2
+            ELSE (pulse <= 50 OR pulse > 90)::INTEGER END AS heart_rate_points,
+        CASE WHEN oxygen <= 91 THEN 3 WHEN oxygen <= 93 THEN 2
+            ELSE (oxygen <= 95)::INTEGER END AS spo2_points,
+        CASE WHEN pressure <= 90 OR pressure > 219 THEN 3 WHEN pressure <= 100 THEN 2
+            ELSE (pressure <= 110)::INTEGER END AS systolic_bp_points,
+        CASE WHEN warmth <= 35 THEN 3 WHEN warmth > 39 THEN 2
+            ELSE (warmth <= 36 OR warmth > 38)::INTEGER END AS temperature_points
+    FROM means),
+urgent AS (
+    SELECT patient_id, window_start, window_start + INTERVAL 2 MINUTE AS window_end,
+        list_sum([heart_rate_points, spo2_points, systolic_bp_points, temperature_points])::INTEGER
+            AS score,
+        heart_rate_points, spo2_points, systolic_bp_points, temperature_points
+    FROM points WHERE score >= 5)
+SELECT * FROM urgent a
+SEMI JOIN urgent b ON a.patient_id = b.patient_id AND a.window_start = b.window_end"""
+
 EVENTS_SUSTAINED_DAYS = """
 WITH high AS (
     SELECT user_id, ts::DATE::TIMESTAMP AS window_start,

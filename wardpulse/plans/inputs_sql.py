@@ -64,6 +64,14 @@ readings AS (
 
 WINDOWS = f"{READINGS}, {windows_of('readings')}"
 
+LIMITED = f"""{WINDOWS},
+limited AS (
+    SELECT w.*, coalesce(l.hr_limit, 100) AS hr_limit, limit_id
+    FROM windows w
+    LEFT JOIN patient_limits l ON l.patient_id = w.patient_id AND effective_at <= window_start
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY w.patient_id, window_start ORDER BY effective_at DESC, limit_id DESC))"""
+
 # The windows that a stream closes if it gets all readings at once.
 CLOSED = """
 closed AS (

@@ -12,7 +12,7 @@ from wardpulse.jobs.backfill import quarantine_rejects
 from wardpulse.jobs.ingest import Ingest
 from wardpulse.operators.windows import window_columns
 from wardpulse.plans.inputs import MONITORED_COLUMNS, raw_readings, stored_readings
-from wardpulse.reports import quality, workload
+from wardpulse.reports import files, identity, quality, workload
 from wardpulse.settings import Pace
 from wardpulse.sources.deliveries import deliveries_of_readings
 from wardpulse.sources.feed import read_feed, restore_feed
@@ -34,8 +34,8 @@ def feed_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived feed over several triggers, and total the accepted readings by date."""
     work = work_folder(spark, "ingest")
-    files = restore_feed(read_table(spark, data_dir, "feed_files"), f"{work}/feed").count()
-    pace = Pace(trigger_seconds=None, files_per_trigger=math.ceil(files / _INGEST_TRIGGERS) or 1)
+    count = restore_feed(read_table(spark, data_dir, "feed_files"), f"{work}/feed").count()
+    pace = Pace(trigger_seconds=None, files_per_trigger=math.ceil(count / _INGEST_TRIGGERS) or 1)
     ingest = Ingest(spark, f"{work}/feed", f"{work}/landing", f"{work}/checkpoint", pace, name=work)
     ingest.run()
     return (
@@ -52,7 +52,17 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file: rows, high readings, first and last time, and whether its header is right."""
-    return quality.profile_files(read_table(spark, data_dir, "feed_files"))
+    return files.profile_files(read_table(spark, data_dir, "feed_files"))
+
+
+def duplicate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed files that repeat an earlier one under a new number, so that their lines count twice."""
+    return files.resent_files(read_table(spark, data_dir, "feed_files"))
+
+
+def feed_backlog_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the monitor would have fallen behind under each limit on files per trigger."""
+    return files.sweep_file_limits(read_table(spark, data_dir, "feed_files"))
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +98,21 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.find_stuck_sensors(stored_readings(spark, data_dir))
 
 
+def sensor_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that impossible heart rates, such as 0 or 300, have caused or hidden."""
+    return quality.fault_alerts(stored_readings(spark, data_dir))
+
+
+def split_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids in other case or with stray spaces, whose readings are missing from their patient."""
+    return identity.stray_spellings(stored_readings(spark, data_dir))
+
+
+def shared_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids under which several monitors send at once, so that patients hide each other."""
+    return identity.shared_ids(stored_readings(spark, data_dir))
+
+
 def resent_reading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the daily deliveries into a table with one reading per patient and second."""
     work = work_folder(spark, "merge")

@@ -7,6 +7,7 @@ from wardpulse.plans.inputs_sql import (
     VITAL_COLUMNS,
     WINDOWS,
     parsed_time,
+    windows_of,
 )
 
 FEED_CSV_READ = f"WITH {FEED} SELECT * EXCLUDE (line_no) FROM feed"
@@ -28,6 +29,34 @@ SELECT file_id, count(line_no) AS row_count, count(*) FILTER (heart_rate > 100)
 FROM (SELECT file_id, lines[1] AS header FROM files) LEFT JOIN feed USING (file_id)
 GROUP BY file_id, header"""
 
+DUPLICATE_FEED_FILES = f"""
+WITH {FEED}
+SELECT file_id, first(file_id) OVER copies AS original_file_id,
+    date_diff('second', first(dropped_at) OVER copies, dropped_at) AS delay_seconds,
+    len(lines) - 1 AS row_count
+FROM (SELECT DISTINCT * FROM feed_files) JOIN files USING (file_id) WHERE row_count > 0
+WINDOW copies AS (PARTITION BY csv_text ORDER BY dropped_at, file_id)
+QUALIFY file_id <> original_file_id"""
+
+# Every trigger has as many turns as its limit. A file takes the first turn that is free for it.
+FEED_BACKLOG_SWEEP = """
+WITH queued AS (
+    SELECT *, row_number() OVER (PARTITION BY files_per_trigger ORDER BY arrival) AS place
+    FROM (
+        SELECT floor(epoch(dropped_at) / 30)::BIGINT AS arrival,
+            unnest([1, 2, 5, 10, 50, 100, 1000]) AS files_per_trigger
+        FROM (SELECT DISTINCT file_id, dropped_at FROM feed_files))),
+taken AS (
+    SELECT *, place + max(arrival * files_per_trigger - place)
+            OVER (PARTITION BY files_per_trigger ORDER BY place) AS turn,
+        turn // files_per_trigger - arrival AS waited
+    FROM queued)
+SELECT files_per_trigger, count(*) FILTER (waited > 0) AS delayed_files,
+    greatest(max(turn + 1 - (arrival + 1) * files_per_trigger), 0) AS peak_backlog,
+    coalesce(30 * max(waited), 0) AS longest_wait_seconds
+FROM (SELECT unnest([1, 2, 5, 10, 50, 100, 1000]) AS files_per_trigger)
+LEFT JOIN taken USING (files_per_trigger) GROUP BY files_per_trigger"""
+
 CLEAN_READINGS = f"""
 WITH {READINGS}
 SELECT arrival_id, event_time, patient_id, heart_rate, spo2, systolic_bp, diastolic_bp,
@@ -88,6 +117,36 @@ SELECT patient_id, min(window_start) AS run_start, max(window_end) AS run_end,
     if(max_heart_rate > 100, window_count - 1, 0) AS suspect_alerts
 FROM flat GROUP BY patient_id, max_heart_rate, part HAVING window_count >= 2"""
 
+SENSOR_FAULT_ALERTS = f"""
+WITH {WINDOWS}, possible AS (FROM readings WHERE heart_rate BETWEEN 20 AND 250),
+{windows_of("possible", "sound")}
+SELECT patient_id, window_start, if(w.is_alert, 'caused', 'hidden') AS effect,
+    w.reading_count - coalesce(sound.reading_count, 0) AS fault_count,
+    w.avg_heart_rate, sound.avg_heart_rate AS sound_avg_heart_rate
+FROM windows w LEFT JOIN sound USING (patient_id, window_start)
+WHERE w.is_alert <> coalesce(sound.is_alert, false)"""
+
+SPLIT_PATIENT_RECORDS = f"""
+WITH {READINGS}
+SELECT patient_id, count(*) AS reading_count,
+    min(event_time) AS first_time, max(event_time) AS last_time,
+    first(patient_id) OVER record AS main_patient_id,
+    first(count(*)) OVER record AS main_reading_count
+FROM readings WHERE trim(patient_id, ' ') <> '' GROUP BY patient_id
+WINDOW record AS (PARTITION BY lower(trim(patient_id, ' ')) ORDER BY count(*) DESC, patient_id)
+QUALIFY patient_id <> main_patient_id"""
+
+SHARED_PATIENT_IDS = f"""
+WITH {READINGS},
+crowded AS (
+    SELECT patient_id, period, period_end, (count(DISTINCT event_time) + 23) // 24 AS monitors,
+        max(heart_rate) > 100 AND avg(heart_rate) <= 100 AS is_masking
+    FROM readings GROUP BY patient_id, period, period_end HAVING monitors > 1)
+SELECT patient_id, max(monitors) AS least_monitors, count(*) AS crowded_windows,
+    count(*) FILTER (is_masking) AS masking_windows,
+    min(period) AS shared_from, max(period_end) AS shared_until
+FROM crowded GROUP BY patient_id"""
+
 RESENT_READING_MERGE = f"""
 WITH {READINGS}
 SELECT patient_id, event_time, arrival_id, heart_rate, spo2, systolic_bp, diastolic_bp, temperature,

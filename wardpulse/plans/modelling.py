@@ -7,12 +7,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardpulse.models import band_risk, clusters, disease, outlook, thresholds
+from wardpulse.models import band_risk, clusters, disease, outlook, survival, thresholds
 from wardpulse.operators.baseline import resting_baselines
 from wardpulse.operators.cleaning import timed_readings
 from wardpulse.operators.smoothing import smooth_windows
 from wardpulse.plans.inputs import raw_readings, stored_readings, stored_windows
-from wardpulse.reports import cohorts, estimates
+from wardpulse.reports import cohorts, estimates, review
 from wardpulse.sources.publish import publish_table
 from wardpulse.sources.scratch import work_folder
 from wardpulse.sources.sheet import read_sheet
@@ -55,6 +55,11 @@ def alert_risk_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_risk.risk_by_band(stored_readings(spark, data_dir))
 
 
+def alert_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of patients still without an alert after each length of monitoring."""
+    return survival.alert_free_curve(review.first_alerts(stored_readings(spark, data_dir)))
+
+
 def learned_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient: the threshold that best reproduces the device's High and Normal labels."""
     return thresholds.learn_thresholds(stored_readings(spark, data_dir))

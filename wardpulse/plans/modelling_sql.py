@@ -1,6 +1,7 @@
 """The results of those ``modelling`` queries that DuckDB's SQL can state."""
 
 from wardpulse.plans.inputs_sql import READINGS, WINDOWS
+from wardpulse.plans.reporting_sql import TIME_TO_FIRST_ALERT
 
 SMOOTHED_HEART_RATE = f"""
 WITH {WINDOWS},
@@ -14,6 +15,14 @@ SELECT patient_id, window_start, avg_heart_rate,
     count(*) OVER so_far AS step_no
 FROM series WINDOW so_far AS (PARTITION BY patient_id, part ORDER BY window_start)"""
 
+ALERT_FREE_SURVIVAL = f"""
+SELECT *, product(1 - alerted / at_risk) OVER (ORDER BY monitored_minutes) AS alert_free_share
+FROM (
+    SELECT monitored_minutes,
+        (sum(count(*)) OVER (ORDER BY monitored_minutes DESC))::BIGINT AS at_risk,
+        count(first_alert_at) AS alerted, count(*) - alerted AS ended
+    FROM ({TIME_TO_FIRST_ALERT}) GROUP BY monitored_minutes)"""
+
 LEARNED_ALERT_THRESHOLD = f"""
 WITH {READINGS},
 tried AS (

@@ -28,6 +28,7 @@ from wardpulse.sources.feed import restore_feed
 from wardpulse.sources.scratch import work_folder
 from wardpulse.sources.tables import read_table, stream_table
 from wardpulse.streaming import outputs
+from wardpulse.streaming.cooldown import live_notices
 from wardpulse.streaming.rules import apply_rules_to_stream
 from wardpulse.streaming.running import finish
 from wardpulse.streaming.sinks import Sink
@@ -154,6 +155,24 @@ def stream_silence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, outputs.silences)
 
 
+def stream_ward_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients monitored, elevated and alerting in each period, as soon as it closes."""
+    return _replay(spark, data_dir, outputs.census)
+
+
+def stream_cooldown_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second stream that thins the live alerts to one notice per patient every 10 minutes."""
+    work = work_folder(spark, "notices")
+    deliveries = deliveries_of_readings(raw_readings(spark, data_dir), work, MONITORED_COLUMNS)
+    feed, pager = Sink.inside(work, "alerts"), Sink.inside(work, "notices")
+    alerts = outputs.alerts(usable_readings(deliveries.stream()))
+    notices = live_notices(feed.follow(spark, ALERT_SCHEMA))
+    for _ in deliveries.release():
+        feed.catch_up(alerts)
+        pager.catch_up(notices)
+    return pager.read(spark, notices.schema)
+
+
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of a monitor that quarantines readings dated in the future."""
     work = work_folder(spark, "guard")

@@ -91,6 +91,22 @@ SELECT patient_id, window_end AS silent_since, avg_heart_rate AS last_avg_heart_
     elevated AS was_elevated
 FROM closed WHERE window_end + INTERVAL 10 MINUTE <= least(final_mark, next_start)"""
 
+STREAM_WARD_CENSUS = f"""
+WITH {_delivered()}
+SELECT window_start, count(*) AS patient_count, count(*) FILTER (elevated) AS elevated_count,
+    count(*) FILTER (is_alert) AS alert_count
+FROM closed GROUP BY window_start"""
+
+STREAM_COOLDOWN_NOTICES = f"""
+WITH RECURSIVE {_delivered()},
+alerts AS MATERIALIZED (SELECT {ALERT_COLUMNS} FROM closed WHERE is_alert),
+notices AS (
+    SELECT patient_id, min(window_end) AS window_end FROM alerts GROUP BY patient_id
+    UNION ALL
+    SELECT patient_id, min(a.window_end) FROM notices n JOIN alerts a USING (patient_id)
+    WHERE a.window_end >= n.window_end + INTERVAL 10 MINUTE GROUP BY patient_id)
+SELECT patient_id, window_end, avg_hr_bpm FROM notices JOIN alerts USING (patient_id, window_end)"""
+
 STREAM_CLOCK_GUARD = f"""
 WITH {_delivered("event_time <= received_at + INTERVAL 1 MINUTE")}
 SELECT {ALERT_COLUMNS} FROM closed WHERE is_alert"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardpulse.plans.inputs import stored_readings
 from wardpulse.reports import cohorts, review, tuning, workload
+from wardpulse.sources.tables import read_table
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,12 @@ def alert_label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.score_detectors(stored_readings(spark, data_dir))
 
 
+def limit_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per personal limit that staff entered: is it sound, and which alerts did it change."""
+    limits = read_table(spark, data_dir, "patient_limits")
+    return tuning.audit_limits(stored_readings(spark, data_dir), limits)
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of sustained high heart rate, with their length, peak and ending."""
     return review.find_episodes(stored_readings(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the ``reporting`` queries, stated in DuckDB's SQL."""
 
-from wardpulse.plans.inputs_sql import READINGS, WINDOWS, period_start
+from wardpulse.plans.inputs_sql import LIMITED, READINGS, WINDOWS, period_start
 
 THRESHOLD_SWEEP = f"""
 WITH {WINDOWS},
@@ -88,6 +88,23 @@ SELECT detector,
 FROM (SELECT unnest(['any_reading', 'window_mean', 'sustained']) AS detector)
 LEFT JOIN scored USING (detector) GROUP BY detector"""
 
+LIMIT_ENTRY_AUDIT = f"""
+WITH {LIMITED},
+compared AS (
+    SELECT limit_id, is_alert, coalesce(
+        avg_heart_rate > hr_limit AND prev_end = window_start
+        AND prev_avg > lag(hr_limit) OVER (PARTITION BY patient_id ORDER BY window_start),
+        false) AS by_limit
+    FROM limited)
+SELECT limit_id, patient_id, hr_limit, count(is_alert) AS window_count,
+    count(*) FILTER (by_limit AND NOT is_alert) AS added_alerts,
+    count(*) FILTER (is_alert AND NOT by_limit) AS silenced_alerts,
+    CASE WHEN patient_id IS NULL OR effective_at IS NULL THEN 'incomplete'
+        WHEN hr_limit NOT BETWEEN 20 AND 250 THEN 'implausible'
+        WHEN window_count = 0 THEN 'unused' END AS finding
+FROM patient_limits LEFT JOIN compared USING (limit_id)
+GROUP BY limit_id, patient_id, effective_at, hr_limit"""
+
 ALERT_EPISODES = f"""
 WITH {WINDOWS}
 SELECT patient_id, min(window_start) AS episode_start, max(window_end) AS episode_end,

@@ -13,8 +13,7 @@ from wardpulse.operators.arrival import ArrivalLog, is_late
 from wardpulse.operators.cleaning import lag_seconds
 from wardpulse.operators.joins import fill_grid
 from wardpulse.operators.medians import middle_values
-from wardpulse.operators.sustained import ends_run, sustained_windows
-from wardpulse.operators.timeline import Timeline
+from wardpulse.operators.sustained import alerts_with_and_without, sustained_windows
 from wardpulse.operators.windows import window_stats, with_bounds
 from wardpulse.settings import HIGH_HEART_RATE
 
@@ -85,32 +84,24 @@ def alert_corrections(arrivals: ArrivalLog) -> DataFrame:
     monitor did, and ``revised`` if both do but late readings add to its window.
     """
     condition = arrivals.condition
-    timely_value = F.when(~is_late(condition.delay_seconds), F.col(condition.metric))
-    windows = window_stats(
-        arrivals.readings(),
-        condition,
-        live_count=F.count(timely_value),
-        live_avg=F.try_divide(F.sum(timely_value), F.count(timely_value)),
+    is_doubtful = is_late(condition.delay_seconds)
+    correction = (
+        F.when(~F.col("is_alert_without"), "missed")
+        .when(~F.col("is_alert"), "retracted")
+        .when(F.col("count_without") != F.col("reading_count"), "revised")
     )
-    live_elevated = condition.exceeded_by("live_avg")
-
-    runs = condition.run_windows
-    timeline = Timeline(condition.entity, back=runs - 1)
-    full, live = ends_run(timeline, runs), ends_run(timeline, runs, live_elevated)
-    corrected = timeline.annotate(
-        windows.where(F.col("elevated") | live_elevated),
-        correction=F.when(full & ~live, "missed")
-        .when(live & ~full, "retracted")
-        .when(live & (F.col("live_count") != F.col("reading_count")), "revised"),
-    ).where(F.col("correction").isNotNull())
-    return with_bounds(corrected, condition.window_seconds).select(
-        condition.entity,
-        "window_start",
-        "correction",
-        "live_count",
-        F.col("reading_count").alias("full_count"),
-        "live_avg",
-        F.col(condition.column("avg")).alias("full_avg"),
+    return (
+        alerts_with_and_without(arrivals.readings(), is_doubtful, condition)
+        .where(correction.isNotNull())
+        .select(
+            condition.entity,
+            "window_start",
+            correction.alias("correction"),
+            F.col("count_without").alias("live_count"),
+            F.col("reading_count").alias("full_count"),
+            F.col("avg_without").alias("live_avg"),
+            F.col(condition.column("avg")).alias("full_avg"),
+        )
     )
 
 

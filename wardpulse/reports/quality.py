@@ -1,4 +1,4 @@
-"""Reports on the quality of the data: files, sensors and coverage."""
+"""Reports on the quality of the readings: sensors and coverage."""
 
 from __future__ import annotations
 
@@ -6,38 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import received_time, slot_of, slot_start, utc_date
-from wardpulse.functions.values import finite, one_row_each
+from wardpulse.functions.values import finite, one_row_each, plausible
 from wardpulse.operators.spans import merge_spans
+from wardpulse.operators.sustained import alerts_with_and_without
 from wardpulse.operators.timeline import Timeline
-from wardpulse.operators.windows import window_stats
+from wardpulse.operators.windows import SECONDS_PER_MASK, second_masks, window_stats
 from wardpulse.settings import HIGH_HEART_RATE, IDLE_SECONDS, Condition
-from wardpulse.sources.feed import parse_feed_line
-from wardpulse.sources.schemas import FEED_HEADER, VITALS
-
-_BITS_PER_MASK = 60
-
-
-def profile_files(archive: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
-    """Per archived feed file: its data lines, the high ones, first and last time, and the header.
-
-    Each file is profiled where it lies, and copies are removed from the small profiles.
-    """
-    lines = F.filter(F.split("csv_text", r"\r?\n"), lambda line: F.trim(line) != "")
-    data = F.transform(F.slice("lines", 2, F.size("lines")), parse_feed_line)
-    high = F.filter("data", lambda reading: reading[condition.metric] > condition.threshold)
-    return (
-        archive.withColumn("lines", lines)
-        .withColumn("data", data)
-        .select(
-            "file_id",
-            F.size("data").cast("long").alias("row_count"),
-            F.size(high).cast("long").alias("elevated_count"),
-            F.try_element_at("data", F.lit(1))["timestamp"].alias("first_time_text"),
-            F.try_element_at("data", F.lit(-1))["timestamp"].alias("last_time_text"),
-            F.get("lines", 0).eqNullSafe(FEED_HEADER).alias("header_ok"),
-        )
-        .distinct()
-    )
+from wardpulse.sources.schemas import VITALS
 
 
 def profile_vitals(raw_readings: DataFrame) -> DataFrame:
@@ -75,13 +50,7 @@ def find_sessions(
     if idle_seconds < length:
         raise ValueError("idle_seconds must be at least one window")
 
-    second = F.pmod(F.unix_seconds("event_time"), F.lit(length)).cast("int")
-    masks = []
-    for offset in range(0, length, _BITS_PER_MASK):
-        place = offset + _BITS_PER_MASK - 1 - second
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-        mask = F.bit_or(F.when(place.between(0, _BITS_PER_MASK - 1), bit).otherwise(0))
-        masks.append(F.lpad(F.bin(mask), _BITS_PER_MASK, "0"))
+    masks = (F.lpad(F.bin(mask), SECONDS_PER_MASK, "0") for mask in second_masks(length))
     windows = readings.groupBy(entity, slot_of("event_time", length).alias("slot")).agg(
         F.count("*").alias("reading_count"), F.concat(*masks).alias("seconds")
     )
@@ -150,3 +119,16 @@ def find_stuck_sensors(
         "reading_count",
         F.when(condition.exceeded_by(metric), alerts).otherwise(0).alias("suspect_alerts"),
     )
+
+
+def fault_alerts(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
+    """The alerts that values which no working sensor reports have ``caused`` or ``hidden``."""
+    compared = alerts_with_and_without(readings, plausible(condition.metric).isNull(), condition)
+    return compared.where(F.col("is_alert") != F.col("is_alert_without")).select(
+        condition.entity,
+        "window_start",
+        F.when(F.col("is_alert"), "caused").otherwise("hidden").alias("effect"),
+        (F.col("reading_count") - F.col("count_without")).alias("fault_count"),
+        condition.column("avg"),
+        F.col("avg_without").alias(condition.column("sound_avg")),
+    )

@@ -9,8 +9,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.functions.values import one_row_each, tidy_label
+from wardpulse.functions.values import PLAUSIBLE_RANGES, one_row_each, tidy_label
 from wardpulse.operators.joins import fill_grid
+from wardpulse.operators.limits import apply_limits
 from wardpulse.operators.sustained import ends_run, flag_sustained
 from wardpulse.operators.timeline import BLOCK_SLOTS, Timeline
 from wardpulse.operators.windows import merged_measures, window_stats, with_bounds, with_mean
@@ -208,6 +209,44 @@ def score_detectors(readings: DataFrame, condition: Condition = HIGH_HEART_RATE)
     )
 
 
+def audit_limits(
+    readings: DataFrame, limits: DataFrame, condition: Condition = HIGH_HEART_RATE
+) -> DataFrame:
+    """Per entry of a personal limit: the windows it governed, and the alerts it added or silenced.
+
+    Alerts are compared with those of the condition's own threshold. ``finding`` is ``incomplete``
+    for an entry without patient or time, ``implausible`` for a limit that no heart reaches or stays
+    under, ``unused`` if it governed no window, and null for a sound entry.
+    """
+    runs = condition.run_windows
+    timeline = Timeline(condition.entity, back=runs - 1)
+    effects = (
+        timeline.annotate(
+            apply_limits(window_stats(readings, condition), limits, condition),
+            by_limit=ends_run(timeline, runs),
+            by_default=ends_run(timeline, runs, condition.exceeded_by(condition.column("avg"))),
+        )
+        .groupBy("limit_id")
+        .agg(
+            F.count("*").alias("window_count"),
+            F.count_if(F.col("by_limit") & ~F.col("by_default")).alias("added_alerts"),
+            F.count_if(F.col("by_default") & ~F.col("by_limit")).alias("silenced_alerts"),
+        )
+    )
+    finding = (
+        F.when(F.isnull("patient_id") | F.isnull("effective_at"), "incomplete")
+        .when(~F.col("hr_limit").between(*PLAUSIBLE_RANGES["heart_rate"]), "implausible")
+        .when(F.isnull("window_count"), "unused")
+    )
+    return limits.join(effects, "limit_id", "left").select(
+        "limit_id",
+        "patient_id",
+        "hr_limit",
+        *(F.zeroifnull(count).alias(count) for count in effects.drop("limit_id").columns),
+        finding.alias("finding"),
+    )
+
+
 def _regroup(panes: DataFrame, condition: Condition, slot: Column, *also_by: str) -> DataFrame:
     """Merge the panes of a split timeline into windows, without leaving their block."""
     merged = panes.groupBy(condition.entity, "block", *also_by, slot.alias("slot")).agg(

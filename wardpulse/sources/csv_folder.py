@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardpulse.functions.clock import TIME_FORMAT
 from wardpulse.sources.publish import replacing
@@ -28,3 +28,8 @@ def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
     with replacing(spark, folder) as staged:
         rows.write.options(**WRITE_OPTIONS).csv(staged)
     return spark.read.schema(rows.schema).options(**READ_OPTIONS).csv(folder)
+
+
+def stream_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that another job appends to a CSV folder, as a stream."""
+    return spark.readStream.schema(schema).options(**READ_OPTIONS).csv(folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardpulse.sources import folders
 from wardpulse.sources.schemas import FEED_FIELDS, SHEET_COLUMNS, SHEET_HEADINGS, TABLE_SCHEMAS
+from wardpulse.sources.scratch import materialise
 
 
 def read_sheet(spark: SparkSession, source: str) -> DataFrame:
@@ -29,11 +30,13 @@ def _read_export(spark: SparkSession, source: str) -> DataFrame:
     missing = [heading for heading in SHEET_HEADINGS if heading not in export.columns]
     if missing:
         raise ValueError(f"{source} lacks the columns: {', '.join(missing)}")
-    # The splits of one file are numbered in file order, so these ids rise with the line.
-    return export.select(
+    # The splits of one file are numbered in file order, so these ids rise with the line. They are
+    # stored because a later read, with more or fewer executors, could split the file differently.
+    numbered = export.select(
         F.monotonically_increasing_id().alias("row_no"),
         *(
             F.col(f"`{heading}`").try_cast(FEED_FIELDS[name]).alias(name)
             for heading, name in SHEET_HEADINGS.items()
         ),
     )
+    return materialise(numbered)

@@ -8,7 +8,7 @@ from wardpulse.operators.alerts import alert_feed
 from wardpulse.operators.windows import window_columns
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 from wardpulse.streaming.endings import finished_episodes, silence_notices
-from wardpulse.streaming.sustained import sustained_across_pauses, sustained_stream
+from wardpulse.streaming.sustained import census_stream, sustained_across_pauses, sustained_stream
 from wardpulse.streaming.windows import closed_distinct_windows, closed_windows
 
 
@@ -42,3 +42,8 @@ def episodes(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> Dat
 def silences(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
     """One notice per silence of 10 minutes."""
     return silence_notices(closed_windows(readings, condition), condition)
+
+
+def census(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
+    """One row per closed period with the patients monitored, elevated and alerting in it."""
+    return census_stream(closed_windows(readings, condition), condition)

@@ -20,23 +20,28 @@ from wardpulse.streaming.windows import as_events
 
 def flag_stream(windows: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
     """Every window with ``this_elevated``, ``prev_elevated`` and ``sustained_alert``, strictly."""
-    runs = condition.run_windows
-    elevated, age = F.col("elevated"), F.col("age")
-    frames = _frames(
-        windows,
-        condition,
-        max(runs, 2),
-        prev_elevated=F.bool_or(elevated & (age == 1)),
-        sustained_alert=F.count_if(elevated & (age < runs)) == runs,
+    return _flagged_frames(windows, condition).drop("frame")
+
+
+def census_stream(windows: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
+    """Per closed period: how many entities were monitored, elevated and alerting."""
+    return (
+        _flagged_frames(windows, condition)
+        .groupBy("frame", "window_start")
+        .agg(
+            F.count("*").alias("patient_count"),
+            F.count_if("elevated").alias("elevated_count"),
+            F.count_if("sustained_alert").alias("alert_count"),
+        )
+        .drop("frame")
     )
-    return frames.withColumn("this_elevated", elevated)
 
 
 def sustained_stream(windows: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
     """The alerts by the strict rule. Only elevated windows are kept in state to find them."""
     runs = condition.run_windows
     frames = _frames(windows.where("elevated"), condition, runs, is_full=F.count("*") == runs)
-    return frames.where("is_full").drop("is_full")
+    return frames.where("is_full").drop("frame", "is_full")
 
 
 def sustained_across_pauses(
@@ -58,14 +63,27 @@ def sustained_across_pauses(
     return (
         frames.where(F.col("elevated") & (F.col("nearest") == F.col("nearest_elevated")))
         .withColumn("gap_seconds", (F.col("nearest") - 1) * condition.window_seconds)
-        .drop("nearest", "nearest_elevated")
+        .drop("frame", "nearest", "nearest_elevated")
     )
 
 
+def _flagged_frames(windows: DataFrame, condition: Condition) -> DataFrame:
+    runs = condition.run_windows
+    elevated, age = F.col("elevated"), F.col("age")
+    frames = _frames(
+        windows,
+        condition,
+        max(runs, 2),
+        prev_elevated=F.bool_or(elevated & (age == 1)),
+        sustained_alert=F.count_if(elevated & (age < runs)) == runs,
+    )
+    return frames.withColumn("this_elevated", elevated)
+
+
 def _frames(
     windows: DataFrame, condition: Condition, periods: int, **measures: Column
 ) -> DataFrame:
-    """Each window with aggregates over its frame, in which ``age`` counts periods back from 0."""
+    """Each window with aggregates over its ``frame``, in which ``age`` counts periods from 0."""
     length = condition.window_seconds
     frame = F.window("last_instant", f"{periods * length} seconds", f"{length} seconds")
     newest_slot = slot_of("frame.end", length) - 1
@@ -82,4 +100,4 @@ def _frames(
         .agg(*of_newest, *(column.alias(name) for name, column in measures.items()))
         .where(F.col("reading_count").isNotNull())
     )
-    return describe_windows(frames.withColumn("slot", newest_slot).drop("frame"), condition)
+    return describe_windows(frames.withColumn("slot", newest_slot), condition)
