@@ -1,5 +1,6 @@
 """Times are read, written and divided in UTC, whatever the session's zone."""
 
+import itertools
 from datetime import date, datetime, timezone
 
 import pytest
@@ -40,6 +41,24 @@ def test_anything_else_is_null_and_never_an_error(spark, ansi):
         assert bad.where(parse_time(F.col("text")).isNotNull()).collect() == []
 
 
+def test_every_change_of_two_characters_is_read_as_python_reads_it(spark):
+    def is_real(text):
+        try:
+            return datetime.strptime(text, "%Y-%m-%d %H:%M:%S").isoformat(" ") == text
+        except ValueError:
+            return False
+
+    strays = ["", *"019 -:+.TZ\t\x7fé", "00"]
+    changed = set()
+    for original in ("2025-03-01 10:20:30", "0001-10-31 00:00:00"):
+        for places in itertools.combinations(range(len(original)), 2):
+            for replacements in itertools.product(strays, repeat=2):
+                swaps = dict(zip(places, replacements))
+                changed.add("".join(swaps.get(*letter) for letter in enumerate(original)))
+    accepted = texts(spark, changed).where(parse_time(F.col("text")).isNotNull())
+    assert {text for (text,) in accepted.collect()} == set(filter(is_real, changed))
+
+
 def test_fractions_and_periods_round_down_on_both_sides_of_1970(spark):
     times = [datetime(1969, 12, 31, 23, 58), datetime(1969, 12, 31, 23, 59, 59, 1)]
     times += [datetime(1970, 1, 1, 0, 1, 59, 999_999), datetime(1970, 1, 1, 0, 2)]

@@ -21,7 +21,7 @@ def test_heart_rate_jobs_read_three_columns_and_filter_in_the_scan(spark, small_
     plan = executed_plan(detection.flagged_windows_backfill(spark, small_dir), capsys)
     assert "ReadSchema: struct<time_text:string,patient_id:string,heart_rate:int>" in plan
     assert "PushedFilters: [IsNotNull(heart_rate), IsNotNull(patient_id)]" in plan
-    assert plan.count("RLIKE") == 1
+    assert plan.count("try_cast") == 1
 
 
 @pytest.mark.parametrize(
