@@ -1,6 +1,7 @@
 """Running the monitor: restarts, lateness, live use and expiry."""
 
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,9 @@ QUICK = Pace(trigger_seconds=0.2)
 
 @pytest.fixture
 def monitor(spark, feed, tmp_path):
-    def build(pace=CATCH_UP, **settings):
+    def build(pace=CATCH_UP, layout="direct", **settings):
+        settings["bridge_gaps"] = layout == "bridging"
+        settings["window_table"] = f"{tmp_path}/windows" if layout == "staged" else None
         folders = feed.path, f"{tmp_path}/alerts", f"{tmp_path}/state"
         return Monitor.of_folder(spark, *folders, MonitorSettings(pace=pace, **settings))
 
@@ -51,6 +54,7 @@ def test_alert_files_have_a_header_and_plain_times(monitor, feed, tmp_path):
 
 
 def test_window_closes_exactly_one_minute_after_its_end(monitor, feed):
+    monitor = partial(monitor, layout="staged")
     feed.drop([reading("P", at(0), 70), reading("clock", at(1, 59), 60)])
     monitor().run()
     assert monitor().windows().isEmpty()
@@ -62,33 +66,44 @@ def test_window_closes_exactly_one_minute_after_its_end(monitor, feed):
     assert tuples(monitor().windows(), "patient_id", "avg_heart_rate") == [("P", 80)]
 
 
-@pytest.mark.parametrize("bridge_gaps", [False, True])
-def test_restart_neither_rereads_nor_repeats(monitor, feed, bridge_gaps):
+@pytest.mark.parametrize("layout", ["direct", "staged", "bridging"])
+def test_restart_neither_rereads_nor_repeats(monitor, feed, layout):
     first = feed.drop(series("P", [120]) + tick(1))
-    monitor(bridge_gaps=bridge_gaps).run()
+    monitor(layout=layout).run()
     first.write_text(f"header\n{at(1)},P,0\n")
 
     feed.drop(series("P", [120], 1) + tick(2))
     for _ in range(2):
-        monitor(bridge_gaps=bridge_gaps).run()
+        monitor(layout=layout).run()
         assert windows_in(monitor().alerts()) == [("P", 1)]
 
 
-def test_stop_between_output_and_commit_repeats_no_alert(monitor, feed, tmp_path):
+@pytest.mark.parametrize("settings", [{}, {"layout": "bridging", "forget_after_seconds": 600}])
+def test_stop_between_output_and_commit_repeats_no_alert(monitor, feed, tmp_path, settings):
     feed.drop(series("P", [120, 120]) + tick(2))
-    monitor().run()
+    monitor(**settings).run()
     for commits in tmp_path.glob("state/*/commits"):
         forget_last_commit(commits)
 
     feed.drop(series("P", [120], 2) + tick(3))
-    monitor().run()
+    monitor(**settings).run()
     assert windows_in(monitor().alerts()) == [("P", 1), ("P", 2)]
 
 
+def test_each_stage_can_run_alone(monitor, feed):
+    staged = monitor(layout="staged")
+    for window in range(3):
+        feed.drop(series("P", [120], window) + tick(window + 1))
+        finish(staged.start_windows())
+    assert staged.alerts().isEmpty()
+    finish(staged.start_alerts())
+    assert windows_in(staged.alerts()) == [("P", 1), ("P", 2)]
+
+
 def test_files_per_trigger_is_kept(monitor, feed):
     for window in range(7):
         feed.drop(tick(window))
-    query = monitor(Pace(trigger_seconds=None)).start_windows()
+    query = monitor(Pace(trigger_seconds=None)).start_alerts()
     finish(query)
     assert [trigger.numInputRows for trigger in query.recentProgress] == [5, 2, 0]
 
@@ -104,13 +119,14 @@ def test_other_settings_reach_the_alerts(monitor, feed):
         monitor().run()
 
 
-def test_live_monitor_runs_until_interrupted(spark, monitor, feed):
-    live = monitor(QUICK, console=True)
+@pytest.mark.parametrize("layout, stages", [("direct", []), ("staged", ["windows"])])
+def test_live_monitor_runs_until_interrupted(spark, monitor, feed, layout, stages):
+    live = monitor(QUICK, layout, console=True)
 
     def start_then_interrupt():
         yield from live.start()
         queries = {query.name: query for query in spark.streams.active}
-        kinds = ("windows", "alerts", "window_view", "alert_view")
+        kinds = (*stages, "alerts", "window_view", "alert_view")
         assert set(queries) == {f"monitor-{kind}" for kind in kinds}
 
         feed.drop(series("P", [120, 120]) + tick(2))
@@ -139,12 +155,12 @@ def test_one_failing_stream_stops_the_others(spark, feed, tmp_path):
 def test_flag_is_forgotten_by_the_wall_clock(monitor, feed, lifetime, expected):
     for window in (0, 9):
         feed.drop(series("P", [120], window) + tick(window + 1))
-        monitor(bridge_gaps=True, forget_after_seconds=lifetime).run()
+        monitor(layout="bridging", forget_after_seconds=lifetime).run()
     assert windows_in(monitor().alerts()) == expected
 
 
 def test_silent_patient_leaves_the_state(monitor, feed):
     feed.drop(series("P", [120]) + tick(1))
-    with running(monitor(QUICK, bridge_gaps=True, forget_after_seconds=1).start()) as (_, alerts):
+    with running(monitor(QUICK, "bridging", forget_after_seconds=1).start()) as (_, alerts):
         wait_for(lambda: 1 in state_sizes(alerts))
         wait_for(lambda: state_sizes(alerts)[-1] == 0)

@@ -35,7 +35,7 @@ from wardpulse.sources.tables import stream_landed_readings
 from wardpulse.streaming import outputs
 from wardpulse.streaming.cooldown import live_notices
 from wardpulse.streaming.rules import apply_rules_to_stream
-from wardpulse.streaming.running import run_until_interrupted
+from wardpulse.streaming.running import claim_checkpoint, run_until_interrupted
 from wardpulse.streaming.sinks import Sink
 
 _FEED = "folder of CSV files to watch"
@@ -99,6 +99,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Append windows, episodes, silences or another kind of output to a Parquet table."""
+    claim_checkpoint(spark, args.checkpoint, args.kind, condition_of(args))
     _append(_OUTPUTS[args.kind](_feed_readings(spark, args), condition_of(args)), args.kind, args)
 
 
@@ -117,18 +118,21 @@ def notify(spark: SparkSession, args: Namespace) -> None:
 
 def status_board(spark: SparkSession, args: Namespace) -> None:
     """Keep a table with one current row per patient."""
+    claim_checkpoint(spark, args.checkpoint, "status", condition_of(args))
     board = StatusBoard(args.output, args.checkpoint, condition_of(args))
     run_until_interrupted([board.start(_feed_readings(spark, args), pace_of(args))])
 
 
 def flag_history(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of windows, each flagged against its patient's last one however long ago."""
+    claim_checkpoint(spark, args.folder, "flags", condition_of(args))
     history = FlagHistory(_feed_readings(spark, args), args.folder, condition_of(args))
     run_until_interrupted([history.start(pace_of(args))])
 
 
 def guard_clocks(spark: SparkSession, args: Namespace) -> None:
     """Raise alerts from landed readings, and quarantine those that are dated in the future."""
+    claim_checkpoint(spark, args.folder, "guard", condition_of(args))
     readings = usable_readings(stream_landed_readings(spark, args.readings, pace_of(args)))
     sinks = Sink.inside(args.folder, "alerts", "csv"), Sink.inside(args.folder, "quarantine")
     run_until_interrupted(
@@ -138,6 +142,7 @@ def guard_clocks(spark: SparkSession, args: Namespace) -> None:
 
 def hand_over(spark: SparkSession, args: Namespace) -> None:
     """Backfill the alerts up to a cutover, then stream on from there, as after new settings."""
+    claim_checkpoint(spark, args.folder, f"from-{args.cutover.timestamp():.0f}", condition_of(args))
     handover = Handover(args.folder, args.cutover, condition_of(args))
     if not handover.is_backfilled(spark):
         handover.backfill(spark.read.schema(TABLE_SCHEMAS["vital_readings"]).parquet(args.readings))

@@ -1,8 +1,9 @@
 """The live monitor: readings in, alerts out.
 
-It runs as two streams. The first closes windows and appends them to a table. The second follows
-that table and appends alerts to a CSV folder. Console views follow the two outputs, so the readings
-are read and aggregated once however many consumers there are, and each stream can restart alone.
+By default it is one stream from the readings to a CSV folder of alerts. With a *window table* it is
+two: the first appends closed windows to the table, and the second follows that and appends the
+alerts. The readings are then aggregated once however many consumers there are, and each stream can
+restart alone.
 """
 
 from __future__ import annotations
@@ -19,27 +20,29 @@ from wardpulse.operators.cleaning import usable_readings
 from wardpulse.operators.sustained import require_pair
 from wardpulse.operators.windows import window_columns
 from wardpulse.settings import HIGH_HEART_RATE, LIVE, Condition, Pace
-from wardpulse.sources import folders
 from wardpulse.sources.feed import small_file_settings, stream_feed
 from wardpulse.streaming.last_flag import sustained_across_gaps
-from wardpulse.streaming.running import finish, run_until_interrupted
+from wardpulse.streaming.running import claim_checkpoint, finish, run_until_interrupted
 from wardpulse.streaming.sinks import Sink, console_view
-from wardpulse.streaming.sustained import flag_stream
+from wardpulse.streaming.sustained import flag_stream, sustained_stream
 from wardpulse.streaming.windows import closed_windows
 
-# Streams that follow a table look at least this often, so that they add little to an alert's delay.
+# Streams that follow an output look at least this often, so they add little to an alert's delay.
 _FOLLOW_SECONDS = 5
 
 
 @dataclass(frozen=True)
 class MonitorSettings:
-    """How a monitor runs. A change of ``condition`` or ``bridge_gaps`` needs a new checkpoint.
+    """How a monitor runs.
+
+    A checkpoint belongs to one ``condition``, one rule, and the use or not of a window table.
 
     Attributes:
         bridge_gaps: compare a window with the patient's nearest earlier one, even across a gap.
+            This needs a window table, which by default lies beside the checkpoints.
         forget_after_seconds: with ``bridge_gaps``, the wall-clock silence that clears a flag.
         console: also print windows and alerts.
-        window_table: where closed windows are kept; by default beside the checkpoints.
+        window_table: where to keep the closed windows, divided by date.
         name: prefix of the streams' names.
     """
 
@@ -57,6 +60,13 @@ class MonitorSettings:
         elif self.forget_after_seconds:
             raise ValueError("Only a monitor that bridges gaps has a flag to forget")
 
+    @property
+    def layout(self) -> str:
+        """``direct`` for one stream, else ``staged`` or ``bridging`` by the rule."""
+        if self.bridge_gaps:
+            return "bridging"
+        return "staged" if self.window_table else "direct"
+
 
 class Monitor:
     """The streams that turn a stream of usable readings into an alert feed in ``output``."""
@@ -71,18 +81,14 @@ class Monitor:
         self.settings = settings = settings or MonitorSettings()
         self._spark = readings.sparkSession
         self._checkpoint = checkpoint
+        self._closed = closed_windows(readings, settings.condition)
+        self._alert_sink = Sink(f"{settings.name}-alerts", output, f"{checkpoint}/alerts", "csv")
         self._window_sink = Sink(
             f"{settings.name}-windows",
             settings.window_table or f"{checkpoint}/window_table",
             f"{checkpoint}/windows",
             partition_by=("window_date",),
         )
-        self._alert_sink = Sink(f"{settings.name}-alerts", output, f"{checkpoint}/alerts", "csv")
-
-        windows = closed_windows(readings, settings.condition)
-        if not settings.bridge_gaps:
-            windows = flag_stream(windows, settings.condition)
-        self._windows = windows.drop("window").withColumn("window_date", utc_date("window_start"))
 
     @classmethod
     def of_folder(
@@ -109,63 +115,70 @@ class Monitor:
 
     def start(self) -> Iterator[StreamingQuery]:
         """Start the streams one by one, each after the one it follows."""
-        yield self.start_windows()
+        if self.settings.layout != "direct":
+            yield self.start_windows()
         yield self.start_alerts()
         if self.settings.console:
-            windows = self._follow_windows().select(*window_columns(self.settings.condition))
-            yield self._start_view("window_view", windows)
-            yield self._start_view("alert_view", self._alert_sink.follow(self._spark, ALERT_SCHEMA))
+            windows, pace = self._window_source()
+            shown = windows.select(*window_columns(self.settings.condition))
+            yield self._view("window", shown, pace)
+            alerts = self._alert_sink.follow(self._spark, ALERT_SCHEMA)
+            yield self._view("alert", alerts, self._follower_pace())
 
     def start_windows(self) -> StreamingQuery:
         """Start the stream from the readings to the window table."""
         self._claim_checkpoint()
-        return self._window_sink.start(self._windows, self.settings.pace)
+        return self._window_sink.start(self._table_rows(), self.settings.pace)
 
     def start_alerts(self) -> StreamingQuery:
-        """Start the stream from the window table to the alert feed."""
+        """Start the stream that writes the alert feed."""
         self._claim_checkpoint()
         condition, lifetime = self.settings.condition, self.settings.forget_after_seconds
-        if self.settings.bridge_gaps:
-            sustained = sustained_across_gaps(self._follow_windows(), condition, lifetime)
+        windows, pace = self._window_source()
+        if self.settings.layout == "direct":
+            sustained = sustained_stream(windows, condition)
+        elif self.settings.layout == "staged":
+            sustained = windows.where("sustained_alert")
         else:
-            sustained = self._follow_windows().where("sustained_alert")
-        alerts = alert_feed(sustained, condition)
-        if lifetime and not self.settings.pace.is_live:
-            # Wall-clock timeouts always ask for one more trigger, so this stream would never be
-            # done. A single trigger takes all of its input.
-            return self._alert_sink.start_single_trigger(alerts)
-        return self._alert_sink.start(alerts, self._follower_pace())
+            sustained = sustained_across_gaps(windows, condition, lifetime)
+
+        if lifetime and not pace.is_live:
+            # Wall-clock timeouts always ask for one more trigger, so the run would never be done.
+            pace = replace(pace, idle_triggers=False)
+        return self._alert_sink.start(alert_feed(sustained, condition), pace)
 
     def windows(self) -> DataFrame:
-        """The windows closed so far."""
-        return self._window_sink.read(self._spark, self._windows.schema)
+        """The window table as it stands. By the strict rule it has the three flags too."""
+        return self._window_sink.read(self._spark, self._table_rows().schema)
 
     def alerts(self) -> DataFrame:
         """The alerts raised so far."""
         return self._alert_sink.read(self._spark, ALERT_SCHEMA)
 
-    def _claim_checkpoint(self) -> None:
-        """Refuse state that was built under other settings, which Spark would resume silently."""
-        condition = self.settings.condition
-        rule = "bridging" if self.settings.bridge_gaps else "strict"
-        ours = f"{rule}-{condition.run_windows}x{condition.window_seconds}s-{condition.threshold:g}"
-        claims = f"{self._checkpoint}/settings"
-        if others := set(folders.subfolders(self._spark, claims)) - {ours}:
-            raise ValueError(
-                f"The checkpoint {self._checkpoint} was made for {others.pop()}, not for {ours}. "
-                "Use a new one."
-            )
-        folders.create(self._spark, f"{claims}/{ours}")
-
-    def _follow_windows(self) -> DataFrame:
-        return self._window_sink.follow(self._spark, self._windows.schema)
-
-    def _start_view(self, name: str, rows: DataFrame) -> StreamingQuery:
-        checkpoint = f"{self._checkpoint}/{name}"
-        return console_view(rows, f"{self.settings.name}-{name}", checkpoint, self._follower_pace())
+    def _table_rows(self) -> DataFrame:
+        if self.settings.layout == "direct":
+            raise ValueError("This monitor keeps no window table")
+        rows = self._closed
+        if self.settings.layout == "staged":
+            rows = flag_stream(rows, self.settings.condition)
+        return rows.drop("window").withColumn("window_date", utc_date("window_start"))
+
+    def _window_source(self) -> tuple[DataFrame, Pace]:
+        if self.settings.layout == "direct":
+            return self._closed, self.settings.pace
+        table = self._window_sink.follow(self._spark, self._table_rows().schema)
+        return table, self._follower_pace()
 
     def _follower_pace(self) -> Pace:
         pace = self.settings.pace
         if not pace.is_live:
             return pace
         return replace(pace, trigger_seconds=min(pace.trigger_seconds, _FOLLOW_SECONDS))
+
+    def _view(self, kind: str, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        name, checkpoint = f"{self.settings.name}-{kind}_view", f"{self._checkpoint}/{kind}_view"
+        return console_view(rows, name, checkpoint, pace)
+
+    def _claim_checkpoint(self) -> None:
+        settings = self.settings
+        claim_checkpoint(self._spark, self._checkpoint, settings.layout, settings.condition)

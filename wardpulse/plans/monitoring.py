@@ -101,9 +101,8 @@ def monitor_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_two_stage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the monitor's two outputs: its flagged windows and the alerts from them."""
     work = work_folder(spark, "stages")
-    monitor = Monitor(
-        _reading_stream(spark, data_dir), f"{work}/alerts", f"{work}/checkpoints", _settings(work)
-    )
+    settings = _settings(work, window_table=f"{work}/windows")
+    monitor = Monitor(_reading_stream(spark, data_dir), f"{work}/alerts", f"{work}/state", settings)
     monitor.run()
     windows = (
         monitor.windows()
@@ -225,14 +224,12 @@ def stream_events_sustained(
 
 def folder_monitor(spark: SparkSession, feed: str, work: str, **settings) -> Monitor:
     """A monitor that catches up with a feed folder, and keeps its outputs in a working folder."""
-    return Monitor.of_folder(
-        spark, feed, f"{work}/alerts", f"{work}/checkpoints", _settings(work, **settings)
-    )
+    output, checkpoint = f"{work}/alerts", f"{work}/state"
+    return Monitor.of_folder(spark, feed, output, checkpoint, _settings(work, **settings))
 
 
 def _settings(work: str, **settings) -> MonitorSettings:
-    name = posixpath.basename(work)
-    return MonitorSettings(pace=CATCH_UP, window_table=f"{work}/windows", name=name, **settings)
+    return MonitorSettings(pace=CATCH_UP, name=posixpath.basename(work), **settings)
 
 
 def _reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:

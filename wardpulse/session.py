@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +28,7 @@ def open_session(
     defaults = {"spark.sql.session.timeZone": "UTC"}
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    _fill_in(spark, defaults)
+    _apply(spark, _not_chosen(spark, defaults))
     return spark
 
 
@@ -37,19 +37,29 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-@contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
     """Use settings for the length of a block, except where the session has made its own choice."""
-    added = _fill_in(spark, settings)
+    return requiring(spark, _not_chosen(spark, settings))
+
+
+@contextmanager
+def requiring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use settings for the length of a block, whatever the session has chosen."""
+    chosen = {key: spark.conf.get(key, None) for key in settings}
     try:
+        _apply(spark, settings)
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        _apply(spark, chosen)
+
 
+def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

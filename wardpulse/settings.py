@@ -67,10 +67,12 @@ class Pace:
     Attributes:
         trigger_seconds: time between triggers. ``None`` processes what is there and stops.
         files_per_trigger: most files in one trigger. ``None`` takes all.
+        idle_triggers: also trigger without new input, to emit the windows that have just closed.
     """
 
     trigger_seconds: float | None = 30
     files_per_trigger: int | None = 5
+    idle_triggers: bool = True
 
     def __post_init__(self) -> None:
         if self.trigger_seconds is not None and self.trigger_seconds < 0:

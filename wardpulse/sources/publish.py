@@ -23,6 +23,9 @@ from wardpulse.sources import folders
 
 BUCKETS = 4
 
+# Readers split a file between row groups. Rows this narrow would by default give one per file.
+_ROW_GROUPS = {"parquet.block.row.count.limit": 250_000}
+
 
 @contextmanager
 def replacing(spark: SparkSession, target: str) -> Iterator[str]:
@@ -100,7 +103,7 @@ def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
 def write_partitioned(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write a new Parquet folder. A task that meets few partitions does not sort its rows."""
     with preferring(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "5"}):
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.options(**_ROW_GROUPS).partitionBy(*partition_by).parquet(folder)
 
 
 def read_published(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:

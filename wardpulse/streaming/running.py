@@ -9,8 +9,8 @@ from contextlib import contextmanager, suppress
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardpulse.session import is_local, preferring
-from wardpulse.settings import Pace
+from wardpulse.session import is_local, preferring, requiring
+from wardpulse.settings import Condition, Pace
 from wardpulse.sources import folders
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -32,26 +32,29 @@ _ON_A_DISK = {
 }
 
 
-def paced(writer: DataStreamWriter, pace: Pace) -> DataStreamWriter:
-    """Give a writer the trigger that a pace asks for."""
-    if pace.is_live:
-        return writer.trigger(processingTime=f"{round(pace.trigger_seconds * 1000)} milliseconds")
-    return writer.trigger(availableNow=True)
-
-
 def start_stream(
-    spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str
+    spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str, pace: Pace
 ) -> StreamingQuery:
     """Start a named stream in append mode, from where its checkpoint left off."""
-    settings = {**_EVERY_STREAM, "spark.sql.shuffle.partitions": str(_state_partitions(spark))}
-    if not is_local(spark):
-        settings |= _ON_A_CLUSTER
-    if folders.qualified(spark, checkpoint).startswith("file:"):
-        settings |= _ON_A_DISK
-    with preferring(spark, settings):
+    if pace.is_live:
+        writer = writer.trigger(processingTime=f"{round(pace.trigger_seconds * 1000)} milliseconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    idling = {"spark.sql.streaming.noDataMicroBatches.enabled": str(pace.idle_triggers).lower()}
+    with preferring(spark, _tuning(spark, checkpoint)), requiring(spark, idling):
         return writer.start(outputMode="append", queryName=name, checkpointLocation=checkpoint)
 
 
+def claim_checkpoint(spark: SparkSession, folder: str, job: str, condition: Condition) -> None:
+    """Refuse state that was built under other settings, which Spark would resume silently."""
+    ours = f"{job}-{condition.run_windows}x{condition.window_seconds}s-{condition.threshold:g}"
+    if others := set(folders.subfolders(spark, f"{folder}/settings")) - {ours}:
+        raise ValueError(
+            f"The checkpoint {folder} was made for {others.pop()}, not for {ours}. Use a new one."
+        )
+    folders.create(spark, f"{folder}/settings/{ours}")
+
+
 @contextmanager
 def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     """Hold queries that are stopped on leaving, also if a later one of them fails to start."""
@@ -85,7 +88,13 @@ def run_until_interrupted(queries: Iterable[StreamingQuery]) -> None:
             time.sleep(0.2)
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """One per core. Spark never adapts this later, so a cluster gets room to grow."""
+def _tuning(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    # State keeps its first number of partitions for good, so a cluster gets room to grow.
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, 200)
+    partitions = cores if is_local(spark) else max(cores, 200)
+    settings = {**_EVERY_STREAM, "spark.sql.shuffle.partitions": str(partitions)}
+    if not is_local(spark):
+        settings |= _ON_A_CLUSTER
+    if folders.qualified(spark, checkpoint).startswith("file:"):
+        settings |= _ON_A_DISK
+    return settings

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from wardpulse.settings import CATCH_UP, Pace
 from wardpulse.sources import csv_folder, folders
-from wardpulse.streaming.running import finish, paced, start_stream
+from wardpulse.streaming.running import finish, start_stream
 
 
 @dataclass(frozen=True)
@@ -33,11 +33,11 @@ class Sink:
 
     def start(self, rows: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start appending, from where the checkpoint left off."""
-        return self._start(rows.sparkSession, paced(rows.writeStream, pace))
-
-    def start_single_trigger(self, rows: DataFrame) -> StreamingQuery:
-        """Start appending what the present input gives, in exactly one trigger."""
-        return self._start(rows.sparkSession, rows.writeStream.trigger(once=True))
+        writer = rows.writeStream.format(self.format).partitionBy(*self.partition_by)
+        if self.format == "csv":
+            writer = writer.options(**csv_folder.WRITE_OPTIONS)
+        writer = writer.option("path", self.path)
+        return start_stream(rows.sparkSession, writer, self.name, self.checkpoint, pace)
 
     def catch_up(self, rows: DataFrame) -> StreamingQuery:
         """Append everything that the present input gives, and return the finished query."""
@@ -53,12 +53,6 @@ class Sink:
         """The committed rows as a new stream, which gets each trigger's rows together."""
         return self._load(spark, spark.readStream.schema(schema))
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.format(self.format).partitionBy(*self.partition_by).options(path=self.path)
-        if self.format == "csv":
-            writer = writer.options(**csv_folder.WRITE_OPTIONS)
-        return start_stream(spark, writer, self.name, self.checkpoint)
-
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         folders.create(spark, self.path)
         if self.format == "csv":
@@ -83,8 +77,8 @@ def for_each_trigger(
         finally:
             batch.unpersist()
 
-    writer = paced(rows.writeStream.foreachBatch(handle), pace)
-    return start_stream(rows.sparkSession, writer, name, checkpoint)
+    writer = rows.writeStream.foreachBatch(handle)
+    return start_stream(rows.sparkSession, writer, name, checkpoint, pace)
 
 
 def console_view(
@@ -92,4 +86,4 @@ def console_view(
 ) -> StreamingQuery:
     """Print the first rows of every trigger, untruncated."""
     writer = rows.writeStream.format("console").options(truncate=False, numRows=shown_rows)
-    return start_stream(rows.sparkSession, paced(writer, pace), name, checkpoint)
+    return start_stream(rows.sparkSession, writer, name, checkpoint, pace)
