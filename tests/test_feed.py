@@ -21,9 +21,10 @@ from wardpulse.sources.schemas import FEED_HEADER, TABLE_SCHEMAS
         ("\n  \nheader\n\n  \nt, P1 ,70\n", [("t", " P1 ", 70, None)]),
         ("header\nt,P1,98.0,4294967295", [("t", "P1", None, None)]),
         ('header\n"","a,""b""",--,97,,,,,,,extra', [(None, 'a,"b"', None, 97)]),
+        ("header\n" + "t,P1,70,97,120,80,36.6,High,No,Asthma" * 2_500, [("t", "P1", 70, 97)]),
         (f"{FEED_HEADER}\n{FEED_HEADER}", [("timestamp", "patient_id", None, None)]),
     ],
-    ids=["empty", "header", "reordered", "headless", "blank", "numbers", "quoted", "stray"],
+    ids=["empty", "header", "reordered", "headless", "blank", "types", "quoted", "run-on", "stray"],
 )
 def test_fields_bind_by_position_and_bad_values_are_null(spark, feed, text, expected):
     feed.drop_text(text)
@@ -33,13 +34,13 @@ def test_fields_bind_by_position_and_bad_values_are_null(spark, feed, text, expe
 
 def test_restored_files_are_byte_for_byte_and_listed_once(spark, tmp_path):
     dropped = datetime(2025, 3, 1, 12)
-    files = [(7, dropped, "﻿h\r\nÜ,P1")] * 20 + [(123_456, dropped, "")]
+    files = [(7, dropped, "\ufeffh\r\nÜ,P1")] * 20 + [(123_456, dropped, "")]
     folder = tmp_path / "a folder with spaces"
     restored = restore_feed(table(spark, files, TABLE_SCHEMAS["feed_files"]), str(folder))
 
     assert tuples(restored, "file_id") == [(7,), (123_456,)]
     assert {file.name: file.read_bytes() for file in folder.iterdir()} == {
-        "batch_00007.csv": "﻿h\r\nÜ,P1".encode(),
+        "batch_00007.csv": "\ufeffh\r\nÜ,P1".encode(),
         "batch_123456.csv": b"",
     }
     assert (folder / "batch_00007.csv").stat().st_mtime == dropped.timestamp()

@@ -1,7 +1,7 @@
 """The CSV feed: a folder of small headed files, each line one reading.
 
 Fields bind by position, whatever the header says. A value that is missing or does not fit its type
-becomes null, and the rest of its line survives, so no file can fail a job.
+becomes null, and the rest of its line survives, so a damaged file does not fail a job.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # A line with more fields than this fails the job in any mode. A backlog file that has lost its
+    # line ends would exceed the default.
+    "maxColumns": "100000",
 }
 _FOLDER_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
@@ -71,11 +74,13 @@ def restore_feed(archive: DataFrame, folder: str, subfolder: Column | None = Non
     name = feed_file_name(F.col("file_id"))
     if subfolder is not None:
         name = F.concat_ws("/", subfolder, name)
+    # A stream would pass over a file that is dated before 1970.
+    dropped = F.greatest(utc_seconds(F.col("dropped_at")), F.lit(0))
     files = archive.select(
         "file_id",
         name.alias("file_name"),
         F.col("csv_text").alias("text"),
-        (utc_seconds(F.col("dropped_at")) * 1000).alias("modified_ms"),
+        (dropped * 1000).alias("modified_ms"),
     )
     return write_text_files(files, folder).distinct()
 
