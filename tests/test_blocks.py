@@ -155,3 +155,11 @@ def test_smoothing_equals_the_recurrence(spark, rates, weight):
     found = smoothed.orderBy("patient_id", "slot").collect()
     assert [row.step_no for row in found] == steps
     assert [row.smoothed for row in found] == pytest.approx(means, rel=1e-11)
+
+
+def test_clock_that_scatters_readings_over_centuries_makes_no_long_chain(spark):
+    readings = spark.range(100_000).selectExpr(
+        "'P' AS patient_id", "timestamp_seconds(id * 3 * 86400) AS event_time", "70 AS heart_rate"
+    )
+    steps = smooth_windows(window_stats(readings)).groupBy("step_no", "smoothed").count()
+    assert tuples(steps) == [(1, 70, 100_000)]

@@ -63,6 +63,23 @@ def test_command(spark, run, rows_in, feed, tmp_path, awkward_dir, line, expecte
     assert {folder: rows_in(folder) for folder in expected} == expected
 
 
+def test_landing_area_serves_as_stored_readings(run, rows_in, feed):
+    feed.drop(series("P", [120] * 3, -3) + tick(0) + series("fast clock", [120] * 2, 9))
+    run("ingest @feed @landing @state --once")
+    run("backfill-alerts @landing @all")
+    run("guard-clocks @landing @guarded --once")
+    assert list(map(rows_in, ["all", "guarded/alerts", "guarded/quarantine"])) == [3, 2, 2]
+
+
+@pytest.mark.parametrize("command", ["monitor", "status-board"])
+def test_new_checkpoint_is_refused_an_old_output(run, feed, capsys, command):
+    feed.drop(series("P", [120, 120]) + tick(2))
+    run(f"{command} @feed @out @state --once")
+    with pytest.raises(SystemExit, match="1"):
+        run(f"{command} @feed @out @new-state --once")
+    assert "Use a new output folder" in capsys.readouterr().err
+
+
 def test_missing_source_ends_with_a_plain_message(run, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("prepare @nowhere @out")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,11 +18,17 @@ def statement_of(name: str) -> str | None:
     return getattr(statements, name.upper(), None)
 
 
-@pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+def test_query_matches_its_statement(spark, small_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+
+    # Jobs this small mostly wait, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        usual, awkward, empty = (pool.submit(check, d) for d in (small_dir, awkward_dir, empty_dir))
+    usual.result()
+    awkward.result()
+    empty.result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not statement_of(name)])

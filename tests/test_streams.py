@@ -14,6 +14,7 @@ from tests.builders import (
     table,
     tick,
     tuples,
+    usable,
     windows_in,
 )
 from wardpulse.jobs.clock_guard import start_guarded_alerts
@@ -129,8 +130,9 @@ def test_cooldown_survives_restarts_and_clocks_centuries_ahead(spark, feed, tmp_
 
 def test_reading_from_before_1970_is_reported_as_late_from_the_start(spark, feed, tmp_path):
     job = DeliveryWindows(feed.stream(spark), f"{tmp_path}/job")
-    feed.drop([reading(str(year), datetime(year, 1, 1), 70) for year in (1969, 1970)] + tick(0))
-    job.process(date(2025, 3, 3))
+    readings = [reading(str(year), datetime(year, 1, 1), 70) for year in (1969, 1970)] + tick(0)
+    feed.drop(readings)
+    job.process(date(2025, 3, 3), usable(spark, readings))
     assert tuples(job.windows(), "patient_id") == [("1970",)]
     assert tuples(job.report(), "late_count") == [(1,)]
 
@@ -138,11 +140,11 @@ def test_reading_from_before_1970_is_reported_as_late_from_the_start(spark, feed
 def test_late_readings_are_counted_one_by_one(spark, feed, tmp_path):
     job = DeliveryWindows(feed.stream(spark), f"{tmp_path}/job")
     monday, tuesday = date(2025, 3, 3), date(2025, 3, 4)
-    feed.drop(series("P", [70]) + tick(1))
-    job.process(monday)
-    feed.drop([reading("P", at(0, second), 200) for second in range(3)] + tick(2))
-    job.process(tuesday)
-    job.process(tuesday)
+    too_late = [reading("P", at(0, second), 200) for second in range(3)]
+    for day, readings in [(monday, series("P", [70]) + tick(1)), (tuesday, too_late + tick(2))]:
+        feed.drop(readings)
+        for _ in range(2):
+            job.process(day, usable(spark, readings))
 
     report = tuples(job.report(), "delivery", "reading_count", "late_count", "watermark")
     assert report == [(monday, 2, 0, at(1)), (tuesday, 4, 3, at(2))]

@@ -6,6 +6,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from wardpulse.cli import batch, live
 from wardpulse.session import open_session
 
@@ -18,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wardpulse").setLevel(logging.INFO)
     try:
         args.run(open_session(args.master, dict(args.conf)), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

@@ -34,10 +34,14 @@ def parse_time(text: Column) -> Column:
     return F.timestamp_seconds(F.unix_timestamp(wall_clock))
 
 
+def utc_wall_clock(time: Column | str) -> Column:
+    """An instant as a zone-less UTC timestamp, cut down to the whole second."""
+    return _epoch() + F.unix_seconds(time).cast("interval second")
+
+
 def format_time(time: Column) -> Column:
     """A timestamp as UTC text in the feed's layout."""
-    since_epoch = F.unix_seconds(time).cast("interval second")
-    return (_epoch() + since_epoch).cast("string")
+    return utc_wall_clock(time).cast("string")
 
 
 def slot_of(time: Column | str, seconds: Column | int) -> Column:

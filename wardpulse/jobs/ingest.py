@@ -19,7 +19,8 @@ class Ingest:
 
     ``outcome=accepted`` is the readings table, divided by ``reading_date``. ``outcome=quarantined``
     holds the other lines with their ``reasons``. One commit covers both, so each file is read once
-    and lands whole or not at all.
+    and lands whole or not at all. The landing area as a whole can be given to the backfills and to
+    the streams that take stored readings.
     """
 
     def __init__(
@@ -36,8 +37,8 @@ class Ingest:
         self._sink = Sink(name, landing, checkpoint, partition_by=("outcome", "reading_date"))
 
         is_usable = F.col("reasons").isNull()
-        lines = with_rejection_reasons(stream_feed(spark, feed, pace), "timestamp")
-        self._lines = lines.withColumns(
+        lines = stream_feed(spark, feed, pace).withColumnRenamed("timestamp", "time_text")
+        self._lines = with_rejection_reasons(lines).withColumns(
             {
                 "outcome": F.when(is_usable, "accepted").otherwise("quarantined"),
                 "reading_date": F.when(is_usable, utc_date("event_time")),

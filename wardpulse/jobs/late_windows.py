@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import slot_of
-from wardpulse.operators.windows import window_columns
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 from wardpulse.sources import folders
 from wardpulse.sources.publish import publish_table, read_published
+from wardpulse.streaming import outputs
 from wardpulse.streaming.sinks import Sink
-from wardpulse.streaming.windows import closed_windows
 
 log = logging.getLogger(__name__)
 
@@ -26,48 +25,42 @@ class DeliveryWindows:
 
     def __init__(self, readings: DataFrame, folder: str, condition: Condition = HIGH_HEART_RATE):
         self._spark = readings.sparkSession
-        self._readings = readings
         self._condition = condition
+        self._windows = outputs.window_view(readings, condition)
         self._sink = Sink.inside(folder, "windows")
         self._report = f"{folder}/late_report"
 
-    def process(self, day: date) -> None:
-        """Take in what has arrived since the last call, as the delivery of ``day``.
+    def process(self, day: date, delivery: DataFrame) -> None:
+        """Stream in a delivery that has arrived, and report on it. A repeat does nothing.
 
-        Spark's own count of dropped rows is taken after readings have been merged into partial
-        windows. So the readings are counted as they pass, against the last reported watermark.
+        ``delivery`` holds the same usable readings as a batch, and the report is counted from it.
+        The stream's own figure would not do: it counts partial windows rather than readings, and
+        changes when tasks are run again.
         """
         entry = f"{self._report}/delivery={day}"
         if folders.exists(self._spark, entry):
             return
-        length = self._condition.window_seconds
-        closed_until = self.report().agg(F.max(F.unix_seconds("watermark"))).first()[0] or 0
-        is_late = (slot_of("event_time", length) + 1) * length <= closed_until
-        counted = self._readings.observe(
-            "delivery", F.count("*").alias("readings"), F.count_if(is_late).alias("late")
-        )
-        triggers = self._sink.catch_up(self._closed(counted, day)).recentProgress
-
-        counts = [metrics for trigger in triggers for metrics in trigger.observedMetrics.values()]
-        readings, late = (sum(count[name] for count in counts) for name in ("readings", "late"))
-        reached = triggers[-1].eventTime.get("watermark") if triggers else None
+        self._sink.catch_up(self._closed_by(day))
+        readings, late = publish_table(self._account(delivery), entry).drop("watermark").first()
         log.info("Delivery %s: dropped %d of %d readings as late", day, late, readings)
-        line = self._spark.range(1, numPartitions=1).select(
-            F.lit(readings).cast("long").alias("reading_count"),
-            F.lit(late).cast("long").alias("late_count"),
-            F.lit(reached).cast("timestamp").alias("watermark"),
-        )
-        publish_table(line, entry)
 
     def windows(self) -> DataFrame:
         """The windows closed so far; ``closed_by`` is the delivery after which each closed."""
-        return self._sink.read(self._spark, self._closed(self._readings, date.min).schema)
+        return self._sink.read(self._spark, self._closed_by(date.min).schema)
 
     def report(self) -> DataFrame:
         """Per ``delivery``: its readings, how many were dropped as late, and its watermark."""
         return read_published(self._spark, self._report, _REPORT_SCHEMA)
 
-    def _closed(self, readings: DataFrame, day: date) -> DataFrame:
-        windows = closed_windows(readings, self._condition)
-        closed_by = F.lit(day.isoformat()).cast("date").alias("closed_by")
-        return windows.select(*window_columns(self._condition), closed_by)
+    def _closed_by(self, day: date) -> DataFrame:
+        return self._windows.withColumn("closed_by", F.lit(day.isoformat()).cast("date"))
+
+    def _account(self, delivery: DataFrame) -> DataFrame:
+        length = self._condition.window_seconds
+        before = self.report().agg(F.max(F.unix_seconds("watermark"))).first()[0] or 0
+        reached = F.max(F.unix_seconds("event_time")) - self._condition.delay_seconds
+        return delivery.agg(
+            F.count("*").alias("reading_count"),
+            F.count_if((slot_of("event_time", length) + 1) * length <= before).alias("late_count"),
+            F.timestamp_seconds(F.greatest(reached, F.lit(before))).alias("watermark"),
+        )

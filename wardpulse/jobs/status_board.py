@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse.settings import CATCH_UP, HIGH_HEART_RATE, Condition, Pace
-from wardpulse.sources.publish import BUCKETS, bucket_of, merge_once, read_published
+from wardpulse.sources.publish import BUCKETS, MERGED, bucket_of, merge_once, read_published
+from wardpulse.streaming.running import refuse_foreign_output
 from wardpulse.streaming.sinks import for_each_trigger
 from wardpulse.streaming.sustained import flag_stream
 from wardpulse.streaming.windows import closed_windows
@@ -35,6 +36,7 @@ class StatusBoard:
 
     def start(self, readings: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start updating the board from a stream of usable readings."""
+        refuse_foreign_output(readings.sparkSession, self.table, MERGED, self.checkpoint)
         flagged = flag_stream(closed_windows(readings, self.condition), self.condition)
         return for_each_trigger(flagged, self.apply, self.name, self.checkpoint, pace)
 

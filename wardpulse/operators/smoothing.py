@@ -61,9 +61,11 @@ def smooth_windows(
     point = F.struct("slot", "smoothed", "step_no", "head_slot", "head_mean")
     last_points = local.groupBy(entity, "block").agg(F.max(point).alias("summary"))
     nothing = F.lit(None).cast("struct<slot: bigint, smoothed: double, step_no: bigint>")
+    blocks_in_reach = math.ceil(reach / block_slots)
+    entering = carry_over_blocks(last_points, [entity], nothing, resume, blocks_in_reach)
     resumed = resume(F.col("carried"), point)
     series = (
-        local.join(carry_over_blocks(last_points, [entity], nothing, resume), [entity, "block"])
+        local.join(entering, [entity, "block"])
         .withColumns({"smoothed": resumed["smoothed"], "step_no": resumed["step_no"]})
         .select(*windows.columns, "smoothed", "step_no")
     )

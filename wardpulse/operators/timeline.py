@@ -78,13 +78,17 @@ def carry_over_blocks(
     keys: Sequence[str],
     start: Column,
     step: Callable[[Column, Column], Column],
+    reach: int = 1,
 ) -> DataFrame:
     """Run a sequential calculation across blocks, given one ``summary`` row per block.
 
     ``step(state, summary)`` gives the state after a block. The result has keys, ``block`` and
-    ``carried``, the state on entering that block. An entity contributes one small value per block
-    here, whatever the blocks hold.
+    ``carried``, the state on entering that block. The calculation starts afresh at a block that
+    lies more than ``reach`` after the one before. So a group here is one small value per block of
+    an unbroken stay, whatever the blocks hold and however widely a wrong clock scatters them.
     """
+    by_block = Window.partitionBy(*keys).orderBy("block")
+    is_break = F.col("block") - F.lag("block").over(by_block) > reach
     ordered = F.array_sort(F.collect_list(F.struct("block", "summary")))
     states = F.aggregate(
         "blocks",
@@ -92,7 +96,8 @@ def carry_over_blocks(
         lambda seen, block: F.array_append(seen, step(F.element_at(seen, -1), block["summary"])),
     )
     return (
-        summaries.groupBy(*keys)
+        summaries.withColumn("stay", F.count_if(is_break).over(by_block))
+        .groupBy(*keys, "stay")
         .agg(ordered.alias("blocks"))
         .select(*keys, F.col("blocks.block"), F.slice(states, 1, F.size("blocks")).alias("carried"))
         .select(*keys, F.inline(F.arrays_zip("block", "carried")))

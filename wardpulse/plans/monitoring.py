@@ -130,7 +130,7 @@ def stream_late_drop_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = deliveries_of_readings(raw_readings(spark, data_dir), work, MONITORED_COLUMNS)
     job = DeliveryWindows(usable_readings(deliveries.stream()), work)
     for day in deliveries.release():
-        job.process(day)
+        job.process(day, usable_readings(deliveries.read(day)))
     return job.windows()
 
 

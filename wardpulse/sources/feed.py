@@ -11,7 +11,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardpulse.functions.clock import utc_seconds
+from wardpulse.functions.clock import utc_seconds, utc_wall_clock
 from wardpulse.session import preferring
 from wardpulse.settings import LIVE, Pace
 from wardpulse.sources import folders
@@ -42,14 +42,16 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feed(spark: SparkSession, folder: str, pace: Pace = LIVE) -> DataFrame:
     """The lines of a watched folder as they appear.
 
-    Besides ``file_id`` and the ten fields, ``malformed_line`` holds the raw text of a line that
-    did not fit the schema. The folder is made if the first file has yet to come.
+    Besides ``file_id`` and the ten fields, ``received_at`` is the file's time, and
+    ``malformed_line`` the raw text of a line that did not fit the schema. The folder is made if
+    the first file has yet to come.
     """
     folders.create(spark, folder)
     reader = spark.readStream.schema(f"{FEED_SCHEMA}, malformed_line string").options(
         **_FOLDER_OPTIONS, **pace.source_options, columnNameOfCorruptRecord="malformed_line"
     )
-    return _with_file_id(reader.csv(folder))
+    received_at = utc_wall_clock("_metadata.file_modification_time")
+    return _with_file_id(reader.csv(folder).withColumn("received_at", received_at))
 
 
 def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there and not empty."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and len(system.listStatus(location)) > 0
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they are there."""
     system, location = _locate(spark, path)

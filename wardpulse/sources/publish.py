@@ -23,6 +23,9 @@ from wardpulse.sources import folders
 
 BUCKETS = 4
 
+# The folder in which a table lists the merges that it has had.
+MERGED = "_merged"
+
 # Readers split a file between row groups. Rows this narrow would by default give one per file.
 _ROW_GROUPS = {"parquet.block.row.count.limit": 250_000}
 
@@ -78,7 +81,7 @@ def merge_once(
     """
     spark = changes.sparkSession
     _finish_pending_merges(spark, table)
-    if folders.exists(spark, f"{table}/_merged/{merge_id}"):
+    if folders.exists(spark, f"{table}/{MERGED}/{merge_id}"):
         return False
 
     staged, changes = _staging_folder(table), combine(changes)
@@ -125,7 +128,7 @@ def _finish_pending_merges(spark: SparkSession, table: str) -> None:
     for merge_id in folders.subfolders(spark, f"{table}/_pending"):
         pending = f"{table}/_pending/{merge_id}"
         _move_partitions(spark, pending, table)
-        folders.move(spark, pending, f"{table}/_merged/{merge_id}")
+        folders.move(spark, pending, f"{table}/{MERGED}/{merge_id}")
 
 
 def _move_partitions(spark: SparkSession, staged: str, table: str) -> None:

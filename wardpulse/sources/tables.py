@@ -28,4 +28,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_landed_readings(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     """Stored readings as their Parquet files land in a folder."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["vital_readings"])
-    return reader.options(**pace.source_options).parquet(folder)
+    return reader.options(**pace.source_options).parquet(folder, recursiveFileLookup=True)

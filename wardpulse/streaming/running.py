@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import threading
 import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
@@ -13,6 +15,8 @@ from wardpulse.session import is_local, preferring, requiring
 from wardpulse.settings import Condition, Pace
 from wardpulse.sources import folders
 
+log = logging.getLogger(__name__)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # With a class loader of its own, a stream would compile all of its code anew at every start.
@@ -24,13 +28,18 @@ _ON_A_CLUSTER = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted disk, the default way of committing a checkpoint file starts several processes.
+# On a mounted disk, the default way of committing a checkpoint file starts several processes, and
+# the file system keeps a checksum of its own.
 _ON_A_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# A stream copies the session's settings as it starts, so two must not start at once.
+_STARTING = threading.Lock()
+
 
 def start_stream(
     spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str, pace: Pace
@@ -41,7 +50,7 @@ def start_stream(
     else:
         writer = writer.trigger(availableNow=True)
     idling = {"spark.sql.streaming.noDataMicroBatches.enabled": str(pace.idle_triggers).lower()}
-    with preferring(spark, _tuning(spark, checkpoint)), requiring(spark, idling):
+    with _STARTING, preferring(spark, _tuning(spark, checkpoint)), requiring(spark, idling):
         return writer.start(outputMode="append", queryName=name, checkpointLocation=checkpoint)
 
 
@@ -55,6 +64,16 @@ def claim_checkpoint(spark: SparkSession, folder: str, job: str, condition: Cond
     folders.create(spark, f"{folder}/settings/{ours}")
 
 
+def refuse_foreign_output(spark: SparkSession, output: str, ledger: str, checkpoint: str) -> None:
+    """Refuse to let a new checkpoint write to an output whose ``ledger`` already lists triggers.
+
+    The new stream would count from zero again, and its rows would be skipped as already written.
+    """
+    is_new = not folders.exists(spark, f"{checkpoint}/metadata")
+    if is_new and folders.has_content(spark, f"{output}/{ledger}"):
+        raise ValueError(f"{output} was written under another checkpoint. Use a new output folder.")
+
+
 @contextmanager
 def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     """Hold queries that are stopped on leaving, also if a later one of them fails to start."""
@@ -77,17 +96,36 @@ def finish(*queries: StreamingQuery) -> None:
 
 def run_until_interrupted(queries: Iterable[StreamingQuery]) -> None:
     """Keep queries running until Ctrl-C, until all are done or until one fails; then stop all."""
+    logged: dict[str, int] = {}
     with suppress(KeyboardInterrupt), running(queries) as started:
+        log.info("Running %s", ", ".join(query.name for query in started))
         while True:
             is_done = not any(query.isActive for query in started)
             for query in started:
                 if error := query.exception():
                     raise error
+                _log_last_trigger(query, logged)
             if is_done:
                 return
             time.sleep(0.2)
 
 
+def _log_last_trigger(query: StreamingQuery, logged: dict[str, int]) -> None:
+    trigger = query.lastProgress
+    if not trigger or not trigger.numInputRows or logged.get(query.name) == trigger.batchId:
+        return
+    logged[query.name] = trigger.batchId
+    log.info(
+        "%s: trigger %d took %d rows; watermark %s, %d rows in state, %d dropped as late",
+        query.name,
+        trigger.batchId,
+        trigger.numInputRows,
+        trigger.eventTime.get("watermark"),
+        sum(state.numRowsTotal for state in trigger.stateOperators),
+        sum(state.numRowsDroppedByWatermark for state in trigger.stateOperators),
+    )
+
+
 def _tuning(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     # State keeps its first number of partitions for good, so a cluster gets room to grow.
     cores = spark.sparkContext.defaultParallelism

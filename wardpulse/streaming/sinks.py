@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from wardpulse.settings import CATCH_UP, Pace
 from wardpulse.sources import csv_folder, folders
-from wardpulse.streaming.running import finish, start_stream
+from wardpulse.streaming.running import finish, refuse_foreign_output, start_stream
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,7 @@ class Sink:
 
     def start(self, rows: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start appending, from where the checkpoint left off."""
+        refuse_foreign_output(rows.sparkSession, self.path, "_spark_metadata", self.checkpoint)
         writer = rows.writeStream.format(self.format).partitionBy(*self.partition_by)
         if self.format == "csv":
             writer = writer.options(**csv_folder.WRITE_OPTIONS)
