@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import tuples
 from tests.compare import assert_matches_sql
-from wardpulse.jobs.prepare import export_slices, prepare_sheet
+from wardpulse.jobs.prepare import export_prepared, export_slices, prepare_sheet
 from wardpulse.operators.preparation import Rota, preparation_summary
 from wardpulse.plans import preparation, preparation_sql
 from wardpulse.sources.feed import feed_file_name
@@ -51,6 +51,22 @@ def test_slices_are_headed_ordered_and_alone_in_their_folder(spark, sheet_export
     assert tuples(profile)[0] == (1, "batch_00001.csv", 50, 0, *first_span)
 
 
+def test_slices_of_stored_readings_equal_slices_of_the_sheet(spark, awkward_dir, tmp_path):
+    def contents(folder):
+        return {file.name: file.read_bytes() for file in (tmp_path / folder).iterdir()}
+
+    source = f"{awkward_dir}/vitals_sheet.parquet"
+    export_slices(spark, source, f"{tmp_path}/direct")
+    prepare_sheet(spark, source, f"{tmp_path}/prepared")
+    export_prepared(spark, f"{tmp_path}/prepared", f"{tmp_path}/later")
+    assert contents("later") == contents("direct") != {}
+
+
+def test_sheet_is_not_taken_for_prepared_readings(spark, sheet_export, tmp_path):
+    with pytest.raises(ValueError, match="is not a time"):
+        export_prepared(spark, sheet_export([70]), f"{tmp_path}/feed")
+
+
 def test_ten_thousand_rows_end_on_the_next_day(spark):
     sheet = spark.range(10_000).selectExpr("if(id < 5402, 101, 100) AS heart_rate")
     assert tuples(preparation_summary(sheet)) == [

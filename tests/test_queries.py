@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from wardpulse.plans import monitoring, monitoring_sql
 from wardpulse.plans.catalog import all_queries
 
 QUERIES = all_queries()
@@ -34,3 +36,13 @@ def test_query_matches_its_statement(spark, small_dir, awkward_dir, empty_dir, n
 @pytest.mark.parametrize("name", [name for name in QUERIES if not statement_of(name)])
 def test_query_without_a_statement_gives_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_replay_too_quick_for_any_expiry_bridges_every_gap(spark, data_dir):
+    alerts = monitoring.monitor_wall_clock_expiry(spark, data_dir)
+    assert_matches_sql(alerts, monitoring_sql.ALERTS_WITHOUT_EXPIRY, data_dir)
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []

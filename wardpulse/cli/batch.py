@@ -26,6 +26,7 @@ def add_commands(commands: Action) -> None:
     add_command(commands, prepare, _sheet_options, source=_SHEET, output="folder for the readings")
     parser = add_command(commands, export_slices, _sheet_options, source=_SHEET, target="folder")
     add_number(parser, "--slice-rows", SLICE_ROWS, "readings per file")
+    parser.add_argument("--prepared", action="store_true", help="the source is output of prepare")
 
     paths = {"readings": _READINGS, "table": _TABLE}
     parser = add_command(commands, backfill_windows, condition_options, **paths)
@@ -47,9 +48,11 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
 
 def export_slices(spark: SparkSession, args: Namespace) -> None:
     """Write the prepared spreadsheet as numbered feed files."""
-    slices = sheet_jobs.export_slices(
-        spark, args.source, args.target, args.slice_rows, _rota(args), args.max_rows
-    )
+    export = spark, args.source, args.target, args.slice_rows
+    if args.prepared:
+        slices = sheet_jobs.export_prepared(*export)
+    else:
+        slices = sheet_jobs.export_slices(*export, _rota(args), args.max_rows)
     slices.orderBy("slice_no").show(truncate=False)
 
 

@@ -13,11 +13,12 @@ from wardpulse.operators.preparation import (
     Rota,
     cut_into_slices,
     first_rows,
+    index_prepared,
     prepare_readings,
 )
-from wardpulse.sources.csv_folder import publish_csv
+from wardpulse.sources.csv_folder import publish_csv, read_csv
 from wardpulse.sources.publish import replacing
-from wardpulse.sources.schemas import FEED_FIELDS
+from wardpulse.sources.schemas import FEED_FIELDS, FEED_SCHEMA
 from wardpulse.sources.sheet import read_sheet
 from wardpulse.sources.text_files import write_text_files
 
@@ -48,16 +49,28 @@ def export_slices(
     rota: Rota = STANDARD_ROTA,
     max_rows: int | None = None,
 ) -> DataFrame:
-    """Write the prepared sheet as numbered feed files, and return a profile of each.
+    """Prepare the sheet and write it as numbered feed files. Returns a profile of each file."""
+    prepared = prepare_readings(load_sheet(spark, source, max_rows), rota)
+    return _write_slices(prepared, target, slice_rows)
+
+
+def export_prepared(
+    spark: SparkSession, source: str, target: str, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """The same for CSV readings that ``prepare_sheet`` has written before."""
+    return _write_slices(index_prepared(read_csv(spark, source, FEED_SCHEMA)), target, slice_rows)
 
-    The files take the place of any earlier export together, once all are complete. Where the file
-    system allows it their times rise with their numbers, so a stream takes them in order.
+
+def _write_slices(prepared: DataFrame, target: str, slice_rows: int) -> DataFrame:
+    """The files take the place of any earlier export together, once all are complete.
+
+    Where the file system allows it their times rise with their numbers, so that a stream takes them
+    in order.
     """
-    prepared = prepare_readings(load_sheet(spark, source, max_rows), rota)
     slices = cut_into_slices(prepared, slice_rows).withColumn(
         "modified_ms", F.col("slice_no") + time.time_ns() // 1_000_000
     )
-    with replacing(spark, target) as staged:
+    with replacing(prepared.sparkSession, target) as staged:
         written = write_text_files(slices, staged)
     return written.select(
         "slice_no", "file_name", "row_count", "elevated_count", "first_time", "last_time"

@@ -56,7 +56,7 @@ def resting_baselines(readings: DataFrame) -> DataFrame:
     remaining = patients.where(~is_done).drop("result")
     if not remaining.isEmpty():
         histogram = _histogram(readings).join(broadcast_if_small(remaining), "patient_id", "semi")
-        results = results.unionByName(_clip_in_rounds(histogram).join(remaining, "patient_id"))
+        results = results.unionByName(_clip_by_aggregation(histogram).join(remaining, "patient_id"))
     return results.select(
         "patient_id",
         "baseline_bpm",
@@ -83,23 +83,23 @@ def _clip_histogram(pairs: list[list[int]] | None) -> tuple | None:
     if pairs is None:
         return None
     kept = {int(value): int(frequency) for value, frequency in pairs}
-    for rounds in itertools.count():
+    for passes in itertools.count():
         moments = [sum(n * value**power for value, n in kept.items()) for power in range(3)]
         fit = _fit(*moments)
         inside = {v: n for v, n in kept.items() if fit.lowest_kept <= v <= fit.highest_kept}
         if len(inside) == len(kept):
-            return fit.baseline_bpm, fit.spread_bpm, moments[0], rounds
+            return fit.baseline_bpm, fit.spread_bpm, moments[0], passes
         kept = inside
 
 
-def _clip_in_rounds(histogram: DataFrame) -> DataFrame:
+def _clip_by_aggregation(histogram: DataFrame) -> DataFrame:
     fit = F.udf(lambda *moments: _fit(*map(int, moments)), _FIT, useArrow=True)
     rate, frequency = F.col("heart_rate"), F.col("frequency").cast("decimal(16, 0)")
     is_settled = (F.col("lowest") >= F.col("lowest_kept")) & (
         F.col("highest") <= F.col("highest_kept")
     )
     settled = []
-    for rounds in itertools.count():
+    for passes in itertools.count():
         histogram = materialise(histogram)
         moments = histogram.groupBy("patient_id").agg(
             F.count("*").alias("distinct_rates"),
@@ -110,7 +110,7 @@ def _clip_in_rounds(histogram: DataFrame) -> DataFrame:
             F.sum(frequency * rate * rate).alias("squares"),
         )
         fitted = materialise(moments.withColumn("fit", fit("kept_count", "total", "squares")))
-        fitted = fitted.select("*", "fit.*", F.lit(rounds).alias("round_count"))
+        fitted = fitted.select("*", "fit.*", F.lit(passes).alias("round_count"))
         settled.append(
             fitted.where(is_settled).select(
                 "patient_id", "baseline_bpm", "spread_bpm", "kept_count", "round_count"

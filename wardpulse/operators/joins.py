@@ -17,7 +17,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether a table of numbers and texts is small enough to send to every executor."""
     width = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for name, kind in rows.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             width += F.coalesce(F.octet_length(name), F.lit(0))
     return (rows.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import format_time
 from wardpulse.functions.values import percent
+from wardpulse.operators.cleaning import with_event_time
 from wardpulse.operators.scans import FAN_IN, TOTAL, with_earlier_overall, with_row_index
 from wardpulse.operators.timeline import block_of
 from wardpulse.settings import HIGH_HEART_RATE, Condition
@@ -60,6 +61,15 @@ def prepare_readings(sheet: DataFrame, rota: Rota = STANDARD_ROTA) -> DataFrame:
     )
 
 
+def index_prepared(readings: DataFrame) -> DataFrame:
+    """Give readings that were prepared and stored earlier their ``row_index`` and time back."""
+    timed = with_event_time(readings, "timestamp")
+    if untimed := timed.where(F.col("event_time").isNull()).first():
+        raise ValueError(f"These are no prepared readings: {untimed.timestamp!r} is not a time")
+    ordered = timed.withColumn("second", F.unix_seconds("event_time"))
+    return with_row_index(ordered, "second").drop("second")
+
+
 def first_rows(sheet: DataFrame, count: int = EXTRACT_ROWS) -> DataFrame:
     """The first rows in sheet order, with their ``row_index``.
 

@@ -136,5 +136,7 @@ feed AS (
 
 FEED_READINGS = f"""{FEED},
 readings AS (
-    SELECT *, {parsed_time('"timestamp"')} AS event_time FROM feed
+    SELECT *, {parsed_time('"timestamp"')} AS event_time, dropped_at AS received_at,
+        {period_start("event_time", 120)} + INTERVAL 2 MINUTE AS period_end
+    FROM feed JOIN (SELECT DISTINCT file_id, dropped_at FROM feed_files) USING (file_id)
     WHERE patient_id IS NOT NULL AND heart_rate IS NOT NULL AND event_time IS NOT NULL)"""

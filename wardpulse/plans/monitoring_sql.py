@@ -14,9 +14,9 @@ from wardpulse.plans.inputs_sql import (
 )
 
 
-def _delivered(admitted: str = "true") -> str:
+def _delivered(admitted: str = "true", readings: str = READINGS) -> str:
     """The windows of a stream that gets the admitted readings one day of arrival at a time."""
-    return f"""{READINGS},
+    return f"""{readings},
 admitted AS (SELECT *, received_at::DATE AS delivery FROM readings WHERE {admitted}),
 marks AS (
     SELECT delivery,
@@ -37,6 +37,11 @@ MONITOR_ALERTS_TO_CSV = f"""
 WITH {FEED_READINGS}, {windows_of("readings")}, {CLOSED}
 SELECT {FEED_COLUMNS} FROM closed WHERE is_alert"""
 
+# What the monitor that bridges gaps gives for the feed, as long as it runs under 10 minutes.
+ALERTS_WITHOUT_EXPIRY = f"""
+WITH {_delivered(readings=FEED_READINGS)}
+SELECT {FEED_COLUMNS} FROM closed WHERE elevated AND prev_avg > 100"""
+
 MONITOR_WINDOW_VIEW = f"WITH {WINDOWS}, {CLOSED} SELECT {WINDOW_COLUMNS} FROM closed"
 
 MONITOR_FLAGGED_WINDOWS = f"""

@@ -57,18 +57,19 @@ def resent_files(archive: DataFrame) -> DataFrame:
         files.groupBy("digest")
         .agg(F.min(F.struct("dropped_at", "file_id")).alias("first"), F.count("*").alias("files"))
         .where(F.col("files") > 1)
-    )
-    delay = utc_seconds(F.col("dropped_at")) - utc_seconds(F.col("first.dropped_at"))
-    return (
-        lookup_join(files, originals, ["digest"], fact_count="files", spread_by="file_id")
-        .where(F.col("file_id") != F.col("first.file_id"))
         .select(
-            "file_id",
+            "digest",
+            "files",
             F.col("first.file_id").alias("original_file_id"),
-            delay.alias("delay_seconds"),
-            "row_count",
+            F.col("first.dropped_at").alias("first_dropped_at"),
         )
     )
+    delay = utc_seconds(F.col("dropped_at")) - utc_seconds(F.col("first_dropped_at"))
+    return (
+        lookup_join(files, originals, ["digest"], fact_count="files", spread_by="file_id")
+        .where(F.col("file_id") != F.col("original_file_id"))
+        .select("file_id", "original_file_id", delay.alias("delay_seconds"), "row_count")
+    )
 
 
 def sweep_file_limits(

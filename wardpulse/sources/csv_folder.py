@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardpulse.functions.clock import TIME_FORMAT
 from wardpulse.sources.publish import replacing
@@ -27,7 +28,12 @@ def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     with replacing(spark, folder) as staged:
         rows.write.options(**WRITE_OPTIONS).csv(staged)
-    return spark.read.schema(rows.schema).options(**READ_OPTIONS).csv(folder)
+    return read_csv(spark, folder, rows.schema)
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of a CSV folder or file."""
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
