@@ -128,6 +128,19 @@ def test_cooldown_survives_restarts_and_clocks_centuries_ahead(spark, feed, tmp_
     assert state.numRowsTotal == 1
 
 
+def test_restart_takes_up_a_new_limit(spark, feed):
+    def run_with(*entries):
+        limits = table(spark, entries, TABLE_SCHEMAS["patient_limits"])
+        return Run(outputs.personal_limit_alerts(feed.stream(spark), limits), feed)
+
+    run_with().deliver(series("P", [110, 110]) + tick(2))
+    alerts = run_with((7, "P", at(2), 80)).deliver(series("P", [90], 2) + tick(3))
+    assert tuples(alerts, "window_start", "hr_limit", "limit_id") == [
+        (at(1), 100, None),
+        (at(2), 80, 7),
+    ]
+
+
 def test_reading_from_before_1970_is_reported_as_late_from_the_start(spark, feed, tmp_path):
     job = DeliveryWindows(feed.stream(spark), f"{tmp_path}/job")
     readings = [reading(str(year), datetime(year, 1, 1), 70) for year in (1969, 1970)] + tick(0)

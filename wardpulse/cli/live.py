@@ -49,6 +49,7 @@ _OUTPUTS = {
     "episodes": outputs.episodes,
     "silences": outputs.silences,
     "census": outputs.census,
+    "fall-escalations": outputs.fall_escalations,
     "pause-tolerant-alerts": outputs.pause_tolerant_alerts,
 }
 
@@ -68,6 +69,7 @@ def add_commands(commands: Action) -> None:
     add_command(commands, ingest, pace_options, **paths)
     add_command(commands, watch, _output_option, *usual, **paths)
     add_command(commands, watch_rules, delay_option, pace_options, rules="Parquet table", **paths)
+    add_command(commands, watch_limits, *usual, limits="Parquet table", **paths)
     add_command(commands, status_board, *usual, **paths)
     add_command(commands, flag_history, *usual, feed=_FEED, folder=_FOLDER)
 
@@ -110,6 +112,14 @@ def watch_rules(spark: SparkSession, args: Namespace) -> None:
     _append(apply_rules_to_stream(readings, book, args.delay_seconds), "rule-alerts", args)
 
 
+def watch_limits(spark: SparkSession, args: Namespace) -> None:
+    """Watch heart rates against a table of personal limits, and append alerts to a table."""
+    claim_checkpoint(spark, args.checkpoint, "limits", condition_of(args))
+    limits = spark.read.schema(TABLE_SCHEMAS["patient_limits"]).parquet(args.limits)
+    alerts = outputs.personal_limit_alerts(_feed_readings(spark, args), limits, condition_of(args))
+    _append(alerts, "limit-alerts", args)
+
+
 def notify(spark: SparkSession, args: Namespace) -> None:
     """Follow an alert feed, and append at most one notice per patient and cooldown to a table."""
     alerts = stream_csv(spark, args.alerts, ALERT_SCHEMA)

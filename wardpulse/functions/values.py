@@ -34,6 +34,11 @@ def tidy_label(column: str) -> Column:
     return F.nullif(F.lower(F.trim(column)), F.lit(""))
 
 
+def is_fall() -> Column:
+    """Whether a reading reports a fall."""
+    return tidy_label("fall_detection") == "yes"
+
+
 def percent(part: Column, whole: Column) -> Column:
     """A share in percent with one decimal, or null if the whole is zero."""
     return F.round(F.try_divide(part * 100, whole), 1)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.sources.scratch import materialise
 
+# K-means settles wherever its start leads it, so the tightest of several results is kept.
+_STARTS = 3
 _ATTEMPTS = 10
 
 
@@ -24,13 +27,20 @@ def cluster_rows(rows: DataFrame, columns: Sequence[str], groups: int = 6) -> Da
         return points.select(*rows.columns, own_group.alias("cluster_no"))
 
     vectors = points.withColumn("features", array_to_vector("point"))
+    models = list(islice(_fits(vectors, groups), _STARTS))
+    if not models:
+        raise RuntimeError(f"Found no {groups} non-empty groups in {_ATTEMPTS} attempts")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors).select(*rows.columns, "cluster_no")
+
+
+def _fits(vectors: DataFrame, groups: int) -> Iterator[KMeansModel]:
     for seed in range(_ATTEMPTS):
         kmeans = KMeans(k=groups, seed=seed, maxIter=300, tol=1e-3, predictionCol="cluster_no")
         model = kmeans.fit(vectors)
-        # A centre can lose all its points on the way; another start then does better.
+        # A centre can lose all its points on the way.
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
-            return model.transform(vectors).select(*rows.columns, "cluster_no")
-    raise RuntimeError(f"Found no {groups} non-empty groups in {_ATTEMPTS} attempts")
+            yield model
 
 
 def _with_point(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -29,19 +29,18 @@ def window_stats(
     metric's ``sum_``, ``avg_``, ``max_`` and ``min_``, ``elevated``, and any ``extra`` aggregates.
     """
     slot = slot_of("event_time", condition.window_seconds).alias("slot")
-    windows = readings.groupBy(condition.entity, slot).agg(
-        *window_measures(condition), *(column.alias(name) for name, column in extra.items())
-    )
+    windows = readings.groupBy(condition.entity, slot).agg(*window_measures(condition, **extra))
     return describe_windows(windows, condition)
 
 
-def window_measures(condition: Condition) -> list[Column]:
+def window_measures(condition: Condition, **extra: Column) -> list[Column]:
     """The aggregates that are kept for a window. They can be merged, which a mean cannot."""
     return [
         F.count("*").alias("reading_count"),
         F.sum(condition.metric).alias(condition.column("sum")),
         F.max(condition.metric).alias(condition.column("max")),
         F.min(condition.metric).alias(condition.column("min")),
+        *(column.alias(name) for name, column in extra.items()),
     ]
 
 

@@ -2,6 +2,7 @@
 
 from wardpulse.plans.inputs_sql import (
     FEED_COLUMNS,
+    LIMIT_ALERTS,
     LIMITED,
     READINGS,
     RULE_BREACHES,
@@ -51,12 +52,7 @@ FROM windows WHERE elevated AND prev_avg > 100 AND prev_end < window_start"""
 
 RULE_ALERTS = f"WITH {RULE_BREACHES} SELECT * FROM rule_alerts"
 
-PATIENT_LIMIT_ALERTS = f"""
-WITH {LIMITED},
-above AS (FROM limited WHERE avg_heart_rate > hr_limit)
-SELECT patient_id, window_start, window_end, avg_heart_rate, reading_count, hr_limit, limit_id
-FROM above a
-SEMI JOIN above b ON a.patient_id = b.patient_id AND a.window_start = b.window_end"""
+PATIENT_LIMIT_ALERTS = f"WITH {WINDOWS}, {LIMITED}, {LIMIT_ALERTS} SELECT * FROM limit_alerts"
 
 ALERT_COOLDOWN_NOTICES = f"""
 WITH RECURSIVE {WINDOWS},

@@ -64,7 +64,7 @@ readings AS (
 
 WINDOWS = f"{READINGS}, {windows_of('readings')}"
 
-LIMITED = f"""{WINDOWS},
+LIMITED = """
 limited AS (
     SELECT w.*, coalesce(l.hr_limit, 100) AS hr_limit, limit_id
     FROM windows w
@@ -72,6 +72,13 @@ limited AS (
     QUALIFY 1 = row_number()
         OVER (PARTITION BY w.patient_id, window_start ORDER BY effective_at DESC, limit_id DESC))"""
 
+LIMIT_ALERTS = """
+above AS (FROM limited WHERE avg_heart_rate > hr_limit),
+limit_alerts AS (
+    SELECT patient_id, window_start, window_end, avg_heart_rate, reading_count, hr_limit, limit_id
+    FROM above a
+    SEMI JOIN above b ON a.patient_id = b.patient_id AND a.window_start = b.window_end)"""
+
 # The windows that a stream closes if it gets all readings at once.
 CLOSED = """
 closed AS (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -172,6 +172,18 @@ def stream_cooldown_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return pager.read(spark, notices.schema)
 
 
+def stream_patient_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alerts against each patient's own limit as it stood at the window's start."""
+    limits = read_table(spark, data_dir, "patient_limits")
+    return _replay(spark, data_dir, lambda stream: outputs.personal_limit_alerts(stream, limits))
+
+
+def stream_fall_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live: each window with a detected fall in the 10 minutes after a heart-rate alert."""
+    columns = (*MONITORED_COLUMNS, "fall_detection")
+    return _replay(spark, data_dir, outputs.fall_escalations, columns=columns)
+
+
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of a monitor that quarantines readings dated in the future."""
     work = work_folder(spark, "guard")
@@ -248,10 +260,11 @@ def _replay(
     data_dir: str,
     transform: Callable[[DataFrame], DataFrame],
     format: str = "parquet",
+    columns: Sequence[str] = MONITORED_COLUMNS,
 ) -> DataFrame:
     """Run a stream of usable readings once per delivery, each time from the same checkpoint."""
     work = work_folder(spark, "replay")
-    deliveries = deliveries_of_readings(raw_readings(spark, data_dir), work, MONITORED_COLUMNS)
+    deliveries = deliveries_of_readings(raw_readings(spark, data_dir), work, columns)
     rows = transform(usable_readings(deliveries.stream()))
     sink = Sink.inside(work, "output", format)
     for _ in deliveries.release():

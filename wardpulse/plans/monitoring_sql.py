@@ -5,6 +5,8 @@ from wardpulse.plans.inputs_sql import (
     CLOSED,
     FEED_COLUMNS,
     FEED_READINGS,
+    LIMIT_ALERTS,
+    LIMITED,
     READINGS,
     RULE_BREACHES,
     WINDOW_COLUMNS,
@@ -112,6 +114,22 @@ notices AS (
     WHERE a.window_end >= n.window_end + INTERVAL 10 MINUTE GROUP BY patient_id)
 SELECT patient_id, window_end, avg_hr_bpm FROM notices JOIN alerts USING (patient_id, window_end)"""
 
+STREAM_PATIENT_LIMIT_ALERTS = f"""
+WITH {_delivered()}, {LIMITED}, {LIMIT_ALERTS}
+SELECT * FROM limit_alerts WHERE window_end <= (SELECT max(mark_after) FROM marks)"""
+
+STREAM_FALL_ESCALATIONS = f"""
+WITH {_delivered()},
+falls AS (
+    SELECT patient_id, period AS window_start, count(*) AS fall_count
+    FROM timely WHERE lower(trim(fall_detection, ' ')) = 'yes' GROUP BY patient_id, period)
+SELECT patient_id, window_start, window_end, avg_heart_rate, reading_count, fall_count,
+    max(window_end) FILTER (is_alert) OVER earlier AS last_alert_at
+FROM closed LEFT JOIN falls USING (patient_id, window_start)
+WINDOW earlier AS (
+    PARTITION BY patient_id ORDER BY window_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+QUALIFY fall_count > 0 AND window_start < last_alert_at + INTERVAL 10 MINUTE"""
+
 STREAM_CLOCK_GUARD = f"""
 WITH {_delivered("event_time <= received_at + INTERVAL 1 MINUTE")}
 SELECT {ALERT_COLUMNS} FROM closed WHERE is_alert"""

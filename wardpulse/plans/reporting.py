@@ -50,6 +50,11 @@ def time_to_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.first_alerts(stored_readings(spark, data_dir))
 
 
+def episode_onset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How all five vitals move in the 10 minutes before and after an episode begins."""
+    return review.onset_profile(stored_readings(spark, data_dir))
+
+
 def alert_evidence_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the readings of the four minutes that caused it."""
     reading = ("arrival_id", "event_time", "heart_rate", "spo2")

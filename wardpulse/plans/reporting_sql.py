@@ -89,7 +89,7 @@ FROM (SELECT unnest(['any_reading', 'window_mean', 'sustained']) AS detector)
 LEFT JOIN scored USING (detector) GROUP BY detector"""
 
 LIMIT_ENTRY_AUDIT = f"""
-WITH {LIMITED},
+WITH {WINDOWS}, {LIMITED},
 compared AS (
     SELECT limit_id, is_alert, coalesce(
         avg_heart_rate > hr_limit AND prev_end = window_start
@@ -127,6 +127,24 @@ SELECT patient_id, first_reading_at, first_alert_at,
 FROM windows JOIN starts USING (patient_id) JOIN alerts USING (patient_id)
 WHERE coalesce(window_end <= first_alert_at, true) GROUP BY ALL"""
 
+EPISODE_ONSET_PROFILE = f"""
+WITH {WINDOWS},
+onsets AS (
+    SELECT patient_id, min(window_start) AS onset FROM windows WHERE elevated
+    GROUP BY patient_id, run HAVING count(*) >= 2),
+means AS (
+    SELECT patient_id, period,
+        avg(heart_rate) FILTER (heart_rate BETWEEN 20 AND 250) AS avg_heart_rate,
+        avg(spo2) FILTER (spo2 BETWEEN 50 AND 100) AS avg_spo2,
+        avg(systolic_bp) FILTER (systolic_bp BETWEEN 40 AND 260) AS avg_systolic_bp,
+        avg(diastolic_bp) FILTER (diastolic_bp BETWEEN 20 AND 180) AS avg_diastolic_bp,
+        avg(temperature) FILTER (temperature BETWEEN 30 AND 44) AS avg_temperature
+    FROM readings GROUP BY patient_id, period)
+SELECT date_diff('second', onset, period) AS offset_seconds, count(*) AS episode_count,
+    avg(COLUMNS('^avg_'))
+FROM onsets JOIN means USING (patient_id) WHERE abs(offset_seconds) <= 600
+GROUP BY offset_seconds"""
+
 ALERT_EVIDENCE_READINGS = f"""
 WITH {WINDOWS},
 causes AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import slot_of, slot_start
-from wardpulse.functions.values import tidy_label
+from wardpulse.functions.values import is_fall, plausible
 from wardpulse.operators.joins import lookup_join
 from wardpulse.operators.scans import HIGHEST, TOTAL, with_earlier
 from wardpulse.operators.spans import merge_spans
@@ -14,6 +14,7 @@ from wardpulse.operators.sustained import ends_run, flag_sustained
 from wardpulse.operators.timeline import Timeline
 from wardpulse.operators.windows import window_stats, with_mean
 from wardpulse.settings import HIGH_HEART_RATE, Condition
+from wardpulse.sources.schemas import VITALS
 from wardpulse.sources.scratch import materialise
 
 
@@ -84,6 +85,34 @@ def first_alerts(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) ->
     )
 
 
+def onset_profile(
+    readings: DataFrame, condition: Condition = HIGH_HEART_RATE, reach_windows: int = 5
+) -> DataFrame:
+    """How all vitals move around the start of an episode, by ``offset_seconds`` from that start.
+
+    ``episode_count`` is the episodes whose patient has a window at the offset. Each such window
+    weighs the same in the means, and sensor faults are left out of them.
+    """
+    runs = condition.run_windows
+    timeline = Timeline(condition.entity, back=reach_windows + 1, ahead=reach_windows + runs - 1)
+    opens_run = ~F.coalesce(timeline.at(-1, "elevated"), F.lit(False))
+    is_onset = opens_run & (timeline.count("elevated", 0, runs - 1) == runs)
+    windows = timeline.annotate(
+        window_stats(readings, condition, **{f"sound_{v}": F.avg(plausible(v)) for v in VITALS}),
+        onset=F.when(is_onset, F.col("slot")),
+        onsets=F.collect_list("onset").over(timeline.between(-reach_windows, reach_windows)),
+    )
+    offset = (F.col("slot") - F.col("onset")) * condition.window_seconds
+    return (
+        windows.withColumn("onset", F.explode("onsets"))
+        .groupBy(offset.alias("offset_seconds"))
+        .agg(
+            F.count("*").alias("episode_count"),
+            *(F.avg(f"sound_{vital}").alias(f"avg_{vital}") for vital in VITALS),
+        )
+    )
+
+
 def alert_evidence(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
     """Each reading once for every alert that it helped to raise.
 
@@ -127,9 +156,8 @@ def alerts_before_falls(
     falls never meet many alerts.
     """
     entity, length = condition.entity, condition.window_seconds
-    is_fall = tidy_label("fall_detection") == "yes"
     has_falls = F.col("falls") > 0
-    windows = window_stats(readings, condition, falls=F.count_if(is_fall))
+    windows = window_stats(readings, condition, falls=F.count_if(is_fall()))
 
     timeline = Timeline(entity, back=condition.run_windows + recent_windows)
     annotated = timeline.annotate(
@@ -148,7 +176,7 @@ def alerts_before_falls(
         notable, "last_alert_at", HIGHEST, alert_time, keys=[entity], order="slot"
     ).where(has_falls)
 
-    falls = readings.where(is_fall).withColumn("slot", slot_of("event_time", length))
+    falls = readings.where(is_fall()).withColumn("slot", slot_of("event_time", length))
     at_start = F.col("event_time") == slot_start(F.col("slot"), length)
     recent = F.when(at_start, F.col("recent_at_start")).otherwise(F.col("recent"))
     return lookup_join(

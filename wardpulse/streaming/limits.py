@@ -1,0 +1,30 @@
+"""Live alerts against the limits that staff set for single patients."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardpulse.operators.limits import against_limit, limit_periods
+from wardpulse.settings import HIGH_HEART_RATE, Condition
+from wardpulse.sources.scratch import materialise
+from wardpulse.streaming.sustained import sustained_stream
+
+
+def sustained_above_limits(
+    windows: DataFrame, limits: DataFrame, condition: Condition = HIGH_HEART_RATE
+) -> DataFrame:
+    """The strict alerts among closed windows, each with the ``hr_limit`` and ``limit_id`` it broke.
+
+    Windows are joined with the periods in which the limits hold, which never overlap. Both sides
+    have at most one row per patient and slot, however many readings and entries there are. The
+    limits are read once; a restart from the same checkpoint takes up new entries.
+    """
+    periods = materialise(
+        limit_periods(limits, condition).withColumnRenamed("patient_id", "limited_patient")
+    )
+    holds = (F.col("patient_id") == F.col("limited_patient")) & F.col("slot").between(
+        F.col("first_slot"), F.coalesce("last_slot", "slot")
+    )
+    limited = against_limit(windows.join(periods, holds, "left"), condition)
+    return sustained_stream(limited, condition, keep=("hr_limit", "limit_id")).drop("elevated")

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wardpulse.functions.values import is_fall
 from wardpulse.operators.alerts import alert_feed
 from wardpulse.operators.windows import window_columns
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 from wardpulse.streaming.endings import finished_episodes, silence_notices
-from wardpulse.streaming.sustained import census_stream, sustained_across_pauses, sustained_stream
+from wardpulse.streaming.limits import sustained_above_limits
+from wardpulse.streaming.sustained import (
+    census_stream,
+    falls_soon_after_alerts,
+    sustained_across_pauses,
+    sustained_stream,
+)
 from wardpulse.streaming.windows import closed_distinct_windows, closed_windows
 
 
@@ -30,8 +38,22 @@ def alerts(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataF
 def pause_tolerant_alerts(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
     """Alerts that survive a pause of less than 10 minutes, with its length ``gap_seconds``."""
     sustained = sustained_across_pauses(closed_windows(readings, condition), condition)
-    extremes = condition.column("max"), condition.column("min")
-    return sustained.select(*window_columns(condition), "gap_seconds").drop(*extremes)
+    return sustained.select(*_brief(condition), "gap_seconds")
+
+
+def personal_limit_alerts(
+    readings: DataFrame, limits: DataFrame, condition: Condition = HIGH_HEART_RATE
+) -> DataFrame:
+    """Alerts against each patient's own limit."""
+    sustained = sustained_above_limits(closed_windows(readings, condition), limits, condition)
+    return sustained.select(*_brief(condition), "hr_limit", "limit_id")
+
+
+def fall_escalations(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
+    """Windows with a fall in the 10 minutes after an alert."""
+    windows = closed_windows(readings, condition, fall_count=F.count_if(is_fall()))
+    escalated = falls_soon_after_alerts(windows, condition)
+    return escalated.select(*_brief(condition), "fall_count", "last_alert_at")
 
 
 def episodes(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
@@ -47,3 +69,8 @@ def silences(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> Dat
 def census(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
     """One row per closed period with the patients monitored, elevated and alerting in it."""
     return census_stream(closed_windows(readings, condition), condition)
+
+
+def _brief(condition: Condition) -> list[str]:
+    extremes = condition.column("max"), condition.column("min")
+    return [name for name in window_columns(condition) if name not in extremes]

@@ -8,10 +8,12 @@ the state of patients who go silent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.functions.clock import slot_of
+from wardpulse.functions.clock import slot_of, slot_start
 from wardpulse.operators.sustained import require_pair
 from wardpulse.operators.windows import describe_windows, measure_columns
 from wardpulse.settings import HIGH_HEART_RATE, IDLE_SECONDS, Condition
@@ -37,13 +39,48 @@ def census_stream(windows: DataFrame, condition: Condition = HIGH_HEART_RATE) ->
     )
 
 
-def sustained_stream(windows: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
-    """The alerts by the strict rule. Only elevated windows are kept in state to find them."""
+def sustained_stream(
+    windows: DataFrame, condition: Condition = HIGH_HEART_RATE, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The alerts by the strict rule, with their windows' measures and any columns to ``keep``.
+
+    Only elevated windows are held in state to find them.
+    """
     runs = condition.run_windows
-    frames = _frames(windows.where("elevated"), condition, runs, is_full=F.count("*") == runs)
+    measures = {"is_full": F.count("*") == runs, **{name: _of_newest(name) for name in keep}}
+    frames = _frames(windows.where("elevated"), condition, runs, **measures)
     return frames.where("is_full").drop("frame", "is_full")
 
 
+def falls_soon_after_alerts(
+    windows: DataFrame, condition: Condition = HIGH_HEART_RATE, within_seconds: int = 600
+) -> DataFrame:
+    """The windows with a ``fall_count`` that begin less than ``within_seconds`` after an alert.
+
+    An alert is timed at the end of its window, and ``last_alert_at`` is the latest one's time.
+    """
+    runs, reach = condition.run_windows, condition.windows_in(within_seconds)
+
+    def alerted(age: int) -> Column:
+        in_run = F.col("elevated") & F.col("age").between(age, age + runs - 1)
+        return F.when(F.count_if(in_run) == runs, age)
+
+    has_falls = F.col("fall_count") > 0
+    frames = _frames(
+        windows.where(F.col("elevated") | has_falls),
+        condition,
+        reach + runs,
+        fall_count=_of_newest("fall_count"),
+        alert_age=F.coalesce(*(alerted(age) for age in range(1, reach + 1))),
+    )
+    last_alert_at = slot_start(F.col("slot") - F.col("alert_age") + 1, condition.window_seconds)
+    return (
+        frames.where(has_falls & F.col("alert_age").isNotNull())
+        .withColumn("last_alert_at", last_alert_at)
+        .drop("frame", "alert_age")
+    )
+
+
 def sustained_across_pauses(
     windows: DataFrame, condition: Condition = HIGH_HEART_RATE, idle_seconds: int = IDLE_SECONDS
 ) -> DataFrame:
@@ -87,17 +124,18 @@ def _frames(
     length = condition.window_seconds
     frame = F.window("last_instant", f"{periods * length} seconds", f"{length} seconds")
     newest_slot = slot_of("frame.end", length) - 1
-    of_newest = (
-        F.max(F.when(F.col("age") == 0, F.col(name))).alias(name)
-        for name in measure_columns(condition)
-    )
+    measures = {name: _of_newest(name) for name in measure_columns(condition)} | measures
     frames = (
         as_events(windows)
         .select("*", frame.alias("frame"))
         .drop("last_instant")
         .withColumn("age", newest_slot - F.col("slot"))
         .groupBy("frame", condition.entity)
-        .agg(*of_newest, *(column.alias(name) for name, column in measures.items()))
+        .agg(*(column.alias(name) for name, column in measures.items()))
         .where(F.col("reading_count").isNotNull())
     )
     return describe_windows(frames.withColumn("slot", newest_slot), condition)
+
+
+def _of_newest(column: str) -> Column:
+    return F.max(F.when(F.col("age") == 0, F.col(column)))

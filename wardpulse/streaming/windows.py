@@ -15,12 +15,14 @@ from wardpulse.operators.windows import describe_windows, window_measures
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 
 
-def closed_windows(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
+def closed_windows(
+    readings: DataFrame, condition: Condition = HIGH_HEART_RATE, **extra: Column
+) -> DataFrame:
     """The columns of ``window_stats``, plus the ``window`` struct that later steps build on."""
     grouped = watermarked(readings, condition.delay_seconds).groupBy(
         _tumbling(condition), condition.entity
     )
-    return _describe(grouped.agg(*window_measures(condition)), condition)
+    return _describe(grouped.agg(*window_measures(condition, **extra)), condition)
 
 
 def closed_distinct_windows(
