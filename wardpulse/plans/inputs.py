@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardpulse.operators.cleaning import usable_readings
 from wardpulse.operators.windows import window_stats
+from wardpulse.sources.deliveries import ReadingDeliveries, deliveries_of_readings
 from wardpulse.sources.tables import read_table
 
 # What the heart-rate monitor reads of a stored reading.
@@ -28,3 +31,10 @@ def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2-minute heart-rate windows of all usable stored readings."""
     return window_stats(stored_readings(spark, data_dir))
+
+
+def daily_deliveries(
+    spark: SparkSession, data_dir: str, work: str, columns: Sequence[str] = MONITORED_COLUMNS
+) -> ReadingDeliveries:
+    """All stored readings, waiting in a working folder to arrive again day by day."""
+    return deliveries_of_readings(raw_readings(spark, data_dir), work, columns)

@@ -11,10 +11,14 @@ from wardpulse.jobs import merge
 from wardpulse.jobs.backfill import quarantine_rejects
 from wardpulse.jobs.ingest import Ingest
 from wardpulse.operators.windows import window_columns
-from wardpulse.plans.inputs import MONITORED_COLUMNS, raw_readings, stored_readings
+from wardpulse.plans.inputs import (
+    MONITORED_COLUMNS,
+    daily_deliveries,
+    raw_readings,
+    stored_readings,
+)
 from wardpulse.reports import files, identity, quality, workload
 from wardpulse.settings import Pace
-from wardpulse.sources.deliveries import deliveries_of_readings
 from wardpulse.sources.feed import read_feed, restore_feed
 from wardpulse.sources.schemas import LABELS, VITALS
 from wardpulse.sources.scratch import work_folder
@@ -117,7 +121,7 @@ def resent_reading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the daily deliveries into a table with one reading per patient and second."""
     work = work_folder(spark, "merge")
     columns = ("arrival_id", "received_at", "time_text", "patient_id", *VITALS)
-    deliveries = deliveries_of_readings(raw_readings(spark, data_dir), work, columns)
+    deliveries = daily_deliveries(spark, data_dir, work, columns)
     for day in deliveries.release():
         merge.merge_readings(deliveries.read(day), day, f"{work}/readings")
     merged = merge.read_merged_readings(spark, f"{work}/readings")
@@ -127,7 +131,7 @@ def resent_reading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_table_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily deliveries, however late their readings, into the stored windows."""
     work = work_folder(spark, "merge")
-    deliveries = deliveries_of_readings(raw_readings(spark, data_dir), work, MONITORED_COLUMNS)
+    deliveries = daily_deliveries(spark, data_dir, work)
     for day in deliveries.release():
         merge.merge_windows(deliveries.read(day), day, f"{work}/windows")
     merged = merge.read_merged_windows(spark, f"{work}/windows")

@@ -21,9 +21,9 @@ from wardpulse.operators.cleaning import timed_readings, usable_measurements, us
 from wardpulse.operators.rules import load_rules
 from wardpulse.operators.sustained import FLAG_COLUMNS
 from wardpulse.operators.windows import window_columns
-from wardpulse.plans.inputs import MONITORED_COLUMNS, WINDOW_KEY, raw_readings
+from wardpulse.plans.inputs import MONITORED_COLUMNS, WINDOW_KEY, daily_deliveries, raw_readings
 from wardpulse.settings import CATCH_UP, IDLE_SECONDS, TOLERANCE, Condition
-from wardpulse.sources.deliveries import deliveries_of_files, deliveries_of_readings
+from wardpulse.sources.deliveries import deliveries_of_files
 from wardpulse.sources.feed import restore_feed
 from wardpulse.sources.scratch import work_folder
 from wardpulse.sources.tables import read_table, stream_table
@@ -95,7 +95,13 @@ def monitor_flagged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV alert feed of a monitor that is stopped and restarted after every delivery."""
-    return _replay(spark, data_dir, outputs.alerts, "csv").drop("alert_type", "reason")
+    work = work_folder(spark, "restart")
+    deliveries = daily_deliveries(spark, data_dir, work)
+    readings = usable_readings(deliveries.stream())
+    monitor = Monitor(readings, f"{work}/alerts", f"{work}/state", _settings(work))
+    for _ in deliveries.release():
+        monitor.run()
+    return monitor.alerts().drop("alert_type", "reason")
 
 
 def stream_two_stage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +133,7 @@ def stream_two_stage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_drop_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close windows delivery by delivery, dropping and reporting readings that come too late."""
     work = work_folder(spark, "late")
-    deliveries = deliveries_of_readings(raw_readings(spark, data_dir), work, MONITORED_COLUMNS)
+    deliveries = daily_deliveries(spark, data_dir, work)
     job = DeliveryWindows(usable_readings(deliveries.stream()), work)
     for day in deliveries.release():
         job.process(day, usable_readings(deliveries.read(day)))
@@ -162,7 +168,7 @@ def stream_ward_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cooldown_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A second stream that thins the live alerts to one notice per patient every 10 minutes."""
     work = work_folder(spark, "notices")
-    deliveries = deliveries_of_readings(raw_readings(spark, data_dir), work, MONITORED_COLUMNS)
+    deliveries = daily_deliveries(spark, data_dir, work)
     feed, pager = Sink.inside(work, "alerts"), Sink.inside(work, "notices")
     alerts = outputs.alerts(usable_readings(deliveries.stream()))
     notices = live_notices(feed.follow(spark, ALERT_SCHEMA))
@@ -187,8 +193,7 @@ def stream_fall_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of a monitor that quarantines readings dated in the future."""
     work = work_folder(spark, "guard")
-    stored = raw_readings(spark, data_dir)
-    deliveries = deliveries_of_readings(stored, work, stored.columns)
+    deliveries = daily_deliveries(spark, data_dir, work, raw_readings(spark, data_dir).columns)
     readings = usable_readings(deliveries.stream())
     alerts, quarantine = Sink.inside(work, "alerts"), Sink.inside(work, "quarantine")
     for _ in deliveries.release():
@@ -199,7 +204,7 @@ def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_patient_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status board after all deliveries: latest window, current run and alerts per patient."""
     work = work_folder(spark, "status")
-    deliveries = deliveries_of_readings(raw_readings(spark, data_dir), work, MONITORED_COLUMNS)
+    deliveries = daily_deliveries(spark, data_dir, work)
     readings = usable_readings(deliveries.stream())
     board = StatusBoard(f"{work}/board", f"{work}/checkpoint", name=posixpath.basename(work))
     for _ in deliveries.release():
@@ -259,14 +264,13 @@ def _replay(
     spark: SparkSession,
     data_dir: str,
     transform: Callable[[DataFrame], DataFrame],
-    format: str = "parquet",
     columns: Sequence[str] = MONITORED_COLUMNS,
 ) -> DataFrame:
     """Run a stream of usable readings once per delivery, each time from the same checkpoint."""
     work = work_folder(spark, "replay")
-    deliveries = deliveries_of_readings(raw_readings(spark, data_dir), work, columns)
+    deliveries = daily_deliveries(spark, data_dir, work, columns)
     rows = transform(usable_readings(deliveries.stream()))
-    sink = Sink.inside(work, "output", format)
+    sink = Sink.inside(work, "output")
     for _ in deliveries.release():
         sink.catch_up(rows)
     return sink.read(spark, rows.schema)
