@@ -38,7 +38,8 @@ def test_from_spreadsheet_to_alerts(run, rows_in, sheet_export, capsys):
     [
         ("ingest @feed @out @state --once", {"out": 4}),
         ("watch episodes @feed @out @state --once", {"out": 1}),
-        ("watch-rules {rules} @feed @out @state --once", {"out": 4}),
+        ("watch-limits {tables}/patient_limits.parquet @feed @out @state --once", {"out": 2}),
+        ("watch-rules {tables}/monitor_rules.parquet @feed @out @state --once", {"out": 4}),
         ("status-board @feed @out @state --once", {"out": 1}),
         ("flag-history @feed @out --once", {"out/flagged": 3}),
         ("guard-clocks @stored @out --once", {"out/alerts": 2}),
@@ -59,7 +60,7 @@ def test_command(spark, run, rows_in, feed, tmp_path, awkward_dir, line, expecte
     readings = series("P", [120, 120, 120]) + tick(9)
     feed.drop(readings)
     stored(spark, readings).coalesce(1).write.parquet(f"{tmp_path}/stored")
-    run(line.format(tables=awkward_dir, rules=f"{awkward_dir}/monitor_rules.parquet"))
+    run(line.format(tables=awkward_dir))
     assert {folder: rows_in(folder) for folder in expected} == expected
 
 

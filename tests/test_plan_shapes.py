@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from wardpulse.operators.cleaning import timed_readings
+from wardpulse.operators.rules import apply_rules, load_rules
 from wardpulse.operators.sustained import flag_sustained
 from wardpulse.operators.windows import window_stats
 from wardpulse.plans import detection, intake, modelling, reporting
 from wardpulse.session import preferring
+from wardpulse.sources.tables import read_table
 
 
 def executed_plan(rows, capsys):
@@ -24,6 +27,13 @@ def test_heart_rate_jobs_read_three_columns_and_filter_in_the_scan(spark, small_
     assert plan.count("try_cast") == 1
 
 
+def test_rules_read_only_the_vitals_that_they_watch(spark, small_dir, capsys):
+    book = load_rules(read_table(spark, small_dir, "monitor_rules").where("metric = 'spo2'"))
+    readings = timed_readings(read_table(spark, small_dir, "vital_readings"))
+    plan = executed_plan(apply_rules(readings, book), capsys)
+    assert "ReadSchema: struct<time_text:string,patient_id:string,spo2:int>" in plan
+
+
 @pytest.mark.parametrize(
     "query, shuffles",
     [

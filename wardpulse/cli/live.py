@@ -108,6 +108,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 def watch_rules(spark: SparkSession, args: Namespace) -> None:
     """Watch all vitals under a table of rules, and append their alerts to a Parquet table."""
     book = load_rules(spark.read.schema(TABLE_SCHEMAS["monitor_rules"]).parquet(args.rules))
+    claim_checkpoint(spark, args.checkpoint, "-".join(["rules", *book.vitals]))
     readings = timed_readings(stream_feed(spark, args.feed, pace_of(args)), "timestamp")
     _append(apply_rules_to_stream(readings, book, args.delay_seconds), "rule-alerts", args)
 

@@ -1,7 +1,7 @@
 """Sustained conditions from a table of rules, each with its own vital, window and run length.
 
-The readings are read once for all rules. They are aggregated per distinct window length with all
-vitals side by side, and meet the rules only after that.
+The readings are read once for all rules. They are aggregated per distinct window length with the
+watched vitals side by side, and meet the rules only after that.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ class RuleBook:
 
     applied: DataFrame
     skipped: DataFrame
+    vitals: list[str]
     window_lengths: list[int]
     longest_run: int
 
@@ -61,8 +62,16 @@ def load_rules(rules: DataFrame) -> RuleBook:
         log.warning("Rule %s is skipped: %s", rule.rule_id, rule.problems)
 
     applied = checked.where(F.col("problems") == "").drop("problems", "is_active")
-    lengths, longest = applied.agg(F.collect_set("window_seconds"), F.max("run_windows")).first()
-    return RuleBook(broadcast_if_small(applied), skipped, sorted(lengths), longest or 1)
+    metrics, lengths, longest_run = applied.agg(
+        F.collect_set("metric"), F.collect_set("window_seconds"), F.max("run_windows")
+    ).first()
+    return RuleBook(
+        applied=broadcast_if_small(applied),
+        skipped=skipped,
+        vitals=sorted(metrics or VITALS),
+        window_lengths=sorted(lengths),
+        longest_run=longest_run or 1,
+    )
 
 
 def with_rule_slots(readings: DataFrame, book: RuleBook) -> DataFrame:
@@ -76,15 +85,15 @@ def with_rule_slots(readings: DataFrame, book: RuleBook) -> DataFrame:
 def breaching_windows(slotted: DataFrame, book: RuleBook, *also_by: str) -> DataFrame:
     """One row per rule and window whose mean lies beyond the rule's threshold."""
     windows = slotted.groupBy("patient_id", "window_seconds", "slot", *also_by).agg(
-        *(F.sum(finite(vital)).alias(f"sum_{vital}") for vital in VITALS),
-        *(F.count(finite(vital)).alias(f"count_{vital}") for vital in VITALS),
+        *(F.sum(finite(vital)).alias(f"sum_{vital}") for vital in book.vitals),
+        *(F.count(finite(vital)).alias(f"count_{vital}") for vital in book.vitals),
     )
     per_vital = {
         vital: {
             "avg_value": F.try_divide(f"sum_{vital}", f"count_{vital}"),
             "reading_count": F.col(f"count_{vital}"),
         }
-        for vital in VITALS
+        for vital in book.vitals
     }
     excess = F.col("avg_value") - F.col("threshold")
     return (

@@ -54,9 +54,13 @@ def start_stream(
         return writer.start(outputMode="append", queryName=name, checkpointLocation=checkpoint)
 
 
-def claim_checkpoint(spark: SparkSession, folder: str, job: str, condition: Condition) -> None:
+def claim_checkpoint(
+    spark: SparkSession, folder: str, job: str, condition: Condition | None = None
+) -> None:
     """Refuse state that was built under other settings, which Spark would resume silently."""
-    ours = f"{job}-{condition.run_windows}x{condition.window_seconds}s-{condition.threshold:g}"
+    ours = job
+    if condition:
+        ours += f"-{condition.run_windows}x{condition.window_seconds}s-{condition.threshold:g}"
     if others := set(folders.subfolders(spark, f"{folder}/settings")) - {ours}:
         raise ValueError(
             f"The checkpoint {folder} was made for {others.pop()}, not for {ours}. Use a new one."
