@@ -1,5 +1,6 @@
 """Running the monitor: restarts, lateness, live use and expiry."""
 
+import logging
 import time
 from functools import partial
 
@@ -108,6 +109,18 @@ def test_files_per_trigger_is_kept(monitor, feed):
     assert [trigger.numInputRows for trigger in query.recentProgress] == [5, 2, 0]
 
 
+def test_log_shows_the_watermark_and_what_was_dropped(monitor, feed, caplog):
+    feed.drop(tick(2))
+    monitor().run()
+    feed.drop(series("too late", [120]))
+    with caplog.at_level(logging.INFO, "wardpulse"):
+        monitor().run()
+    assert caplog.messages[-1] == (
+        "monitor-alerts: trigger 2 took 1 rows; watermark 2025-03-01T00:00:00.000Z, "
+        "1 rows in state, 1 dropped as late"
+    )
+
+
 def test_other_settings_reach_the_alerts(monitor, feed):
     feed.drop([reading("P", at(0, 60 * minute), 95) for minute in range(4)])
     condition = Condition(threshold=90.5, window_seconds=60, run_windows=3, delay_seconds=0)

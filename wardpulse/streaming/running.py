@@ -96,11 +96,12 @@ def finish(*queries: StreamingQuery) -> None:
     with running(queries):
         for query in queries:
             query.awaitTermination()
+            _log_triggers(query)
 
 
 def run_until_interrupted(queries: Iterable[StreamingQuery]) -> None:
     """Keep queries running until Ctrl-C, until all are done or until one fails; then stop all."""
-    logged: dict[str, int] = {}
+    logged: dict[str, str] = {}
     with suppress(KeyboardInterrupt), running(queries) as started:
         log.info("Running %s", ", ".join(query.name for query in started))
         while True:
@@ -108,26 +109,29 @@ def run_until_interrupted(queries: Iterable[StreamingQuery]) -> None:
             for query in started:
                 if error := query.exception():
                     raise error
-                _log_last_trigger(query, logged)
+                logged[query.name] = _log_triggers(query, after=logged.get(query.name, ""))
             if is_done:
                 return
             time.sleep(0.2)
 
 
-def _log_last_trigger(query: StreamingQuery, logged: dict[str, int]) -> None:
-    trigger = query.lastProgress
-    if not trigger or not trigger.numInputRows or logged.get(query.name) == trigger.batchId:
-        return
-    logged[query.name] = trigger.batchId
-    log.info(
-        "%s: trigger %d took %d rows; watermark %s, %d rows in state, %d dropped as late",
-        query.name,
-        trigger.batchId,
-        trigger.numInputRows,
-        trigger.eventTime.get("watermark"),
-        sum(state.numRowsTotal for state in trigger.stateOperators),
-        sum(state.numRowsDroppedByWatermark for state in trigger.stateOperators),
-    )
+def _log_triggers(query: StreamingQuery, after: str = "") -> str:
+    """Log the triggers with input that began after a time, and return when the latest began."""
+    latest = query.lastProgress if log.isEnabledFor(logging.INFO) else None
+    if not latest or latest.timestamp == after:
+        return after
+    for trigger in query.recentProgress:
+        if trigger.numInputRows and after < trigger.timestamp <= latest.timestamp:
+            log.info(
+                "%s: trigger %d took %d rows; watermark %s, %d rows in state, %d dropped as late",
+                query.name,
+                trigger.batchId,
+                trigger.numInputRows,
+                trigger.eventTime.get("watermark"),
+                sum(state.numRowsTotal for state in trigger.stateOperators),
+                sum(state.numRowsDroppedByWatermark for state in trigger.stateOperators),
+            )
+    return latest.timestamp
 
 
 def _tuning(spark: SparkSession, checkpoint: str) -> dict[str, str]:
