@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,13 @@ ROWS_PER_SHARD = 1_000_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a table of numbers and texts is small enough to send to every executor."""
+    """Measure whether a table is small enough to send to every executor."""
     width = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             width += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            width += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
     return (rows.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
 
 
@@ -28,15 +30,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], *, fact_count: str, spread_by: str
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    *,
+    fact_count: str,
+    spread_by: str,
+    store: Callable[[DataFrame], DataFrame] = materialise,
 ) -> DataFrame:
     """Inner join of many facts, of which any share may have one key, with a few rows per key.
 
     A small lookup is broadcast and the facts stay where they are. Otherwise both sides are
     shuffled, with each crowded key cut into shards. ``fact_count`` is the lookup's column that says
     how many facts have its key, and ``spread_by`` a column that differs between those facts.
+    The lookup is read several times, so it is first kept by ``store``.
     """
-    lookup = materialise(lookup)
+    lookup = store(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup.drop(fact_count)), list(on))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,12 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and len(system.listStatus(location)) > 0
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named the way ``DataFrame.inputFiles`` names it."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they are there."""
     system, location = _locate(spark, path)
