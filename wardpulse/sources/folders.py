@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -60,3 +63,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     create(spark, posixpath.dirname(target))
     if not system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"Could not move {source} to {target}")
+
+
+@contextmanager
+def appearing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden path to write to, which gets the free name ``path`` if all goes well."""
+    parent, name = posixpath.split(qualified(spark, path))
+    draft = f"{parent}/_{name}.{uuid.uuid4().hex[:12]}.draft"
+    yield draft
+    move(spark, draft, f"{parent}/{name}")
