@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.llm.corpus import Columns, identified_texts, map_batches, slices
-from wardpulse.llm.words import as_binary, as_lists, offsets_of
+from wardpulse.llm.words import as_binary, list_array, offsets_of
 
 # Contractions, then letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,8 +64,7 @@ def encode_texts(
         encoder, decoder = TreeEncoder(shared.value, pattern), TreeDecoder(shared.value)
         try:
             for part in slices(batches):
-                encoded = [encoder.encode(text) for text in part["text"].to_pylist()]
-                ids = as_lists(np.concatenate(encoded), offsets_of([len(ids) for ids in encoded]))
+                ids = list_array([encoder.encode(text) for text in part["text"].to_pylist()])
                 decoded = decoder.decode(ids) if decode_again else None
                 yield {"doc_id": part["doc_id"], "ids": ids, "decoded": decoded}
         finally:
@@ -179,7 +178,7 @@ class TreeDecoder:
     """Decodes the id lists of one task."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        tokens = ["�".encode()] * (max(ranks.values()) + 2)
+        tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(ranks.values()) + 2)
         for token, rank in ranks.items():
             tokens[rank] = token
         self._tokens = pa.array(tokens, pa.binary())

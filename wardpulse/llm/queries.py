@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 from wardpulse.llm.byte_pairs import encode_texts, read_ranks
 from wardpulse.llm.corpus import read_corpus_table, read_documents
 from wardpulse.llm.licenses import scan_licenses
+from wardpulse.llm.near_duplicates import near_duplicate_groups
 from wardpulse.llm.packing import SEQUENCE_TOKENS, pack_pieces
+from wardpulse.llm.passages import cut_repeated_passages
+from wardpulse.llm.quality_model import score_quality
 from wardpulse.llm.quality_rules import judge_quality
 from wardpulse.llm.tokens import token_pieces, tokenizer_file
+from wardpulse.llm.toxicity import (
+    CATEGORY_CUES,
+    fit_toxicity,
+    labelled_sample,
+    score_toxicity,
+    with_cued_categories,
+)
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -23,6 +33,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id among its near duplicates."""
+    return near_duplicate_groups(read_documents(spark, data_dir)).drop("text_hash")
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages of earlier documents, and where these were."""
+    return cut_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the rules, calibrated for each language, keep it."""
     labels = read_corpus_table(spark, data_dir, "labels")
@@ -39,6 +59,14 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being insulting, contemptuous and, given those, toxic."""
+    docs = read_documents(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    examples = with_cued_categories(labelled_sample(docs, labels))
+    return score_toxicity(docs, fit_toxicity(examples, [*CATEGORY_CUES, "toxic"]))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     ranks = read_ranks(tokenizer_file(BYTE_PAIR_RANKS))
@@ -50,6 +78,14 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. The labels of a third of them are held out for testing."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    trusted = read_corpus_table(spark, data_dir, "labels").where(~held_out).where("quality = 1")
+    scored = score_quality(read_documents(spark, data_dir), trusted)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license phrases and notices in each document."""
     return scan_licenses(read_documents(spark, data_dir)).documents

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -156,3 +156,8 @@ def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """One list per stretch of an array."""
     return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), values)
+
+
+def list_array(arrays: Sequence[np.ndarray]) -> pa.Array:
+    """One list per array, of which there is at least one."""
+    return as_lists(np.concatenate(arrays), offsets_of([len(values) for values in arrays]))
