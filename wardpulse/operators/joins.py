@@ -48,7 +48,13 @@ def lookup_join(
     lookup = store(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup.drop(fact_count)), list(on))
+    return sharded_join(facts, lookup, on, fact_count=fact_count, spread_by=spread_by)
 
+
+def sharded_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], *, fact_count: str, spread_by: str
+) -> DataFrame:
+    """The shuffled form of ``lookup_join``, for a lookup that is already stored."""
     lookup = lookup.withColumn("_shards", F.ceil(F.col(fact_count) / ROWS_PER_SHARD))
     crowded = lookup.where(F.col("_shards") > 1).select(*on, "_shards").distinct()
     fact_shard = F.coalesce(F.pmod(F.xxhash64(spread_by), "_shards"), F.lit(0))
