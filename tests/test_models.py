@@ -103,6 +103,15 @@ def test_few_distinct_points_each_get_a_group(spark):
     assert tuples(grouped, "x", "cluster_no") == [(1, 0), (2, 1), (3, 2)]
 
 
+def test_classifier_predicts_each_of_many_equally_common_labels(spark):
+    rows = [(n, 30 + 10 * (n % 20), 97, 120, 80, 36.6, f"kind {n % 20}") for n in range(4_000)]
+    measured = ", ".join(f"{vital} double" for vital in VITALS)
+    sheet = table(spark, rows, f"row_no bigint, {measured}, predicted_disease string")
+    found = as_frame(disease.classify_sheet(sheet, F.col("row_no") >= 3_800))
+    assert found.predicted_label.nunique() == 20
+    assert (found.predicted_label == found.actual_label).all()
+
+
 def test_classifier_scores_every_row_with_a_trained_label(spark, data_dir):
     found = as_frame(modelling.disease_classifier(spark, data_dir))
     assert sorted(found.row_no) == sorted(database(data_dir).sql("FROM vitals_sheet").df().row_no)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from wardpulse.functions.values import PLAUSIBLE_RANGES, plausible, tidy_label
 from wardpulse.sources.schemas import VITALS
 
-# Free text in the label column can give any number of labels; the model knows the most frequent.
-KNOWN_LABELS = 16
+# The model knows every label of its training rows, so their number also bounds its size.
+TRAINING_ROWS = 200_000
 
 
 class LabelProfile(NamedTuple):
@@ -34,20 +34,26 @@ class LabelProfile(NamedTuple):
         return np.log(self.rows) - np.nansum(misfit, axis=1) / 2
 
 
-def classify_sheet(sheet: DataFrame, held_out: Column) -> DataFrame:
-    """Train on the labelled rows that are not held out, and predict a label for every row."""
+def classify_sheet(
+    sheet: DataFrame, held_out: Column, training_rows: int = TRAINING_ROWS
+) -> DataFrame:
+    """Train on labelled rows that are not held out, and predict a label for every row.
+
+    If there are more such rows than ``training_rows``, a hash of their number picks among them.
+    """
     rows = sheet.select(
         "row_no",
         held_out.alias("held_out"),
         tidy_label("predicted_disease").alias("actual_label"),
         *(plausible(vital).alias(vital) for vital in VITALS),
     )
-    profiles = train(rows.where(~F.col("held_out")), "actual_label")
+    labelled = rows.where("NOT held_out AND actual_label IS NOT NULL")
+    profiles = train(labelled.orderBy(F.xxhash64("row_no")).limit(training_rows), "actual_label")
     return rows.withColumn("predicted_label", predict(profiles)).drop(*VITALS)
 
 
 def train(rows: DataFrame, label: str) -> list[LabelProfile]:
-    """The profiles of the most frequent labels, most frequent first."""
+    """The profiles of all labels of a bounded number of rows, most frequent first."""
     summaries = (
         rows.where(F.col(label).isNotNull())
         .groupBy(label)
@@ -56,7 +62,7 @@ def train(rows: DataFrame, label: str) -> list[LabelProfile]:
             *(F.struct(F.count(v), F.avg(v), F.var_pop(v)).alias(v) for v in VITALS),
         )
         .orderBy(F.desc("rows"), label)
-        .take(KNOWN_LABELS)
+        .collect()
     )
     return [
         LabelProfile(row[label], row["rows"], *np.transpose([_moments(v, row[v]) for v in VITALS]))
@@ -73,8 +79,11 @@ def predict(profiles: list[LabelProfile]) -> Column:
     @F.pandas_udf("string")
     def most_likely(rows: pd.DataFrame) -> pd.Series:
         vitals = rows.to_numpy(dtype=float)
-        scores = [profile.log_likelihood(vitals) for profile in profiles]
-        return pd.Series(labels[np.argmax(scores, axis=0)])
+        best, choice = np.full(len(rows), -np.inf), np.zeros(len(rows), int)
+        for number, profile in enumerate(profiles):
+            scores = profile.log_likelihood(vitals)
+            choice[scores > best], best = number, np.maximum(best, scores)
+        return pd.Series(labels[choice])
 
     return most_likely(F.struct(*VITALS))
 
