@@ -6,123 +6,86 @@ value at exactly the limit is never lost to rounding.
 
 from __future__ import annotations
 
-import itertools
-import math
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.operators.joins import broadcast_if_small, lookup_join
+from wardpulse.operators.joins import lookup_join
 from wardpulse.sources.scratch import materialise
 
 # Values further than this many standard deviations from the mean are discarded.
 SIGMAS = 3
 
-# A histogram with no value beyond plus or minus this is small enough to finish inside one task.
-SMALL_VALUE = 1024
-
-
-class _Fit(NamedTuple):
-    baseline_bpm: float
-    spread_bpm: float
-    lowest_kept: int
-    highest_kept: int
-
-
-_FIT = "baseline_bpm double, spread_bpm double, lowest_kept bigint, highest_kept bigint"
-_RESULT = "baseline_bpm double, spread_bpm double, kept_count bigint, round_count int"
-
 
 def resting_baselines(readings: DataFrame) -> DataFrame:
     """Per patient: mean and spread of the heart rates that survive, and what it took to get there.
 
-    A patient whose sensor produced absurdly large numbers may have any number of distinct values.
-    Such patients get the same calculation as a series of Spark aggregations.
+    The readings are scanned once. Each pass then aggregates the counts of those patients who still
+    lose values, so a patient may have any number of distinct ones.
     """
-    is_small = F.col("heart_rate").between(-SMALL_VALUE, SMALL_VALUE)
-    pairs = F.collect_list(F.when(is_small, F.array("heart_rate", "frequency")))
-    clip = F.udf(_clip_histogram, _RESULT, useArrow=True)
-    patients = materialise(
-        _histogram(readings)
-        .groupBy("patient_id")
-        .agg(F.sum("frequency").alias("readings"), F.when(F.every(is_small), pairs).alias("pairs"))
-        .select("patient_id", "readings", clip("pairs").alias("result"))
+    histogram = materialise(
+        readings.groupBy("patient_id", "heart_rate").agg(F.count("*").alias("frequency"))
     )
-
-    is_done = F.col("result").isNotNull()
-    results = patients.where(is_done).select("patient_id", "readings", "result.*")
-    remaining = patients.where(~is_done).drop("result")
-    if not remaining.isEmpty():
-        histogram = _histogram(readings).join(broadcast_if_small(remaining), "patient_id", "semi")
-        results = results.unionByName(_clip_by_aggregation(histogram).join(remaining, "patient_id"))
-    return results.select(
+    kept, settled = histogram.withColumn("readings", F.lit(None).cast("long")), []
+    while True:
+        fits = materialise(_fit(kept))
+        settled.append(fits.where("is_settled").withColumn("round_count", F.lit(len(settled))))
+        unsettled = fits.where("NOT is_settled")
+        if unsettled.isEmpty():
+            break
+        kept = lookup_join(
+            histogram,
+            unsettled,
+            ["patient_id"],
+            fact_count="distinct_rates",
+            spread_by="heart_rate",
+            store=lambda stored: stored,
+        ).where(F.expr("heart_rate BETWEEN lowest AND highest") & _is_within("heart_rate"))
+
+    return reduce(DataFrame.unionByName, settled).selectExpr(
         "patient_id",
-        "baseline_bpm",
-        "spread_bpm",
-        "kept_count",
-        (F.col("readings") - F.col("kept_count")).alias("discarded_count"),
+        "double(total) / n AS baseline_bpm",
+        "sqrt(double(scatter) / n - pow(double(rest) / n, 2)) AS spread_bpm",
+        "n AS kept_count",
+        "readings - n AS discarded_count",
         "round_count",
     )
 
 
-def _histogram(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("patient_id", "heart_rate").agg(F.count("*").alias("frequency"))
+def _fit(histogram: DataFrame) -> DataFrame:
+    """Each patient's ``n`` values around a whole ``centre`` near their mean.
 
+    ``rest`` and ``scatter`` are the sums of their distances from it, and of the squares of those.
+    """
+    weighted = "cast(frequency AS decimal(19, 0)) * heart_rate"
+    return (
+        histogram.groupBy("patient_id")
+        .agg(
+            F.count("*").alias("distinct_rates"),
+            F.min("heart_rate").alias("lowest"),
+            F.max("heart_rate").alias("highest"),
+            F.sum("frequency").alias("n"),
+            F.expr("nvl(max(readings), sum(frequency)) AS readings"),
+            F.expr(f"sum({weighted}) AS total"),
+            F.expr(f"sum({weighted} * heart_rate) AS squares"),
+        )
+        .withColumn("centre", F.expr("bigint(rint(double(total) / n))"))
+        .withColumn("rest", F.expr("total - cast(n AS decimal(19, 0)) * centre"))
+        .withColumn("scatter", F.expr("squares - (total + rest) * centre"))
+        .withColumn("allowance", F.expr(f"{SIGMAS**2} * scatter - {_rounded_up(SIGMAS**2 + 1)}"))
+        .withColumn("is_settled", _is_within("lowest") & _is_within("highest"))
+    )
 
-def _fit(count: int, total: int, squares: int) -> _Fit:
-    # Both are scaled by the count: count * standard deviation is the root of the first.
-    variance = count * squares - total * total
-    reach = math.isqrt(SIGMAS * SIGMAS * variance)
-    lowest, highest = -((reach - total) // count), (total + reach) // count
-    return _Fit(total / count, math.sqrt(variance) / count, lowest, highest)
 
+def _rounded_up(times: int) -> str:
+    return f"(({times} * rest * rest + n - 1) div n)"
 
-def _clip_histogram(pairs: list[list[int]] | None) -> tuple | None:
-    if pairs is None:
-        return None
-    kept = {int(value): int(frequency) for value, frequency in pairs}
-    for passes in itertools.count():
-        moments = [sum(n * value**power for value, n in kept.items()) for power in range(3)]
-        fit = _fit(*moments)
-        inside = {v: n for v, n in kept.items() if fit.lowest_kept <= v <= fit.highest_kept}
-        if len(inside) == len(kept):
-            return fit.baseline_bpm, fit.spread_bpm, moments[0], passes
-        kept = inside
 
+def _is_within(rate: str) -> Column:
+    """The test ``(n d - rest)^2 <= SIGMAS^2 (n scatter - rest^2)`` for a distance ``d``.
 
-def _clip_by_aggregation(histogram: DataFrame) -> DataFrame:
-    fit = F.udf(lambda *moments: _fit(*map(int, moments)), _FIT, useArrow=True)
-    rate, frequency = F.col("heart_rate"), F.col("frequency").cast("decimal(16, 0)")
-    is_settled = (F.col("lowest") >= F.col("lowest_kept")) & (
-        F.col("highest") <= F.col("highest_kept")
-    )
-    settled = []
-    for passes in itertools.count():
-        histogram = materialise(histogram)
-        moments = histogram.groupBy("patient_id").agg(
-            F.count("*").alias("distinct_rates"),
-            F.min(rate).alias("lowest"),
-            F.max(rate).alias("highest"),
-            F.sum("frequency").alias("kept_count"),
-            F.sum(frequency * rate).alias("total"),
-            F.sum(frequency * rate * rate).alias("squares"),
-        )
-        fitted = materialise(moments.withColumn("fit", fit("kept_count", "total", "squares")))
-        fitted = fitted.select("*", "fit.*", F.lit(passes).alias("round_count"))
-        settled.append(
-            fitted.where(is_settled).select(
-                "patient_id", "baseline_bpm", "spread_bpm", "kept_count", "round_count"
-            )
-        )
-        bounds = fitted.where(~is_settled).select(
-            "patient_id", "lowest_kept", "highest_kept", "distinct_rates"
-        )
-        if bounds.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        bounded = lookup_join(
-            histogram, bounds, ["patient_id"], fact_count="distinct_rates", spread_by="heart_rate"
-        )
-        is_kept = rate.between(F.col("lowest_kept"), F.col("highest_kept"))
-        histogram = bounded.where(is_kept).select(*histogram.columns)
+    Divided by ``n`` it is still exact in whole numbers, and fits 38 digits up to 10^17 readings.
+    """
+    distance = f"cast({rate} - centre AS decimal(11, 0))"
+    return F.expr(f"({distance} * n - 2 * rest) * {distance} <= allowance")
