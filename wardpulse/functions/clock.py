@@ -15,6 +15,13 @@ DAY_SECONDS = 86_400
 # The layout of times in the feed.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Layouts that some monitors send, and how each becomes the feed's.
+_OTHER_LAYOUTS = {
+    r"(\d{4}-\d\d-\d\d)[ T](\d\d:\d\d:\d\d)(\.\d+)?Z?": "$1 $2",
+    r"(\d{4}-\d\d-\d\d \d\d:\d\d)": "$1:00",
+    r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)": "$3-$2-$1 $4:00",
+}
+
 
 def utc_seconds(wall_clock: Column) -> Column:
     """Seconds since the epoch, rounded down, of a zone-less timestamp that is meant as UTC."""
@@ -23,6 +30,12 @@ def utc_seconds(wall_clock: Column) -> Column:
     return F.unix_timestamp(wall_clock) - is_cut_upwards.cast("long")
 
 
+def utc_micros(wall_clock: Column) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp that is meant as UTC."""
+    fraction = F.date_part(F.lit("second"), wall_clock) % 1
+    return utc_seconds(wall_clock) * 1_000_000 + (fraction * 1_000_000).cast("long")
+
+
 def utc_time(wall_clock: Column) -> Column:
     """A zone-less timestamp that is meant as UTC, as an instant cut down to the whole second."""
     return F.timestamp_seconds(utc_seconds(wall_clock))
@@ -34,6 +47,14 @@ def parse_time(text: Column) -> Column:
     return F.timestamp_seconds(F.unix_timestamp(wall_clock))
 
 
+def parse_other_layouts(text: Column) -> Column:
+    """Like ``parse_time``, but also with spaces around the time or in a known other layout."""
+    text = F.trim(text)
+    for layout, rewritten in _OTHER_LAYOUTS.items():
+        text = F.regexp_replace(text, rf"\A{layout}\z", rewritten)
+    return parse_time(text)
+
+
 def utc_wall_clock(time: Column | str) -> Column:
     """An instant as a zone-less UTC timestamp, cut down to the whole second."""
     return _epoch() + F.unix_seconds(time).cast("interval second")

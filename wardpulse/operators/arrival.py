@@ -26,9 +26,9 @@ class ArrivalLog:
         trigger_seconds: int = LIVE.trigger_seconds,
     ):
         self.condition = condition
-        self._trigger_seconds = trigger_seconds
+        self.trigger_seconds = trigger_seconds
         self._readings = readings.withColumn("trigger", slot_of(received_time(), trigger_seconds))
-        self._triggers = materialise(
+        self.triggers = materialise(
             self._readings.groupBy("trigger").agg(
                 F.max(F.unix_seconds("event_time")).alias("latest"), F.count("*").alias("arrivals")
             )
@@ -41,7 +41,7 @@ class ArrivalLog:
         end of the reading's window.
         """
         seen = with_earlier_overall(
-            self._triggers, "seen", HIGHEST, F.col("latest"), order="trigger"
+            self.triggers, "seen", HIGHEST, F.col("latest"), order="trigger"
         ).drop("latest")
         joined = lookup_join(
             self._readings, seen, ["trigger"], fact_count="arrivals", spread_by="arrival_id"
@@ -57,7 +57,7 @@ class ArrivalLog:
         watermark = F.col("latest") - condition.delay_seconds
         last_closed = F.floor(watermark / condition.window_seconds) - 1
         slots = (
-            self._triggers.select(last_closed.alias("slot"), "trigger")
+            self.triggers.select(last_closed.alias("slot"), "trigger")
             .unionByName(windows.select("slot"), allowMissingColumns=True)
             .groupBy("slot")
             .agg(F.min("trigger").alias("closer"), F.count_if(F.isnull("trigger")).alias("windows"))
@@ -65,7 +65,7 @@ class ArrivalLog:
         )
         # A trigger that closes a slot closes all earlier slots too.
         slots = with_earlier_overall(slots, "via_later", LOWEST, F.col("closer"), order="backwards")
-        closed_at = slot_start(F.least("closer", "via_later") + 1, self._trigger_seconds)
+        closed_at = slot_start(F.least("closer", "via_later") + 1, self.trigger_seconds)
         closings = slots.where((F.col("windows") > 0) & closed_at.isNotNull()).select(
             "slot", "windows", closed_at.alias("closed_at")
         )

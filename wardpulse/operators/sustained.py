@@ -59,12 +59,17 @@ def sustained_windows(windows: DataFrame, condition: Condition = HIGH_HEART_RATE
 
 
 def alerts_with_and_without(
-    readings: DataFrame, is_doubtful: Column, condition: Condition = HIGH_HEART_RATE
+    readings: DataFrame,
+    is_doubtful: Column,
+    condition: Condition = HIGH_HEART_RATE,
+    *,
+    all_doubtful: bool = False,
 ) -> DataFrame:
     """The windows that alert by the strict rule with all readings, without some, or both ways.
 
     One pass gives ``is_alert`` and ``is_alert_without``, and the ``count_without`` and
-    ``avg_without`` of the readings that are not doubtful.
+    ``avg_without`` of the readings that are not doubtful. ``all_doubtful`` adds the windows that
+    have a doubtful reading but alert neither way.
     """
     kept = F.when(~is_doubtful, F.col(condition.metric))
     windows = window_stats(
@@ -74,12 +79,13 @@ def alerts_with_and_without(
         avg_without=F.try_divide(F.sum(kept), F.count(kept)),
     )
     elevated_without = condition.exceeded_by("avg_without")
+    is_added = F.lit(all_doubtful) & (F.col("count_without") < F.col("reading_count"))
     timeline = Timeline(condition.entity, back=condition.run_windows - 1)
     alerts = timeline.annotate(
-        windows.where(F.col("elevated") | elevated_without),
+        windows.where(F.col("elevated") | elevated_without | is_added),
         is_alert=ends_run(timeline, condition.run_windows),
         is_alert_without=ends_run(timeline, condition.run_windows, elevated_without),
-    ).where(F.col("is_alert") | F.col("is_alert_without"))
+    ).where(F.col("is_alert") | F.col("is_alert_without") | is_added)
     return with_bounds(alerts, condition.window_seconds)
 
 

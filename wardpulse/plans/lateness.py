@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardpulse.operators.arrival import ArrivalLog
 from wardpulse.plans.inputs import stored_readings
 from wardpulse.reports import estimates, lateness
+from wardpulse.reports.state_load import state_load
 
 
 def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,11 @@ def late_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.alert_corrections(ArrivalLog(stored_readings(spark, data_dir)))
 
 
+def monitor_state_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many open windows and remembered flags the monitor held after each trigger."""
+    return state_load(ArrivalLog(stored_readings(spark, data_dir)))
+
+
 def clock_skew_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient: how far the monitor's clock runs ahead or its readings lag."""
     return lateness.clock_skew(stored_readings(spark, data_dir))

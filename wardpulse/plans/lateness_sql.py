@@ -44,6 +44,23 @@ SELECT patient_id, window_end, raised_at,
     date_diff('second', window_end, raised_at) AS latency_seconds
 FROM windows JOIN closings USING (window_end) WHERE is_alert"""
 
+MONITOR_STATE_LOAD = f"""
+WITH {_ARRIVED},
+windows AS (
+    SELECT *,
+        (SELECT min(trigger_start) FROM triggers WHERE latest >= period_end + INTERVAL 1 MINUTE)
+            AS closed
+    FROM (SELECT patient_id, period_end, min(trigger_start) AS opened FROM timely GROUP BY ALL))
+SELECT trigger_start + INTERVAL 30 SECOND AS trigger_end,
+    count(*) FILTER (opened = trigger_start) AS opened_windows,
+    count(*) FILTER (closed = trigger_start) AS closed_windows,
+    count(opened) FILTER (coalesce(closed > trigger_start, true)) AS open_windows,
+    count(DISTINCT patient_id) FILTER (closed <= trigger_start) AS remembered_patients
+FROM triggers
+LEFT JOIN windows ON trigger_start
+    BETWEEN opened AND coalesce(closed + INTERVAL 10 MINUTE, 'infinity')
+GROUP BY trigger_start"""
+
 LATE_ALERT_CORRECTIONS = f"""
 WITH {_ARRIVED}, {windows_of("readings", "whole")}, {windows_of("timely", "live")}
 SELECT patient_id, window_start,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.functions.clock import received_time, slot_of, slot_start, utc_date
+from wardpulse.functions.clock import parse_time, received_time, slot_of, slot_start, utc_date
 from wardpulse.functions.values import finite, one_row_each, plausible
 from wardpulse.operators.spans import merge_spans
 from wardpulse.operators.sustained import alerts_with_and_without
@@ -121,6 +121,24 @@ def find_stuck_sensors(
     )
 
 
+def repair_effects(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
+    """The windows that gained readings with a repaired time, or whose alert changed through them."""
+    is_repaired = parse_time(F.col("time_text")).isNull()
+    return (
+        alerts_with_and_without(readings, is_repaired, condition, all_doubtful=True)
+        .select(
+            "patient_id",
+            "window_start",
+            (F.col("reading_count") - F.col("count_without")).alias("repaired_count"),
+            "reading_count",
+            "avg_heart_rate",
+            F.col("is_alert_without").alias("was_alert"),
+            "is_alert",
+        )
+        .where("repaired_count > 0 OR was_alert != is_alert")
+    )
+
+
 def fault_alerts(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
     """The alerts that values which no working sensor reports have ``caused`` or ``hidden``."""
     compared = alerts_with_and_without(readings, plausible(condition.metric).isNull(), condition)

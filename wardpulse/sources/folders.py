@@ -5,14 +5,14 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,10 +34,29 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and len(system.listStatus(location)) > 0
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file, named the way ``DataFrame.inputFiles`` names it."""
-    system, location = _locate(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+    return size(spark, unquote(uri))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under a name that is still free."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def create(spark: SparkSession, path: str) -> None:
@@ -56,7 +75,7 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a name that is still free."""
+    """Rename a file or folder to a name that is still free."""
     system, destination = _locate(spark, target)
     if system.exists(destination):
         raise FileExistsError(target)
