@@ -39,6 +39,10 @@ BAD_TIMES = [
     "2025-03-01 00:00:00\n",
     "2025-03-01T00:00:00",
     "2025-03-01 00:00:00.5",
+    "2025-03-01T00:02:00.250Z ",
+    "2025-03-01 00:04",
+    "28/02/2025 23:58",
+    "02/28/2025 23:58",
     "٢٠٢٥-03-01 00:00:00",
 ]
 FAULTY_RATES = [None, 0, -1, 255, 300, 2**31 - 1, -(2**31)]
@@ -70,6 +74,7 @@ def rows(seed: int = 1) -> dict[str, list[tuple]]:
         "patient_limits": list(_limits(dice)),
         "monitor_rules": [(number, *rule) for number, rule in enumerate(_RULES)],
         "events": list(_events(dice)),
+        "limit_updates": list(_limit_updates(dice)),
     }
     for table in tables.values():
         dice.shuffle(table)
@@ -96,7 +101,7 @@ def _measurements(dice: random.Random) -> Iterator[tuple[str | None, datetime, i
     starts = [MIDNIGHT + timedelta(minutes=minutes) for minutes in (-30, 24 * 60 - 24)]
     stays = [(patient, start) for patient in ["P1", "P2", None, *ODD_IDS] for start in starts]
     stays += [("shared", starts[0])] * 15
-    stays += [("P1", datetime(2000, 1, 1)), ("reset", datetime(1970, 1, 1))]
+    stays += [("P1", datetime(2000, 1, 1)), ("reset", datetime(1969, 12, 31, 23, 30))]
     for patient, start in stays:
         for time, rate in _stay(dice, start, 22):
             yield patient, time, dice.choice(FAULTY_RATES) if dice.random() < 0.01 else rate
@@ -133,6 +138,7 @@ def _feed_files(dice: random.Random) -> Iterator[tuple]:
         for patient in ["P1", "p1", " P1", "", '"P1"', '"a,b"', "Ünï", "shared", "shared"]
         for time, rate in _stay(dice, MIDNIGHT - timedelta(minutes=10), 12)
     ]
+    lines += ["\t", f"{MIDNIGHT},P\r1,120"]
     lines += ["", "   ", FEED_HEADER, "# restarted", ",,,", "2025-03-01 27:46:30,P1,150"] * 3
     dice.shuffle(lines)
 
@@ -164,6 +170,12 @@ def _limits(dice: random.Random) -> Iterator[tuple]:
         yield limit_id, patient, dice.choice(times), dice.choice([None, 11, 80, 104, 110, 1100])
 
 
+def _limit_updates(dice: random.Random) -> Iterator[tuple]:
+    times = [MIDNIGHT + timedelta(hours=hours) for hours in (-80, -1, -1e-9, 0, 0, 25, 99)]
+    for update_id, *entry in _limits(dice):
+        yield update_id, dice.choice(times), *entry
+
+
 _RULES = [
     ("heart_rate", "above", 100.0, 120, 2, True),
     ("heart_rate", "above", 100.0, 120, 2, True),

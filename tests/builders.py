@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,17 +89,17 @@ class Feed:
         self.files = 0
         folder.mkdir()
 
-    def drop(self, readings: Iterable[dict]) -> Path:
+    def drop(self, readings: Iterable[dict], days_off: int = 0) -> Path:
         """Add a well-formed file of readings."""
         lines = (f"{r['time_text']},{r['patient_id']},{r['heart_rate']},,,,,,," for r in readings)
-        return self.drop_text("\n".join([FEED_HEADER, *lines, ""]))
+        return self.drop_text("\n".join([FEED_HEADER, *lines, ""]), days_off)
 
-    def drop_text(self, text: str) -> Path:
-        """Add a file that is newer than all before it, and appears only once it is whole."""
+    def drop_text(self, text: str, days_off: int = 0) -> Path:
+        """Add a file that appears only once it is whole. But for ``days_off`` it is the newest."""
         self.files += 1
         draft = self.folder / ".draft"
         draft.write_bytes(text.encode())
-        os.utime(draft, (START.timestamp() + self.files,) * 2)
+        os.utime(draft, (START.timestamp() + self.files + days_off * 86_400,) * 2)
         return draft.rename(self.folder / f"batch_{self.files:05d}.csv")
 
     def stream(self, spark: SparkSession, pace: Pace = CATCH_UP) -> DataFrame:
@@ -110,3 +112,20 @@ def forget_last_commit(commits: Path) -> None:
     last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
+
+
+@contextmanager
+def setting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use settings that the tests' session has left open for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def rows_written(folder: Path) -> int:
+    """The rows in all Parquet files below a folder, whether or not they are still in use."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))

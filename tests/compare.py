@@ -64,4 +64,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours, theirs, rtol=1e-10, atol=1e-10, err_msg=field.name)
         elif not ours.equals(theirs):
             row = next(i for i in range(len(ours)) if ours[i] != theirs[i])
-            assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
+            found, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            assert found == wanted, f"{found} != {wanted}"

@@ -11,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 
 from tests import awkward_tables
 from tests.builders import Feed
-from wardpulse.session import open_session
+from wardpulse.session import QUICK_CHECKPOINTS, open_session
 from wardpulse.sources.schemas import SHEET_HEADINGS
 
 # Every example is a Spark job, so there are few of them and each holds several patients.
@@ -32,8 +32,11 @@ def spark(tmp_path_factory):
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
+        **QUICK_CHECKPOINTS,
+        "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -46,13 +49,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tables_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(tables_dir):
+    return os.path.join(tables_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(tables_dir):
+    return os.path.join(tables_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")

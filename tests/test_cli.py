@@ -4,6 +4,7 @@ import pytest
 
 from tests.builders import at, series, stored, tick
 from wardpulse import cli
+from wardpulse.sources.versioned import MANIFESTS, VersionedTable
 
 
 @pytest.fixture
@@ -16,6 +17,9 @@ def run(spark, tmp_path, monkeypatch):
 @pytest.fixture
 def rows_in(spark, tmp_path):
     def count(folder):
+        if (tmp_path / folder / MANIFESTS).exists():
+            rows = VersionedTable(spark, str(tmp_path / folder), "patient_id string, kind string")
+            return rows.read().where("kind IS DISTINCT FROM 'open'").count()
         format = "csv" if any((tmp_path / folder).glob("*.csv")) else "parquet"
         return spark.read.load(str(tmp_path / folder), format, header=True).count()
 

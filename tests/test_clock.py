@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import BAD_TIMES
-from tests.builders import table, tuples
+from tests.builders import setting, table, tuples
 from wardpulse.functions.clock import format_time, parse_time, slot_of, utc_date, utc_seconds
-from wardpulse.session import preferring
 
 REAL_TIMES = [
     "0001-01-01 00:00:00",
@@ -36,7 +35,7 @@ def test_real_times_parse_as_utc_and_format_back(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_anything_else_is_null_and_never_an_error(spark, ansi):
-    with preferring(spark, {"spark.sql.ansi.enabled": ansi}):
+    with setting(spark, {"spark.sql.ansi.enabled": ansi}):
         bad = texts(spark, [*BAD_TIMES, "0000-01-01 00:00:00", "+025-03-01 00:00:00"])
         assert bad.where(parse_time(F.col("text")).isNotNull()).collect() == []
 

@@ -6,6 +6,7 @@ import pytest
 
 from tests.awkward_tables import ODD_IDS
 from tests.builders import at, table, tuples
+from wardpulse.reports.files import profile_files
 from wardpulse.sources.csv_folder import publish_csv
 from wardpulse.sources.feed import read_feed, restore_feed
 from wardpulse.sources.schemas import FEED_HEADER, TABLE_SCHEMAS
@@ -32,6 +33,24 @@ def test_fields_bind_by_position_and_bad_values_are_null(spark, feed, text, expe
     assert tuples(lines, "timestamp", "patient_id", "heart_rate", "spo2") == expected
 
 
+@pytest.mark.parametrize(
+    "line, expected",
+    [
+        ('t,"P,""1",70' + ",x" * 200_000, ("t", 'P,"1', 70)),
+        ('t,"' + '"",' * 100_000 + '",70', ("t", '",' * 100_000, 70)),
+        ("t,P\r1,70", ("t", "P\r1", 70)),
+        ("\t", ("\t", None, None)),
+    ],
+    ids=["many fields", "long field", "lone return", "tab"],
+)
+def test_odd_line_is_one_row_for_the_reader_and_the_profile(spark, feed, line, expected):
+    text = f"header\r\n{line}\r\n"
+    feed.drop_text(text)
+    assert tuples(read_feed(spark, feed.path), "timestamp", "patient_id", "heart_rate") == [expected]
+    archive = table(spark, [(1, at(0), text)], TABLE_SCHEMAS["feed_files"])
+    assert tuples(profile_files(archive), "row_count", "first_time_text") == [(1, expected[0])]
+
+
 def test_restored_files_are_byte_for_byte_and_listed_once(spark, tmp_path):
     dropped = datetime(2025, 3, 1, 12)
     files = [(7, dropped, "\ufeffh\r\nÜ,P1")] * 20 + [(123_456, dropped, "")]

@@ -3,11 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import table, tuples
+from tests.builders import setting, table, tuples
 from tests.compare import assert_matches_sql
 from wardpulse.operators import joins
 from wardpulse.plans import lateness, lateness_sql, reporting, reporting_sql
-from wardpulse.session import preferring
 
 
 @pytest.fixture
@@ -18,7 +17,7 @@ def nothing_is_small(spark, monkeypatch):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with preferring(spark, settings):
+    with setting(spark, settings):
         yield
 
 

@@ -2,6 +2,7 @@
 
 import logging
 import time
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -9,9 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import at, forget_last_commit, reading, series, tick, tuples, windows_in
+from wardpulse.jobs.flag_history import Moment
+from wardpulse.jobs.ingest import Ingest
 from wardpulse.jobs.monitor import Monitor, MonitorSettings
+from wardpulse.session import QUICK_CHECKPOINTS, own_session
 from wardpulse.settings import CATCH_UP, Condition, Pace
-from wardpulse.streaming.running import finish, run_until_interrupted, running
+from wardpulse.streaming.running import catch_up_with, finish, run_until_interrupted, running
 from wardpulse.streaming.sinks import Sink
 
 QUICK = Pace(trigger_seconds=0.2)
@@ -35,10 +39,6 @@ def wait_for(is_done, seconds=90):
         time.sleep(0.2)
 
 
-def state_sizes(query):
-    return [state.numRowsTotal for done in query.recentProgress for state in done.stateOperators]
-
-
 def test_defaults_are_five_files_every_30_seconds():
     assert MonitorSettings().pace == Pace(trigger_seconds=30, files_per_trigger=5)
 
@@ -132,36 +132,53 @@ def test_other_settings_reach_the_alerts(monitor, feed):
         monitor().run()
 
 
-@pytest.mark.parametrize("layout, stages", [("direct", []), ("staged", ["windows"])])
-def test_live_monitor_runs_until_interrupted(spark, monitor, feed, layout, stages):
-    live = monitor(QUICK, layout, console=True)
+@pytest.mark.parametrize(
+    "layout, console, kinds",
+    [
+        ("direct", False, ["alerts"]),
+        ("direct", True, ["windows", "alerts", "window_view", "alert_view"]),
+        ("bridging", True, ["alerts"]),
+    ],
+)
+def test_live_monitor_runs_until_interrupted(monitor, feed, capsys, layout, console, kinds):
+    live, queries = monitor(QUICK, layout, console=console), []
+    calm = [series(f"a calm patient with the long number {n:02}", [70])[0] for n in range(40)]
 
     def start_then_interrupt():
-        yield from live.start()
-        queries = {query.name: query for query in spark.streams.active}
-        kinds = (*stages, "alerts", "window_view", "alert_view")
-        assert set(queries) == {f"monitor-{kind}" for kind in kinds}
-
-        feed.drop(series("P", [120, 120]) + tick(2))
-        for query in queries.values():
+        for query in live.start():
+            queries.append(query)
+            yield query
+        feed.drop(calm + series("P", [120, 120]) + tick(2))
+        for query in queries:
             wait_for(lambda q=query: any(trigger.numInputRows for trigger in q.recentProgress))
+            catch_up_with(query)
         raise KeyboardInterrupt
 
     run_until_interrupted(start_then_interrupt())
-    assert spark.streams.active == []
+    assert [query.name for query in queries] == [f"monitor-{kind}" for kind in kinds]
+    assert not any(query.isActive for query in queries)
+    assert sum(feed.path in query.lastProgress.sources[0].description for query in queries) == 1
     assert windows_in(live.alerts()) == [("P", 1)]
 
+    printed = (view.split(", trigger") for view in capsys.readouterr().out.split("monitor-")[1:])
+    views = {name: [row for row in text.splitlines() if "|2025" in row] for name, text in printed}
+    assert {name: len(rows) for name, rows in views.items()} == (
+        {"window_view": 30, "alert_view": 1} if console else {}
+    )
+    if console:
+        assert sum("the long number" in row for row in views["window_view"]) >= 28
+        assert views["alert_view"][0].endswith("across 2 consecutive 2-min windows|")
+
 
 def test_one_failing_stream_stops_the_others(spark, feed, tmp_path):
     feed.drop(tick(0))
     sound = feed.stream(spark)
     broken = sound.withColumn("heart_rate", F.raise_error("on purpose").cast("int"))
     streams = {"sound": sound, "broken": broken}
+    queries = [Sink.inside(str(tmp_path), name).start(rows, QUICK) for name, rows in streams.items()]
     with pytest.raises(StreamingQueryException, match="on purpose"):
-        run_until_interrupted(
-            Sink.inside(str(tmp_path), name).start(rows, QUICK) for name, rows in streams.items()
-        )
-    assert spark.streams.active == []
+        run_until_interrupted(queries)
+    assert not any(query.isActive for query in queries)
 
 
 @pytest.mark.parametrize("lifetime, expected", [(600, [("P", 9)]), (0.01, [])])
@@ -173,7 +190,56 @@ def test_flag_is_forgotten_by_the_wall_clock(monitor, feed, lifetime, expected):
 
 
 def test_silent_patient_leaves_the_state(monitor, feed):
-    feed.drop(series("P", [120]) + tick(1))
-    with running(monitor(QUICK, "bridging", forget_after_seconds=1).start()) as (_, alerts):
-        wait_for(lambda: 1 in state_sizes(alerts))
-        wait_for(lambda: state_sizes(alerts)[-1] == 0)
+    live = monitor(QUICK, "bridging", forget_after_seconds=0.01)
+    with running(live.start()) as (query,):
+        for readings, remembered in [(series("P", [120]) + tick(1), 1), ([], 0)]:
+            feed.drop(readings)
+            catch_up_with(query)
+            assert live.history.last_windows.read().count() == remembered
+
+
+@pytest.mark.parametrize("micros, previous", [(600_000_000, at(0)), (600_000_001, None)])
+def test_flag_lasts_exactly_ten_minutes_and_its_reset_can_be_seen(monitor, feed, micros, previous):
+    for window, now in [(0, 0), (9, micros)]:
+        feed.drop(series("P", [120], window) + tick(window + 1))
+        bridging = monitor(
+            layout="bridging", forget_after_seconds=600, clock=lambda _, t=now: Moment(t, t)
+        )
+        bridging.run()
+    flagged = bridging.windows().where("patient_id = 'P'")
+    assert tuples(flagged, "window_start", "prev_window_start", "sustained_alert") == [
+        (at(0), None, False),
+        (at(9), previous, bool(previous)),
+    ]
+
+
+def test_files_are_read_once_whatever_their_date(spark, monitor, feed, tmp_path):
+    ingest = Ingest(spark, feed.path, f"{tmp_path}/landing", f"{tmp_path}/progress", CATCH_UP)
+    for window, days_off in enumerate([0, -8, 30, 0]):
+        feed.drop(series("P", [120], window) + tick(window + 1), days_off)
+        monitor().run()
+        ingest.run()
+    assert tuples(ingest.accepted().where("patient_id = 'P'"), "file_id") == [(1,), (2,), (3,), (4,)]
+    alerts = tuples(monitor().alerts(), "window_start", "reading_count")
+    assert alerts == [(at(1), 1), (at(2), 1), (at(3), 1)]
+
+
+def test_windows_before_1970_alert_in_the_first_trigger(monitor, feed):
+    starts = [datetime(1600, 1, 1), datetime(1969, 12, 31, 23, 56)]
+    pairs = [start + timedelta(minutes=minutes) for start in starts for minutes in (0, 2)]
+    feed.drop([reading("P", start, 120) for start in pairs] + tick(0))
+    monitor().run()
+    assert tuples(monitor().alerts(), "window_start") == [(pairs[1],), (pairs[3],)]
+
+
+def test_restart_on_rocksdb_with_the_usual_checkpoints(spark, feed, tmp_path):
+    manager, checksums = QUICK_CHECKPOINTS
+    usual = QUICK_CHECKPOINTS[manager].replace("FileSystemBased", "FileContextBased")
+    session = own_session(spark, required={manager: usual, checksums: "true"})
+    folders, settings = (f"{tmp_path}/alerts", f"{tmp_path}/state"), MonitorSettings(pace=CATCH_UP)
+    for window in range(2):
+        feed.drop(series("P", [120], window) + tick(window + 1))
+        restarted = Monitor.of_folder(session, feed.path, *folders, settings)
+        finish(query := restarted.start_alerts())
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert windows_in(restarted.alerts()) == [("P", 1)]

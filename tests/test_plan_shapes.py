@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import setting
+from wardpulse.operators import baseline
 from wardpulse.operators.cleaning import timed_readings
 from wardpulse.operators.rules import apply_rules, load_rules
 from wardpulse.operators.sustained import flag_sustained
 from wardpulse.operators.windows import window_stats
 from wardpulse.plans import detection, intake, modelling, reporting
-from wardpulse.session import preferring
+from wardpulse.sources.scratch import materialise
 from wardpulse.sources.tables import read_table
 
 
@@ -52,7 +54,7 @@ def test_rules_read_only_the_vitals_that_they_watch(spark, small_dir, capsys):
     ],
 )
 def test_readings_are_scanned_once_and_stay_in_the_jvm(spark, small_dir, capsys, query, shuffles):
-    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(query(spark, small_dir), capsys)
     assert plan.count("FileScan") == 1
     assert len(re.findall(r"- Exchange ", plan)) == shuffles
@@ -63,8 +65,22 @@ def test_one_patient_with_all_readings_is_spread_over_all_tasks(spark):
     readings = spark.range(0, 100 * 86_400, 30).selectExpr(
         "'P' AS patient_id", "timestamp_seconds(id) AS event_time", "120 AS heart_rate"
     )
-    with preferring(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with setting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         alerts = flag_sustained(window_stats(readings)).where("sustained_alert")
         tasks = [count for _, count in alerts.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 100 * 720 - 1
     assert max(tasks) < sum(tasks) / 4
+
+
+def test_baselines_scan_the_readings_once_and_stay_in_the_jvm(
+    spark, awkward_dir, capsys, monkeypatch
+):
+    def explained(rows):
+        rows.explain()
+        return materialise(rows)
+
+    monkeypatch.setattr(baseline, "materialise", explained)
+    modelling.resting_baseline(spark, awkward_dir).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == 1
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plans)

@@ -1,13 +1,15 @@
 """Stored outputs change whole or not at all, and a merge counts once wherever it is stopped."""
 
 import itertools
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import table, tuples
+from tests.builders import rows_written, table, tuples
 from wardpulse.sources import folders
-from wardpulse.sources.publish import merge_once, publish_table, read_published, replacing
+from wardpulse.sources.publish import publish_table, read_published, replacing
+from wardpulse.sources.versioned import FOLDERS_PER_COMPACTION, VersionedTable
 
 SCHEMA = "key string, total bigint, part int"
 
@@ -16,12 +18,37 @@ class PowerCut(Exception):
     """Stands in for the sudden end of a run."""
 
 
-def add(spark, target, merge_id, rows):
-    def totals(both):
+def totals(spark, target):
+    def combine(both):
         return both.groupBy("key", "part").agg(F.sum("total").alias("total"))
 
-    changes = table(spark, rows, SCHEMA)
-    return merge_once(changes, target, merge_id, keys=["key"], partition="part", combine=totals)
+    return VersionedTable(spark, target, SCHEMA, ("part",), combine)
+
+
+def add(spark, target, change, rows):
+    return totals(spark, target).add(table(spark, rows, SCHEMA), change)
+
+
+def stopped_at(step, monkeypatch, job):
+    """Run a job until just before one of its renames or manifests. Returns whether it got there."""
+    steps = itertools.count()
+
+    def guarded(action):
+        def act(*arguments):
+            if next(steps) == step:
+                raise PowerCut
+            action(*arguments)
+
+        return act
+
+    with monkeypatch.context() as patch:
+        for name in ("move", "write_text"):
+            patch.setattr(folders, name, guarded(getattr(folders, name)))
+        try:
+            job()
+        except PowerCut:
+            return True
+    return False
 
 
 def test_failed_rewrite_leaves_the_earlier_output(spark, tmp_path):
@@ -43,38 +70,53 @@ def test_replaced_output_is_kept_aside(spark, tmp_path):
 def test_merge_inserts_updates_and_leaves_other_partitions_alone(spark, tmp_path):
     target = str(tmp_path)
     assert add(spark, target, "monday", [("a", 1, 1), ("b", 1, 2), ("c", 1, 2)])
-    untouched = sorted(tmp_path.glob("part=1/*"))
+    untouched = sorted(tmp_path.rglob("part=1/*"))
 
     assert add(spark, target, "tuesday", [("b", 10, 2), ("b", 100, 2), ("d", 1, 2), ("e", 1, 3)])
     assert not add(spark, target, "monday", [("a", 1, 1)])
-    merged = dict(tuples(read_published(spark, target, SCHEMA), "key", "total"))
+    merged = dict(tuples(totals(spark, target).read(), "key", "total"))
     assert merged == {"a": 1, "b": 111, "c": 1, "d": 1, "e": 1}
-    assert sorted(tmp_path.glob("part=1/*")) == untouched
+    assert sorted(tmp_path.rglob("part=1/*")) == untouched != []
 
 
-def test_merge_survives_a_stop_before_any_of_its_renames(spark, tmp_path, monkeypatch):
-    changes, move = [("a", 10, 1), ("c", 1, 2)], folders.move
+def test_reader_sees_the_old_or_the_new_table_wherever_a_merge_stops(spark, tmp_path, monkeypatch):
+    old, new = [("a", 1), ("b", 1)], [("a", 11), ("b", 1), ("c", 1)]
+    for step in itertools.count():
+        target = f"{tmp_path}/{step}"
+        add(spark, target, "monday", [("a", 1, 1), ("b", 1, 1)])
+        merge = partial(add, spark, target, "tuesday", [("a", 10, 1), ("c", 1, 2)])
+        if not stopped_at(step, monkeypatch, merge):
+            break
+        assert tuples(totals(spark, target).read(), "key", "total") in (old, new)
+        merge()
+        assert tuples(totals(spark, target).read(), "key", "total") == new
+    assert step == 2
 
-    def move_until(stop):
-        renames = itertools.count()
 
-        def moving(*arguments):
-            if next(renames) == stop:
-                raise PowerCut
-            move(*arguments)
+def test_reader_sees_the_old_or_the_new_output_wherever_a_rerun_stops(spark, tmp_path, monkeypatch):
+    for step in itertools.count():
+        target = f"{tmp_path}/{step}/out"
+        publish_table(spark.range(1), target)
+        if not stopped_at(step, monkeypatch, partial(publish_table, spark.range(2), target)):
+            break
+        assert read_published(spark, target, "id bigint").count() in (1, 2)
+        assert publish_table(spark.range(3), target).count() == 3
+    assert step == 3
 
-        return moving
 
-    for stop in itertools.count():
-        target = f"{tmp_path}/{stop}"
-        add(spark, target, "monday", [("a", 1, 1), ("b", 1, 1)])
-        try:
-            with monkeypatch.context() as patch:
-                patch.setattr(folders, "move", move_until(stop))
-                add(spark, target, "tuesday", changes)
-            break
-        except PowerCut:
-            add(spark, target, "tuesday", changes)
-        merged = tuples(read_published(spark, target, SCHEMA), "key", "total")
-        assert merged == [("a", 11), ("b", 1), ("c", 1)], stop
-    assert stop >= 5
+def test_small_changes_are_joined_without_rewriting_the_large_one(spark, tmp_path):
+    target = str(tmp_path)
+    add(spark, target, 0, [(f"key {number}", 1, 1) for number in range(20_000)])
+    before = totals(spark, target).read()
+    for trigger_no in range(1, FOLDERS_PER_COMPACTION + 1):
+        add(spark, target, trigger_no, [("key 0", 1, 1)])
+    assert not add(spark, target, 3, [("key 0", 1, 1)])
+
+    merged = totals(spark, target)
+    assert len(merged.read().inputFiles()) == 2
+    assert len(merged.unused_folders()) == FOLDERS_PER_COMPACTION
+    assert rows_written(tmp_path) == 20_000 + FOLDERS_PER_COMPACTION + 1
+    merged.compact()
+    assert len(merged.read().inputFiles()) == 1
+    assert tuples(merged.read().where("total > 1")) == [("key 0", FOLDERS_PER_COMPACTION + 1, 1)]
+    assert before.where("total = 1").count() == 20_000

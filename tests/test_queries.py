@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import tuples
 from tests.compare import assert_matches_sql
 from wardpulse.plans import monitoring, monitoring_sql
 from wardpulse.plans.catalog import all_queries
@@ -38,9 +39,23 @@ def test_query_without_a_statement_gives_no_rows_for_empty_tables(spark, empty_d
     assert QUERIES[name](spark, empty_dir).collect() == []
 
 
-def test_replay_too_quick_for_any_expiry_bridges_every_gap(spark, data_dir):
-    alerts = monitoring.monitor_wall_clock_expiry(spark, data_dir)
-    assert_matches_sql(alerts, monitoring_sql.ALERTS_WITHOUT_EXPIRY, data_dir)
+def test_short_wall_clock_expiry_loses_alerts_that_a_long_one_keeps(spark, small_dir):
+    def replay(seconds):
+        return monitoring.monitor_wall_clock_expiry(spark, small_dir, forget_after_seconds=seconds)
+
+    with ThreadPoolExecutor() as pool:
+        long, short = pool.map(replay, (600, 0.001))
+    assert_matches_sql(long, monitoring_sql.FLAGS_WITHOUT_EXPIRY, small_dir)
+
+    flags = ("patient_id", "window_start", "this_elevated", "prev_elevated", "sustained_alert")
+    changes = {(a[2:], b[2:]) for a, b in zip(tuples(long, *flags), tuples(short, *flags)) if a != b}
+    assert (True, True, True) in dict(changes)
+    assert all(after == (before[0], False, False) for before, after in changes)
+
+
+def test_replay_too_quick_for_any_expiry_bridges_every_gap(spark, awkward_dir):
+    flagged = monitoring.monitor_wall_clock_expiry(spark, awkward_dir)
+    assert_matches_sql(flagged, monitoring_sql.FLAGS_WITHOUT_EXPIRY, awkward_dir)
 
 
 def test_the_guide_lists_every_query():

@@ -1,38 +1,67 @@
 """Settings, and the shared folder."""
 
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
 
-from wardpulse.jobs.monitor import MonitorSettings
+from tests.builders import series, stored, tick
+from wardpulse.jobs import backfill, merge
+from wardpulse.jobs.ingest import Ingest
+from wardpulse.jobs.monitor import Monitor, MonitorSettings
 from wardpulse.operators.preparation import Rota
-from wardpulse.session import preferring
-from wardpulse.settings import Condition, Pace
+from wardpulse.session import own_session
+from wardpulse.settings import CATCH_UP, Condition, Pace
 from wardpulse.sources.scratch import materialise, shared_folder, work_folder
 
 
-def cluster_session(settings):
+def cluster_session(settings, master="yarn"):
     session = Mock(conf=settings)
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
     return session
 
 
 def test_preferences_yield_to_the_session_and_leave_no_trace(spark):
     chosen, open_choice = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with preferring(spark, {chosen: "3", open_choice: "5"}):
-        assert (spark.conf.get(chosen), spark.conf.get(open_choice)) == ("8", "5")
+    own = own_session(spark, {chosen: "3", open_choice: "5"})
+    assert (own.conf.get(chosen), own.conf.get(open_choice)) == ("8", "5")
+    assert own_session(spark, required={chosen: "3"}).conf.get(chosen) == "3"
     assert (spark.conf.get(chosen), spark.conf.get(open_choice, None)) == ("8", None)
 
 
+def test_no_job_changes_a_setting_that_another_query_can_see(spark, feed, tmp_path, monkeypatch):
+    before, seen = spark.conf.getAll, []
+
+    def watched(change):
+        def then_look(*arguments):
+            change(*arguments)
+            seen.append(spark.conf.getAll)
+
+        return then_look
+
+    for name in ("set", "unset"):
+        monkeypatch.setattr(type(spark.conf), name, watched(getattr(type(spark.conf), name)))
+
+    readings = series("P", [120, 120]) + tick(2)
+    feed.drop(readings)
+    settings = MonitorSettings(pace=CATCH_UP)
+    Monitor.of_folder(spark, feed.path, f"{tmp_path}/alerts", f"{tmp_path}/state", settings).run()
+    Ingest(spark, feed.path, f"{tmp_path}/landing", f"{tmp_path}/progress", CATCH_UP).run()
+    backfill.backfill_windows(stored(spark, readings), f"{tmp_path}/windows")
+    merge.merge_windows(stored(spark, readings), date(2025, 3, 1), f"{tmp_path}/merged")
+    assert seen and all(settings == before for settings in seen)
+
+
 def test_cluster_works_in_the_folder_it_names():
     session = cluster_session({"spark.checkpoint.dir": "hdfs://ward/shared/"})
     assert work_folder(session, "job").startswith("hdfs://ward/shared/job-")
 
 
-def test_cluster_never_falls_back_on_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(cluster_session({}, master))
 
 
 def test_materialised_rows_are_not_computed_again(spark):

@@ -2,20 +2,26 @@
 
 from datetime import date
 
-from tests.builders import at, reading, series, stored, tuples, windows_in
+from tests.builders import at, reading, rows_written, series, stored, tuples, windows_in
 from wardpulse.jobs import backfill, merge
+from wardpulse.jobs.reading_store import ReadingStore
+from wardpulse.reports.quality import repair_effects
 
 FEBRUARY, MARCH = date(2025, 2, 28), date(2025, 3, 1)
 
 
+def february_files(rows):
+    return [file for file in rows.inputFiles() if f"window_date={FEBRUARY}" in file]
+
+
 def test_rebuilding_one_date_leaves_the_others_untouched(spark, tmp_path):
     target = f"{tmp_path}/windows"
     backfill.backfill_windows(stored(spark, series("P", [61, 62, 63, 64])), target)
-    files = sorted(tmp_path.glob(f"windows/window_date={FEBRUARY}/*"))
+    files = february_files(backfill.window_table(spark, target).read())
 
     rebuilt = backfill.backfill_windows(stored(spark, series("P", [71, 72, 73])), target, [MARCH])
     assert tuples(rebuilt, "max_heart_rate") == [(61,), (62,), (73,)]
-    assert sorted(tmp_path.glob(f"windows/window_date={FEBRUARY}/*")) == files != []
+    assert february_files(rebuilt) == files != []
 
     emptied = backfill.backfill_windows(stored(spark, []), target, [MARCH])
     assert tuples(emptied, "max_heart_rate") == [(61,), (62,)]
@@ -42,7 +48,7 @@ def test_latest_version_wins_with_its_nulls_and_a_delivery_counts_once(spark, tm
     resent = stored(spark, [reading("P", at(0), rate, received_at=at(5)) for rate in (90, 80)])
     deliveries = [(first, FEBRUARY), (resent, MARCH), (resent, MARCH), (first, FEBRUARY)]
     assert [merge.merge_readings(*one, target) for one in deliveries] == [True, True, False, False]
-    merged = merge.read_merged_readings(spark, target)
+    merged = merge.merged_readings(spark, target).read()
     assert tuples(merged, "arrival_id", "heart_rate", "spo2", "version_count") == [(1, 80, None, 3)]
 
 
@@ -51,8 +57,48 @@ def test_late_readings_weigh_the_same_as_timely_ones(spark, tmp_path):
     merge.merge_windows(stored(spark, series("P", [60]) * 3), FEBRUARY, target)
     for _ in range(2):
         merge.merge_windows(stored(spark, series("P", [100, 90])), MARCH, target)
-    merged = merge.read_merged_windows(spark, target)
+    merged = merge.merged_windows(spark, target).read()
     assert tuples(merged, "avg_heart_rate", "reading_count", "delivery_count", "last_delivery") == [
         (70, 4, 2, MARCH),
         (90, 1, 1, MARCH),
     ]
+
+
+def test_one_late_row_does_not_rewrite_its_date(spark, tmp_path):
+    merge.merge_readings(stored(spark, series("P", [70] * 500, -500)), FEBRUARY, str(tmp_path))
+    merge.merge_readings(stored(spark, series("P", [80], -7)), MARCH, str(tmp_path))
+    assert rows_written(tmp_path) == 501
+    assert merge.merged_readings(spark, str(tmp_path)).read().count() == 500
+
+
+def test_repair_moves_each_reading_once_and_keeps_its_text(spark, tmp_path):
+    mendable = ["01/03/2025 00:00", " 2025-03-01T00:01:59.999Z"]
+    hopeless = ["2025-03-01T00:00", "30/02/2025 00:00", "2025-03-01 00:00:00\t"]
+    store = ReadingStore(spark, str(tmp_path))
+    readings = [reading("P", text, 120) for text in mendable + hopeless]
+    readings += [reading("P", "2025-03-01 00:00", None), *series("P", [120, None, 120], 1)]
+    store.add(stored(spark, readings), "first")
+    for _ in range(2):
+        store.repair()
+        assert store.quarantine().count() == 4
+        assert set(tuples(store.readings(), "time_text")) > {(text,) for text in mendable}
+        assert tuples(repair_effects(store.readings())) == [
+            ("P", at(2), 2, 2, 120, False, True),
+            ("P", at(3), 0, 1, 120, False, True),
+        ]
+
+
+def test_thinning_keeps_evidence_for_an_alert_after_midnight_and_can_be_repeated(spark, tmp_path):
+    store = ReadingStore(spark, str(tmp_path))
+    readings = series("P", [120, 60, 120, 120], -1) + series("P", [80]) + series("new", [70], 722)
+    store.add(stored(spark, readings), "first")
+    for _ in range(2):
+        store.thin()
+        windows = store.windows().where("patient_id = 'P'")
+        assert tuples(windows, "window_start", "tier", "raw_count", "avg_heart_rate") == [
+            (at(-1), "summary", 0, 120),
+            (at(0), "summary", 0, 70),
+            (at(1), "evidence", 1, 120),
+            (at(2), "recent", 1, 120),
+        ]
+        assert store.readings().count() == 3

@@ -9,6 +9,7 @@ from tests.builders import (
     at,
     forget_last_commit,
     reading,
+    rows_written,
     series,
     stored,
     table,
@@ -22,16 +23,18 @@ from wardpulse.jobs.flag_history import FlagHistory
 from wardpulse.jobs.handover import Handover
 from wardpulse.jobs.ingest import Ingest
 from wardpulse.jobs.late_windows import DeliveryWindows
+from wardpulse.jobs.run_alerts import limit_alerts, rule_alerts
 from wardpulse.jobs.status_board import StatusBoard
 from wardpulse.operators.alerts import ALERT_SCHEMA
 from wardpulse.operators.cleaning import usable_readings
 from wardpulse.operators.rules import load_rules
-from wardpulse.settings import CATCH_UP
+from wardpulse.operators.sustained import flag_sustained
+from wardpulse.operators.windows import measure_columns, window_stats
+from wardpulse.settings import CATCH_UP, HIGH_HEART_RATE
 from wardpulse.sources.schemas import TABLE_SCHEMAS
 from wardpulse.streaming import outputs
 from wardpulse.streaming.cooldown import live_notices
 from wardpulse.streaming.endings import finished_episodes, silence_notices
-from wardpulse.streaming.rules import apply_rules_to_stream
 from wardpulse.streaming.running import finish
 from wardpulse.streaming.sinks import Sink
 from wardpulse.streaming.sustained import sustained_across_pauses
@@ -52,6 +55,23 @@ class Run:
         return self.sink.read(self.rows.sparkSession, self.rows.schema)
 
 
+def alerts_after(job, feed, readings):
+    """Restart a job that counts runs, for one more file."""
+    feed.drop(readings)
+    finish(job.start("runs", f"{feed.folder.parent}/state"))
+    return job.alerts()
+
+
+def crowd(spark, patients, window):
+    """One elevated window for each of many patients."""
+    start = at(window).replace(tzinfo=timezone.utc).timestamp()
+    return window_stats(
+        spark.range(patients).selectExpr(
+            "'P' || id AS patient_id", f"timestamp({start}) AS event_time", "120 AS heart_rate"
+        )
+    )
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     """A function that lands stored readings and returns the stream of all that have landed."""
@@ -109,45 +129,67 @@ def test_rules_with_different_windows_share_one_restartable_stream(spark, feed,
         book = load_rules(table(spark, rules, TABLE_SCHEMAS["monitor_rules"]))
     assert caplog.messages == ["Rule 3 is skipped: unknown_metric,bad_threshold"]
 
-    run = Run(apply_rules_to_stream(feed.stream(spark), book), feed)
-    assert run.deliver([reading("P", at(0), 120), reading("P", at(1, 60), 130)]).isEmpty()
-    assert tuples(run.deliver(tick(2))) == [
+    job = rule_alerts(feed.stream(spark), book, f"{feed.folder.parent}/alerts")
+    readings = [reading("P", at(0), 120), reading("P", at(1, 60), 130)]
+    assert alerts_after(job, feed, readings).isEmpty()
+    assert tuples(alerts_after(job, feed, tick(2))) == [
         (1, "P", at(1), at(2), 130, 1),
         (2, "P", at(0), at(2), 125, 2),
     ]
 
 
-def test_cooldown_survives_restarts_and_clocks_centuries_ahead(spark, feed, tmp_path):
+def test_rule_with_a_huge_run_keeps_one_row_per_patient(spark, feed, tmp_path):
+    rules = [(runs, "heart_rate", "above", 100.0, 120, runs, True) for runs in (4, 2**31 - 1)]
+    book = load_rules(table(spark, rules, TABLE_SCHEMAS["monitor_rules"]))
+    job = rule_alerts(feed.stream(spark), book, f"{tmp_path}/alerts")
+    alerts_after(job, feed, series("P", [120] * 3) + series("broken", [120] * 3) + tick(3))
+    readings = series("P", [120] * 2, 3) + series("broken", [None, 120], 3)
+    assert windows_in(alerts_after(job, feed, readings + tick(5))) == [("P", 3), ("P", 4)]
+    assert job.open_runs().count() == 4
+
+
+def test_cooldown_survives_restarts_and_clocks_that_are_far_off(spark, feed, tmp_path):
     run, pager = Run(outputs.alerts(feed.stream(spark)), feed), Sink.inside(str(tmp_path), "pager")
     notices = live_notices(run.sink.follow(spark, ALERT_SCHEMA))
-    for patient, first in [("P", 0), ("P", 4), ("wrong", 10**9)]:
+    for patient, first in [("early", -2 * 10**7), ("P", 0), ("P", 4), ("wrong", 10**9)]:
         run.deliver(series(patient, [120] * 4, first) + tick(first + 4))
         [state] = pager.catch_up(notices).lastProgress.stateOperators
     given = windows_in(pager.read(spark, notices.schema), "window_end")
-    assert given == [("P", 2), ("P", 7), ("wrong", 10**9 + 2)]
+    assert given == [("P", 2), ("P", 7), ("early", 2 - 2 * 10**7), ("wrong", 10**9 + 2)]
     assert state.numRowsTotal == 1
 
 
-def test_restart_takes_up_a_new_limit(spark, feed):
-    def run_with(*entries):
-        limits = table(spark, entries, TABLE_SCHEMAS["patient_limits"])
-        return Run(outputs.personal_limit_alerts(feed.stream(spark), limits), feed)
-
-    run_with().deliver(series("P", [110, 110]) + tick(2))
-    alerts = run_with((7, "P", at(2), 80)).deliver(series("P", [90], 2) + tick(3))
-    assert tuples(alerts, "window_start", "hr_limit", "limit_id") == [
-        (at(1), 100, None),
-        (at(2), 80, 7),
+def test_new_limit_is_taken_up_but_judges_no_window_again(spark, feed, tmp_path):
+    entries = []
+    job = limit_alerts(
+        feed.stream(spark),
+        lambda: table(spark, entries, TABLE_SCHEMAS["patient_limits"]),
+        f"{tmp_path}/alerts",
+    )
+    alerts_after(job, feed, series("P", [110, 110]) + series("Q", [90, 90]) + tick(2))
+    entries += [(7, "P", at(2), 80), (8, "Q", at(0), 80)]
+    alerts = alerts_after(job, feed, series("P", [90], 2) + series("Q", [90], 2) + tick(3))
+    assert tuples(alerts, "patient_id", "window_start", "hr_limit", "limit_id") == [
+        ("P", at(1), 100, None),
+        ("P", at(2), 80, 7),
     ]
 
 
-def test_reading_from_before_1970_is_reported_as_late_from_the_start(spark, feed, tmp_path):
+def test_patient_with_10_000_limits_gets_each_in_turn(spark, feed, tmp_path):
+    entries = [(window, "P", at(window), 80 if window % 4 else 95) for window in range(10_000)]
+    limits = table(spark, entries, TABLE_SCHEMAS["patient_limits"])
+    job = limit_alerts(feed.stream(spark), lambda: limits, f"{tmp_path}/alerts")
+    alerts = alerts_after(job, feed, series("P", [90] * 10_000) + tick(10_000))
+    assert tuples(alerts, "limit_id") == [(window,) for window in range(10_000) if window % 4 > 1]
+
+
+def test_reading_from_before_1970_is_not_late_in_the_first_delivery(spark, feed, tmp_path):
     job = DeliveryWindows(feed.stream(spark), f"{tmp_path}/job")
-    readings = [reading(str(year), datetime(year, 1, 1), 70) for year in (1969, 1970)] + tick(0)
+    readings = [reading(str(year), datetime(year, 1, 1), 70) for year in (1, 1969, 1970)] + tick(0)
     feed.drop(readings)
     job.process(date(2025, 3, 3), usable(spark, readings))
-    assert tuples(job.windows(), "patient_id") == [("1970",)]
-    assert tuples(job.report(), "late_count") == [(1,)]
+    assert tuples(job.windows(), "patient_id") == [("1",), ("1969",), ("1970",)]
+    assert tuples(job.report(), "late_count") == [(0,)]
 
 
 def test_late_readings_are_counted_one_by_one(spark, feed, tmp_path):
@@ -215,6 +257,24 @@ def test_flag_history_appends_a_repeated_trigger_once(spark, feed, tmp_path):
     assert tuples(flagged, "window_start", "sustained_alert") == [(at(0), False), (at(5_000), True)]
 
 
+def test_status_board_writes_only_the_patients_of_a_trigger(spark, tmp_path):
+    board = StatusBoard(str(tmp_path), "unused")
+    board.apply(flag_sustained(crowd(spark, 200_000, 0)), 0)
+    board.apply(flag_sustained(crowd(spark, 20, 1)), 1)
+    assert rows_written(tmp_path) == 200_020
+    ends = board.read(spark).groupBy("last_window_end").count()
+    assert tuples(ends) == [(at(1), 199_980), (at(2), 20)]
+
+
+def test_flag_history_writes_only_the_patients_of_a_trigger(spark, feed, tmp_path):
+    history = FlagHistory(feed.stream(spark), str(tmp_path))
+    columns = ["patient_id", "slot", *measure_columns(HIGH_HEART_RATE)]
+    history.apply(crowd(spark, 200_000, 0).select(columns), 0)
+    history.apply(crowd(spark, 20, 9).select(columns), 1)
+    assert rows_written(tmp_path / "last_windows") == rows_written(tmp_path / "flagged") == 200_020
+    assert history.read().where("window_date = '2025-03-01' AND sustained_alert").count() == 20
+
+
 def test_ingest_takes_each_file_once_and_keeps_bad_lines(spark, feed, tmp_path):
     def ingest():
         job = Ingest(spark, feed.path, f"{tmp_path}/landing", f"{tmp_path}/state", CATCH_UP)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from wardpulse.cli import batch, live
-from wardpulse.session import open_session
+from wardpulse.session import QUICK_CHECKPOINTS, open_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -18,8 +18,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardpulse").setLevel(logging.INFO)
+    settings = (QUICK_CHECKPOINTS if args.quick_checkpoints else {}) | dict(args.conf)
     try:
-        args.run(open_session(args.master, dict(args.conf)), args)
+        args.run(open_session(args.master, settings), args)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
@@ -31,6 +32,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting as KEY=VALUE"
     )
+    parser.add_argument(
+        "--quick-checkpoints", action="store_true", help="for trials: no checksums on stream state"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     live.add_commands(commands)
     batch.add_commands(commands)

@@ -22,6 +22,7 @@ from wardpulse.jobs.flag_history import FlagHistory
 from wardpulse.jobs.handover import Handover
 from wardpulse.jobs.ingest import Ingest
 from wardpulse.jobs.monitor import Monitor, MonitorSettings
+from wardpulse.jobs.run_alerts import limit_alerts, rule_alerts
 from wardpulse.jobs.status_board import StatusBoard
 from wardpulse.operators.alerts import ALERT_SCHEMA
 from wardpulse.operators.cleaning import timed_readings, usable_readings
@@ -34,7 +35,6 @@ from wardpulse.sources.schemas import TABLE_SCHEMAS
 from wardpulse.sources.tables import stream_landed_readings
 from wardpulse.streaming import outputs
 from wardpulse.streaming.cooldown import live_notices
-from wardpulse.streaming.rules import apply_rules_to_stream
 from wardpulse.streaming.running import claim_checkpoint, run_until_interrupted
 from wardpulse.streaming.sinks import Sink
 
@@ -110,15 +110,21 @@ def watch_rules(spark: SparkSession, args: Namespace) -> None:
     book = load_rules(spark.read.schema(TABLE_SCHEMAS["monitor_rules"]).parquet(args.rules))
     claim_checkpoint(spark, args.checkpoint, "-".join(["rules", *book.vitals]))
     readings = timed_readings(stream_feed(spark, args.feed, pace_of(args)), "timestamp")
-    _append(apply_rules_to_stream(readings, book, args.delay_seconds), "rule-alerts", args)
+    job = rule_alerts(readings, book, args.output, args.delay_seconds)
+    run_until_interrupted([job.start("rule-alerts", args.checkpoint, pace_of(args))])
 
 
 def watch_limits(spark: SparkSession, args: Namespace) -> None:
-    """Watch heart rates against a table of personal limits, and append alerts to a table."""
+    """Watch heart rates against a table of personal limits, to which staff may keep adding."""
     claim_checkpoint(spark, args.checkpoint, "limits", condition_of(args))
-    limits = spark.read.schema(TABLE_SCHEMAS["patient_limits"]).parquet(args.limits)
-    alerts = outputs.personal_limit_alerts(_feed_readings(spark, args), limits, condition_of(args))
-    _append(alerts, "limit-alerts", args)
+    schema = f"{TABLE_SCHEMAS['patient_limits']}, entered_at timestamp_ntz"
+    job = limit_alerts(
+        _feed_readings(spark, args),
+        lambda: spark.read.schema(schema).parquet(args.limits),
+        args.output,
+        condition_of(args),
+    )
+    run_until_interrupted([job.start("limit-alerts", args.checkpoint, pace_of(args))])
 
 
 def notify(spark: SparkSession, args: Namespace) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import utc_date
@@ -15,7 +15,17 @@ from wardpulse.operators.sustained import sustained_windows
 from wardpulse.operators.windows import window_columns, window_stats
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 from wardpulse.sources.csv_folder import publish_csv
-from wardpulse.sources.publish import publish_table, read_published, replace_partitions
+from wardpulse.sources.publish import publish_table
+from wardpulse.sources.versioned import VersionedTable
+
+_WINDOWS_SCHEMA = """
+    patient_id string, window_start timestamp, window_end timestamp, avg_heart_rate double,
+    reading_count bigint, max_heart_rate int, min_heart_rate int, window_date date"""
+
+
+def window_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that ``backfill_windows`` writes, divided by ``window_date``."""
+    return VersionedTable(spark, path, _WINDOWS_SCHEMA, ("window_date",))
 
 
 def backfill_windows(
@@ -25,8 +35,10 @@ def backfill_windows(
     condition: Condition = HIGH_HEART_RATE,
 ) -> DataFrame:
     """Rebuild the window table, or only the given dates of it, and return the whole table."""
+    stored = window_table(raw_readings.sparkSession, table)
     if dates is None:
-        return publish_table(_dated_windows(raw_readings, condition), table, "window_date")
+        stored.add(_dated_windows(raw_readings, condition), replacing=lambda _: True)
+        return stored.read()
     if not dates:
         raise ValueError("Name at least one date, or pass None to rebuild all")
 
@@ -35,8 +47,8 @@ def backfill_windows(
     beyond = max(dates) + timedelta(days=2, seconds=condition.window_seconds)
     nearby = raw_readings.where(F.col("time_text").between(str(min(dates)), str(beyond)))
     windows = _dated_windows(nearby, condition).where(F.col("window_date").isin(*dates))
-    replace_partitions(windows, table, "window_date", dates)
-    return read_published(windows.sparkSession, table, windows.schema)
+    stored.add(windows, replacing=lambda old: date.fromisoformat(old["window_date"]) in dates)
+    return stored.read()
 
 
 def backfill_alerts(
@@ -55,6 +67,4 @@ def quarantine_rejects(raw_readings: DataFrame, table: str) -> DataFrame:
 
 def _dated_windows(raw_readings: DataFrame, condition: Condition) -> DataFrame:
     windows = window_stats(usable_readings(raw_readings), condition)
-    window_date = utc_date("window_start").alias("window_date")
-    # Without this every task would write a file for every date. Large dates are split again.
-    return windows.select(*window_columns(condition), window_date).hint("rebalance", "window_date")
+    return windows.select(*window_columns(condition), utc_date("window_start").alias("window_date"))

@@ -1,27 +1,63 @@
-"""A table of closed windows, each flagged against its patient's last one however long ago.
+"""A table of closed windows, each flagged against its patient's last one, even across a gap.
 
-Since nobody is forgotten, the last windows grow with every patient there has ever been. They are
-therefore kept in a table and not in the stream's state, and a trigger is flagged by the same
-operator as stored windows, with no Python in its tasks.
+The last windows are kept in a table and not in the stream's state, because without expiry they grow
+with every patient there has ever been. A trigger looks up and adds only its own patients, and is
+flagged by the same operator as stored windows, with no Python in its tasks.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardpulse.functions.clock import utc_date
+from wardpulse.operators.joins import broadcast_if_small
 from wardpulse.operators.sustained import flag_across_gaps, require_pair
 from wardpulse.operators.windows import describe_windows, measure_columns
-from wardpulse.settings import CATCH_UP, HIGH_HEART_RATE, Condition, Pace
-from wardpulse.sources import folders
-from wardpulse.sources.publish import bucket_of, merge_once, publish_table, read_published
+from wardpulse.settings import CATCH_UP, HIGH_HEART_RATE, IDLE_SECONDS, Condition, Pace
+from wardpulse.sources.versioned import MANIFESTS, VersionedTable
+from wardpulse.streaming.running import refuse_foreign_output
 from wardpulse.streaming.sinks import for_each_trigger
 from wardpulse.streaming.windows import closed_windows
 
 
+class Moment(NamedTuple):
+    """A trigger's time ``now``, and the time just ``before`` it, in microseconds."""
+
+    before: int
+    now: int
+
+
+def wall_clock(trigger_no: int) -> Moment:
+    """The real time, which also passes while no trigger runs."""
+    now = time.time_ns() // 1000
+    return Moment(now, now)
+
+
+@dataclass(frozen=True)
+class Expiry:
+    """A flag is forgotten once the ``clock``, asked in every trigger, is over ``seconds`` past it."""
+
+    seconds: float = IDLE_SECONDS
+    clock: Callable[[int], Moment] = wall_clock
+
+    def oldest_kept(self, at: int) -> int:
+        """When the oldest flag was set that is still remembered at a time."""
+        return at - round(self.seconds * 1_000_000)
+
+
 class FlagHistory:
-    """The flagged windows of a stream of usable readings, with all it needs, in ``folder``."""
+    """The flagged windows of a stream of usable readings, with all it needs, in ``folder``.
+
+    ``table`` puts the flagged windows elsewhere. ``publish`` gets those of each trigger, with the
+    trigger's number, before they are stored; after a failure it may get them again.
+    """
 
     def __init__(
         self,
@@ -29,57 +65,102 @@ class FlagHistory:
         folder: str,
         condition: Condition = HIGH_HEART_RATE,
         name: str = "flag-history",
+        *,
+        expiry: Expiry | None = None,
+        table: str | None = None,
+        publish: Callable[[DataFrame, int], None] | None = None,
     ):
         require_pair(condition)
-        self._spark = readings.sparkSession
-        self._condition = condition
-        self._name = name
-        self._flagged = f"{folder}/flagged"
-        self._last_windows = f"{folder}/last_windows"
-        self._checkpoint = f"{folder}/checkpoint"
+        self._spark = spark = readings.sparkSession
+        self._condition, self._name, self._expiry, self._publish = condition, name, expiry, publish
+        self.checkpoint = f"{folder}/checkpoint"
         self._windows = closed_windows(readings, condition).select(
             condition.entity, "slot", *measure_columns(condition)
         )
+        measured = self._windows.schema.toDDL()
+        self._flagged = VersionedTable(
+            spark,
+            table or f"{folder}/flagged",
+            f"{measured}, prev_window_start timestamp, prev_elevated boolean, window_date date",
+            ("window_date",),
+        )
+        # Flags that expire are divided by when they were set, and so leave a partition at a time.
+        self.last_windows = VersionedTable(
+            spark, f"{folder}/last_windows", f"{measured}, set_at bigint", ("set_at",), self._latest
+        )
 
     def start(self, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start flagging, from where the checkpoint left off."""
-        return for_each_trigger(self._windows, self.apply, self._name, self._checkpoint, pace)
+        refuse_foreign_output(self._spark, self._flagged.path, MANIFESTS, self.checkpoint)
+        return for_each_trigger(
+            self._windows, self.apply, self._name, self.checkpoint, pace, idle=self._pass_time
+        )
 
     def apply(self, windows: DataFrame, trigger_no: int) -> None:
         """Append one trigger's windows, then remember them. A repeat does only what is missing."""
-        part = f"{self._flagged}/trigger={trigger_no}"
-        if not folders.exists(self._spark, part):
-            publish_table(self._with_previous_flag(windows), part)
-        merge_once(
-            windows.withColumn("bucket", bucket_of(self._condition.entity)),
-            self._last_windows,
-            str(trigger_no),
-            keys=[self._condition.entity],
-            partition="bucket",
-            combine=self._latest,
-        )
+        moment = self._expiry.clock(trigger_no) if self._expiry else Moment(0, 0)
+        if not self._flagged.has(trigger_no):
+            self._store(self._with_previous(windows, self._oldest_kept(moment.before)), trigger_no)
+        self._remember(windows, trigger_no, moment.now)
 
     def read(self) -> DataFrame:
-        """The windows so far, with ``this_elevated``, ``prev_elevated`` and ``sustained_alert``."""
-        schema = self._windows.withColumn("prev_elevated", F.lit(False)).schema
-        stored = read_published(self._spark, self._flagged, schema)
-        return describe_windows(stored, self._condition).withColumns(
+        """The windows so far, with the three flags and ``prev_window_start``.
+
+        That is null, and ``prev_elevated`` false, for a patient's first window and after expiry.
+        """
+        return self._described(self._flagged.read())
+
+    def _pass_time(self, windows: DataFrame, trigger_no: int) -> None:
+        if self._expiry:
+            now = self._expiry.clock(trigger_no).now
+            set_at = (int(partition["set_at"]) for partition in self.last_windows.partitions())
+            if min(set_at, default=now) < self._oldest_kept(now):
+                self._remember(windows, trigger_no, now)
+
+    def _store(self, flagged: DataFrame, trigger_no: int) -> None:
+        try:
+            if self._publish:
+                self._publish(self._described(flagged.persist()), trigger_no)
+            self._flagged.add(flagged, trigger_no)
+        finally:
+            flagged.unpersist()
+
+    def _remember(self, windows: DataFrame, trigger_no: int, now: int) -> None:
+        self.last_windows.add(
+            windows.withColumn("set_at", F.lit(now).cast("long")),
+            trigger_no,
+            replacing=lambda partition: int(partition["set_at"]) < self._oldest_kept(now),
+        )
+
+    def _with_previous(self, windows: DataFrame, oldest: int) -> DataFrame:
+        entity, both = self._condition.entity, windows.withColumn("is_new", F.lit(True))
+        if self.last_windows.partitions():
+            present = broadcast_if_small(windows.select(entity))
+            remembered = self.last_windows.read(
+                lambda rows: rows.where(F.col("set_at") >= oldest).join(present, entity, "semi")
+            )
+            both = both.unionByName(remembered.drop("set_at"), allowMissingColumns=True)
+        flagged = flag_across_gaps(describe_windows(both, self._condition), self._condition)
+        return flagged.where("is_new").select(
+            *windows.columns,
+            "prev_window_start",
+            "prev_elevated",
+            utc_date("window_start").alias("window_date"),
+        )
+
+    def _described(self, flagged: DataFrame) -> DataFrame:
+        return describe_windows(flagged, self._condition).withColumns(
             {
                 "this_elevated": F.col("elevated"),
                 "sustained_alert": F.col("elevated") & F.col("prev_elevated"),
             }
         )
 
-    def _with_previous_flag(self, windows: DataFrame) -> DataFrame:
-        remembered = read_published(self._spark, self._last_windows, windows.schema)
-        both = windows.withColumn("is_new", F.lit(True)).unionByName(
-            remembered.select(*windows.columns, F.lit(False).alias("is_new"))
-        )
-        flagged = flag_across_gaps(describe_windows(both, self._condition), self._condition)
-        return flagged.where("is_new").select(*windows.columns, "prev_elevated")
+    def _oldest_kept(self, at: int) -> int:
+        return self._expiry.oldest_kept(at) if self._expiry else 0
 
     def _latest(self, windows: DataFrame) -> DataFrame:
-        return windows.groupBy(self._condition.entity, "bucket").agg(
+        return windows.groupBy(self._condition.entity, "set_at").agg(
             F.max("slot").alias("slot"),
             *(F.max_by(name, "slot").alias(name) for name in measure_columns(self._condition)),
         )

@@ -57,7 +57,7 @@ class DeliveryWindows:
 
     def _account(self, delivery: DataFrame) -> DataFrame:
         length = self._condition.window_seconds
-        before = self.report().agg(F.max(F.unix_seconds("watermark"))).first()[0] or 0
+        before = self.report().agg(F.max(F.unix_seconds("watermark"))).first()[0]
         reached = F.max(F.unix_seconds("event_time")) - self._condition.delay_seconds
         return delivery.agg(
             F.count("*").alias("reading_count"),

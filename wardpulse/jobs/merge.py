@@ -1,7 +1,7 @@
 """Merging daily deliveries into stored tables, however late their readings are.
 
-Each merge reads one delivery and rewrites only the dates it touches. A delivery that is merged
-again, or rerun after a stop, counts once.
+A merge reads and writes only its own delivery, so one late row costs one row. A delivery that is
+merged again, or rerun after a stop, counts once.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from wardpulse.functions.clock import utc_date
 from wardpulse.operators.cleaning import usable_readings
 from wardpulse.operators.windows import merged_measures, window_stats, with_mean
 from wardpulse.settings import HIGH_HEART_RATE, Condition
-from wardpulse.sources.publish import merge_once, read_published
 from wardpulse.sources.schemas import VITALS
+from wardpulse.sources.versioned import VersionedTable
 
 _READINGS_SCHEMA = """
     patient_id string, event_time timestamp, received_at timestamp_ntz, arrival_id bigint,
@@ -34,31 +34,16 @@ def merge_readings(delivery: DataFrame, day: date, table: str) -> bool:
 
     Returns whether the delivery was new.
     """
-    keys = ["patient_id", "event_time"]
     versions = usable_readings(delivery).withColumns(
         {"version_count": F.lit(1).cast("long"), "event_date": utc_date("event_time")}
     )
-
-    def latest_versions(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*keys, "event_date")
-            .agg(
-                F.max(F.struct("received_at", "arrival_id", *VITALS)).alias("latest"),
-                F.sum("version_count").alias("version_count"),
-            )
-            .select(*keys, "latest.*", "version_count", "event_date")
-        )
-
-    return merge_once(
-        versions, table, str(day), keys=keys, partition="event_date", combine=latest_versions
-    )
+    return merged_readings(delivery.sparkSession, table).add(versions, str(day))
 
 
 def merge_windows(
     delivery: DataFrame, day: date, table: str, condition: Condition = HIGH_HEART_RATE
 ) -> bool:
     """Add a delivery to the stored sums of its windows. Returns whether the delivery was new."""
-    keys = ["patient_id", "window_start"]
     parts = window_stats(usable_readings(delivery), condition).withColumns(
         {
             "last_delivery": F.lit(day),
@@ -66,25 +51,34 @@ def merge_windows(
             "window_date": utc_date("window_start"),
         }
     )
-
-    def whole_windows(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*keys, "window_end", "window_date").agg(
-            *merged_measures(condition),
-            F.max("last_delivery").alias("last_delivery"),
-            F.sum("delivery_count").alias("delivery_count"),
-        )
-        return with_mean(merged, condition)
-
-    return merge_once(
-        parts, table, str(day), keys=keys, partition="window_date", combine=whole_windows
-    )
+    return merged_windows(delivery.sparkSession, table).add(parts, str(day))
 
 
-def read_merged_readings(spark: SparkSession, table: str) -> DataFrame:
+def merged_readings(spark: SparkSession, table: str) -> VersionedTable:
     """The table that ``merge_readings`` keeps."""
-    return read_published(spark, table, _READINGS_SCHEMA)
+    return VersionedTable(spark, table, _READINGS_SCHEMA, ("event_date",), _latest_versions)
 
 
-def read_merged_windows(spark: SparkSession, table: str) -> DataFrame:
+def merged_windows(spark: SparkSession, table: str) -> VersionedTable:
     """The table that ``merge_windows`` keeps."""
-    return read_published(spark, table, _WINDOWS_SCHEMA)
+    return VersionedTable(spark, table, _WINDOWS_SCHEMA, ("window_date",), _whole_windows)
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("patient_id", "event_time", "event_date")
+        .agg(
+            F.max(F.struct("received_at", "arrival_id", *VITALS)).alias("latest"),
+            F.sum("version_count").alias("version_count"),
+        )
+        .select("patient_id", "event_time", "latest.*", "version_count", "event_date")
+    )
+
+
+def _whole_windows(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy("patient_id", "window_start", "window_end", "window_date").agg(
+        *merged_measures(HIGH_HEART_RATE),
+        F.max("last_delivery").alias("last_delivery"),
+        F.sum("delivery_count").alias("delivery_count"),
+    )
+    return with_mean(merged, HIGH_HEART_RATE)

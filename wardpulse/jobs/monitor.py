@@ -3,27 +3,34 @@
 By default it is one stream from the readings to a CSV folder of alerts. With a *window table* it is
 two: the first appends closed windows to the table, and the second follows that and appends the
 alerts. The readings are then aggregated once however many consumers there are, and each stream can
-restart alone.
+restart alone. A monitor that *bridges gaps* is one stream that keeps a flag history, and writes the
+alerts of each trigger as it goes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse.functions.clock import utc_date
+from wardpulse.jobs.flag_history import Expiry, FlagHistory, Moment, wall_clock
 from wardpulse.operators.alerts import ALERT_SCHEMA, alert_feed
 from wardpulse.operators.cleaning import usable_readings
 from wardpulse.operators.sustained import require_pair
 from wardpulse.operators.windows import window_columns
 from wardpulse.settings import HIGH_HEART_RATE, LIVE, Condition, Pace
-from wardpulse.sources.feed import small_file_settings, stream_feed
-from wardpulse.streaming.last_flag import sustained_across_gaps
-from wardpulse.streaming.running import claim_checkpoint, finish, run_until_interrupted
-from wardpulse.streaming.sinks import Sink, console_view
+from wardpulse.sources.csv_folder import append_csv_once
+from wardpulse.sources.feed import stream_feed
+from wardpulse.streaming.running import (
+    claim_checkpoint,
+    finish,
+    refuse_foreign_output,
+    run_until_interrupted,
+)
+from wardpulse.streaming.sinks import Sink, console_view, print_trigger
 from wardpulse.streaming.sustained import flag_stream, sustained_stream
 from wardpulse.streaming.windows import closed_windows
 
@@ -35,14 +42,15 @@ _FOLLOW_SECONDS = 5
 class MonitorSettings:
     """How a monitor runs.
 
-    A checkpoint belongs to one ``condition``, one rule, and the use or not of a window table.
+    A checkpoint belongs to one ``condition`` and one ``layout``.
 
     Attributes:
         bridge_gaps: compare a window with the patient's nearest earlier one, even across a gap.
-            This needs a window table, which by default lies beside the checkpoints.
-        forget_after_seconds: with ``bridge_gaps``, the wall-clock silence that clears a flag.
-        console: also print windows and alerts.
-        window_table: where to keep the closed windows, divided by date.
+        forget_after_seconds: with ``bridge_gaps``, the silence that clears a flag.
+        clock: what that silence is measured by.
+        console: also print windows and alerts. They are taken from a window table.
+        window_table: where to keep the flagged windows, divided by date. If one is needed and not
+            named, it lies beside the checkpoints.
         name: prefix of the streams' names.
     """
 
@@ -50,6 +58,7 @@ class MonitorSettings:
     pace: Pace = LIVE
     bridge_gaps: bool = False
     forget_after_seconds: float | None = None
+    clock: Callable[[int], Moment] = wall_clock
     console: bool = False
     window_table: str | None = None
     name: str = "monitor"
@@ -62,10 +71,10 @@ class MonitorSettings:
 
     @property
     def layout(self) -> str:
-        """``direct`` for one stream, else ``staged`` or ``bridging`` by the rule."""
+        """``direct`` without a window table, else ``staged`` or ``bridging`` by the rule."""
         if self.bridge_gaps:
             return "bridging"
-        return "staged" if self.window_table else "direct"
+        return "staged" if self.window_table or self.console else "direct"
 
 
 class Monitor:
@@ -89,6 +98,17 @@ class Monitor:
             f"{checkpoint}/windows",
             partition_by=("window_date",),
         )
+        if settings.bridge_gaps:
+            lifetime = settings.forget_after_seconds
+            self.history = FlagHistory(
+                readings,
+                checkpoint,
+                settings.condition,
+                self._alert_sink.name,
+                expiry=Expiry(lifetime, settings.clock) if lifetime else None,
+                table=settings.window_table,
+                publish=self._publish,
+            )
 
     @classmethod
     def of_folder(
@@ -106,68 +126,68 @@ class Monitor:
 
     def run(self) -> None:
         """Run live until interrupted or, if the pace is not live, until the input is used up."""
-        with small_file_settings(self._spark):
-            if self.settings.pace.is_live:
-                run_until_interrupted(self.start())
-            else:
-                for query in self.start():
-                    finish(query)
+        if self.settings.pace.is_live:
+            run_until_interrupted(self.start())
+        else:
+            for query in self.start():
+                finish(query)
 
     def start(self) -> Iterator[StreamingQuery]:
         """Start the streams one by one, each after the one it follows."""
-        if self.settings.layout != "direct":
+        is_staged = self.settings.layout == "staged"
+        if is_staged:
             yield self.start_windows()
         yield self.start_alerts()
-        if self.settings.console:
-            windows, pace = self._window_source()
-            shown = windows.select(*window_columns(self.settings.condition))
-            yield self._view("window", shown, pace)
-            alerts = self._alert_sink.follow(self._spark, ALERT_SCHEMA)
-            yield self._view("alert", alerts, self._follower_pace())
+        if is_staged and self.settings.console:
+            shown = self._followed_windows().select(*window_columns(self.settings.condition))
+            yield self._view("window", shown)
+            yield self._view("alert", self._alert_sink.follow(self._spark, ALERT_SCHEMA))
 
     def start_windows(self) -> StreamingQuery:
-        """Start the stream from the readings to the window table."""
+        """Start a staged monitor's stream from the readings to the window table."""
         self._claim_checkpoint()
         return self._window_sink.start(self._table_rows(), self.settings.pace)
 
     def start_alerts(self) -> StreamingQuery:
         """Start the stream that writes the alert feed."""
         self._claim_checkpoint()
-        condition, lifetime = self.settings.condition, self.settings.forget_after_seconds
-        windows, pace = self._window_source()
-        if self.settings.layout == "direct":
-            sustained = sustained_stream(windows, condition)
-        elif self.settings.layout == "staged":
-            sustained = windows.where("sustained_alert")
+        condition, pace = self.settings.condition, self.settings.pace
+        if self.settings.layout == "bridging":
+            refuse_foreign_output(self._spark, self._alert_sink.path, "", self.history.checkpoint)
+            return self.history.start(pace)
+        if self.settings.layout == "staged":
+            sustained, pace = self._followed_windows().where("sustained_alert"), self._follower_pace()
         else:
-            sustained = sustained_across_gaps(windows, condition, lifetime)
-
-        if lifetime and not pace.is_live:
-            # Wall-clock timeouts always ask for one more trigger, so the run would never be done.
-            pace = replace(pace, idle_triggers=False)
+            sustained = sustained_stream(self._closed, condition)
         return self._alert_sink.start(alert_feed(sustained, condition), pace)
 
     def windows(self) -> DataFrame:
-        """The window table as it stands. By the strict rule it has the three flags too."""
+        """The window table as it stands, with the three flags."""
+        if self.settings.layout == "bridging":
+            return self.history.read()
         return self._window_sink.read(self._spark, self._table_rows().schema)
 
     def alerts(self) -> DataFrame:
         """The alerts raised so far."""
         return self._alert_sink.read(self._spark, ALERT_SCHEMA)
 
+    def _publish(self, flagged: DataFrame, trigger_no: int) -> None:
+        settings = self.settings
+        alerts = alert_feed(flagged.where("sustained_alert"), settings.condition)
+        append_csv_once(alerts, self._alert_sink.path, trigger_no)
+        if settings.console:
+            shown = flagged.select(*window_columns(settings.condition))
+            print_trigger(f"{settings.name}-window_view", shown, trigger_no)
+            print_trigger(f"{settings.name}-alert_view", alerts, trigger_no)
+
     def _table_rows(self) -> DataFrame:
-        if self.settings.layout == "direct":
-            raise ValueError("This monitor keeps no window table")
-        rows = self._closed
-        if self.settings.layout == "staged":
-            rows = flag_stream(rows, self.settings.condition)
-        return rows.drop("window").withColumn("window_date", utc_date("window_start"))
+        if self.settings.layout != "staged":
+            raise ValueError("This monitor has no stream for a window table")
+        rows = flag_stream(self._closed, self.settings.condition)
+        return rows.withColumn("window_date", utc_date("window_start"))
 
-    def _window_source(self) -> tuple[DataFrame, Pace]:
-        if self.settings.layout == "direct":
-            return self._closed, self.settings.pace
-        table = self._window_sink.follow(self._spark, self._table_rows().schema)
-        return table, self._follower_pace()
+    def _followed_windows(self) -> DataFrame:
+        return self._window_sink.follow(self._spark, self._table_rows().schema)
 
     def _follower_pace(self) -> Pace:
         pace = self.settings.pace
@@ -175,9 +195,9 @@ class Monitor:
             return pace
         return replace(pace, trigger_seconds=min(pace.trigger_seconds, _FOLLOW_SECONDS))
 
-    def _view(self, kind: str, rows: DataFrame, pace: Pace) -> StreamingQuery:
+    def _view(self, kind: str, rows: DataFrame) -> StreamingQuery:
         name, checkpoint = f"{self.settings.name}-{kind}_view", f"{self._checkpoint}/{kind}_view"
-        return console_view(rows, name, checkpoint, pace)
+        return console_view(rows, name, checkpoint, self._follower_pace())
 
     def _claim_checkpoint(self) -> None:
         settings = self.settings

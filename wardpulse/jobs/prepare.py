@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from wardpulse.sources.schemas import FEED_FIELDS, FEED_SCHEMA
 from wardpulse.sources.sheet import read_sheet
 from wardpulse.sources.text_files import write_text_files
 
+log = logging.getLogger(__name__)
+
 
 def load_sheet(spark: SparkSession, source: str, max_rows: int | None = None) -> DataFrame:
     """The whole spreadsheet, or only its first ``max_rows`` rows."""
@@ -72,6 +75,8 @@ def _write_slices(prepared: DataFrame, target: str, slice_rows: int) -> DataFram
     )
     with replacing(prepared.sparkSession, target) as staged:
         written = write_text_files(slices, staged)
+    if flattened := written.agg(F.sum("flattened_count")).first()[0]:
+        log.warning("Line breaks in the labels of %d rows were written as spaces", flattened)
     return written.select(
         "slice_no", "file_name", "row_count", "elevated_count", "first_time", "last_time"
     )

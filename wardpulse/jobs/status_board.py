@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse.settings import CATCH_UP, HIGH_HEART_RATE, Condition, Pace
-from wardpulse.sources.publish import BUCKETS, MERGED, bucket_of, merge_once, read_published
+from wardpulse.sources.versioned import MANIFESTS, VersionedTable
 from wardpulse.streaming.running import refuse_foreign_output
 from wardpulse.streaming.sinks import for_each_trigger
 from wardpulse.streaming.sustained import flag_stream
@@ -17,26 +17,25 @@ from wardpulse.streaming.windows import closed_windows
 
 _SCHEMA = """
     patient_id string, last_window_end timestamp, last_avg_heart_rate double, run_windows bigint,
-    alert_count bigint, last_alert_end timestamp, last_run_start timestamp, bucket int"""
+    alert_count bigint, last_alert_end timestamp, last_run_start timestamp"""
 
 
 @dataclass(frozen=True)
 class StatusBoard:
     """Each patient's latest window, current run of elevated windows, and alerts so far.
 
-    The table is divided into ``buckets`` by patient, and a trigger rewrites only those in which a
-    patient changed. The table, its checkpoint and the number of buckets belong together.
+    A trigger writes one row for each of its own patients, and reads nothing. The table and its
+    checkpoint belong together.
     """
 
     table: str
     checkpoint: str
     condition: Condition = HIGH_HEART_RATE
-    buckets: int = BUCKETS
     name: str = "status-board"
 
     def start(self, readings: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start updating the board from a stream of usable readings."""
-        refuse_foreign_output(readings.sparkSession, self.table, MERGED, self.checkpoint)
+        refuse_foreign_output(readings.sparkSession, self.table, MANIFESTS, self.checkpoint)
         flagged = flag_stream(closed_windows(readings, self.condition), self.condition)
         return for_each_trigger(flagged, self.apply, self.name, self.checkpoint, pace)
 
@@ -51,18 +50,15 @@ class StatusBoard:
             F.when(F.col("sustained_alert"), F.col("window_end")).alias("last_alert_end"),
             F.when(opens_run, F.col("window_start")).alias("last_run_start"),
         )
-        merge_once(
-            statuses,
-            self.table,
-            str(trigger_no),
-            keys=["patient_id"],
-            partition="bucket",
-            combine=self._combine,
-        )
+        self.stored(flagged.sparkSession).add(statuses, trigger_no)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The board as it stands."""
-        return read_published(spark, self.table, _SCHEMA).drop("last_run_start", "bucket")
+        return self.stored(spark).read().drop("last_run_start")
+
+    def stored(self, spark: SparkSession) -> VersionedTable:
+        """The table behind the board."""
+        return VersionedTable(spark, self.table, _SCHEMA, combine=self._combine)
 
     def _combine(self, statuses: DataFrame) -> DataFrame:
         patients = statuses.groupBy("patient_id").agg(
@@ -75,9 +71,4 @@ class StatusBoard:
         is_running = self.condition.exceeded_by("last_avg_heart_rate")
         run_seconds = F.unix_seconds("last_window_end") - F.unix_seconds("last_run_start")
         run_windows = F.floor(run_seconds / self.condition.window_seconds)
-        return patients.withColumns(
-            {
-                "run_windows": F.when(is_running, run_windows).otherwise(0),
-                "bucket": bucket_of("patient_id", self.buckets),
-            }
-        )
+        return patients.withColumn("run_windows", F.when(is_running, run_windows).otherwise(0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import utc_seconds
-from wardpulse.operators.scans import HIGHEST, LOWEST, with_earlier
+from wardpulse.operators.scans import HIGHEST, with_earlier
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 from wardpulse.sources.scratch import materialise
 
@@ -17,8 +17,8 @@ def apply_limits(
     """Compare each window with the limit that held at its start.
 
     Adds ``hr_limit`` and ``limit_id`` and replaces ``elevated``. The latest entry holds, and among
-    equally late ones the highest ``limit_id``. Without an entry, or after one without a limit, the
-    condition's threshold holds.
+    equally late ones the last by ``entered_at``, if limits have that, and then by ``limit_id``.
+    Without an entry, or after one without a limit, the condition's threshold holds.
 
     Entries and windows are laid on one timeline rather than joined, so a patient with many of both
     costs their sum and not their product.
@@ -29,31 +29,11 @@ def apply_limits(
     limited = with_earlier(
         events, "in_force", HIGHEST, F.col("entry"), keys=["patient_id"], order="position"
     )
-    return against_limit(
-        limited.where(is_window).select(*windows.columns, "in_force.hr_limit", "in_force.limit_id"),
-        condition,
-    )
-
-
-def against_limit(windows: DataFrame, condition: Condition) -> DataFrame:
-    """Fill a null ``hr_limit`` with the condition's threshold, and set ``elevated`` by it."""
-    limit = F.coalesce("hr_limit", F.lit(condition.threshold))
-    elevated = F.col(condition.column("avg")) > limit
-    return windows.withColumns({"hr_limit": limit, "elevated": elevated})
-
-
-def limit_periods(limits: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
-    """Each entry that ever holds, from ``first_slot`` to ``last_slot``; null if it still does."""
-    entries = _entries(limits, condition).withColumn("backwards", -F.col("slot"))
-    followed = with_earlier(
-        entries, "next_slot", LOWEST, F.col("slot"), keys=["patient_id"], order="backwards"
-    )
-    return followed.select(
-        "patient_id",
-        F.col("slot").alias("first_slot"),
-        (F.col("next_slot") - 1).alias("last_slot"),
-        "entry.hr_limit",
-        "entry.limit_id",
+    limit = F.coalesce("in_force.hr_limit", F.lit(condition.threshold))
+    return (
+        limited.where(is_window)
+        .select(*windows.columns, limit.alias("hr_limit"), "in_force.limit_id")
+        .withColumn("elevated", F.col(condition.column("avg")) > F.col("hr_limit"))
     )
 
 
@@ -61,8 +41,9 @@ def _entries(limits: DataFrame, condition: Condition) -> DataFrame:
     """The winning ``entry`` among those that first apply to the same ``slot``."""
     just_before = utc_seconds(F.col("effective_at") - F.expr("INTERVAL 1 MICROSECOND"))
     first_slot = F.floor(just_before / condition.window_seconds) + 1
+    precedence = [name for name in ("effective_at", "entered_at") if name in limits.columns]
     return (
         limits.where(F.col("patient_id").isNotNull() & F.col("effective_at").isNotNull())
         .groupBy("patient_id", first_slot.alias("slot"))
-        .agg(F.max(F.struct("effective_at", "limit_id", "hr_limit")).alias("entry"))
+        .agg(F.max(F.struct(*precedence, "limit_id", "hr_limit")).alias("entry"))
     )

@@ -5,18 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import format_time
 from wardpulse.functions.values import percent
 from wardpulse.operators.cleaning import with_event_time
-from wardpulse.operators.scans import FAN_IN, TOTAL, with_earlier_overall, with_row_index
-from wardpulse.operators.timeline import block_of
+from wardpulse.operators.scans import with_row_index
 from wardpulse.settings import HIGH_HEART_RATE, Condition
-from wardpulse.sources.feed import feed_file_name, format_feed_line
+from wardpulse.sources.feed import feed_file_name, format_feed_line, has_line_break
 from wardpulse.sources.schemas import FEED_HEADER, LABELS, VITALS
-from wardpulse.sources.scratch import materialise
 
 # Rows in a working extract of the sheet, and in one replay file.
 EXTRACT_ROWS = 10_000
@@ -71,22 +69,10 @@ def index_prepared(readings: DataFrame) -> DataFrame:
 
 
 def first_rows(sheet: DataFrame, count: int = EXTRACT_ROWS) -> DataFrame:
-    """The first rows in sheet order, with their ``row_index``.
-
-    Counts per range of ``row_no`` show where the extract ends. That bound goes into the scan, so
-    the other columns of the remaining rows are never read or sorted.
-    """
-    ranges = materialise(
-        sheet.groupBy(block_of(F.col("row_no"), FAN_IN).alias("range")).agg(
-            F.count("*").alias("rows"), F.max("row_no").alias("last_row_no")
-        )
-    )
-    needed = with_earlier_overall(ranges, "before", TOTAL, F.col("rows"), order="range").where(
-        F.coalesce("before", F.lit(0)) < count
-    )
-    bound = needed.agg(F.max("last_row_no")).first()[0]
-    indexed = with_row_index(sheet.where(F.col("row_no") <= F.lit(bound)), "row_no")
-    return indexed.where(F.col("row_index") < count).select("row_no", "row_index", *VITALS, *LABELS)
+    """The first rows in sheet order, with their ``row_index``. Only those rows are sorted."""
+    position = F.row_number().over(Window.orderBy("row_no")).cast("long") - 1
+    first = sheet.orderBy("row_no").limit(count)
+    return first.select("row_no", position.alias("row_index"), *VITALS, *LABELS)
 
 
 def preparation_summary(
@@ -110,7 +96,10 @@ def preparation_summary(
 def cut_into_slices(
     prepared: DataFrame, slice_rows: int = SLICE_ROWS, condition: Condition = HIGH_HEART_RATE
 ) -> DataFrame:
-    """One row per ``slice_rows`` successive readings: their profile and their CSV ``text``."""
+    """One row per ``slice_rows`` successive readings: their profile and their CSV ``text``.
+
+    A feed has one reading per line. ``flattened_count`` is the rows that lost a line break to that.
+    """
     if slice_rows < 1:
         raise ValueError("slice_rows must be positive")
     slice_no = (F.floor(F.col("row_index") / slice_rows) + 1).alias("slice_no")
@@ -120,6 +109,7 @@ def cut_into_slices(
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(condition.exceeded_by(condition.metric)).alias("elevated_count"),
+            F.count_if(has_line_break()).alias("flattened_count"),
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             F.concat_ws("\n", F.lit(FEED_HEADER), lines["line"], F.lit("")).alias("text"),

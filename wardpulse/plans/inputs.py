@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardpulse.operators.cleaning import usable_readings
 from wardpulse.operators.windows import window_stats
-from wardpulse.sources.deliveries import ReadingDeliveries, deliveries_of_readings
+from wardpulse.sources.deliveries import Deliveries, deliveries_of
 from wardpulse.sources.tables import read_table
 
 # What the heart-rate monitor reads of a stored reading.
@@ -35,6 +35,6 @@ def stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_deliveries(
     spark: SparkSession, data_dir: str, work: str, columns: Sequence[str] = MONITORED_COLUMNS
-) -> ReadingDeliveries:
+) -> Deliveries:
     """All stored readings, waiting in a working folder to arrive again day by day."""
-    return deliveries_of_readings(raw_readings(spark, data_dir), work, columns)
+    return deliveries_of(raw_readings(spark, data_dir), work, columns)

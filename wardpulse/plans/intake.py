@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from wardpulse.jobs import merge
 from wardpulse.jobs.backfill import quarantine_rejects
 from wardpulse.jobs.ingest import Ingest
+from wardpulse.jobs.reading_store import FULL_DAYS, ReadingStore
+from wardpulse.operators.cleaning import timed_readings
+from wardpulse.operators.resampling import resample
 from wardpulse.operators.windows import window_columns
 from wardpulse.plans.inputs import (
     MONITORED_COLUMNS,
@@ -124,7 +127,7 @@ def resent_reading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = daily_deliveries(spark, data_dir, work, columns)
     for day in deliveries.release():
         merge.merge_readings(deliveries.read(day), day, f"{work}/readings")
-    merged = merge.read_merged_readings(spark, f"{work}/readings")
+    merged = merge.merged_readings(spark, f"{work}/readings").read()
     return merged.select("patient_id", "event_time", "arrival_id", *VITALS, "version_count")
 
 
@@ -134,5 +137,39 @@ def window_table_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = daily_deliveries(spark, data_dir, work)
     for day in deliveries.release():
         merge.merge_windows(deliveries.read(day), day, f"{work}/windows")
-    merged = merge.read_merged_windows(spark, f"{work}/windows")
+    merged = merge.merged_windows(spark, f"{work}/windows").read()
     return merged.select(*window_columns(), "last_delivery", "delivery_count")
+
+
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release readings whose time is only written another way, and show the windows that change."""
+    store = _filled_store(spark, data_dir)
+    store.repair()
+    return quality.repair_effects(store.readings())
+
+
+def readings_retention(spark: SparkSession, data_dir: str, full_days: int = FULL_DAYS) -> DataFrame:
+    """Replace old readings by window summaries, but keep recent days and each alert's evidence."""
+    store = _filled_store(spark, data_dir)
+    store.thin(full_days)
+    return store.windows().select(
+        "patient_id",
+        "window_start",
+        "tier",
+        "raw_count",
+        "reading_count",
+        "avg_heart_rate",
+        "max_heart_rate",
+        "min_heart_rate",
+    )
+
+
+def resampled_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's five vitals every 10 seconds, with gaps of up to 2 minutes bridged."""
+    return resample(timed_readings(raw_readings(spark, data_dir)))
+
+
+def _filled_store(spark: SparkSession, data_dir: str) -> ReadingStore:
+    store = ReadingStore(spark, work_folder(spark, "store"))
+    store.add(raw_readings(spark, data_dir), "all")
+    return store

@@ -4,6 +4,7 @@ from wardpulse.plans.inputs_sql import (
     FEED,
     FEED_READINGS,
     READINGS,
+    TIMED,
     VITAL_COLUMNS,
     WINDOWS,
     parsed_time,
@@ -162,3 +163,51 @@ SELECT patient_id, period AS window_start, period_end AS window_end,
     max(heart_rate) AS max_heart_rate, min(heart_rate) AS min_heart_rate,
     max(received_at::DATE) AS last_delivery, count(DISTINCT received_at::DATE) AS delivery_count
 FROM readings GROUP BY patient_id, period, period_end"""
+
+QUARANTINE_REPAIR = rf"""
+WITH {READINGS},
+rewritten AS (
+    SELECT patient_id, heart_rate, trim(time_text, ' ') AS t,
+        CASE WHEN regexp_full_match(t, '.{{10}}[ T].{{8}}(\.\d+)?Z?') THEN t[:10] || ' ' || t[12:19]
+            WHEN t LIKE '__/__/____ _____'
+            THEN concat_ws('-', t[7:10], t[4:5], t[:2] || t[11:] || ':00')
+            ELSE t || ':00' END AS text
+    FROM vital_readings ANTI JOIN readings USING (arrival_id)
+    WHERE patient_id IS NOT NULL AND heart_rate IS NOT NULL),
+together AS (
+    SELECT patient_id, heart_rate, event_time FROM readings
+    UNION ALL
+    SELECT patient_id, heart_rate, {parsed_time("text")} AS event_time
+    FROM rewritten WHERE event_time IS NOT NULL),
+{windows_of("readings", "was")}, {windows_of("together", "now")}
+SELECT patient_id, window_start,
+    now.reading_count - coalesce(was.reading_count, 0) AS repaired_count, now.reading_count,
+    now.avg_heart_rate, coalesce(was.is_alert, false) AS was_alert, now.is_alert
+FROM now LEFT JOIN was USING (patient_id, window_start)
+WHERE repaired_count > 0 OR was_alert <> now.is_alert"""
+
+READINGS_RETENTION = f"""
+WITH {WINDOWS}
+SELECT patient_id, window_start,
+    CASE WHEN window_start >= yesterday THEN 'recent'
+        WHEN is_alert OR lead(is_alert) OVER (PARTITION BY patient_id ORDER BY window_start)
+        THEN 'evidence' ELSE 'summary' END AS tier,
+    if(tier = 'summary', 0, reading_count) AS raw_count,
+    reading_count, avg_heart_rate, max_heart_rate, min_heart_rate
+FROM windows, (SELECT max(received_at)::DATE - 1 AS yesterday FROM vital_readings)"""
+
+RESAMPLED_VITALS = f"""
+WITH {TIMED},
+points AS (
+    SELECT patient_id, metric, epoch(event_time)::BIGINT AS t, avg(value) AS v,
+        lead(t) OVER by_time AS next_t, lead(v) OVER by_time AS next_v
+    FROM (SELECT patient_id, event_time, {VITAL_COLUMNS} FROM timed)
+    WHERE value IS NOT NULL GROUP BY patient_id, metric, t
+    WINDOW by_time AS (PARTITION BY patient_id, metric ORDER BY t)),
+spread AS (
+    SELECT patient_id, metric, make_timestamp(s * 1000000) AS grid_time,
+        if(s = t, v, v + (next_v - v) * (s - t) / (next_t - t)) AS value
+    FROM (SELECT *, unnest(range(t, if(next_t - t <= 120, next_t, t + 1))) AS s FROM points)
+    WHERE s % 10 = 0)
+PIVOT spread
+ON metric IN ('heart_rate', 'spo2', 'systolic_bp', 'diastolic_bp', 'temperature') USING max(value)"""

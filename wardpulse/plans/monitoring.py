@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import HOUR_SECONDS, utc_date
 from wardpulse.jobs.clock_guard import start_guarded_alerts
-from wardpulse.jobs.flag_history import FlagHistory
+from wardpulse.jobs.feed_replay import FeedReplay
+from wardpulse.jobs.flag_history import FlagHistory, Moment, wall_clock
 from wardpulse.jobs.handover import Handover
 from wardpulse.jobs.late_windows import DeliveryWindows
 from wardpulse.jobs.monitor import Monitor, MonitorSettings
+from wardpulse.jobs.run_alerts import limit_alerts, rule_alerts
 from wardpulse.jobs.status_board import StatusBoard
 from wardpulse.operators.alerts import ALERT_SCHEMA
 from wardpulse.operators.cleaning import timed_readings, usable_measurements, usable_readings
@@ -22,21 +24,23 @@ from wardpulse.operators.rules import load_rules
 from wardpulse.operators.sustained import FLAG_COLUMNS
 from wardpulse.operators.windows import window_columns
 from wardpulse.plans.inputs import MONITORED_COLUMNS, WINDOW_KEY, daily_deliveries, raw_readings
-from wardpulse.settings import CATCH_UP, IDLE_SECONDS, TOLERANCE, Condition
-from wardpulse.sources.deliveries import deliveries_of_files
+from wardpulse.settings import CATCH_UP, IDLE_SECONDS, TOLERANCE, Condition, Pace
+from wardpulse.sources.deliveries import Deliveries, deliveries_of
 from wardpulse.sources.feed import restore_feed
 from wardpulse.sources.scratch import work_folder
 from wardpulse.sources.tables import read_table, stream_table
 from wardpulse.streaming import outputs
 from wardpulse.streaming.cooldown import live_notices
-from wardpulse.streaming.rules import apply_rules_to_stream
-from wardpulse.streaming.running import finish
+from wardpulse.streaming.running import catch_up_with, finish, running
 from wardpulse.streaming.sinks import Sink
 from wardpulse.streaming.sustained import sustained_stream
 from wardpulse.streaming.windows import closed_windows
 
 CUTOVER = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
+# A replay's timed triggers follow each other without a real wait.
+REPLAY_TRIGGER_SECONDS = 0.1
+
 HIGH_HALF_HOUR_VALUE = Condition(
     entity="event_type",
     metric="value",
@@ -56,21 +60,33 @@ def monitor_alerts_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.alerts()
 
 
-def monitor_wall_clock_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitor that bridges gaps, but forgets a flag after 10 minutes of wall-clock silence.
+def monitor_wall_clock_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float = REPLAY_TRIGGER_SECONDS,
+    files_per_trigger: int | None = None,
+    forget_after_seconds: float = IDLE_SECONDS,
+) -> DataFrame:
+    """The flagged windows of the live monitor that forgets a flag after 10 real minutes of silence.
 
-    In live use it takes five files every 30 seconds (``monitor --bridge-gaps``). At that pace an
-    archive would take as long as it took to record, so here the same job gets one day's files at a
-    time with no wait in between. Which flags expire thus depends on how long the replay takes.
+    In live use it takes five files every 30 seconds. At that pace an archive would take as long as
+    it took to record, so by default the same job runs faster; see ``FeedReplay``. Which flags expire
+    depends on how long the replay takes.
     """
-    work = work_folder(spark, "expiry")
-    deliveries = deliveries_of_files(read_table(spark, data_dir, "feed_files"), work)
-    monitor = folder_monitor(
-        spark, deliveries.inbox, work, bridge_gaps=True, forget_after_seconds=IDLE_SECONDS
-    )
-    for _ in deliveries.release():
-        monitor.run()
-    return monitor.alerts()
+    settings = trigger_seconds, files_per_trigger, forget_after_seconds
+    return _live_flags(spark, data_dir, *settings, by_wall_clock=True).drop("prev_window_start")
+
+
+def monitor_live_flags(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float = REPLAY_TRIGGER_SECONDS,
+    files_per_trigger: int | None = None,
+    forget_after_seconds: float = IDLE_SECONDS,
+) -> DataFrame:
+    """The whole live monitor with its consoles, its flags expiring by the archive's own clock."""
+    settings = trigger_seconds, files_per_trigger, forget_after_seconds
+    return _live_flags(spark, data_dir, *settings, console=True)
 
 
 def monitor_window_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +100,7 @@ def monitor_flagged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "flags")
     history = FlagHistory(_reading_stream(spark, data_dir), work, name=posixpath.basename(work))
     finish(history.start())
-    return history.read().select(
-        *WINDOW_KEY,
-        F.bround("avg_heart_rate", 2).alias("avg_heart_rate"),
-        "reading_count",
-        "max_heart_rate",
-        *FLAG_COLUMNS,
-    )
+    return _flag_view(history.read())
 
 
 def monitor_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,8 +190,20 @@ def stream_cooldown_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_patient_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alerts against each patient's own limit as it stood at the window's start."""
-    limits = read_table(spark, data_dir, "patient_limits")
-    return _replay(spark, data_dir, lambda stream: outputs.personal_limit_alerts(stream, limits))
+    work, limits = work_folder(spark, "limits"), read_table(spark, data_dir, "patient_limits")
+    return _live_limit_alerts(daily_deliveries(spark, data_dir, work), lambda: limits)
+
+
+def stream_limit_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alerts against limits that staff enter day by day, taken up without a restart."""
+    work, updates = work_folder(spark, "updates"), read_table(spark, data_dir, "limit_updates")
+    entered = deliveries_of(updates, f"{work}/limits", updates.columns, "entered_at")
+    alerts = _live_limit_alerts(
+        daily_deliveries(spark, data_dir, work),
+        lambda: entered.read().withColumnRenamed("update_id", "limit_id"),
+        entered,
+    )
+    return alerts.withColumnRenamed("limit_id", "update_id")
 
 
 def stream_fall_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +248,10 @@ def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch all vitals in one stream under the rule table."""
     book = load_rules(read_table(spark, data_dir, "monitor_rules"))
     readings = timed_readings(stream_table(spark, data_dir, "vital_readings"))
-    return _run(apply_rules_to_stream(readings, book), work_folder(spark, "rules"), "alerts")
+    work = work_folder(spark, "rules")
+    job = rule_alerts(readings, book, f"{work}/alerts")
+    finish(job.start(posixpath.basename(work), f"{work}/checkpoint"))
+    return job.alerts()
 
 
 def stream_events_sustained(
@@ -249,6 +274,60 @@ def _settings(work: str, **settings) -> MonitorSettings:
     return MonitorSettings(pace=CATCH_UP, name=posixpath.basename(work), **settings)
 
 
+def _live_flags(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float,
+    files_per_trigger: int | None,
+    forget_after_seconds: float,
+    *,
+    by_wall_clock: bool = False,
+    console: bool = False,
+) -> DataFrame:
+    """Run the gap-bridging monitor as one live job, until it has read every archived file."""
+    if forget_after_seconds <= 0:
+        raise ValueError("forget_after_seconds must be positive")
+    work = work_folder(spark, "live")
+    replay = FeedReplay(read_table(spark, data_dir, "feed_files"), work, files_per_trigger)
+
+    def clock(trigger_no: int) -> Moment:
+        archived = replay.advance(trigger_no)
+        return wall_clock(trigger_no) if by_wall_clock else archived
+
+    settings = MonitorSettings(
+        pace=Pace(trigger_seconds, replay.files_per_trigger),
+        bridge_gaps=True,
+        forget_after_seconds=forget_after_seconds,
+        clock=clock,
+        console=console,
+        name=posixpath.basename(work),
+    )
+    monitor = Monitor.of_folder(spark, replay.inbox, f"{work}/alerts", f"{work}/state", settings)
+    with running(monitor.start()) as (query,):
+        catch_up_with(query)
+    return _flag_view(monitor.windows(), "prev_window_start")
+
+
+def _flag_view(flagged: DataFrame, *more: str) -> DataFrame:
+    mean = F.bround("avg_heart_rate", 2).alias("avg_heart_rate")
+    return flagged.select(*WINDOW_KEY, mean, "reading_count", "max_heart_rate", *FLAG_COLUMNS, *more)
+
+
+def _live_limit_alerts(
+    readings: Deliveries, current_limits: Callable[[], DataFrame], *others: Deliveries
+) -> DataFrame:
+    """Keep one job running while each date's other deliveries and then its readings arrive."""
+    work, sources = readings.folder, (*others, readings)
+    job = limit_alerts(usable_readings(readings.stream()), current_limits, f"{work}/alerts")
+    pace = Pace(REPLAY_TRIGGER_SECONDS, files_per_trigger=None)
+    with running([job.start(posixpath.basename(work), f"{work}/checkpoint", pace)]) as (query,):
+        for day in sorted({day for source in sources for day in source.days()}):
+            for source in sources:
+                source.deliver(day)
+            catch_up_with(query)
+    return job.alerts()
+
+
 def _reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_readings(stream_table(spark, data_dir, "vital_readings"))
 

@@ -16,9 +16,9 @@ from wardpulse.plans.inputs_sql import (
 )
 
 
-def _delivered(admitted: str = "true", readings: str = READINGS) -> str:
+def _delivered(admitted: str = "true") -> str:
     """The windows of a stream that gets the admitted readings one day of arrival at a time."""
-    return f"""{readings},
+    return f"""{READINGS},
 admitted AS (SELECT *, received_at::DATE AS delivery FROM readings WHERE {admitted}),
 marks AS (
     SELECT delivery,
@@ -35,14 +35,49 @@ closed AS (
     FROM windows WHERE window_end <= (SELECT max(mark_after) FROM marks))"""
 
 
+def _live_flags(is_remembered: str) -> str:
+    """The flagged windows of the feed in twelve triggers, and an empty one after them."""
+    return f"""
+WITH {FEED_READINGS},
+listed AS (
+    SELECT file_id, dropped_at, (row_number() OVER (ORDER BY dropped_at, file_id) - 1)
+        // greatest(5, (count(*) OVER () + 11) // 12) AS turn
+    FROM (SELECT DISTINCT file_id, dropped_at FROM feed_files)),
+turns AS (
+    SELECT turn, clock, lag(clock) OVER (ORDER BY turn) AS clock_before,
+        max(latest) OVER (ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - INTERVAL 1 MINUTE AS closes,
+        max(latest) OVER (ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+            - INTERVAL 1 MINUTE AS closed_before
+    FROM (
+        SELECT turn, max(dropped_at) AS clock, max(event_time) AS latest
+        FROM listed LEFT JOIN readings USING (file_id) GROUP BY turn
+        UNION ALL SELECT 12, NULL, NULL)),
+timely AS (
+    FROM readings JOIN listed USING (file_id) JOIN turns USING (turn)
+    WHERE coalesce(period_end > closed_before, true)),
+{windows_of("timely")},
+closed AS (
+    SELECT *, turn = lag(turn) OVER by_time OR {is_remembered} AS remembered
+    FROM windows JOIN turns ON window_end <= closes AND coalesce(window_end > closed_before, true)
+    WINDOW by_time AS (PARTITION BY patient_id ORDER BY window_start))
+SELECT patient_id, window_start, window_end,
+    round_even(100 * total / reading_count, 0) / 100 AS avg_heart_rate,
+    reading_count, max_heart_rate, elevated AS this_elevated,
+    coalesce(remembered AND prev_avg > 100, false) AS prev_elevated,
+    coalesce(elevated AND remembered AND prev_avg > 100, false) AS sustained_alert,
+    if(remembered, prev_end - INTERVAL 2 MINUTE, NULL) AS prev_window_start
+FROM closed"""
+
+
 MONITOR_ALERTS_TO_CSV = f"""
 WITH {FEED_READINGS}, {windows_of("readings")}, {CLOSED}
 SELECT {FEED_COLUMNS} FROM closed WHERE is_alert"""
 
-# What the monitor that bridges gaps gives for the feed, as long as it runs under 10 minutes.
-ALERTS_WITHOUT_EXPIRY = f"""
-WITH {_delivered(readings=FEED_READINGS)}
-SELECT {FEED_COLUMNS} FROM closed WHERE elevated AND prev_avg > 100"""
+MONITOR_LIVE_FLAGS = _live_flags("clock_before <= lag(clock) OVER by_time + INTERVAL 10 MINUTE")
+
+# What the monitor gives by the wall clock, as long as its replay takes under 10 minutes.
+FLAGS_WITHOUT_EXPIRY = f"SELECT * EXCLUDE (prev_window_start) FROM ({_live_flags('true')})"
 
 MONITOR_WINDOW_VIEW = f"WITH {WINDOWS}, {CLOSED} SELECT {WINDOW_COLUMNS} FROM closed"
 
@@ -118,6 +153,23 @@ STREAM_PATIENT_LIMIT_ALERTS = f"""
 WITH {_delivered()}, {LIMITED}, {LIMIT_ALERTS}
 SELECT * FROM limit_alerts WHERE window_end <= (SELECT max(mark_after) FROM marks)"""
 
+STREAM_LIMIT_UPDATES = f"""
+WITH {_delivered()},
+dated AS (
+    SELECT *, (SELECT min(delivery) FROM marks WHERE mark_after >= window_end) AS closed_by
+    FROM closed),
+judged AS (
+    SELECT w.patient_id, window_start, window_end, avg_heart_rate, reading_count,
+        coalesce(u.hr_limit, 100) AS hr_limit, update_id
+    FROM dated w
+    LEFT JOIN limit_updates u ON u.patient_id = w.patient_id AND effective_at <= window_start
+        AND entered_at::DATE <= closed_by
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY w.patient_id, window_start
+        ORDER BY effective_at DESC, entered_at DESC, update_id DESC)),
+above AS (FROM judged WHERE avg_heart_rate > hr_limit)
+FROM above a SEMI JOIN above b ON a.patient_id = b.patient_id AND a.window_start = b.window_end"""
+
 STREAM_FALL_ESCALATIONS = f"""
 WITH {_delivered()},
 falls AS (

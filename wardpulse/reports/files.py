@@ -15,7 +15,7 @@ from wardpulse.functions.clock import slot_of, utc_seconds, utc_time
 from wardpulse.operators.joins import fill_grid, lookup_join
 from wardpulse.operators.scans import LOWEST, TOTAL, with_earlier, with_earlier_overall
 from wardpulse.settings import HIGH_HEART_RATE, LIVE, Condition
-from wardpulse.sources.feed import parse_feed_line
+from wardpulse.sources.feed import filled_lines, parse_feed_line
 from wardpulse.sources.schemas import FEED_HEADER
 from wardpulse.sources.scratch import materialise
 
@@ -25,7 +25,7 @@ def profile_files(archive: DataFrame, condition: Condition = HIGH_HEART_RATE) ->
     data = F.transform(F.slice("lines", 2, F.size("lines")), parse_feed_line)
     high = F.filter("data", lambda reading: reading[condition.metric] > condition.threshold)
     return (
-        archive.withColumn("lines", _filled_lines())
+        archive.withColumn("lines", filled_lines("csv_text"))
         .withColumn("data", data)
         .select(
             "file_id",
@@ -50,7 +50,7 @@ def resent_files(archive: DataFrame) -> DataFrame:
             "file_id",
             "dropped_at",
             F.unhex(F.sha2("csv_text", 256)).alias("digest"),
-            (F.size(_filled_lines()) - 1).cast("long").alias("row_count"),
+            (F.size(filled_lines("csv_text")) - 1).cast("long").alias("row_count"),
         ).distinct()
     ).where(F.col("row_count") > 0)
     originals = (
@@ -105,7 +105,3 @@ def sweep_file_limits(
         F.max(F.ceil(left_over / limit) * trigger_seconds).alias("longest_wait_seconds"),
     )
     return fill_grid(counts, {"files_per_trigger": limits})
-
-
-def _filled_lines() -> Column:
-    return F.filter(F.split("csv_text", r"\r?\n"), lambda line: F.trim(line) != "")

@@ -1,11 +1,11 @@
-"""Sessions and their settings. Library functions work with any session and leave it as it was."""
+"""Sessions and their settings. Library functions work with any session and never change it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that can only be made at the start. The cache holds the compiled code of all of a job's
 # streams, so that triggers do not compile it again.
@@ -15,6 +15,21 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task that writes to few partitions need not sort its rows.
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.maxConcurrentOutputFileWriters": "5"}
+
+# With a class loader of its own, every new session would compile all of its code anew.
+_SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
+# For trials on one machine, where Spark's usual way to commit a checkpoint file starts several
+# processes. This gives up its checksums, and its guard against two runs on one checkpoint.
+QUICK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,41 +40,40 @@ def open_session(
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
 
-    defaults = {"spark.sql.session.timeZone": "UTC"}
+    defaults = dict(_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    _apply(spark, _not_chosen(spark, defaults))
+    for key in defaults.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, defaults[key])
     return spark
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs in this process's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
+def own_session(
+    spark: SparkSession,
+    preferred: Mapping[str, str] | None = None,
+    required: Mapping[str, str] | None = None,
+) -> SparkSession:
+    """A session for one job: like ``spark``, but with settings that no other query can see.
 
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Use settings for the length of a block, except where the session has made its own choice."""
-    return requiring(spark, _not_chosen(spark, settings))
+    ``preferred`` settings yield to what ``spark`` has chosen, and ``required`` ones do not.
+    """
+    own = spark.newSession()
+    wanted = {**_SHARED_CODE, **(preferred or {}), **spark.conf.getAll, **(required or {})}
+    for key, value in wanted.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own
 
 
-@contextmanager
-def requiring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use settings for the length of a block, whatever the session has chosen."""
-    chosen = {key: spark.conf.get(key, None) for key in settings}
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same stored or streaming rows, to be computed under another session's settings."""
+    name = f"moving_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
     try:
-        _apply(spark, settings)
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        _apply(spark, chosen)
-
-
-def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-
-
-def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
-    for key, value in settings.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+        session.catalog.dropGlobalTempView(name)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardpulse.functions.clock import TIME_FORMAT
-from wardpulse.sources.publish import replacing
+from wardpulse.sources import folders
+from wardpulse.sources.file_streams import watch
+from wardpulse.sources.publish import current_folder, replacing
 
 _DIALECT = {
     "header": "true",
@@ -20,7 +22,12 @@ _DIALECT = {
 WRITE_OPTIONS = _DIALECT
 # A null is written as nothing and an empty text as "". The reader tells them apart only if its
 # marker for null is something other than the empty text; U+FFFF is reserved for such uses.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\uffff"}
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": "true",
+    "nullValue": "\uffff",
+    "recursiveFileLookup": "true",
+}
 
 
 def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
@@ -31,11 +38,19 @@ def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
     return read_csv(spark, folder, rows.schema)
 
 
+def append_csv_once(rows: DataFrame, folder: str, trigger_no: int) -> None:
+    """Add a trigger's rows, if it has any, as a subfolder that appears whole and only once."""
+    spark, part = rows.sparkSession, f"{folder}/trigger-{trigger_no:08d}"
+    if not folders.exists(spark, part) and not rows.isEmpty():
+        with folders.appearing(spark, part) as draft:
+            rows.hint("rebalance").write.options(**WRITE_OPTIONS).csv(draft)
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of a CSV folder or file."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(current_folder(spark, folder))
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows that another job appends to a CSV folder, as a stream."""
-    return spark.readStream.schema(schema).options(**READ_OPTIONS).csv(folder)
+    return watch(spark).schema(schema).options(**READ_OPTIONS).csv(folder)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardpulse.functions.clock import received_time, utc_date, utc_time
+from wardpulse.functions.clock import utc_date, utc_time
 from wardpulse.sources import folders
-from wardpulse.sources.feed import restore_feed
+from wardpulse.sources.file_streams import watch
 from wardpulse.sources.publish import write_partitioned
 
 _PARTITION = "delivery"
@@ -20,10 +20,11 @@ _PARTITION = "delivery"
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Daily deliveries that wait in ``folder`` until they are released into its inbox."""
+    """Daily Parquet deliveries that wait in ``folder`` until they are released into its inbox."""
 
     spark: SparkSession
     folder: str
+    schema: StructType
 
     @property
     def inbox(self) -> str:
@@ -35,45 +36,39 @@ class Deliveries:
         """The folder of the deliveries that have not been released."""
         return f"{self.folder}/waiting"
 
+    def days(self) -> list[date]:
+        """The dates of the deliveries that still wait, in order."""
+        names = folders.subfolders(self.spark, self.waiting)
+        return [date.fromisoformat(name.removeprefix(f"{_PARTITION}=")) for name in names]
+
+    def deliver(self, day: date) -> None:
+        """Move a date's delivery, if it has one, into the inbox."""
+        waiting = f"{self.waiting}/{_PARTITION}={day}"
+        if folders.exists(self.spark, waiting):
+            folders.move(self.spark, waiting, f"{self.inbox}/{day}")
+
     def release(self) -> Iterator[date]:
         """Move one more delivery into the inbox each time the caller asks for the next date."""
-        for name in folders.subfolders(self.spark, self.waiting):
-            day = date.fromisoformat(name.removeprefix(f"{_PARTITION}="))
-            folders.move(self.spark, f"{self.waiting}/{name}", f"{self.inbox}/{day}")
+        for day in self.days():
+            self.deliver(day)
             yield day
 
-
-@dataclass(frozen=True)
-class ReadingDeliveries(Deliveries):
-    """Deliveries of stored readings, as Parquet files."""
-
-    schema: StructType
-
     def stream(self) -> DataFrame:
-        """The released readings as a stream."""
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.parquet(self.inbox, recursiveFileLookup=True)
+        """The released rows as a stream."""
+        return watch(self.spark).schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
 
-    def read(self, day: date) -> DataFrame:
-        """The readings of one released delivery."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.inbox}/{day}")
+    def read(self, day: date | None = None) -> DataFrame:
+        """The rows of one released delivery, or of all."""
+        folder = f"{self.inbox}/{day}" if day else self.inbox
+        return self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
 
 
-def deliveries_of_readings(
-    readings: DataFrame, folder: str, columns: Sequence[str]
-) -> ReadingDeliveries:
-    """Sort the given columns of stored readings into deliveries by their date of arrival."""
-    deliveries = ReadingDeliveries(readings.sparkSession, folder, readings.select(*columns).schema)
-    dated = readings.select(*columns, utc_date(received_time()).alias(_PARTITION))
+def deliveries_of(
+    rows: DataFrame, folder: str, columns: Sequence[str], arrival: str = "received_at"
+) -> Deliveries:
+    """Sort the given columns of stored rows into deliveries by the date of their ``arrival``."""
+    deliveries = Deliveries(rows.sparkSession, folder, rows.select(*columns).schema)
+    dated = rows.select(*columns, utc_date(utc_time(F.col(arrival))).alias(_PARTITION))
     write_partitioned(dated, deliveries.waiting, _PARTITION)
     folders.create(deliveries.spark, deliveries.inbox)
     return deliveries
-
-
-def deliveries_of_files(archive: DataFrame, folder: str) -> Deliveries:
-    """Restore archived feed files as deliveries, by the date on which they were dropped."""
-    deliveries = Deliveries(archive.sparkSession, folder)
-    day = utc_date(utc_time(F.col("dropped_at")))
-    restore_feed(archive, deliveries.waiting, F.concat(F.lit(f"{_PARTITION}="), day.cast("string")))
-    folders.create(deliveries.spark, deliveries.inbox)
-    return deliveries

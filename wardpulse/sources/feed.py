@@ -1,20 +1,20 @@
 """The CSV feed: a folder of small headed files, each line one reading.
 
 Fields bind by position, whatever the header says. A value that is missing or does not fit its type
-becomes null, and the rest of its line survives, so a damaged file does not fail a job.
+becomes null, and the rest of its line survives, so a damaged file does not fail a job. Lines end
+in LF or CRLF. Those that are empty or only spaces are skipped, and so is a file's first other line.
 """
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import utc_seconds, utc_wall_clock
-from wardpulse.session import preferring
+from wardpulse.session import moved_to, own_session
 from wardpulse.settings import LIVE, Pace
 from wardpulse.sources import folders
+from wardpulse.sources.file_streams import watch
 from wardpulse.sources.schemas import FEED_FIELDS, FEED_SCHEMA
 from wardpulse.sources.text_files import write_text_files
 
@@ -23,11 +23,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
-    # A line with more fields than this fails the job in any mode. A backlog file that has lost its
-    # line ends would exceed the default.
-    "maxColumns": "100000",
 }
-_FOLDER_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+_FOLDER_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
+
+# Spark's parser fails on a line with more fields than this, such as a backlog that has lost its line
+# ends. It gets only the beginning of such a line: the ten fields, and one to show that more follow.
+_MOST_PARSED_FIELDS = 20_480
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,]*+'
+_FIRST_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(FEED_FIELDS)}}}"
 
 # The name of a numbered feed file, and the pattern that finds the last number in any name.
 _FILE_NAME = "batch_%05d.csv"
@@ -36,7 +39,7 @@ _FILE_NUMBER = r"((?<=_)-\d+|\d+)\D*$"
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of a feed folder: ``file_id`` and the ten fields."""
-    return _with_file_id(spark.read.schema(FEED_SCHEMA).options(**_FOLDER_OPTIONS).csv(folder))
+    return _lines(spark.read.text(folder, **_FOLDER_OPTIONS)).select("file_id", *FEED_FIELDS)
 
 
 def stream_feed(spark: SparkSession, folder: str, pace: Pace = LIVE) -> DataFrame:
@@ -47,25 +50,16 @@ def stream_feed(spark: SparkSession, folder: str, pace: Pace = LIVE) -> DataFram
     the first file has yet to come.
     """
     folders.create(spark, folder)
-    reader = spark.readStream.schema(f"{FEED_SCHEMA}, malformed_line string").options(
-        **_FOLDER_OPTIONS, **pace.source_options, columnNameOfCorruptRecord="malformed_line"
-    )
-    received_at = utc_wall_clock("_metadata.file_modification_time")
-    return _with_file_id(reader.csv(folder).withColumn("received_at", received_at))
-
-
-def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, tasks take feed files by the hundred.
-
-    Spark's defaults expect large files: they would spend one task on looking up each file of a
-    trigger, and another on reading every 32 of them.
-    """
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    settings = {
+    # Spark's defaults expect large files: they would spend one task on looking up each file of a
+    # trigger, and another on reading every 32 of them. A source keeps the session that made it.
+    for_small_files = {
         "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
     }
-    return preferring(spark, settings)
+    files = watch(own_session(spark, for_small_files), pace).text(folder, **_FOLDER_OPTIONS)
+    return moved_to(spark, _lines(files))
 
 
 def restore_feed(archive: DataFrame, folder: str, subfolder: Column | None = None) -> DataFrame:
@@ -92,9 +86,24 @@ def feed_file_name(number: Column) -> Column:
     return F.format_string(_FILE_NAME, number)
 
 
+def filled_lines(text: Column | str) -> Column:
+    """A file's lines without their ends, but for those that are empty or only spaces."""
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.filter(lines, lambda line: F.ltrim(line) != "")
+
+
 def parse_feed_line(line: Column) -> Column:
-    """One line of the feed as a struct of its ten fields."""
-    return F.from_csv(line, FEED_SCHEMA, _DIALECT)
+    """One line as a struct of its ten fields, and ``misfit``, which is null if all of it fits."""
+    is_short = F.octet_length(line) < _MOST_PARSED_FIELDS
+    beginning = F.when(is_short, line).otherwise(F.regexp_extract(line, _FIRST_FIELDS, 0))
+    options = {**_DIALECT, "columnNameOfCorruptRecord": "misfit"}
+    return F.from_csv(beginning, f"{FEED_SCHEMA}, misfit string", options)
+
+
+def has_line_break() -> Column:
+    """Whether a row has a text that ``format_feed_line`` must put on one line."""
+    texts = (name for name, kind in FEED_FIELDS.items() if kind == "string")
+    return F.concat_ws("", *texts).rlike(r"[\r\n]")
 
 
 def format_feed_line() -> Column:
@@ -111,6 +120,18 @@ def _on_one_line(column: str) -> Column:
     return F.replace(F.replace(column, F.lit("\r"), space), F.lit("\n"), space)
 
 
-def _with_file_id(lines: DataFrame) -> DataFrame:
+def _lines(files: DataFrame) -> DataFrame:
     number = F.regexp_extract(F.col("_metadata.file_name"), _FILE_NUMBER, 1)
-    return lines.select(number.try_cast("bigint").alias("file_id"), "*")
+    return (
+        files.select(
+            number.try_cast("bigint").alias("file_id"),
+            utc_wall_clock("_metadata.file_modification_time").alias("received_at"),
+            "value",
+        )
+        .select("file_id", "received_at", F.posexplode(filled_lines("value")).alias("place", "line"))
+        .where("place > 0")
+        # The output of a generator is computed once, however many filters use it.
+        .select("*", F.inline(F.array(parse_feed_line(F.col("line")))))
+        .withColumn("malformed_line", F.when(F.col("misfit").isNotNull(), F.col("line")))
+        .select("file_id", *FEED_FIELDS, "malformed_line", "received_at")
+    )

@@ -1,31 +1,25 @@
-"""Replacing and updating stored outputs.
+"""Replacing whole outputs that other tools read as plain folders.
 
 New output is written to a hidden folder and renamed into place once it is complete, so a failed
-run leaves the earlier output as it was. Nothing is deleted: what gets replaced is kept in a hidden
-``_replaced`` folder next to it, for as long as the site's retention rules say. Each output is
-meant to have one writer at a time.
+run leaves the earlier output as it was. Between setting the old one aside and moving the new one
+in, readers of this library find the new one where it waits. Nothing is deleted: what gets replaced
+is kept in a hidden ``_replaced`` folder next to it, for as long as the site's retention rules say.
+Each output is meant to have one writer at a time.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardpulse.session import preferring
 from wardpulse.sources import folders
 
-BUCKETS = 4
-
-# The folder in which a table lists the merges that it has had.
-MERGED = "_merged"
-
 # Readers split a file between row groups. Rows this narrow would by default give one per file.
 _ROW_GROUPS = {"parquet.block.row.count.limit": 250_000}
 
@@ -34,10 +28,18 @@ _ROW_GROUPS = {"parquet.block.row.count.limit": 250_000}
 def replacing(spark: SparkSession, target: str) -> Iterator[str]:
     """Give a fresh folder to write to, which takes the place of ``target`` if all goes well."""
     target = folders.qualified(spark, target)
-    staged = _staging_folder(posixpath.dirname(target))
+    _move_in(spark, target)
+    staged = f"{posixpath.dirname(target)}/_staging/{_stamp()}"
     yield staged
-    _set_aside(spark, target)
-    folders.move(spark, staged, target)
+    folders.move(spark, staged, _waiting(target))
+    _move_in(spark, target)
+
+
+def current_folder(spark: SparkSession, target: str) -> str:
+    """Where an output can be read, also while it is being replaced or after a stop in between."""
+    waiting = _waiting(folders.qualified(spark, target))
+    is_between = not folders.exists(spark, target) and folders.exists(spark, waiting)
+    return waiting if is_between else target
 
 
 def publish_table(rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
@@ -47,104 +49,35 @@ def publish_table(rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
     return read_published(rows.sparkSession, table, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, table: str, partition: str, values: Iterable = ()) -> None:
-    """Make ``rows`` the whole content of their partitions, and of those named by ``values``."""
-    spark = rows.sparkSession
-    staged = _staging_folder(table)
-    write_partitioned(rows, staged, partition)
-    emptied = {f"{partition}={value}" for value in values} - set(folders.subfolders(spark, staged))
-    for name in emptied:
-        _set_aside(spark, f"{table}/{name}")
-    _move_partitions(spark, staged, table)
-
-
-def merge_once(
-    changes: DataFrame,
-    table: str,
-    merge_id: str,
-    *,
-    keys: list[str],
-    partition: str,
-    combine: Callable[[DataFrame], DataFrame],
-) -> bool:
-    """Upsert ``changes`` into a partitioned Parquet table, unless ``merge_id`` is already in it.
-
-    ``combine`` reduces changes, or stored rows together with changes, to one row per ``keys``.
-    ``partition`` must be a date or a bucket number that follows from the keys. The changes are
-    computed once. Only the stored partitions that they fall into are read and rewritten, and in
-    those only the changed keys are combined.
-
-    A merge is decided by one rename, of its complete result into ``_pending``. A run that stops
-    before that has changed nothing; one that stops after it is finished by the next call.
-
-    Returns whether the changes were merged by this call.
-    """
-    spark = changes.sparkSession
-    _finish_pending_merges(spark, table)
-    if folders.exists(spark, f"{table}/{MERGED}/{merge_id}"):
-        return False
-
-    staged, changes = _staging_folder(table), combine(changes)
-    write_partitioned(changes, staged, partition)
-    known = set(folders.subfolders(spark, staged)) & set(folders.subfolders(spark, table))
-    if known:
-        stored = _read_partitions(spark, table, known, changes.schema)
-        updates = _read_partitions(spark, staged, known, changes.schema)
-        updated = combine(stored.join(updates, keys, "semi").unionByName(updates))
-        rewritten = stored.join(updates, keys, "anti").unionByName(updated)
-        replace_partitions(rewritten, staged, partition)
-    folders.move(spark, staged, f"{table}/_pending/{merge_id}")
-    _finish_pending_merges(spark, table)
-    return True
-
-
-def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
-    """The partition of a key in a table that has no date to be divided by."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
 def write_partitioned(rows: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write a new Parquet folder. A task that meets few partitions does not sort its rows."""
-    with preferring(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "5"}):
-        rows.write.options(**_ROW_GROUPS).partitionBy(*partition_by).parquet(folder)
+    """Write a new Parquet folder."""
+    rows.write.options(**_ROW_GROUPS).partitionBy(*partition_by).parquet(folder)
 
 
 def read_published(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
     """A Parquet table, which is empty if nothing has been written to it yet."""
+    table = current_folder(spark, table)
     if not folders.exists(spark, table):
-        # The limit tells the optimiser that there is nothing to run.
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(table)
 
 
-def _read_partitions(
-    spark: SparkSession, table: str, names: Iterable[str], schema: StructType
-) -> DataFrame:
-    reader = spark.read.schema(schema).option("basePath", table)
-    return reader.parquet(*(f"{table}/{name}" for name in names))
-
-
-def _finish_pending_merges(spark: SparkSession, table: str) -> None:
-    for merge_id in folders.subfolders(spark, f"{table}/_pending"):
-        pending = f"{table}/_pending/{merge_id}"
-        _move_partitions(spark, pending, table)
-        folders.move(spark, pending, f"{table}/{MERGED}/{merge_id}")
-
-
-def _move_partitions(spark: SparkSession, staged: str, table: str) -> None:
-    for name in folders.subfolders(spark, staged):
-        _set_aside(spark, f"{table}/{name}")
-        folders.move(spark, f"{staged}/{name}", f"{table}/{name}")
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit tells the optimiser that there is nothing to run."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
-def _set_aside(spark: SparkSession, path: str) -> None:
-    if folders.exists(spark, path):
-        parent, name = posixpath.split(path)
-        folders.move(spark, path, f"{parent}/_replaced/{_stamp()}/{name}")
+def _move_in(spark: SparkSession, target: str) -> None:
+    if folders.exists(spark, _waiting(target)):
+        if folders.exists(spark, target):
+            parent, name = posixpath.split(target)
+            folders.move(spark, target, f"{parent}/_replaced/{_stamp()}/{name}")
+        folders.move(spark, _waiting(target), target)
 
 
-def _staging_folder(parent: str) -> str:
-    return f"{parent}/_staging/{_stamp()}"
+def _waiting(target: str) -> str:
+    parent, name = posixpath.split(target)
+    return f"{parent}/_complete/{name}"
 
 
 def _stamp() -> str:

@@ -52,6 +52,9 @@ TABLE_SCHEMAS = {
         heart_rate_alert string, fall_detection string, predicted_disease string""",
     "patient_limits": """
         limit_id bigint, patient_id string, effective_at timestamp_ntz, hr_limit int""",
+    "limit_updates": """
+        update_id bigint, entered_at timestamp_ntz, patient_id string, effective_at timestamp_ntz,
+        hr_limit int""",
     "monitor_rules": """
         rule_id bigint, metric string, direction string, threshold double,
         window_seconds int, run_windows int, is_active boolean""",

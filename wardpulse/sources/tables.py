@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardpulse.settings import Pace
+from wardpulse.sources.file_streams import watch
 from wardpulse.sources.schemas import TABLE_SCHEMAS
 
 
@@ -22,10 +23,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table as a stream that delivers all present rows in its first trigger."""
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    return watch(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
 
 def stream_landed_readings(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     """Stored readings as their Parquet files land in a folder."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS["vital_readings"])
-    return reader.options(**pace.source_options).parquet(folder, recursiveFileLookup=True)
+    reader = watch(spark, pace).schema(TABLE_SCHEMAS["vital_readings"])
+    return reader.parquet(folder, recursiveFileLookup=True)

@@ -14,8 +14,10 @@ from wardpulse.operators.cooldown import COOLDOWN_SECONDS
 
 Frames = Iterator[pd.DataFrame]
 
-# A wrong clock can give a time that pandas cannot hold. The clock that clears state stops here.
-_LATEST_FOR_PANDAS = datetime(2262, 1, 1, tzinfo=timezone.utc)
+# A wrong clock can give a time before Spark's first watermark, or one that pandas cannot hold. The
+# clock that clears state stands still outside these times.
+_EARLIEST = datetime(1970, 1, 2, tzinfo=timezone.utc)
+_LATEST = datetime(2262, 1, 1, tzinfo=timezone.utc)
 
 
 def live_notices(alert_feed: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
@@ -33,14 +35,14 @@ def live_notices(alert_feed: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS
             state.remove()
             return
         alerts = pd.concat(parts, ignore_index=True, copy=False)
-        (free_from,) = state.getOption or (0,)
+        (free_from,) = state.getOption or (alerts["second"].min(),)
         notices = []
         for second, place in sorted(zip(alerts["second"], alerts.index)):
             if second >= free_from:
                 notices.append(place)
                 free_from = second + cooldown_seconds
         state.update((free_from,))
-        state.setTimeoutTimestamp(free_from * 1000)
+        state.setTimeoutTimestamp(max(free_from, int(_EARLIEST.timestamp())) * 1000)
         if notices:
             yield alerts.take(notices).drop(columns="clock")
 
@@ -48,7 +50,7 @@ def live_notices(alert_feed: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS
         "patient_id",
         F.unix_seconds("window_end").alias("second"),
         "avg_hr_bpm",
-        F.least("window_end", F.lit(_LATEST_FOR_PANDAS)).alias("clock"),
+        F.least(F.greatest("window_end", F.lit(_EARLIEST)), F.lit(_LATEST)).alias("clock"),
     ).withWatermark("clock", "1 second")
     thinned = timed.groupBy("patient_id").applyInPandasWithState(
         thin,

@@ -10,7 +10,6 @@ from wardpulse.operators.alerts import alert_feed
 from wardpulse.operators.windows import window_columns
 from wardpulse.settings import HIGH_HEART_RATE, Condition
 from wardpulse.streaming.endings import finished_episodes, silence_notices
-from wardpulse.streaming.limits import sustained_above_limits
 from wardpulse.streaming.sustained import (
     census_stream,
     falls_soon_after_alerts,
@@ -41,14 +40,6 @@ def pause_tolerant_alerts(readings: DataFrame, condition: Condition = HIGH_HEART
     return sustained.select(*_brief(condition), "gap_seconds")
 
 
-def personal_limit_alerts(
-    readings: DataFrame, limits: DataFrame, condition: Condition = HIGH_HEART_RATE
-) -> DataFrame:
-    """Alerts against each patient's own limit."""
-    sustained = sustained_above_limits(closed_windows(readings, condition), limits, condition)
-    return sustained.select(*_brief(condition), "hr_limit", "limit_id")
-
-
 def fall_escalations(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
     """Windows with a fall in the 10 minutes after an alert."""
     windows = closed_windows(readings, condition, fall_count=F.count_if(is_fall()))

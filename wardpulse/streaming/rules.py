@@ -1,48 +1,21 @@
-"""A whole table of rules on one stream, with two stateful steps however many rules there are."""
+"""A whole table of rules on one stream, with one stateful step however many rules there are."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.functions.clock import slot_start
-from wardpulse.operators.rules import (
-    RULE_ALERT_COLUMNS,
-    RuleBook,
-    breaching_windows,
-    with_rule_slots,
-)
-from wardpulse.operators.windows import with_bounds
-from wardpulse.settings import HIGH_HEART_RATE
-from wardpulse.streaming.windows import watermarked
+from wardpulse.operators.rules import RuleBook, breaching_windows, with_rule_slots
+from wardpulse.streaming.stream_time import as_stream_time, watermarked
 
 
-def apply_rules_to_stream(
-    readings: DataFrame, book: RuleBook, delay_seconds: int = HIGH_HEART_RATE.delay_seconds
-) -> DataFrame:
-    """One alert per rule and closed window that ends a run of breaching windows."""
+def closed_breaches(readings: DataFrame, book: RuleBook, delay_seconds: int) -> DataFrame:
+    """One row per rule and window that breaches it, when the window closes."""
     timed = watermarked(readings, delay_seconds)
-
-    def closing_time() -> Column:
-        # ``window()`` takes only a fixed length. A time that inherits the watermarked column's
-        # metadata serves the same end: its group is emitted when the watermark reaches it.
-        end = slot_start(F.col("slot") + 1, F.col("window_seconds"))
-        return end.alias("closes_at", metadata=timed.schema["event_time"].metadata)
-
-    slotted = with_rule_slots(timed, book).drop("event_time").select("*", closing_time())
-    # Each breach is offered to every window whose run it could be part of.
-    offers = (
-        breaching_windows(slotted, book, "closes_at")
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("run_windows") - 1)))
-        .withColumn("slot", F.col("slot") + F.col("age"))
-        .select("*", closing_time())
-    )
-    runs = offers.groupBy(
-        "rule_id", "window_seconds", "run_windows", "patient_id", "slot", "closes_at"
-    ).agg(
-        F.count("*").alias("breaches"),
-        F.min_by("avg_value", "age").alias("avg_value"),
-        F.min_by("reading_count", "age").alias("reading_count"),
-    )
-    alerts = runs.where(F.col("breaches") == F.col("run_windows"))
-    return with_bounds(alerts, F.col("window_seconds")).select(*RULE_ALERT_COLUMNS)
+    # ``window()`` takes only a fixed length. A time that inherits the watermarked column's metadata
+    # serves the same end: its group is emitted when the watermark reaches it.
+    end = as_stream_time(slot_start(F.col("slot") + 1, F.col("window_seconds")))
+    closes_at = end.alias("closes_at", metadata=timed.schema["stream_time"].metadata)
+    slotted = with_rule_slots(timed, book).drop("stream_time").select("*", closes_at)
+    return breaching_windows(slotted, book, "closes_at")

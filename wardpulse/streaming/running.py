@@ -3,62 +3,58 @@
 from __future__ import annotations
 
 import logging
-import threading
 import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardpulse.session import is_local, preferring, requiring
+from wardpulse.session import is_local, moved_to, own_session
 from wardpulse.settings import Condition, Pace
 from wardpulse.sources import folders
+from wardpulse.streaming.stream_time import real_watermark
 
 log = logging.getLogger(__name__)
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# With a class loader of its own, a stream would compile all of its code anew at every start.
-_EVERY_STREAM = {"spark.sql.artifact.isolation.enabled": "false"}
-
 # While a stream catches up, the windows of its whole backlog are in state. This store can spill.
-_ON_A_CLUSTER = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted disk, the default way of committing a checkpoint file starts several processes, and
-# the file system keeps a checksum of its own.
-_ON_A_DISK = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
+# Raised whenever state changes its meaning, so that older checkpoints are refused.
+_STATE_VERSION = 2
 
-# A stream copies the session's settings as it starts, so two must not start at once.
-_STARTING = threading.Lock()
 
+def stream_writer(rows: DataFrame, name: str, checkpoint: str, pace: Pace) -> DataStreamWriter:
+    """A writer for a named stream in append mode that resumes from its checkpoint.
 
-def start_stream(
-    spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str, pace: Pace
-) -> StreamingQuery:
-    """Start a named stream in append mode, from where its checkpoint left off."""
+    The stream runs in a session of its own, so it is not listed in the caller's ``streams``.
+    """
+    spark = rows.sparkSession
+    # State keeps its first number of partitions for good, so a cluster gets room to grow.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, 200)
+    session = own_session(
+        spark,
+        {**_STATE_STORE, "spark.sql.shuffle.partitions": str(partitions)},
+        {"spark.sql.streaming.noDataMicroBatches.enabled": str(pace.idle_triggers).lower()},
+    )
+    writer = moved_to(session, rows).writeStream.outputMode("append").queryName(name)
+    writer = writer.option("checkpointLocation", checkpoint)
     if pace.is_live:
-        writer = writer.trigger(processingTime=f"{round(pace.trigger_seconds * 1000)} milliseconds")
-    else:
-        writer = writer.trigger(availableNow=True)
-    idling = {"spark.sql.streaming.noDataMicroBatches.enabled": str(pace.idle_triggers).lower()}
-    with _STARTING, preferring(spark, _tuning(spark, checkpoint)), requiring(spark, idling):
-        return writer.start(outputMode="append", queryName=name, checkpointLocation=checkpoint)
+        return writer.trigger(processingTime=f"{round(pace.trigger_seconds * 1000)} milliseconds")
+    return writer.trigger(availableNow=True)
 
 
 def claim_checkpoint(
     spark: SparkSession, folder: str, job: str, condition: Condition | None = None
 ) -> None:
     """Refuse state that was built under other settings, which Spark would resume silently."""
-    ours = job
+    ours = f"v{_STATE_VERSION}-{job}"
     if condition:
         ours += f"-{condition.run_windows}x{condition.window_seconds}s-{condition.threshold:g}"
     if others := set(folders.subfolders(spark, f"{folder}/settings")) - {ours}:
@@ -99,6 +95,13 @@ def finish(*queries: StreamingQuery) -> None:
             _log_triggers(query)
 
 
+def catch_up_with(query: StreamingQuery) -> None:
+    """Wait until a running stream has dealt with all files that are there now."""
+    # The first wait can end with a look at the folder that had begun before the last files came.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def run_until_interrupted(queries: Iterable[StreamingQuery]) -> None:
     """Keep queries running until Ctrl-C, until all are done or until one fails; then stop all."""
     logged: dict[str, str] = {}
@@ -127,20 +130,8 @@ def _log_triggers(query: StreamingQuery, after: str = "") -> str:
                 query.name,
                 trigger.batchId,
                 trigger.numInputRows,
-                trigger.eventTime.get("watermark"),
+                real_watermark(trigger.eventTime.get("watermark")),
                 sum(state.numRowsTotal for state in trigger.stateOperators),
                 sum(state.numRowsDroppedByWatermark for state in trigger.stateOperators),
             )
     return latest.timestamp
-
-
-def _tuning(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    # State keeps its first number of partitions for good, so a cluster gets room to grow.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(cores, 200)
-    settings = {**_EVERY_STREAM, "spark.sql.shuffle.partitions": str(partitions)}
-    if not is_local(spark):
-        settings |= _ON_A_CLUSTER
-    if folders.qualified(spark, checkpoint).startswith("file:"):
-        settings |= _ON_A_DISK
-    return settings

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -12,7 +14,15 @@ from pyspark.sql.types import StructType
 
 from wardpulse.settings import CATCH_UP, Pace
 from wardpulse.sources import csv_folder, folders
-from wardpulse.streaming.running import finish, refuse_foreign_output, start_stream
+from wardpulse.sources.file_streams import watch
+from wardpulse.streaming.running import finish, refuse_foreign_output, stream_writer
+
+SHOWN_ROWS = 30
+
+# Keeps each view's rows under its own heading.
+_PRINTING = threading.Lock()
+
+TriggerHandler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -34,11 +44,10 @@ class Sink:
     def start(self, rows: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start appending, from where the checkpoint left off."""
         refuse_foreign_output(rows.sparkSession, self.path, "_spark_metadata", self.checkpoint)
-        writer = rows.writeStream.format(self.format).partitionBy(*self.partition_by)
+        writer = stream_writer(rows, self.name, self.checkpoint, pace).format(self.format)
         if self.format == "csv":
             writer = writer.options(**csv_folder.WRITE_OPTIONS)
-        writer = writer.option("path", self.path)
-        return start_stream(rows.sparkSession, writer, self.name, self.checkpoint, pace)
+        return writer.partitionBy(*self.partition_by).start(self.path)
 
     def catch_up(self, rows: DataFrame) -> StreamingQuery:
         """Append everything that the present input gives, and return the finished query."""
@@ -52,7 +61,7 @@ class Sink:
 
     def follow(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The committed rows as a new stream, which gets each trigger's rows together."""
-        return self._load(spark, spark.readStream.schema(schema))
+        return self._load(spark, watch(spark).schema(schema))
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         folders.create(spark, self.path)
@@ -62,9 +71,14 @@ class Sink:
 
 
 def for_each_trigger(
-    rows: DataFrame, apply: Callable[[DataFrame, int], None], name: str, checkpoint: str, pace: Pace
+    rows: DataFrame,
+    apply: TriggerHandler,
+    name: str,
+    checkpoint: str,
+    pace: Pace,
+    idle: TriggerHandler | None = None,
 ) -> StreamingQuery:
-    """Hand the rows and number of every trigger that has rows to ``apply``.
+    """Hand the rows and number of every trigger to ``apply``, or to ``idle`` if it has no rows.
 
     ``apply`` may read the rows several times. After a failure it gets the same trigger again.
     """
@@ -73,18 +87,21 @@ def for_each_trigger(
         batch.persist()
         try:
             # Counting runs the whole trigger, which Spark needs in order to commit its state.
-            if batch.count():
-                apply(batch, trigger_no)
+            if handler := apply if batch.count() else idle:
+                handler(batch, trigger_no)
         finally:
             batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(handle)
-    return start_stream(rows.sparkSession, writer, name, checkpoint, pace)
+    return stream_writer(rows, name, checkpoint, pace).foreachBatch(handle).start()
 
 
-def console_view(
-    rows: DataFrame, name: str, checkpoint: str, pace: Pace, shown_rows: int = 30
-) -> StreamingQuery:
-    """Print the first rows of every trigger, untruncated."""
-    writer = rows.writeStream.format("console").options(truncate=False, numRows=shown_rows)
-    return start_stream(rows.sparkSession, writer, name, checkpoint, pace)
+def console_view(rows: DataFrame, name: str, checkpoint: str, pace: Pace) -> StreamingQuery:
+    """Print the first rows of every trigger that has any."""
+    return for_each_trigger(rows, partial(print_trigger, name), name, checkpoint, pace)
+
+
+def print_trigger(name: str, rows: DataFrame, trigger_no: int) -> None:
+    """Print a view's name and the first rows of one of its triggers, untruncated."""
+    with _PRINTING:
+        print(f"{name}, trigger {trigger_no}")
+        rows.show(SHOWN_ROWS, truncate=False)

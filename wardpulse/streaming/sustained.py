@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.functions.clock import slot_of, slot_start
+from wardpulse.functions.clock import slot_start
 from wardpulse.operators.sustained import require_pair
 from wardpulse.operators.windows import describe_windows, measure_columns
 from wardpulse.settings import HIGH_HEART_RATE, IDLE_SECONDS, Condition
+from wardpulse.streaming.stream_time import stream_slot, stream_window
 from wardpulse.streaming.windows import as_events
 
 
@@ -122,8 +123,8 @@ def _frames(
 ) -> DataFrame:
     """Each window with aggregates over its ``frame``, in which ``age`` counts periods from 0."""
     length = condition.window_seconds
-    frame = F.window("last_instant", f"{periods * length} seconds", f"{length} seconds")
-    newest_slot = slot_of("frame.end", length) - 1
+    frame = stream_window("last_instant", length, periods)
+    newest_slot = stream_slot("frame.end", length) - 1
     measures = {name: _of_newest(name) for name in measure_columns(condition)} | measures
     frames = (
         as_events(windows)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.functions.clock import slot_of
 from wardpulse.operators.windows import describe_windows, window_measures
 from wardpulse.settings import HIGH_HEART_RATE, Condition
+from wardpulse.streaming.stream_time import stream_slot, stream_window, watermarked
 
 
 def closed_windows(
@@ -43,20 +43,15 @@ def closed_distinct_windows(
     return _describe(grouped.agg(*window_measures(condition)), condition)
 
 
-def watermarked(readings: DataFrame, delay_seconds: int) -> DataFrame:
-    """Let the readings' ``event_time`` drive the stream's clock."""
-    return readings.withWatermark("event_time", f"{delay_seconds} seconds")
-
-
 def as_events(windows: DataFrame) -> DataFrame:
-    """Closed windows as events at their ``last_instant``, ready to be grouped by time again."""
+    """Closed windows as events at their ``last_instant`` in stream time, to be grouped again."""
     return windows.withColumn("last_instant", F.window_time("window")).drop("window")
 
 
 def _tumbling(condition: Condition) -> Column:
-    return F.window("event_time", f"{condition.window_seconds} seconds")
+    return stream_window("stream_time", condition.window_seconds)
 
 
 def _describe(windows: DataFrame, condition: Condition) -> DataFrame:
-    slot = slot_of("window.start", condition.window_seconds)
+    slot = stream_slot("window.start", condition.window_seconds)
     return describe_windows(windows.withColumn("slot", slot), condition)
