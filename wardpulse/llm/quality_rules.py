@@ -115,8 +115,9 @@ def calibrate(
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
     labelled = materialise(
         measured.where("NOT base_failed")
+        .select("doc_id", "stratum", "text_hash", _levels().alias("levels"))
         .join(verdicts, "doc_id")
-        .select("stratum", "text_hash", "good", _levels().alias("levels"))
+        .drop("doc_id")
         .distinct()
     )
     proposes = F.pmod("text_hash", F.lit(4)) == 0
