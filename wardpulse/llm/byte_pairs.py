@@ -13,6 +13,7 @@ words by looking up their parts. No row is shuffled.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Callable, Iterator, Mapping
 from heapq import heapify, heappop, heappush
@@ -30,6 +31,19 @@ from wardpulse.llm.words import as_binary, list_array, offsets_of
 # Contractions, then letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits added after Unicode 16. ``regex`` knows them and ``tiktoken`` does not, so they
+# are split as other signs.
+_NEWLY_ASSIGNED = re.compile(
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f"
+    "\U00012550-\U00012686\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
+    "\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003fc3f]"
+)
+_BEYOND_LATIN = re.compile("[^\\x00-\u0557]")
+
 _LEAF_BYTES = 4
 _LEAF_IDS = 16_384
 _REMEMBERED = 250_000
@@ -112,7 +126,7 @@ class TreeEncoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = ranks
         self._spelling = {rank: token for token, rank in ranks.items()}.__getitem__
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._matches = _Memory(self._encode_match)
         self._halves = _Memory(self._reduce)
         self._seams = _Memory(lambda ids: self._merge(b"".join(map(self._spelling, ids))))
@@ -140,6 +154,12 @@ class TreeEncoder:
         for memory in (self._matches, self._halves, self._seams):
             memory.clear()
 
+    def _split(self, text: str) -> list[str]:
+        if not _BEYOND_LATIN.search(text) or not _NEWLY_ASSIGNED.search(text):
+            return self._pattern.findall(text)
+        masked = _NEWLY_ASSIGNED.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+
     def _encode_match(self, match: str) -> bytes:
         data = match.encode()
         # A match that is a token is that token, even if no chain of merges leads to it.
