@@ -17,7 +17,7 @@ import math
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from operator import add
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -142,28 +142,9 @@ def fit_quality_model(featured: DataFrame) -> QualityModel:
     if not n_trusted:
         return QualityModel((0.0,) * N_FEATURES, 1.0)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            arrays = {"features": batch["features"].flatten(), "roles": batch["role"]}
-            yield {name: [values.to_numpy().tobytes()] for name, values in arrays.items()}
-
-    def unpack(block: tuple[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        features = np.frombuffer(block[0], np.float32).reshape(-1, N_FEATURES)
-        return features.astype(float), np.frombuffer(block[1], np.int8)
-
-    role = F.expr(f"tinyint(if(trusted, if(text_hash < 0, {_RANKING}, {_GAUGING}), 0)) AS role")
+    role = F.expr(f"if(trusted, if(text_hash < 0, {_RANKING}, {_GAUGING}), 0) AS role")
     tasks = max(featured.sparkSession.sparkContext.defaultParallelism, n_all // _ROWS_PER_TASK)
-    rows = featured.select("features", role).coalesce(tasks)
-    blocks = map_batches(rows, pack, "features binary, roles binary").rdd.cache()
-
-    def total(work: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        sums = blocks.map(lambda block: work(*unpack(block)))
-        return sums.treeReduce(add, depth=1 + int(math.log(tasks, 256)))
-
-    try:
-        return learn(total, n_all)
-    finally:
-        blocks.unpersist()
+    return learn(partial(_total, featured.select("features", role).coalesce(tasks)), n_all)
 
 
 def learn(total: Total, n_all: int) -> QualityModel:
@@ -198,6 +179,21 @@ def estimate_prior(everything: np.ndarray, trusted: np.ndarray) -> float:
     return float(share * (1 - 0.5 / math.sqrt(trusted.sum() + 1)))
 
 
+def _total(rows: DataFrame, work: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum an array over all blocks of rows: within each task, and then by Spark, place by place."""
+    nothing = work(np.empty((0, N_FEATURES)), np.empty(0)).astype(float)
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = nothing
+        for batch in batches:
+            features = batch["features"].flatten().to_numpy().reshape(-1, N_FEATURES)
+            sums = sums + work(features.astype(float), batch["role"].to_numpy())
+        yield {"place": np.arange(sums.size), "value": sums.ravel()}
+
+    sums = map_batches(rows, of_task, "place long, value double").groupBy("place").sum("value")
+    return sums.toArrow().sort_by("place").column(1).to_numpy().reshape(nothing.shape)
+
+
 def _score_counts(logits: np.ndarray, trusted: np.ndarray) -> np.ndarray:
     bins = ((logits / (4 + np.abs(logits)) + 1) / 2 * _SCORE_BINS).astype(int)
     return np.array([np.bincount(some, minlength=_SCORE_BINS + 1) for some in (bins, bins[trusted])])
