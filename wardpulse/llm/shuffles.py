@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wardpulse.operators.joins import lookup_join
+from wardpulse.operators.joins import sharded_join
 from wardpulse.sources.scratch import materialise
 
 
@@ -16,5 +16,8 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def join_counted(facts: DataFrame, summary: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Join facts with a summary of them by ``key``, whose ``n_facts`` says which keys to salt."""
-    return lookup_join(facts, summary, [key], fact_count="n_facts", spread_by=spread_by, store=settle)
+    """Join facts with a summary of them by ``key``, whose ``n_facts`` says which keys to salt.
+
+    The summary grows with the corpus, so the join is planned as a shuffle at every size.
+    """
+    return sharded_join(facts, settle(summary), [key], fact_count="n_facts", spread_by=spread_by)
