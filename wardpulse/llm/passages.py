@@ -76,6 +76,11 @@ class PassageRule:
         """Equal stretches of this length are certain to share a seed."""
         return self.seed_words + self.seed_spacing - 1
 
+    @property
+    def margin_words(self) -> int:
+        """How far beyond its outermost seeds a chain is aligned."""
+        return 2 * self.min_words
+
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """``doc_id``, ``text_hash`` and the ``passages`` of each document that repeats an earlier one.
@@ -90,7 +95,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     seeds = settle(_seeds(texts.drop("text_hash"), rule))
     leads = settle(_leads(_with_first_occurrence(seeds), rule))
 
-    named = settle(leads.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
+    named = settle(leads.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct())
     words = settle(_word_hashes(texts.join(broadcast_if_small(named), "doc_id", "semi")))
     aligned = settle(_aligned(leads, words, rule))
     return settle(
@@ -250,13 +255,13 @@ def _aligned(leads: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame
 
     Only the stretch around a chain is fetched from its source, however long that document is.
     """
-    margin, width = 2 * rule.min_words, _WORD_TYPE.itemsize
+    margin, width = rule.margin_words, _WORD_TYPE.itemsize
     last = "element_at(matches, -1)"
     length = f"{last}.origin + {last}.length + {margin} - skipped"
     fetched = (
         leads.join(words.selectExpr("doc_id AS source_id", "words"), "source_id")
         .withColumn("skipped", F.expr(f"greatest(matches[0].origin - {margin}, 0)"))
-        .withColumn("words", F.expr(f"substring(words, {width} * skipped + 1, {width} * ({length}))"))
+        .withColumn("words", F.expr(f"substr(words, {width} * skipped + 1, {width} * ({length}))"))
         .unionByName(leads.where("source_id IS NULL"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "matches", "skipped", "words")).alias("leads"))
@@ -275,7 +280,8 @@ def _aligned(leads: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame
             }
 
     found = f"passages array<{_PASSAGE}>, hashes array<long>, places array<int>"
-    return map_batches(words.join(fetched, "doc_id"), compare, f"doc_id long, text_hash long, {found}")
+    schema = f"doc_id long, text_hash long, {found}"
+    return map_batches(words.join(fetched, "doc_id"), compare, schema)
 
 
 def _compare(
@@ -283,17 +289,19 @@ def _compare(
 ) -> tuple[list[tuple], np.ndarray, np.ndarray]:
     """Align one text's chains. Windows in dense stretches stay open unless a passage holds them."""
     hashes = np.frombuffer(words, _WORD_TYPE)
-    text, passages, is_open = hashes.tolist(), [], np.zeros(len(hashes), bool)
+    passages, is_open = [], np.zeros(len(hashes), bool)
     for lead in leads:
-        skipped = lead["skipped"] or 0
-        chain = [Match(m["start"], m["origin"] - skipped, m["length"]) for m in lead["matches"]]
-        if lead["source_id"] is None:
-            last = min(chain[0].end, len(text)) - rule.min_words
+        chain, source_id = [Match(**match) for match in lead["matches"]], lead["source_id"]
+        if source_id is None:
+            last = min(chain[0].end, len(hashes)) - rule.min_words
             is_open[chain[0].start : max(last + 1, 0)] = True
-        else:
-            source = np.frombuffer(lead["words"], _WORD_TYPE).tolist()
-            found = align(text, source, chain, rule.min_words, rule.identity)
-            passages += [(start, end, lead["source_id"], edits) for start, end, edits in found]
+            continue
+        first = max(chain[0].start - rule.margin_words, 0)
+        text = hashes[first : chain[-1].end + rule.margin_words].tolist()
+        source = np.frombuffer(lead["words"], _WORD_TYPE).tolist()
+        chain = [Match(m.start - first, m.origin - lead["skipped"], m.length) for m in chain]
+        for start, end, edits in align(text, source, chain, rule.min_words, rule.identity):
+            passages.append((first + start, first + end, source_id, edits))
     for start, end, _, _ in passages:
         is_open[start : end - rule.min_words + 1] = False
 
