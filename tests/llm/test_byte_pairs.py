@@ -21,8 +21,9 @@ from wardpulse.llm.tokens import tokenizer_file
 
 
 def library(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,8 @@ def test_join_is_associative(ranks):
 
 def test_every_character_is_split_as_by_the_library(ranks):
     codes = [*range(0xD800), *range(0xE000, 0x34000)]
-    content = "".join(f"{chr(code)}'s " for code in codes) + "".join(f"\n\n{chr(c)}" for c in codes[:0x3100])
+    content = "".join(f"{chr(code)}'s " for code in codes)
+    content += "".join(f"\n\n{chr(code)}" for code in range(0x3100))
     assert TreeEncoder(ranks).encode(content).tolist() == library(ranks)(content)
 
 

@@ -53,5 +53,5 @@ def test_odd_rows_and_equal_weights(spark, capsys):
     assert prints.count() == len(found) and set(found) == set(rows)
     assert {len(fingerprint) for fingerprint in found.values()} == {4 * SAMPLES}
     ordered = [found[row] for row in rows]
-    assert [ordered.index(fingerprint) for fingerprint in ordered[:9]] == [0, 0, 2, 3, 3, 5, 5, 5, 8]
+    assert list(map(ordered.index, ordered[:9])) == [0, 0, 2, 3, 3, 5, 5, 5, 8]
     assert fingerprint_texts(documents(spark, [])).collect() == []

@@ -26,7 +26,8 @@ def words_of(content):
 
 def every_match(rows, percent):
     stride = max(len(words_of(notice)) for _, notice in TEMPLATES)
-    for (doc_id, content), (number, (label, notice)) in itertools.product(rows, enumerate(TEMPLATES)):
+    combinations = itertools.product(rows, enumerate(TEMPLATES))
+    for (doc_id, content), (number, (label, notice)) in combinations:
         words, wanted = words_of(content), set(itertools.pairwise(words_of(notice)))
         for start in range(0, len(words), stride):
             common = wanted & set(itertools.pairwise(words[start : start + 2 * stride + 1]))

@@ -51,7 +51,8 @@ def families(seed):
         for _ in range(35):
             words = list(dice.choice(members))
             place = dice.choice([0, len(words), dice.randint(0, len(words))])
-            words[place : place + dice.randint(0, 2)] = dice.choices(["x", "Y"], k=dice.randint(0, 3))
+            added = dice.choices(["x", "Y"], k=dice.randint(0, 3))
+            words[place : place + dice.randint(0, 2)] = added
             members.append(words)
         yield from map(" ".join, members)
 

@@ -111,8 +111,10 @@ def test_passage_is_found_although_earlier_fragments_take_all_its_seeds(spark, m
     dice, words = random.Random(3), prose(400, "quoted")
     spans = [(start, 30) for start in range(0, 400, 10)]
     spans += [(dice.randrange(340), dice.randint(45, 70)) for _ in range(60)]
-    rows = [(n, " ".join([f"a{n}", *words[i : i + size], f"z{n}"])) for n, (i, size) in enumerate(spans)]
-    found = {row.doc_id: cut_words(row) for row in cut_repeated_passages(documents(spark, rows)).collect()}
+    quotes = (" ".join(words[start : start + size]) for start, size in spans)
+    rows = [(n, f"a{n} {quote} z{n}") for n, quote in enumerate(quotes)]
+    cut = cut_repeated_passages(documents(spark, rows))
+    found = {row.doc_id: cut_words(row) for row in cut.collect()}
     assert found == exactly_repeated(rows)
     assert sum(map(bool, found.values())) > 15
 

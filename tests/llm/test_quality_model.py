@@ -26,7 +26,7 @@ def test_prior_and_classes_are_recovered_without_one_negative_label(prior):
     assert ((features @ model.weights >= 0) == good).mean() > 0.99
 
 
-def test_query_is_right_on_held_out_labels_and_learns_nothing_from_them(spark, medium_dir, tmp_path):
+def test_query_is_right_on_held_out_labels_and_never_sees_them(spark, medium_dir, tmp_path):
     scores = queries.quality_scores(spark, medium_dir).toPandas().set_index("doc_id").sort_index()
     assert list(scores.held_out) == [zlib.crc32(str(i).encode()) % 3 == 1 for i in scores.index]
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.5)).all()

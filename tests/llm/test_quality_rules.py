@@ -11,6 +11,7 @@ from tests.llm.texts import (
     assert_matches_statement,
     assert_native,
     documents,
+    explain_and_materialise,
     text,
     with_odd_rows,
 )
@@ -24,12 +25,11 @@ from wardpulse.llm.quality_rules import (
     measure_texts,
     passing_rules,
 )
-from wardpulse.sources.scratch import materialise
 
 
 def at_most(successes, trials, chance):
-    terms = (math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(successes + 1))
-    return sum(terms)
+    counts = range(successes + 1)
+    return sum(math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in counts)
 
 
 def test_counts_of_a_hand_worked_text(spark):
@@ -48,9 +48,10 @@ def test_counts_of_a_hand_worked_text(spark):
 
 
 def test_odd_rows_and_base_limits_without_any_label(spark, capsys, monkeypatch):
-    monkeypatch.setattr(quality_rules, "materialise", lambda rows: rows.explain() or materialise(rows))
+    monkeypatch.setattr(quality_rules, "materialise", explain_and_materialise)
     half = [f"{'x ' * repeats}{text(100 - repeats, 1)}" for repeats in (50, 51)]
-    texts = [text(50, 2), text(49, 3), *half, f"{text(30_000, 4)} {text(5_000, 4)}", "a\r\na\na\r\n"]
+    long = f"{text(30_000, 4)} {text(5_000, 4)}"
+    texts = [text(50, 2), text(49, 3), *half, long, "a\r\na\na\r\n"]
     docs, labels = documents(spark, with_odd_rows(texts)), table(spark, [], SCHEMAS["labels"])
     verdicts = judge_quality(docs, labels)
     assert_matches_statement(verdicts, queries_sql.RULE_COUNTS, docs)
@@ -85,7 +86,7 @@ def test_each_stratum_gets_the_cutoff_that_its_own_holdout_allows(spark):
     measured = table(
         spark,
         (
-            counts | {"doc_id": n, "text_hash": n, "stratum": stratum, "n_symbols": symbols, "good": good}
+            counts | dict(doc_id=n, text_hash=n, stratum=stratum, n_symbols=symbols, good=good)
             for n, (stratum, good, symbols) in enumerate(rows)
         ),
         f"{plain.schema.toDDL().replace(' NOT NULL', '')}, good int",

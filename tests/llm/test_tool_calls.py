@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import table
-from tests.llm.texts import assert_native
+from tests.llm.texts import assert_native, explain_and_materialise
 from wardpulse.llm import tool_calls
 from wardpulse.llm.tool_calls import MESSAGE_SCHEMA, link_tool_calls, transcripts
-from wardpulse.sources.scratch import materialise
 
 BOOKING = {
     "type": "object",
@@ -47,7 +46,7 @@ def formatted(spark, rows, **settings):
 
 
 def test_transcript_is_ordered_canonical_json(spark, capsys, monkeypatch):
-    monkeypatch.setattr(tool_calls, "materialise", lambda rows: rows.explain() or materialise(rows))
+    monkeypatch.setattr(tool_calls, "materialise", explain_and_materialise)
     arguments = '{ "z": [1.50, {"b": null, "a": "\\u00e9"}],\n "a": true }'
     rows = [
         (1, 0, "user", 'Say "hi"\n', None, None),
@@ -86,15 +85,18 @@ def faults(spark):
         None: ["malformed_arguments"],
     }
     cases = [
-        ([asks(n, 0, call("a", name="book", arguments=text)), answers(n, 1, "a")], [f"a: {p}" for p in ps])
-        for n, (text, ps) in enumerate(arguments.items())
+        (
+            [asks(n, 0, call("a", name="book", arguments=text)), answers(n, 1, "a")],
+            [f"a: {problem}" for problem in problems],
+        )
+        for n, (text, problems) in enumerate(arguments.items())
     ]
     cases += [
         ([asks(20, 0, call("a", name="gone"))], ["a: no_result", "a: unknown_tool"]),
         ([answers(21, 0, "a")], ["a: result_without_call"]),
         ([answers(22, 0, "a"), asks(22, 1, call("a"))], ["a: result_before_call"]),
         (
-            [asks(23, 0, call("a")), asks(23, 2, call("a")), answers(23, 1, "a"), answers(23, 3, "a")],
+            [row for n in (0, 2) for row in (asks(23, n, call("a")), answers(23, n + 1, "a"))],
             ["a: reused_id", "a: several_results"],
         ),
         (

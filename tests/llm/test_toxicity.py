@@ -59,19 +59,22 @@ def test_query_scores_every_document(spark, medium_dir):
 def test_one_abusive_word_at_the_end_of_a_long_text_counts_and_odd_rows_do_not(spark):
     endings = ["", "", "", "", "", "", " you idiot", " grrblat{}"]
     rows = [(text(30, n) + endings[n % 8].format(n), int(n % 8 > 5)) for n in range(400)]
-    examples = table(spark, [*rows, *rows[:9], (None, 0), ("idiot", None)], "text string, toxic int")
+    rows += [*rows[:9], (None, 0), ("idiot", None)]
+    examples = table(spark, rows, "text string, toxic int")
     model = fit_toxicity(with_cued_categories(examples), CHAIN)
 
     rows = with_odd_rows([text(40_000, 1), text(40_000, 2) + " IDIOT!", "Such grrblatness."])
     found = score_toxicity(documents(spark, rows), model)
     assert found.count() == len(rows)
-    assert tuples(found.where("toxic").selectExpr("doc_id", "p_insult > 0.5 AS x")) == [(1, True), (2, False)]
+    flagged = found.where("toxic").selectExpr("doc_id", "p_insult > 0.5 AS insults")
+    assert tuples(flagged) == [(1, True), (2, False)]
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
 def test_sample_is_bounded_and_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, {n: f"text {n}" for n in range(50)})
-    labels = table(spark, [(n, n % 2) for n in range(50)] * 2 + [(None, 1)], "doc_id long, toxic int")
+    rows = [(n, n % 2) for n in range(50)] * 2 + [(None, 1)]
+    labels = table(spark, rows, "doc_id long, toxic int")
     assert labelled_sample(docs, labels, rows=7).count() == 7
     model = fit_toxicity(labelled_sample(docs, labels.limit(0)), ["toxic"])
     assert tuples(score_toxicity(docs, model).drop("doc_id").distinct()) == [(0.5, False)]

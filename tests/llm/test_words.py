@@ -38,7 +38,8 @@ def test_runs_hash_alike_exactly_if_their_words_are_equal():
 
 
 def test_find_tells_hashes_with_equal_low_bits_apart():
-    known, values = np.array([5, 2**40 + 7], np.uint64), np.array([7, 2**40 + 7, 2**50 + 5], np.uint64)
+    known = np.array([5, 2**40 + 7], np.uint64)
+    values = np.array([7, 2**40 + 7, 2**50 + 5], np.uint64)
     assert [found.tolist() for found in find(known, values)] == [[1], [1]]
     assert [found.tolist() for found in find(known[:0], values)] == [[], []]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Mapping
 
 import duckdb
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.compare import as_arrow, assert_same_rows
+from wardpulse.sources.scratch import materialise
 
 # Names that operators use for their own columns and results.
 CLASHING = (
@@ -68,5 +70,10 @@ def assert_matches_statement(result: DataFrame, statement: str, docs: DataFrame)
 def assert_native(rows: DataFrame, capsys) -> None:
     """Fail if computing the rows, or any whose plan was printed before, needs Python in tasks."""
     rows.explain()
-    plans = capsys.readouterr().out
-    assert not any(node in plans for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def explain_and_materialise(rows: DataFrame) -> DataFrame:
+    """Print the plan of an intermediate result before it is cut off."""
+    rows.explain()
+    return materialise(rows)

@@ -108,10 +108,11 @@ def align(
     anchors = list(_exact_parts(text, source, chain))
     limits = [*(anchor[:2] for anchor in anchors[1:]), (len(text), len(source))]
     for anchor, after in zip(anchors, limits):
-        behind = _grow(text[before[0] : anchor.start][::-1], source[before[1] : anchor.origin][::-1])
+        start, origin, _ = anchor
+        behind = _grow(text[before[0] : start][::-1], source[before[1] : origin][::-1])
         ahead = _grow(text[anchor.end : after[0]], source[anchor.origin_end : after[1]])
         blocks += [
-            *(Match(anchor.start - m.end, anchor.origin - m.origin_end, m.length) for m in behind[::-1]),
+            *(Match(start - m.end, origin - m.origin_end, m.length) for m in reversed(behind)),
             anchor,
             *(Match(anchor.end + m.start, anchor.origin_end + m.origin, m.length) for m in ahead),
         ]
@@ -146,7 +147,8 @@ def _exact_parts(text: list[int], source: list[int], chain: Sequence[Match]) ->
         unequal = [] if ours == theirs else [i for i in range(size) if ours[i] != theirs[i]]
         for last, following in pairwise([-1, *unequal, size]):
             if following - last > _RESUMING_WORDS:
-                part = Match(start + skip + last + 1, origin + skip + last + 1, following - last - 1)
+                shift = skip + last + 1
+                part = Match(start + shift, origin + shift, following - last - 1)
                 end, origin_end = part.end, part.origin_end
                 yield part
 

@@ -8,9 +8,9 @@ sum of the larger ones.
 For each term and sample the method needs two Gamma(2, 1) variables, ``r`` and ``c``, and a uniform
 ``beta``. The term's level is ``t = floor(ln(weight) / r + beta)``, its rank is
 ``c * exp(-r * (t - beta + 1))``, and the lowest rank wins. Here all three come from exponential
-variables ``x``, ``y`` and ``z``: ``c = x + y``, ``r = z + ln(c / x)`` and ``beta = z / r``. They are
-independent and distributed as required, and the rank becomes ``x * exp(-r * t)``. That has a lower
-bound without any logarithm, which shows at once that most terms cannot win.
+variables ``x``, ``y`` and ``z``: ``c = x + y``, ``r = z + ln(c / x)`` and ``beta = z / r``. They
+are independent and distributed as required, and the rank becomes ``x * exp(-r * t)``. That has a
+lower bound without any logarithm, which shows at once that most terms cannot win.
 
 Words are counted within their row, and each sample is a ``min`` that is complete before any
 shuffle, so only signatures move between executors.

@@ -53,8 +53,9 @@ def violations(value: str, schema: str, depth: int, path: str = "'$'") -> str:
         of_field = f"try_element_at({schema}.properties, {item}.key)"
         in_field = violations(f"{item}.value", of_field, depth - 1, f"{path} || '.' || {item}.key")
         in_item = violations(item, f"{schema}.items", depth - 1, f"{path} || '[' || {place} || ']'")
+        items = f"try_cast({value} AS array<variant>)"
         lists += [
             f"flatten(transform(map_entries({fields}), {item} -> {in_field}))",
-            f"flatten(transform(try_cast({value} AS array<variant>), ({item}, {place}) -> {in_item}))",
+            f"flatten(transform({items}, ({item}, {place}) -> {in_item}))",
         ]
     return f"array_compact(flatten(array_compact(array({', '.join(lists)}))))"

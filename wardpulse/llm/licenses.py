@@ -154,7 +154,8 @@ class _Wording:
         for number, phrase in enumerate(self._phrases):
             starts = np.flatnonzero(hashes == phrase[0])
             starts = starts[room[starts] >= len(phrase)]
-            starts = starts[(hashes[starts[:, None] + np.arange(len(phrase))] == phrase).all(axis=1)]
+            following = hashes[starts[:, None] + np.arange(len(phrase))]
+            starts = starts[(following == phrase).all(axis=1)]
             found.append(np.column_stack([starts, np.full_like(starts, number)]))
         starts, numbers = np.unique(np.concatenate(found), axis=0).T
         offsets = np.searchsorted(starts, words.bounds)

@@ -60,8 +60,10 @@ def near_duplicate_groups(
 
     prefixes = settle(_prefixes(sets, percent))
     followers = settle(_verified(_leaders(prefixes), sets, percent))
-    entries = prefixes.join(broadcast_if_small(followers.toDF("member", "leader")), "member", "left")
-    entries = entries.selectExpr("member", "nvl(leader, member) AS cluster", "token", "size", "reach")
+    leaders = broadcast_if_small(followers.toDF("member", "leader"))
+    entries = prefixes.join(leaders, "member", "left").selectExpr(
+        "member", "nvl(leader, member) AS cluster", "token", "size", "reach"
+    )
     links = _verified(overlapping_pairs(entries, boundary), sets, percent)
 
     names = settle(_component_ids(members, component_roots(followers.union(links))))
@@ -111,7 +113,7 @@ def _describe(texts: DataFrame, width: int, percent: int) -> DataFrame:
         return {
             "member": np.array([shingles.sum() for shingles in sets]),
             "size": [len(shingles) for shingles in sets],
-            "witnesses": list_array([shingles[: shingles.searchsorted(highest)] for shingles in sets]),
+            "witnesses": list_array([shingles[shingles < highest] for shingles in sets]),
         }
 
     return map_texts(texts, describe, "member long, size long, witnesses array<long>")

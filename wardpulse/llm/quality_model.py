@@ -171,7 +171,7 @@ def estimate_prior(everything: np.ndarray, trusted: np.ndarray) -> float:
     and equal to it where no bad text is left. The score with the lowest upper confidence bound is
     used. The result errs low by a standard error, because too high a prior admits bad texts.
     """
-    all_above, trusted_above = (np.cumsum(bins[::-1]) / bins.sum() for bins in (everything, trusted))
+    all_above, trusted_above = (bins[::-1].cumsum() / bins.sum() for bins in (everything, trusted))
     all_above, trusted_above = all_above[trusted_above > 0], trusted_above[trusted_above > 0]
     margin = sum(math.sqrt(math.log(40) / (2 * bins.sum())) for bins in (everything, trusted))
     best = np.argmin((all_above + margin) / trusted_above)
@@ -196,7 +196,7 @@ def _total(rows: DataFrame, work: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 def _score_counts(logits: np.ndarray, trusted: np.ndarray) -> np.ndarray:
     bins = ((logits / (4 + np.abs(logits)) + 1) / 2 * _SCORE_BINS).astype(int)
-    return np.array([np.bincount(some, minlength=_SCORE_BINS + 1) for some in (bins, bins[trusted])])
+    return np.array([np.bincount(own, minlength=_SCORE_BINS + 1) for own in (bins, bins[trusted])])
 
 
 def _loss_sums(features: np.ndarray, weights: np.ndarray, sign: int) -> np.ndarray:

@@ -4,7 +4,7 @@ Two fixed base rules reject texts that are very short or mostly repetition. The
 rates such as symbols per word, and learn their cutoffs from labels by *learn then test*
 (Angelopoulos et al., 2021):
 
-1. A quarter of the labelled texts proposes, for each rule, the cutoff that best tells bad from good.
+1. A quarter of the labelled texts proposes for each rule the cutoff that best tells bad from good.
 2. The rest is the holdout. In each stratum the proposed cutoffs are tested together, from loosened
    to exact, by the exact binomial probability of so few good texts being rejected if the true rate
    were above the limit. The strictest setting that passes is used.
@@ -57,7 +57,7 @@ def judge_quality(
 ) -> DataFrame:
     """Measure every text, calibrate the rules on ``labels`` and apply them.
 
-    Returns the columns of ``measure_texts``, the sorted names of the ``failed_rules``, and ``kept``.
+    Returns the columns of ``measure_texts``, the names of the ``failed_rules``, and ``kept``.
     Each row gives one row, also if it is repeated or has no id. A null or empty text fails the base
     rules. Null is a stratum like any other. A ratio equal to its cutoff passes.
     """
@@ -108,7 +108,7 @@ def calibrate(
     gives the evidence: ``n_good`` holdout texts, ``n_rejected`` of them, and the ``p_value``.
     A stratum with too few labels to prove this has no row, and is left to the base rules.
 
-    ``labels`` has ``doc_id`` and ``quality``. Null labels are ignored; of several, the lowest counts.
+    ``labels`` has ``doc_id`` and ``quality``. Nulls are ignored; of several, the lowest counts.
     """
     if not (0 < false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("false_rejection and confidence must lie between 0 and 1")
@@ -127,7 +127,7 @@ def calibrate(
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add ``failed_rules`` and ``kept`` to measured texts, which need not be the calibrated ones."""
+    """Add ``failed_rules`` and ``kept`` to measured texts, calibrated on or not."""
     cutoffs = broadcast_if_small(cutoffs.select(F.col("stratum").alias("certified"), "cutoffs"))
     failed = F.zip_with(
         F.lit(list(RULES)),
@@ -157,7 +157,7 @@ def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the runs of three by their hash, and count the words in those with an equal neighbour."""
+    """Sort the runs of three by hash, and count the words in those with an equal neighbour."""
 
     def covered(runs: Column) -> Column:
         def repeated(hashes: Column) -> Column:
@@ -212,7 +212,8 @@ def _certify(
 ) -> DataFrame:
     """For each stratum, the least slack on the proposed levels that passes the test."""
     excesses = (F.col("levels")[rule] - level for rule, level in proposed.items())
-    needs = good.groupBy("stratum", F.greatest(F.lit(0), F.lit(0), *excesses).alias("slack")).count()
+    slack = F.greatest(F.lit(0), F.lit(0), *excesses)
+    needs = good.groupBy("stratum", slack.alias("slack")).count()
     strata = max(1, good.select("stratum").distinct().count())
 
     stratum = Window.partitionBy("stratum")

@@ -8,7 +8,8 @@ WITH split AS (
             AS lines
     FROM documents),
 runs AS (
-    SELECT row_no, place, word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along AS run
+    SELECT row_no, place,
+        word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along AS run
     FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
     WINDOW along AS (PARTITION BY row_no ORDER BY place)),
 repeats AS (
@@ -30,11 +31,13 @@ WITH split AS (
     FROM documents),
 places AS (
     SELECT row_no, place - 1 AS place,
-        word || ' ' || lead(word) OVER along AS two, two || ' ' || lead(word, 2) OVER along AS three,
+        word || ' ' || lead(word) OVER along AS two,
+        two || ' ' || lead(word, 2) OVER along AS three,
         CASE WHEN two = 'cc by' THEN 'cc-by' WHEN three = 'general public license' THEN 'gpl'
             WHEN three = 'all rights reserved' THEN 'reserved' END AS label
     FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
     WINDOW along AS (PARTITION BY row_no ORDER BY place) QUALIFY label IS NOT NULL)
 SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
-    max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+    max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM split LEFT JOIN places USING (row_no) GROUP BY row_no, doc_id, n_words"""

@@ -50,12 +50,12 @@ _CANONICAL_JSON = """to_json(named_struct(
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame, depth: int = 3) -> DataFrame:
-    """Each message as ``json``, where it belongs (``conv_id``, ``turn``, ``place``), and its faults.
+    """Each message as ``json``, where it belongs (``conv_id``, ``turn``, ``place``), and faults.
 
     ``messages`` has the columns of ``MESSAGE_SCHEMA``: a call's ``after`` lists the calls that it
-    depends on, and a message with a ``tool_call_id`` is a result. ``tools`` has each tool's ``name``
-    and the JSON schema of its ``parameters``, which is checked ``depth`` levels down. A message is
-    at place 0 of its turn, and its results follow from place 1.
+    depends on, and a message with a ``tool_call_id`` is a result. ``tools`` has each tool's
+    ``name`` and the JSON schema of its ``parameters``, which is checked ``depth`` levels down. A
+    message is at place 0 of its turn, and its results follow from place 1.
 
     Nothing is dropped for a fault; it is named in the ``problems`` of a row of that turn, which may
     be a row without ``json``. A result without a call stays where it was. A reused id belongs to
@@ -150,14 +150,15 @@ def _problems(calls: DataFrame, ledger: DataFrame, tools: DataFrame, depth: int)
         array(if(id IS NULL, 'missing_id', NULL),
               if(place > free, 'dependency_cycle', NULL),
               if(known IS NULL, 'unknown_tool', NULL)),
-        if(parsed IS NULL, array('malformed_arguments'), {violations("parsed", "schema", depth)}))"""
+        if(parsed IS NULL, array('malformed_arguments'),
+           {violations("parsed", "schema", depth)}))"""
     in_calls = (
         calls.join(known, "name", "left")
         .withColumns({"parsed": F.try_parse_json("arguments"), "schema": schema})
         .selectExpr("conv_id", "turn", "place", "id", f"explode({of_call}) AS problem")
     )
 
-    needs = calls.selectExpr("conv_id", "turn", "place", "id", "explode(array_compact(after)) AS need")
+    needs = calls.withColumn("need", F.explode(F.array_compact("after")))
     in_needs = (
         _with_entry(needs, "need", ledger)
         .where("issued IS NULL OR issued.turn > turn")
