@@ -46,7 +46,8 @@ def test_fields_bind_by_position_and_bad_values_are_null(spark, feed, text, expe
 def test_odd_line_is_one_row_for_the_reader_and_the_profile(spark, feed, line, expected):
     text = f"header\r\n{line}\r\n"
     feed.drop_text(text)
-    assert tuples(read_feed(spark, feed.path), "timestamp", "patient_id", "heart_rate") == [expected]
+    lines = read_feed(spark, feed.path)
+    assert tuples(lines, "timestamp", "patient_id", "heart_rate") == [expected]
     archive = table(spark, [(1, at(0), text)], TABLE_SCHEMAS["feed_files"])
     assert tuples(profile_files(archive), "row_count", "first_time_text") == [(1, expected[0])]
 

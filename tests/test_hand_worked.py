@@ -54,7 +54,8 @@ def test_rule_needs_more_than_the_margin_and_an_unbroken_run(result):
         reading(who, at(n), None, temperature=t) for who in means for n, t in enumerate(means[who])
     ]
     rules = [(1, "temperature", "above", 38, 120, 2, True)]
-    assert result("rule_alerts", readings, monitor_rules=rules) == [(1, "above", at(1), at(2), 39, 1)]
+    alerts = result("rule_alerts", readings, monitor_rules=rules)
+    assert alerts == [(1, "above", at(1), at(2), 39, 1)]
 
 
 def test_tied_labels_are_negative_and_an_unlabelled_window_can_precede_an_alert(result):
@@ -101,14 +102,18 @@ def test_rollup_weighs_readings_and_not_windows(result):
 def test_tied_diseases_go_to_the_first_and_blank_is_none(result):
     readings = window("P", 0, 120, predicted_disease="Zoster")
     readings += window("P", 1, 120, predicted_disease=" ASTHMA")
-    readings += window("Q", 0, 70, predicted_disease="asthma") + window("R", 0, 70, predicted_disease=" ")
-    assert result("alerts_by_disease", readings) == [("(none)", 1, 0, 1, 0, 0), ("asthma", 2, 1, 3, 1, 10)]
+    readings += window("Q", 0, 70, predicted_disease="asthma")
+    readings += window("R", 0, 70, predicted_disease=" ")
+    groups = result("alerts_by_disease", readings)
+    assert groups == [("(none)", 1, 0, 1, 0, 0), ("asthma", 2, 1, 3, 1, 10)]
 
 
 def test_equally_good_thresholds_go_to_the_nearest_and_then_the_lower(result):
-    labelled = [("near", 110, "Normal"), ("near", 130, "High"), ("tie", 96, "High"), ("tie", 105, "Normal")]
+    labelled = [("near", 110, "Normal"), ("near", 130, "High")]
+    labelled += [("tie", 96, "High"), ("tie", 105, "Normal")]
     readings = [reading(who, at(0), rate, heart_rate_alert=label) for who, rate, label in labelled]
-    assert result("learned_alert_threshold", readings) == [("near", 2, 110, 0, 1), ("tie", 2, 95, 1, 2)]
+    learned = result("learned_alert_threshold", readings)
+    assert learned == [("near", 2, 110, 0, 1), ("tie", 2, 95, 1, 2)]
 
 
 def test_each_vital_has_its_own_values_and_the_end_is_excluded(result):
@@ -145,7 +150,8 @@ def test_fall_escalates_for_just_under_ten_minutes_after_an_alert(result):
 
 def test_file_profile_goes_by_position_and_whole_numbers(result):
     # The damaged files are made up for the test.
-    texts = [f' \n{FEED_HEADER}\r\n"late",P,101\n,P,120.0\n\nearly,P,100', f"﻿{FEED_HEADER}", ""]
+    texts = [f' \n{FEED_HEADER}\r\n"late",P,101\n,P,120.0\n\nearly,P,100']
+    texts += [f"\ufeff{FEED_HEADER}", ""]
     files = [(number, at(0), text) for number, text in enumerate(texts)]
     assert result("feed_file_profile", feed_files=files * 2) == [
         (0, 3, 1, "late", "early", True),
@@ -163,7 +169,8 @@ def test_daily_share_rounds_half_up_and_midnight_starts_a_day(result):
 
 
 def test_quality_profile_counts_unusable_rows_and_zero(result):
-    readings = [reading(None, None, rate, temperature=t) for rate, t in [(0, NAN), (8, -1e999), (None, None)]]
+    values = [(0, NAN), (8, float("-inf")), (None, None)]
+    readings = [reading(None, None, rate, temperature=degrees) for rate, degrees in values]
     profile = {row[1]: row[2:] for row in result("vitals_quality_profile", readings)}
     assert profile["heart_rate"] == (3, 1, 1, 0, 8, 4, 4)
     assert profile["temperature"] == (3, 3, 0, None, None, None, None)
@@ -218,13 +225,15 @@ def test_spike_is_timed_at_its_first_peak(result):
 
 
 def test_alert_is_recent_from_its_end_until_ten_minutes_later(result):
-    falls = [reading("P", at(2, s), 120 if s < 0 else 70, fall_detection="yes") for s in (-1, 0, 600, 601)]
+    rates = {-1: 120, 0: 70, 600: 70, 601: 70}
+    falls = [reading("P", at(2, second), rates[second], fall_detection="yes") for second in rates]
     found = [row[3:] for row in result("falls_after_alerts", falls + series("P", [120]))]
     assert found == [(None, 0), (at(2), 1), (at(2), 1), (at(2), 0)]
 
 
 def test_middle_reading_is_evidence_for_two_alerts(result):
-    found = [(*row[1:3], row[-1]) for row in result("alert_evidence_readings", series("P", [120] * 3))]
+    evidence = result("alert_evidence_readings", series("P", [120] * 3))
+    found = [(*row[1:3], row[-1]) for row in evidence]
     roles = ["previous", "current"] * 2
     assert found == list(zip([at(1), at(1), at(2), at(2)], [0, 1, 1, 2], roles))
 
@@ -263,7 +272,8 @@ def test_delay_of_a_minute_loses_what_two_would_keep(result):
 
 
 def test_alert_is_raised_at_the_end_of_the_closing_trigger(result):
-    assert result("alert_latency", with_late_readings()) == [(who, at(2), at(2, 90), 90) for who in "AC"]
+    raised = result("alert_latency", with_late_readings())
+    assert raised == [(who, at(2), at(2, 90), 90) for who in "AC"]
 
 
 def test_late_readings_retract_add_and_revise_alerts(result):

@@ -175,7 +175,7 @@ def test_one_failing_stream_stops_the_others(spark, feed, tmp_path):
     sound = feed.stream(spark)
     broken = sound.withColumn("heart_rate", F.raise_error("on purpose").cast("int"))
     streams = {"sound": sound, "broken": broken}
-    queries = [Sink.inside(str(tmp_path), name).start(rows, QUICK) for name, rows in streams.items()]
+    queries = [Sink.inside(str(tmp_path), name).start(streams[name], QUICK) for name in streams]
     with pytest.raises(StreamingQueryException, match="on purpose"):
         run_until_interrupted(queries)
     assert not any(query.isActive for query in queries)
@@ -219,7 +219,8 @@ def test_files_are_read_once_whatever_their_date(spark, monitor, feed, tmp_path)
         feed.drop(series("P", [120], window) + tick(window + 1), days_off)
         monitor().run()
         ingest.run()
-    assert tuples(ingest.accepted().where("patient_id = 'P'"), "file_id") == [(1,), (2,), (3,), (4,)]
+    landed = ingest.accepted().where("patient_id = 'P'")
+    assert tuples(landed, "file_id") == [(1,), (2,), (3,), (4,)]
     alerts = tuples(monitor().alerts(), "window_start", "reading_count")
     assert alerts == [(at(1), 1), (at(2), 1), (at(3), 1)]
 

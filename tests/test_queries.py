@@ -48,7 +48,8 @@ def test_short_wall_clock_expiry_loses_alerts_that_a_long_one_keeps(spark, small
     assert_matches_sql(long, monitoring_sql.FLAGS_WITHOUT_EXPIRY, small_dir)
 
     flags = ("patient_id", "window_start", "this_elevated", "prev_elevated", "sustained_alert")
-    changes = {(a[2:], b[2:]) for a, b in zip(tuples(long, *flags), tuples(short, *flags)) if a != b}
+    pairs = zip(tuples(long, *flags), tuples(short, *flags), strict=True)
+    changes = {(kept[2:], lost[2:]) for kept, lost in pairs if kept != lost}
     assert (True, True, True) in dict(changes)
     assert all(after == (before[0], False, False) for before, after in changes)
 

@@ -42,7 +42,7 @@ def wall_clock(trigger_no: int) -> Moment:
 
 @dataclass(frozen=True)
 class Expiry:
-    """A flag is forgotten once the ``clock``, asked in every trigger, is over ``seconds`` past it."""
+    """A flag is forgotten once it is over ``seconds`` old. Each trigger asks the ``clock``."""
 
     seconds: float = IDLE_SECONDS
     clock: Callable[[int], Moment] = wall_clock

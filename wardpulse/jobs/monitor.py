@@ -156,7 +156,8 @@ class Monitor:
             refuse_foreign_output(self._spark, self._alert_sink.path, "", self.history.checkpoint)
             return self.history.start(pace)
         if self.settings.layout == "staged":
-            sustained, pace = self._followed_windows().where("sustained_alert"), self._follower_pace()
+            sustained = self._followed_windows().where("sustained_alert")
+            pace = self._follower_pace()
         else:
             sustained = sustained_stream(self._closed, condition)
         return self._alert_sink.start(alert_feed(sustained, condition), pace)

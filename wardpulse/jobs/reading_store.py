@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardpulse.functions.clock import parse_other_layouts, received_time, slot_of, utc_date
+from wardpulse.functions.clock import parse_other_layouts, slot_of, utc_date, utc_time
 from wardpulse.operators.cleaning import with_event_time
 from wardpulse.operators.joins import lookup_join
 from wardpulse.operators.sustained import ends_run
@@ -56,7 +56,8 @@ class ReadingStore:
 
     def repair(self) -> None:
         """Release the readings whose only fault is a time in another layout. Their text stays."""
-        retimed = self.quarantine().withColumn("event_time", parse_other_layouts(F.col("time_text")))
+        time = parse_other_layouts(F.col("time_text"))
+        retimed = self.quarantine().withColumn("event_time", time)
         self._table.add(_sorted_out(retimed), replacing=lambda old: old["tier"] == "quarantine")
 
     def thin(self, full_days: int = FULL_DAYS) -> None:
@@ -64,8 +65,7 @@ class ReadingStore:
         if full_days < 1:
             raise ValueError("full_days must be positive")
         rows, condition = self._table.read(), self._condition
-        today = rows.agg(F.max("received_at").alias("received_at")).select(utc_date(received_time()))
-        today = today.first()[0]
+        (today,) = rows.agg(utc_date(utc_time(F.max("received_at")))).first()
         recent = (p["reading_date"] for p in self._table.partitions() if p["tier"] == "recent")
         due = {day for day in recent if today - date.fromisoformat(day) >= timedelta(full_days)}
         if not due:

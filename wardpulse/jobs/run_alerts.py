@@ -32,8 +32,8 @@ from wardpulse.streaming.windows import closed_windows
 class RunAlerts:
     """A table of the closed windows that end a run of ``run_windows`` breaches with equal keys.
 
-    ``windows`` is a stream with the keys, ``slot``, ``window_seconds`` and ``run_windows``. ``judge``
-    keeps the breaches among a trigger's windows, and may fill their other columns.
+    ``windows`` is a stream with the keys, ``slot``, ``window_seconds`` and ``run_windows``.
+    ``judge`` keeps the breaches among a trigger's windows, and may fill their other columns.
     """
 
     def __init__(
@@ -123,7 +123,8 @@ def limit_alerts(
     def judge(windows: DataFrame) -> DataFrame:
         present = broadcast_if_small(windows.select("patient_id"))
         limits = current_limits().join(present, "patient_id", "semi")
-        return apply_limits(windows.drop("hr_limit", "limit_id"), limits, condition).where("elevated")
+        judged = apply_limits(windows.drop("hr_limit", "limit_id"), limits, condition)
+        return judged.where("elevated")
 
     measures = (condition.column("avg"), "reading_count")
     windows = closed_windows(readings, condition).select(

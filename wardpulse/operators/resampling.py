@@ -47,8 +47,8 @@ def resample(
         between = before + (after - before) * ((F.col("grid") - start) / (end - start))
         return F.when(start == F.col("grid"), before).when(end - start <= reach, between)
 
-    first = second + F.pmod(-second, F.lit(step_seconds))
-    grid = F.when(first < F.col("until"), F.sequence(first, F.col("until") - 1, F.lit(step_seconds)))
+    first, last = second + F.pmod(-second, F.lit(step_seconds)), F.col("until") - 1
+    grid = F.when(first <= last, F.sequence(first, last, F.lit(step_seconds)))
     return (
         timeline.rejoin(timeline.split(points).withColumns(nearest))
         .withColumn("grid", F.explode(grid))

@@ -209,5 +209,5 @@ spread AS (
         if(s = t, v, v + (next_v - v) * (s - t) / (next_t - t)) AS value
     FROM (SELECT *, unnest(range(t, if(next_t - t <= 120, next_t, t + 1))) AS s FROM points)
     WHERE s % 10 = 0)
-PIVOT spread
-ON metric IN ('heart_rate', 'spo2', 'systolic_bp', 'diastolic_bp', 'temperature') USING max(value)"""
+PIVOT spread ON metric IN ('heart_rate', 'spo2', 'systolic_bp', 'diastolic_bp', 'temperature')
+USING max(value)"""

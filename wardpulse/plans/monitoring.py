@@ -70,8 +70,8 @@ def monitor_wall_clock_expiry(
     """The flagged windows of the live monitor that forgets a flag after 10 real minutes of silence.
 
     In live use it takes five files every 30 seconds. At that pace an archive would take as long as
-    it took to record, so by default the same job runs faster; see ``FeedReplay``. Which flags expire
-    depends on how long the replay takes.
+    it took to record, so by default the same job runs faster; see ``FeedReplay``. Which flags
+    expire depends on how long the replay takes.
     """
     settings = trigger_seconds, files_per_trigger, forget_after_seconds
     return _live_flags(spark, data_dir, *settings, by_wall_clock=True).drop("prev_window_start")
@@ -310,7 +310,8 @@ def _live_flags(
 
 def _flag_view(flagged: DataFrame, *more: str) -> DataFrame:
     mean = F.bround("avg_heart_rate", 2).alias("avg_heart_rate")
-    return flagged.select(*WINDOW_KEY, mean, "reading_count", "max_heart_rate", *FLAG_COLUMNS, *more)
+    measures = mean, "reading_count", "max_heart_rate"
+    return flagged.select(*WINDOW_KEY, *measures, *FLAG_COLUMNS, *more)
 
 
 def _live_limit_alerts(

@@ -122,7 +122,7 @@ def find_stuck_sensors(
 
 
 def repair_effects(readings: DataFrame, condition: Condition = HIGH_HEART_RATE) -> DataFrame:
-    """The windows that gained readings with a repaired time, or whose alert changed through them."""
+    """The windows that gained readings with a repaired time, or whose alert changed by them."""
     is_repaired = parse_time(F.col("time_text")).isNull()
     return (
         alerts_with_and_without(readings, is_repaired, condition, all_doubtful=True)

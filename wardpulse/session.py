@@ -25,7 +25,8 @@ _SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 # processes. This gives up its checksums, and its guard against two runs on one checkpoint.
 QUICK_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }

@@ -26,8 +26,8 @@ _DIALECT = {
 }
 _FOLDER_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
 
-# Spark's parser fails on a line with more fields than this, such as a backlog that has lost its line
-# ends. It gets only the beginning of such a line: the ten fields, and one to show that more follow.
+# Spark's parser fails on a line with more fields than this, such as a backlog that has lost its
+# line ends. It gets only the start of such a line: ten fields, and one to show that more follow.
 _MOST_PARSED_FIELDS = 20_480
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,]*+'
 _FIRST_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(FEED_FIELDS)}}}"
@@ -128,7 +128,7 @@ def _lines(files: DataFrame) -> DataFrame:
             utc_wall_clock("_metadata.file_modification_time").alias("received_at"),
             "value",
         )
-        .select("file_id", "received_at", F.posexplode(filled_lines("value")).alias("place", "line"))
+        .select("*", F.posexplode(filled_lines("value")).alias("place", "line"))
         .where("place > 0")
         # The output of a generator is computed once, however many filters use it.
         .select("*", F.inline(F.array(parse_feed_line(F.col("line")))))

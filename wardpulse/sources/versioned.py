@@ -62,7 +62,9 @@ class VersionedTable:
     def has(self, change: int | str) -> bool:
         """Whether a change is in the table: a trigger, by its rising number, or else a name."""
         latest = self._latest()
-        return change <= latest.last_trigger if isinstance(change, int) else change in latest.changes
+        if isinstance(change, int):
+            return change <= latest.last_trigger
+        return change in latest.changes
 
     def add(
         self,
@@ -144,10 +146,11 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         name = f"write_id=w{uuid.uuid4().hex[:16]}"
-        # Without this every task would write a file for every partition. Large ones are split again.
+        # Otherwise every task would write a file for every partition. Large ones are split again.
         balanced = rows.hint("rebalance", *self.partition_by)
         write_partitioned(balanced, f"{self._data}/{name}", *self.partition_by)
-        return {leaf: folders.size(self.spark, f"{self._data}/{leaf}") for leaf in self._leaves([name])}
+        leaves = self._leaves([name])
+        return {leaf: folders.size(self.spark, f"{self._data}/{leaf}") for leaf in leaves}
 
     def _leaves(self, names: list[str]) -> list[str]:
         for _ in self.partition_by:
