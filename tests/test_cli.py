@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import at, series, stored, tick
+from tests.builders import at, reading, series, stored, tick
 from wardpulse import cli
 from wardpulse.sources.versioned import MANIFESTS, VersionedTable
 
@@ -68,6 +68,29 @@ def test_command(spark, run, rows_in, feed, tmp_path, awkward_dir, line, expecte
     assert {folder: rows_in(folder) for folder in expected} == expected
 
 
+def test_store_is_repaired_thinned_compacted_and_exported(spark, run, rows_in, tmp_path, capsys):
+    readings = [reading("P", "28/02/2025 23:56", 80), *series("P", [70]), *tick(9_000)]
+    stored(spark, readings).write.parquet(f"{tmp_path}/stored")
+    run("store-readings 2025-03-01 @stored @store")
+    run("repair-readings @store")
+    run("thin-readings @store")
+    run("compact-table @store")
+    run("export-table @store @plain")
+    assert rows_in("plain") == 2
+    assert len(capsys.readouterr().out.split()) == 3
+
+
+def test_table_with_versions_is_exported_only_by_its_kind(spark, run, rows_in, tmp_path, capsys):
+    stored(spark, series("P", [70])).write.parquet(f"{tmp_path}/stored")
+    for day in ("2025-03-01", "2025-03-02"):
+        run(f"merge-windows {day} @stored @merged")
+    with pytest.raises(SystemExit, match="1"):
+        run("export-table @merged @plain")
+    assert "its kind must be named" in capsys.readouterr().err
+    run("export-table @merged @plain --kind merge-windows")
+    assert rows_in("plain") == 1
+
+
 def test_landing_area_serves_as_stored_readings(run, rows_in, feed):
     feed.drop(series("P", [120] * 3, -3) + tick(0) + series("fast clock", [120] * 2, 9))
     run("ingest @feed @landing @state --once")

@@ -11,14 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from wardpulse.cli.options import add_command, add_number, condition_of, condition_options
 from wardpulse.jobs import backfill, merge
 from wardpulse.jobs import prepare as sheet_jobs
+from wardpulse.jobs.reading_store import FULL_DAYS, ReadingStore
+from wardpulse.jobs.status_board import status_table
 from wardpulse.operators.preparation import SLICE_ROWS, Rota, preparation_summary
 from wardpulse.plans.catalog import all_queries
 from wardpulse.sources.publish import publish_table
 from wardpulse.sources.schemas import TABLE_SCHEMAS
+from wardpulse.sources.versioned import VersionedTable
 
 _SHEET = "Parquet table or CSV export of the spreadsheet"
 _READINGS = "Parquet table of stored readings"
 _TABLE = "folder of the table to write"
+_STORE = "folder of the reading store"
+_KEPT = "folder of a table that a job keeps"
+
+# The commands that keep tables whose rows have versions.
+_KINDS = ("merge-readings", "merge-windows", "status-board")
 
 
 def add_commands(commands: Action) -> None:
@@ -36,6 +44,13 @@ def add_commands(commands: Action) -> None:
     add_command(commands, merge_readings, _delivery_option, **paths)
     add_command(commands, merge_windows, _delivery_option, condition_options, **paths)
 
+    add_command(commands, store_readings, _delivery_option, readings=_READINGS, store=_STORE)
+    add_command(commands, repair_readings, store=_STORE)
+    parser = add_command(commands, thin_readings, condition_options, store=_STORE)
+    add_number(parser, "--full-days", FULL_DAYS, "latest days that are kept in full")
+    add_command(commands, export_table, _kind_option, table=_KEPT, output="folder to write to")
+    add_command(commands, compact_table, _kind_option, table=_KEPT)
+
     parser = add_command(commands, query, _query_option, data_dir="folder of the Parquet tables")
     parser.add_argument("--output", help="write the result as Parquet instead of showing it")
 
@@ -81,6 +96,34 @@ def merge_windows(spark: SparkSession, args: Namespace) -> None:
     merge.merge_windows(_stored(spark, args), args.day, args.table, condition_of(args))
 
 
+def store_readings(spark: SparkSession, args: Namespace) -> None:
+    """Add one delivery to the reading store, with unusable rows in its quarantine."""
+    ReadingStore(spark, args.store).add(_stored(spark, args), str(args.day))
+
+
+def repair_readings(spark: SparkSession, args: Namespace) -> None:
+    """Release the quarantined readings whose time is only written another way."""
+    ReadingStore(spark, args.store).repair()
+
+
+def thin_readings(spark: SparkSession, args: Namespace) -> None:
+    """Replace old readings by window summaries, but keep the evidence for every alert."""
+    ReadingStore(spark, args.store, condition_of(args)).thin(args.full_days)
+
+
+def export_table(spark: SparkSession, args: Namespace) -> None:
+    """Write a table as it stands to a plain Parquet folder, for other tools."""
+    table = _kept_table(spark, args)
+    publish_table(table.read(), args.output, *table.partition_by)
+
+
+def compact_table(spark: SparkSession, args: Namespace) -> None:
+    """Join a table's small folders, and list the folders that it no longer needs."""
+    table = _kept_table(spark, args)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made report, model or replay over a data folder."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -100,6 +143,11 @@ def _delivery_option(parser: ArgumentParser) -> None:
     parser.add_argument("day", type=date.fromisoformat, help="date of the delivery")
 
 
+def _kind_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--kind", choices=_KINDS, help="the command that keeps it, if one of these")
+    condition_options(parser)
+
+
 def _query_option(parser: ArgumentParser) -> None:
     purposes = {name: inspect.getdoc(run).splitlines()[0] for name, run in all_queries().items()}
     parser.add_argument("name", choices=purposes, metavar="NAME", help="one of those below")
@@ -113,3 +161,13 @@ def _rota(args: Namespace) -> Rota:
 
 def _stored(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS["vital_readings"]).parquet(args.readings)
+
+
+def _kept_table(spark: SparkSession, args: Namespace) -> VersionedTable:
+    if args.kind == "merge-readings":
+        return merge.merged_readings(spark, args.table)
+    if args.kind == "merge-windows":
+        return merge.merged_windows(spark, args.table)
+    if args.kind == "status-board":
+        return status_table(spark, args.table, condition_of(args))
+    return VersionedTable.stored_at(spark, args.table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,25 +51,27 @@ class StatusBoard:
             F.when(F.col("sustained_alert"), F.col("window_end")).alias("last_alert_end"),
             F.when(opens_run, F.col("window_start")).alias("last_run_start"),
         )
-        self.stored(flagged.sparkSession).add(statuses, trigger_no)
+        status_table(flagged.sparkSession, self.table, self.condition).add(statuses, trigger_no)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The board as it stands."""
-        return self.stored(spark).read().drop("last_run_start")
-
-    def stored(self, spark: SparkSession) -> VersionedTable:
-        """The table behind the board."""
-        return VersionedTable(spark, self.table, _SCHEMA, combine=self._combine)
-
-    def _combine(self, statuses: DataFrame) -> DataFrame:
-        patients = statuses.groupBy("patient_id").agg(
-            F.max("last_window_end").alias("last_window_end"),
-            F.max_by("last_avg_heart_rate", "last_window_end").alias("last_avg_heart_rate"),
-            F.sum("alert_count").alias("alert_count"),
-            F.max("last_alert_end").alias("last_alert_end"),
-            F.max("last_run_start").alias("last_run_start"),
-        )
-        is_running = self.condition.exceeded_by("last_avg_heart_rate")
-        run_seconds = F.unix_seconds("last_window_end") - F.unix_seconds("last_run_start")
-        run_windows = F.floor(run_seconds / self.condition.window_seconds)
-        return patients.withColumn("run_windows", F.when(is_running, run_windows).otherwise(0))
+        return status_table(spark, self.table, self.condition).read().drop("last_run_start")
+
+
+def status_table(spark: SparkSession, path: str, condition: Condition) -> VersionedTable:
+    """The table behind a board."""
+    return VersionedTable(spark, path, _SCHEMA, combine=partial(_combine, condition))
+
+
+def _combine(condition: Condition, statuses: DataFrame) -> DataFrame:
+    patients = statuses.groupBy("patient_id").agg(
+        F.max("last_window_end").alias("last_window_end"),
+        F.max_by("last_avg_heart_rate", "last_window_end").alias("last_avg_heart_rate"),
+        F.sum("alert_count").alias("alert_count"),
+        F.max("last_alert_end").alias("last_alert_end"),
+        F.max("last_run_start").alias("last_run_start"),
+    )
+    is_running = condition.exceeded_by("last_avg_heart_rate")
+    run_seconds = F.unix_seconds("last_window_end") - F.unix_seconds("last_run_start")
+    run_windows = F.floor(run_seconds / condition.window_seconds)
+    return patients.withColumn("run_windows", F.when(is_running, run_windows).otherwise(0))

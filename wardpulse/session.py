@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # streams, so that triggers do not compile it again.
 _AT_START = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

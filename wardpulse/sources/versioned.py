@@ -14,11 +14,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from wardpulse.sources import folders
 from wardpulse.sources.publish import no_rows, write_partitioned
@@ -38,6 +37,9 @@ class _Manifest:
     last_trigger: int = -1
     changes: list[str] = field(default_factory=list)
     folder_bytes: dict[str, int] = field(default_factory=dict)
+    schema: str = ""
+    partition_by: Sequence[str] = ()
+    is_combined: bool = False
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,20 @@ class VersionedTable:
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: str
     partition_by: tuple[str, ...] = ()
     combine: Transform | None = None
 
+    @classmethod
+    def stored_at(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """A table that needs no ``combine``, with the schema that it was written with."""
+        latest = cls(spark, path, "")._latest()
+        if not latest.number:
+            raise FileNotFoundError(f"No table at {path}")
+        if latest.is_combined:
+            raise ValueError(f"The table {path} holds versions of rows, so its kind must be named.")
+        return cls(spark, path, latest.schema, tuple(latest.partition_by))
+
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table as it stands. ``narrow`` may leave out whole keys before they are combined."""
         return self._read(self._latest().folder_bytes, narrow)
@@ -129,7 +141,14 @@ class VersionedTable:
         return _Manifest(**json.loads(folders.read_text(self.spark, self._manifest_path(number))))
 
     def _commit(self, latest: _Manifest, folder_bytes: dict[str, int]) -> None:
-        manifest = replace(latest, number=latest.number + 1, folder_bytes=folder_bytes)
+        manifest = replace(
+            latest,
+            number=latest.number + 1,
+            folder_bytes=folder_bytes,
+            schema=" ".join(self.schema.split()),
+            partition_by=self.partition_by,
+            is_combined=self.combine is not None,
+        )
         with folders.appearing(self.spark, self._manifest_path(manifest.number)) as draft:
             folders.write_text(self.spark, draft, json.dumps(asdict(manifest), indent=1))
 
