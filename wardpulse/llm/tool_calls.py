@@ -58,10 +58,10 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, depth: int = 3) -> Da
     message is at place 0 of its turn, and its results follow from place 1.
 
     Nothing is dropped for a fault; it is named in the ``problems`` of a row of that turn, which may
-    be a row without ``json``. A result without a call stays where it was. A reused id belongs to
-    its first call. Calls in a cycle come last. Arguments that are not JSON are kept as a string.
-    Rows that are equal in all columns count once, a null text is empty, other nulls are left out of
-    the JSON, and null is a conversation like any other.
+    be a row without ``json``. A result stays where it was if it has no call, or is one of several.
+    A reused id belongs to its first call. Calls in a cycle come last. Arguments that are not JSON
+    are kept as a string. Rows that are equal in all columns count once, a null text is empty, other
+    nulls are left out of the JSON, and null is a conversation like any other.
     """
     ordered = materialise(
         messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
@@ -82,8 +82,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, depth: int = 3) -> Da
     results = _with_entry(rendered.where("tool_call_id IS NOT NULL"), "tool_call_id", ledger)
     results = results.selectExpr(
         "conv_id",
-        "if(n_calls > 0, issued.turn, turn)",
-        "nvl(issued.place, 0)",
+        "if(n_calls > 0 AND n_results = 1, issued.turn, turn)",
+        "if(n_calls > 0 AND n_results = 1, issued.place, 0)",
         "json",
         "if(turn < issued.turn, array(tool_call_id || ': result_before_call'), array())",
     )
