@@ -10,7 +10,7 @@ from wardpulse.jobs import backfill, merge
 from wardpulse.jobs.ingest import Ingest
 from wardpulse.jobs.monitor import Monitor, MonitorSettings
 from wardpulse.operators.preparation import Rota
-from wardpulse.session import own_session
+from wardpulse.session import open_session, own_session
 from wardpulse.settings import CATCH_UP, Condition, Pace
 from wardpulse.sources.scratch import materialise, shared_folder, work_folder
 
@@ -30,6 +30,11 @@ def test_preferences_yield_to_the_session_and_leave_no_trace(spark):
     assert (spark.conf.get(chosen), spark.conf.get(open_choice, None)) == ("8", None)
 
 
+def test_job_gets_a_session_also_after_the_application_was_joined(spark):
+    joined = open_session(settings={"spark.executor.memory": "1234m"})
+    assert own_session(joined).range(3).count() == 3
+
+
 def test_no_job_changes_a_setting_that_another_query_can_see(spark, feed, tmp_path, monkeypatch):
     before, seen = spark.conf.getAll, []
 

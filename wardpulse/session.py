@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that can only be made at the start. The cache holds the compiled code of all of a job's
@@ -67,7 +69,9 @@ def own_session(
     own = spark.newSession()
     wanted = {**_SHARED_CODE, **(preferred or {}), **spark.conf.getAll, **(required or {})}
     for key, value in wanted.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+        # A session that was joined can list settings of the application, which no session can make.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
     return own
 
 
