@@ -36,6 +36,8 @@ _FOLDS = 5
 _STEM_BYTES = (4, 5, 6, 7)
 # A feature must be this many times as common within a category as outside it.
 _LEAST_LIFT = 4
+# At 2 no feature would pass by chance. This admits rarer words, and a few harmless strays.
+_EVIDENCE = 1.2
 
 
 @dataclass(frozen=True)
@@ -174,7 +176,7 @@ def _telling_features(sample: DataFrame, labels: Mapping[str, Sequence], most: i
         sample.select(*labels, F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(F.greatest(F.lit(0), F.lit(0), *tests).alias("evidence"))
-        .where(F.col("evidence") > 2 * math.log(tested))
+        .where(F.col("evidence") > _EVIDENCE * math.log(tested))
         .orderBy(F.desc("evidence"), "feature")
         .limit(most)
     )
