@@ -50,7 +50,7 @@ turns AS (
         max(latest) OVER (ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
             - INTERVAL 1 MINUTE AS closed_before
     FROM (
-        SELECT turn, max(dropped_at) AS clock, max(event_time) AS latest
+        SELECT turn, max(listed.dropped_at) AS clock, max(event_time) AS latest
         FROM listed LEFT JOIN readings USING (file_id) GROUP BY turn
         UNION ALL SELECT 12, NULL, NULL)),
 timely AS (
