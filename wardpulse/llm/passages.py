@@ -119,6 +119,8 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
         parts = slices([pa.record_batch({"text": texts.fill_null(""), "passages": passages})])
         return pa.concat_arrays([_cut(part["text"], part["passages"]) for part in parts])
 
+    # Otherwise a filter on the result would get its own copy of the function, and its own workers.
+    cut = cut.asNondeterministic()
     found = F.col("verdicts.passages")
     joined = join_verdicts(docs, repeated_passages(docs, rule), "left").select(
         F.struct("docs.*").alias("doc"),
