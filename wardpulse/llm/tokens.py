@@ -8,17 +8,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from wardpulse.llm.corpus import Columns, identified_texts, map_batches, slices
-from wardpulse.llm.words import as_binary, offsets_of, ranges
+from wardpulse.llm.words import Words, as_binary, offsets_of, ranges, split_words
 
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 2 * 1024 * 1024
-_REMEMBERED_WORDS = 700_000
+_REMEMBERED_IDS = 8_000_000
 _WORDS_PER_CALL = 256
 
 
@@ -40,10 +39,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int, end_id: int
     """
     if longest < 1:
         raise ValueError("longest must be positive")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    definition = Path(tokenizer_path).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = _Encoder(definition.value)
+        # A worker keeps its copy of a broadcast from task to task, and with it the known words.
+        encoder = shared.value.pop("encoder", None) or _Encoder(shared.value["definition"])
         for part in slices(batches, size=_SLICE_BYTES):
             ids, offsets = encoder.encode(part["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -58,13 +59,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int, end_id: int
                 "length": length,
                 "ids": as_binary(ids, offsets_of(length)),
             }
+        shared.value["encoder"] = encoder
 
     texts = identified_texts(docs).drop("text_hash")
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once."""
+    """Encodes texts. If the tokenizer drops white space, it gets each distinct word only once.
+
+    Known words are kept as sorted 64-bit hashes, with where the ids of each lie: 30 bytes a word.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -80,32 +85,43 @@ class _Encoder:
             encoded = [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        slots = self._slots_of(words.dictionary.to_numpy(zero_copy_only=False))
-        starts, uses = self._offsets[slots], words.indices.to_numpy()
-        lengths = (self._offsets[slots + 1] - starts)[uses]
-        ids = self._known_ids[ranges(starts[uses], lengths)]
-        return ids, offsets_of(lengths)[split.offsets.to_numpy()]
+        words = split_words(texts)
+        distinct, uses = np.unique(words.hashes(), return_inverse=True)
+        examples = np.empty(len(distinct), np.int64)
+        examples[uses] = np.arange(len(uses))
+        self._learn(distinct, words, examples)
+
+        slots = np.searchsorted(self._hashes, distinct)
+        lengths = self._lengths[slots][uses]
+        ids = self._known_ids[ranges(self._starts[slots][uses], lengths)]
+        return ids, offsets_of(lengths)[words.bounds]
 
-    def _slots_of(self, words: np.ndarray) -> np.ndarray:
-        if len(self._slots) > _REMEMBERED_WORDS:
+    def _learn(self, hashes: np.ndarray, words: Words, examples: np.ndarray) -> None:
+        """Encode and remember the words that are new, given sorted hashes and a word with each."""
+        if len(self._known_ids) > _REMEMBERED_IDS:
             self._forget()
-        known, place = len(self._slots), self._slots.setdefault
-        slots = np.array([place(word, len(self._slots)) for word in words], np.int64)
-        new = words[slots >= known].tolist()
-        ids, lengths = [self._known_ids], [np.diff(self._offsets)]
+        slots = np.searchsorted(self._hashes, hashes)
+        is_new = slots == np.searchsorted(self._hashes, hashes, side="right")
+        spans = zip(words.starts[examples[is_new]].tolist(), words.ends[examples[is_new]].tolist())
+        new = [words.data[start:end].decode() for start, end in spans]
+
+        ids, lengths = [self._known_ids], np.empty(len(new), np.int32)
         for first in range(0, len(new), _WORDS_PER_CALL):
             some = new[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._known_ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
-        return slots
+            owners = np.array(encoding.word_ids, np.int64)
+            lengths[first : first + len(some)] = np.bincount(owners, minlength=len(some))
+
+        starts = len(self._known_ids) + offsets_of(lengths)[:-1]
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[is_new])
+        self._starts = np.insert(self._starts, slots[is_new], starts)
+        self._lengths = np.insert(self._lengths, slots[is_new], lengths)
+        self._known_ids = np.concatenate(ids)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._known_ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        self._hashes, self._known_ids = np.empty(0, np.uint64), np.empty(0, ID_TYPE)
+        self._starts = self._lengths = np.empty(0, np.int32)
