@@ -25,6 +25,9 @@ from wardpulse.llm.shuffles import join_counted, settle
 # Sets of this many tokens are heavy at any cost, which bounds the histogram and a set's subsets.
 ALWAYS_HEAVY = 1024
 
+# A listed subset is a row that is stored and shuffled twice; a step of a scan is one comparison.
+_STEPS_PER_SUBSET = 16
+
 # A longer inverted list is scanned in parts of this size, by different tasks.
 _LIST_PART = 256
 
@@ -39,13 +42,14 @@ def overlapping_pairs(entries: DataFrame, boundary: int | None = None) -> DataFr
     contested = settle(_contested(entries).withColumn("n_tokens", n_tokens))
     if boundary is None:
         costs = contested.groupBy(F.least("n_tokens", F.lit(ALWAYS_HEAVY))).agg(
-            F.expr("sum((n_tokens - 1) / 2)"), F.expr("sum(if(scans, n_listed, n_scanning) / 2)")
+            F.expr(f"sum({_STEPS_PER_SUBSET} * (n_tokens - 1) / 2)"),
+            F.expr("sum(if(scans, n_listed, n_scanning) / 2)"),
         )
         boundary = cheapest_boundary(costs.collect())
 
     flagged = contested.withColumn("heavy", F.col("n_tokens") >= boundary)
     scanned = _meetings(flagged).where("heavy").groupBy("a", "b").count().where("count >= 2")
-    listed = _meetings(_contested(_subsets(flagged.where("NOT heavy"))))
+    listed = _meetings(_contested(settle(_subsets(flagged.where("NOT heavy")))))
     return scanned.select("a", "b").union(listed.select("a", "b").distinct())
 
 
