@@ -1,10 +1,10 @@
 """Byte-level BPE as a tree reduction, with the results of the ``tiktoken`` library.
 
 Encodings form a monoid: the encoding of a string is the join of the encodings of its halves. A
-join encodes a window around the seam again, and widens it until its outermost tokens come out
-unchanged. That is enough, because a token sequence is the encoding of its bytes exactly if each two
-neighbours are the encoding of theirs (Berglund and van der Merwe, 2023): neighbours inside the
-window have just been encoded together, and all others were neighbours in one of the halves.
+join encodes a window around the seam again, and widens it until the tokens just outside provably
+stay as they are. A token sequence is the encoding of its bytes exactly if each two neighbours are
+the encoding of theirs (Berglund and van der Merwe, 2023). Neighbours inside the window have just
+been encoded together and those outside come from a half, so only the pair at each edge is tested.
 
 Halves and seams recur far more often than words do, so a task remembers them, and encodes most new
 words by looking up their parts. No row is shuffled.
@@ -46,7 +46,7 @@ _BEYOND_LATIN = re.compile("[^\\x00-\u0557]")
 
 _LEAF_BYTES = 4
 _LEAF_IDS = 16_384
-_REMEMBERED = 250_000
+_REMEMBERED = 600_000
 
 Ids = tuple[int, ...]
 
@@ -140,8 +140,8 @@ class TreeEncoder:
         back = ahead = 1
         while True:
             window = self._seams[left[-back:] + right[:ahead]]
-            left_holds = back >= len(left) or window[0] == left[-back]
-            right_holds = ahead >= len(right) or window[-1] == right[ahead - 1]
+            left_holds = back >= len(left) or self._stay_apart(left[-back - 1], window[0])
+            right_holds = ahead >= len(right) or self._stay_apart(window[-1], right[ahead])
             if left_holds and right_holds:
                 return left[:-back] + window + right[ahead:]
             if not left_holds:
@@ -154,6 +154,9 @@ class TreeEncoder:
         for memory in (self._matches, self._halves, self._seams):
             memory.clear()
 
+    def _stay_apart(self, *neighbours: int) -> bool:
+        return self._seams[neighbours] == neighbours
+
     def _split(self, text: str) -> list[str]:
         if not _BEYOND_LATIN.search(text) or not _NEWLY_ASSIGNED.search(text):
             return self._pattern.findall(text)
