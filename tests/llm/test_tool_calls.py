@@ -137,5 +137,21 @@ def test_long_conversation_comes_in_parts_with_every_call_after_those_it_needs(s
     assert all(asked.index(need) < asked.index(id) for id in needs for need in needs[id])
 
 
+def test_many_chats_under_one_id_come_in_bounded_sections_and_in_order_of_turn(spark):
+    widths = [3, 8, 400, 1, 1, 15]
+    said = [(turn, f"{turn}-{n}") for turn, width in enumerate(widths) for n in range(width)]
+    rows = [(None, turn, "user", text, None, None) for turn, text in said]
+    rows += [(1, turn, "user", "again", None, None) for turn in (0, 1)] * 50
+
+    found = formatted(spark, rows, rows_per_section=10).collect()
+    assert [(row.section, row.n_messages) for row in found if row.conv_id == 1] == [(0, 2)]
+    sections = sorted((row.section, row.transcript) for row in found if row.conv_id is None)
+    texts = [[one["content"] for one in json.loads(text)["messages"]] for _, text in sections]
+    assert max(map(len, texts)) < 30
+    in_order = [text for section in texts for text in section]
+    assert sorted(in_order) == sorted(text for _, text in said)
+    assert [int(text[0]) for text in in_order] == [turn for turn, _ in said]
+
+
 def test_no_messages_give_no_transcripts(spark):
     assert formatted(spark, []).collect() == []

@@ -6,13 +6,13 @@ their results, are put in an order in which each follows those that it depends o
 checked against the tool's schema, and everything is written as canonical JSON: keys sorted, no
 white space, numbers in their shortest form.
 
-Joins are by conversation and call, and transcripts are cut into parts, so a conversation of any
-length is spread over many tasks.
+Joins are by conversation and call, and transcripts are cut into parts and sections of bounded size,
+so a conversation of any length, or a turn of any width, is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardpulse.llm.json_schema import schema_type, violations
@@ -26,6 +26,7 @@ MESSAGE_SCHEMA = (
 )
 
 TURNS_PER_PART = 1024
+ROWS_PER_SECTION = 4096
 
 # Kahn's algorithm within one message: each pass takes, in their given order, the calls that wait
 # for none of those still open. What is left at the end lies on or behind a cycle.
@@ -93,26 +94,64 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, depth: int = 3) -> Da
     return spoken.union(results).union(faults)
 
 
-def transcripts(linked: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """One row per ``part`` of a conversation: ``n_messages``, ``problems`` and the ``transcript``.
+def transcripts(
+    linked: DataFrame,
+    turns_per_part: int = TURNS_PER_PART,
+    rows_per_section: int = ROWS_PER_SECTION,
+) -> DataFrame:
+    """Per ``part`` and ``section`` of a conversation: ``n_messages``, ``problems``, ``transcript``.
 
     The transcript is a JSON object whose ``messages`` are in order; those that tie in turn and
-    place are ordered by their JSON. A message without a turn belongs nowhere, and gets a row of its
-    own with a null part.
+    place are ordered by their JSON. A part has just section 0, unless it has more than
+    ``rows_per_section`` distinct rows, as when many chats are logged under one id. It is then cut
+    between turns, into sections with rising numbers; only a turn with twice that many rows is
+    itself divided. A message without a turn belongs nowhere, and gets a row of its own with a null
+    part.
     """
+    if turns_per_part < 1 or rows_per_section < 1:
+        raise ValueError("turns_per_part and rows_per_section must be positive")
+    rows = linked.select("conv_id", "turn", "place", "json", "problems").withColumns(
+        {"part": F.floor(F.col("turn") / turns_per_part), "row": F.xxhash64("json", "problems")}
+    )
+    cuts = broadcast_if_small(materialise(_section_cuts(rows, rows_per_section)))
     in_order = "sort_array(collect_list(struct(turn, place, json))).json"
     return (
-        linked.groupBy(
+        rows.join(cuts, F.expr("conv_id <=> cut_conv_id AND turn = cut_turn"), "left")
+        .groupBy(
             "conv_id",
-            F.floor(F.col("turn") / turns_per_part).alias("part"),
-            F.expr("if(turn IS NULL, xxhash64(json, problems), NULL)").alias("stray"),
+            "part",
+            F.expr("nvl(first_section + pmod(row, n_sections), 0)").alias("section"),
+            F.expr("if(turn IS NULL, row, NULL)").alias("stray"),
         )
         .agg(
             F.count("json").alias("n_messages"),
             F.sort_array(F.flatten(F.collect_set("problems"))).alias("problems"),
             F.expr(f"""'{{"messages":[' || array_join({in_order}, ',') || ']}}' AS transcript"""),
         )
-        .drop("stray")
+        .select("conv_id", "part", "n_messages", "problems", "transcript", "section")
+    )
+
+
+def _section_cuts(rows: DataFrame, most: int) -> DataFrame:
+    """For each turn of a part with over ``most`` rows: its ``first_section`` and ``n_sections``."""
+    crowded = materialise(
+        rows.groupBy(F.col("conv_id").alias("crowded_id"), F.col("part").alias("crowded_part"))
+        .count()
+        .where(F.col("count") > most)
+    )
+    is_crowded = F.expr("conv_id <=> crowded_id AND part = crowded_part")
+    so_far = F.sum("count").over(Window.partitionBy("conv_id", "part").orderBy("turn"))
+    return (
+        rows.join(broadcast_if_small(crowded), is_crowded, "semi")
+        .groupBy("conv_id", "part", "turn")
+        .agg(F.count_distinct("row").alias("count"))
+        .withColumn("before", so_far - F.col("count"))
+        .selectExpr(
+            "conv_id AS cut_conv_id",
+            "turn AS cut_turn",
+            f"before div {most} AS first_section",
+            f"greatest(count div {most}, 1) AS n_sections",
+        )
     )
 
 
