@@ -47,6 +47,7 @@ def formatted(spark, rows, **settings):
 
 def test_transcript_is_ordered_canonical_json(spark, capsys, monkeypatch):
     monkeypatch.setattr(tool_calls, "materialise", explain_and_materialise)
+    monkeypatch.setattr(tool_calls, "stored", lambda rows, _: explain_and_materialise(rows))
     arguments = '{ "z": [1.50, {"b": null, "a": "\\u00e9"}],\n "a": true }'
     rows = [
         (1, 0, "user", 'Say "hi"\n', None, None),

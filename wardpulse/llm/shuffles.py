@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wardpulse.operators.joins import sharded_join
-from wardpulse.sources.scratch import materialise
+from wardpulse.sources.scratch import materialise, work_folder
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -15,6 +15,14 @@ def settle(rows: DataFrame) -> DataFrame:
     return kept
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Keep rows in the shared folder as Parquet, which packs narrow rows tightly."""
+    spark = rows.sparkSession
+    path = work_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def join_counted(facts: DataFrame, summary: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Join facts with a summary of them by ``key``, whose ``n_facts`` says which keys to salt.
 

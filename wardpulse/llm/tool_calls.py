@@ -12,10 +12,11 @@ so a conversation of any length, or a turn of any width, is spread over many tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardpulse.llm.json_schema import schema_type, violations
+from wardpulse.llm.shuffles import stored
 from wardpulse.operators.joins import broadcast_if_small
 from wardpulse.sources.scratch import materialise
 
@@ -61,34 +62,41 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, depth: int = 3) -> Da
     Nothing is dropped for a fault; it is named in the ``problems`` of a row of that turn, which may
     be a row without ``json``. A result stays where it was if it has no call, or is one of several.
     A reused id belongs to its first call. Calls in a cycle come last. Arguments that are not JSON
-    are kept as a string. Rows that are equal in all columns count once, a null text is empty, other
-    nulls are left out of the JSON, and null is a conversation like any other.
+    are kept as a string. A null text is empty, other nulls are left out of the JSON, and null is a
+    conversation like any other. A repeated row uses its ids once, and gives repeated rows, which
+    ``transcripts`` writes once.
+
+    Only ids and faults are stored, and only results are shuffled. So ``messages`` is read more than
+    once, and must give the same rows each time.
     """
-    ordered = materialise(
+    ordered = (
         messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
-        .distinct()
         .withColumn("calls", F.expr("array_compact(nvl(tool_calls, array()))"))
-        .withColumn("state", F.expr(_ORDERED_CALLS))
-        .withColumns({"calls": F.concat("state.done", "state.open"), "free": F.size("state.done")})
-        .drop("tool_calls", "state")
+        .withColumn("message", F.expr("xxhash64(turn, nvl(role, ''), nvl(text, ''), calls)"))
+        # As a generator's output, the order is not worked out anew wherever it is used.
+        .select("*", F.expr(f"inline(array({_ORDERED_CALLS}))"))
+        .withColumn("calls", F.concat("done", "open"))
     )
-    calls = ordered.selectExpr("conv_id", "turn", "free", "posexplode(calls) AS (number, call)")
-    calls = calls.selectExpr("conv_id", "turn", "number + 1 AS place", "free", "call.*")
-    ledger = materialise(_ledger(calls, ordered.where("tool_call_id IS NOT NULL")))
+    calls = stored(_checked_calls(ordered, tools, depth), "calls")
+    answers = ordered.where("tool_call_id IS NOT NULL")
+    ledger = stored(_ledger(calls, answers), "ledger")
 
-    rendered = ordered.selectExpr("conv_id", "turn", "tool_call_id", f"{_CANONICAL_JSON} AS json")
-    spoken = rendered.where("tool_call_id IS NULL").selectExpr(
-        "conv_id", "turn", "0 AS place", "json", "cast(array() AS array<string>) AS problems"
+    spoken = ordered.where("tool_call_id IS NULL").selectExpr(
+        "conv_id",
+        "turn",
+        "0 AS place",
+        f"{_CANONICAL_JSON} AS json",
+        "cast(array() AS array<string>) AS problems",
     )
-    results = _with_entry(rendered.where("tool_call_id IS NOT NULL"), "tool_call_id", ledger)
-    results = results.selectExpr(
+    results = answers.selectExpr("conv_id", "turn", "tool_call_id", f"{_CANONICAL_JSON} AS json")
+    results = _with_entry(results, "tool_call_id", ledger).selectExpr(
         "conv_id",
-        "if(n_calls > 0 AND n_results = 1, issued.turn, turn)",
-        "if(n_calls > 0 AND n_results = 1, issued.place, 0)",
+        "if(issued IS NULL OR several_results, turn, issued.turn)",
+        "if(issued IS NULL OR several_results, 0, issued.place)",
         "json",
         "if(turn < issued.turn, array(tool_call_id || ': result_before_call'), array())",
     )
-    faults = _problems(calls, ledger, tools, depth).selectExpr(
+    faults = _problems(calls, ledger).selectExpr(
         "conv_id", "turn", "place", "NULL", "array(concat_ws(': ', id, problem))"
     )
     return spoken.union(results).union(faults)
@@ -102,11 +110,11 @@ def transcripts(
     """Per ``part`` and ``section`` of a conversation: ``n_messages``, ``problems``, ``transcript``.
 
     The transcript is a JSON object whose ``messages`` are in order; those that tie in turn and
-    place are ordered by their JSON. A part has just section 0, unless it has more than
-    ``rows_per_section`` distinct rows, as when many chats are logged under one id. It is then cut
-    between turns, into sections with rising numbers; only a turn with twice that many rows is
-    itself divided. A message without a turn belongs nowhere, and gets a row of its own with a null
-    part.
+    place are ordered by their JSON, and written once if that is equal too. A part has just section
+    0, unless it has more than ``rows_per_section`` distinct rows, as when many chats are logged
+    under one id. It is then cut between turns, into sections with rising numbers; only a turn with
+    twice that many rows is itself divided. A message without a turn belongs nowhere, and gets a row
+    of its own with a null part.
     """
     if turns_per_part < 1 or rows_per_section < 1:
         raise ValueError("turns_per_part and rows_per_section must be positive")
@@ -114,7 +122,7 @@ def transcripts(
         {"part": F.floor(F.col("turn") / turns_per_part), "row": F.xxhash64("json", "problems")}
     )
     cuts = broadcast_if_small(materialise(_section_cuts(rows, rows_per_section)))
-    in_order = "sort_array(collect_list(struct(turn, place, json))).json"
+    in_order = "array_compact(sort_array(collect_set(struct(turn, place, json))).json)"
     return (
         rows.join(cuts, F.expr("conv_id <=> cut_conv_id AND turn = cut_turn"), "left")
         .groupBy(
@@ -124,11 +132,17 @@ def transcripts(
             F.expr("if(turn IS NULL, row, NULL)").alias("stray"),
         )
         .agg(
-            F.count("json").alias("n_messages"),
+            F.expr(in_order).alias("messages"),
             F.sort_array(F.flatten(F.collect_set("problems"))).alias("problems"),
-            F.expr(f"""'{{"messages":[' || array_join({in_order}, ',') || ']}}' AS transcript"""),
         )
-        .select("conv_id", "part", "n_messages", "problems", "transcript", "section")
+        .selectExpr(
+            "conv_id",
+            "part",
+            "bigint(size(messages)) AS n_messages",
+            "problems",
+            """'{"messages":[' || array_join(messages, ',') || ']}' AS transcript""",
+            "section",
+        )
     )
 
 
@@ -155,19 +169,50 @@ def _section_cuts(rows: DataFrame, most: int) -> DataFrame:
     )
 
 
+def _checked_calls(ordered: DataFrame, tools: DataFrame, depth: int) -> DataFrame:
+    """Where each call stands, its ``id``, ``after``, and the ``problems`` that it has by itself."""
+    schema = F.expr(f"try_cast(try_parse_json(parameters) AS {schema_type(depth)})")
+    known = broadcast_if_small(
+        tools.groupBy("name").agg(F.max("parameters").alias("parameters"), F.lit(1).alias("known"))
+    )
+    problems = f"""array_compact(concat(
+        array(if(id IS NULL, 'missing_id', NULL),
+              if(place > free, 'dependency_cycle', NULL),
+              if(known IS NULL, 'unknown_tool', NULL)),
+        if(parsed IS NULL, array('malformed_arguments'),
+           {violations("parsed", "schema", depth)})))"""
+    of_message = ("conv_id", "turn", "message")
+    return (
+        ordered.selectExpr(*of_message, "size(done) AS free", "posexplode(calls) AS (number, call)")
+        .selectExpr(*of_message, "free", "number + 1 AS place", "call.*")
+        .join(known.withColumn("schema", schema), "name", "left")
+        .withColumn("parsed", F.try_parse_json("arguments"))
+        .selectExpr(*of_message, "place", "id", "after", f"{problems} AS problems")
+    )
+
+
 def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per id of a conversation: where it was first ``issued``, and its numbers of uses."""
-    answers = results.selectExpr("conv_id", "tool_call_id AS id", "turn", "NULL AS place")
+    """One row per id of a conversation: where it was first ``issued``, and how it was used.
+
+    Uses are several if their hashes differ, which needs no pass to remove repeated rows.
+    """
+
+    def several(uses: str) -> Column:
+        use = f"if({uses}, xxhash64(message, place), NULL)"
+        return F.expr(f"nvl(min({use}) < max({use}), false)")
+
+    answers = results.selectExpr("conv_id", "tool_call_id", "turn", "NULL", "message")
     return (
         calls.where("id IS NOT NULL")
-        .select("conv_id", "id", "turn", "place")
+        .select("conv_id", "id", "turn", "place", "message")
         .union(answers)
         .groupBy("conv_id", "id")
         .agg(
             F.expr("min(struct(turn, place)) FILTER (WHERE place > 0)").alias("issued"),
             F.min("turn").alias("first_turn"),
-            F.count("place").alias("n_calls"),
-            F.expr("count_if(place IS NULL)").alias("n_results"),
+            several("place > 0").alias("reused"),
+            F.expr("any(place IS NULL)").alias("answered"),
+            several("place IS NULL").alias("several_results"),
         )
     )
 
@@ -179,24 +224,9 @@ def _with_entry(rows: DataFrame, call_id: str, ledger: DataFrame) -> DataFrame:
     return rows.join(entries.hint("shuffle_hash"), same, "left")
 
 
-def _problems(calls: DataFrame, ledger: DataFrame, tools: DataFrame, depth: int) -> DataFrame:
+def _problems(calls: DataFrame, ledger: DataFrame) -> DataFrame:
     """``conv_id``, ``turn``, ``place``, the call's ``id`` and one ``problem``."""
-    schema = F.expr(f"try_cast(try_parse_json(parameters) AS {schema_type(depth)})")
-    known = broadcast_if_small(
-        tools.groupBy("name").agg(F.max("parameters").alias("parameters"), F.lit(1).alias("known"))
-    )
-    of_call = f"""concat(
-        array(if(id IS NULL, 'missing_id', NULL),
-              if(place > free, 'dependency_cycle', NULL),
-              if(known IS NULL, 'unknown_tool', NULL)),
-        if(parsed IS NULL, array('malformed_arguments'),
-           {violations("parsed", "schema", depth)}))"""
-    in_calls = (
-        calls.join(known, "name", "left")
-        .withColumns({"parsed": F.try_parse_json("arguments"), "schema": schema})
-        .selectExpr("conv_id", "turn", "place", "id", f"explode({of_call}) AS problem")
-    )
-
+    in_calls = calls.selectExpr("conv_id", "turn", "place", "id", "explode(problems) AS problem")
     needs = calls.withColumn("need", F.explode(F.array_compact("after")))
     in_needs = (
         _with_entry(needs, "need", ledger)
@@ -205,12 +235,12 @@ def _problems(calls: DataFrame, ledger: DataFrame, tools: DataFrame, depth: int)
     )
     in_links = ledger.selectExpr(
         "conv_id",
-        "if(n_calls > 0, issued.turn, first_turn)",
+        "if(issued IS NULL, first_turn, issued.turn)",
         "nvl(issued.place, 0)",
         "id",
         """explode(array(
-            CASE WHEN n_calls = 0 THEN 'result_without_call' WHEN n_calls > 1 THEN 'reused_id' END,
-            CASE WHEN n_results = 0 THEN 'no_result' WHEN n_results > 1 THEN 'several_results' END
+            CASE WHEN issued IS NULL THEN 'result_without_call' WHEN reused THEN 'reused_id' END,
+            CASE WHEN NOT answered THEN 'no_result' WHEN several_results THEN 'several_results' END
         ))""",
     )
     return in_calls.union(in_needs).union(in_links).where("problem IS NOT NULL")
