@@ -76,6 +76,8 @@ def faults(spark):
         '{"city": "Oslo", "nights": 30.0, "board": 2, "note": null, "guests": [{"age": 1.5}]}': [],
         '{"nights": 31, "pet": 1}': ["missing $.city", "out_of_range $.nights", "unexpected $.pet"],
         '{"city": 5, "nights": 1.5}': ["wrong_type $.city", "wrong_type $.nights"],
+        '{"city": "7", "nights": -2}': ["out_of_range $.nights"],
+        '{"city": "", "nights": "99"}': ["wrong_type $.nights"],
         '{"city": null, "board": "2"}': ["not_in_enum $.board", "wrong_type $.city"],
         '{"city": "", "guests": [{}, {"age": "9"}]}': [
             "missing $.guests[0].age",

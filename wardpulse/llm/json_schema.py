@@ -26,9 +26,10 @@ def violations(value: str, schema: str, depth: int, path: str = "'$'") -> str:
     ``value``, ``schema`` (of ``schema_type(depth)``) and ``path`` are SQL too. A null schema allows
     anything.
     """
-    json, key, item, place = f"to_json({value})", f"key{depth}", f"item{depth}", f"place{depth}"
-    fields = f"try_cast({value} AS map<string, variant>)"
-    number = f"try_cast({json} AS double)"
+    node, key, item, place = (f"{name}{depth}" for name in ("node", "key", "item", "place"))
+    json, fields = f"{node}.json", f"{node}.fields"
+    # A cast that fails costs an exception, so only what begins like a number is tried.
+    number = f"if(contains('-0123456789', left({json}, 1)), try_cast({json} AS double), NULL)"
     kinds = f"""CASE left({json}, 1)
         WHEN '"' THEN array('string') WHEN '{{' THEN array('object') WHEN '[' THEN array('array')
         WHEN 't' THEN array('boolean') WHEN 'f' THEN array('boolean') WHEN 'n' THEN array('null')
@@ -58,4 +59,8 @@ def violations(value: str, schema: str, depth: int, path: str = "'$'") -> str:
             f"flatten(transform(map_entries({fields}), {item} -> {in_field}))",
             f"flatten(transform({items}, ({item}, {place}) -> {in_item}))",
         ]
-    return f"array_compact(flatten(array_compact(array({', '.join(lists)}))))"
+    faults = f"array_compact(flatten(array_compact(array({', '.join(lists)}))))"
+    # The value is decoded once for all keywords.
+    decoded = f"""named_struct(
+        'json', to_json({value}), 'fields', try_cast({value} AS map<string, variant>))"""
+    return f"if({schema} IS NULL, array(), transform(array({decoded}), {node} -> {faults})[0])"
