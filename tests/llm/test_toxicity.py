@@ -71,6 +71,16 @@ def test_one_abusive_word_at_the_end_of_a_long_text_counts_and_odd_rows_do_not(s
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_two_forms_of_a_stem_in_one_text_tell_more_than_one_form_twice(spark):
+    endings = ["", "", "", " grrblat{0}a grrblat{0}a", " grrblat{0}a grrblat{0}b"]
+    rows = [(text(30, n) + endings[n % 5].format(n), int(n % 5 == 4)) for n in range(300)]
+    model = fit_toxicity(table(spark, rows, "text string, toxic int"), ["toxic"])
+
+    texts = ["grrblatish", "grrblatful", "grrblatish or grrblatish", "grrblatish or grrblatful"]
+    found = score_toxicity(documents(spark, enumerate(texts)).coalesce(1), model)
+    assert tuples(found.where("toxic").select("doc_id")) == [(3,)]
+
+
 def test_sample_is_bounded_and_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, {n: f"text {n}" for n in range(50)})
     rows = [(n, n % 2) for n in range(50)] * 2 + [(None, 1)]

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from wardpulse.llm.classifier_chain import Presence, chain_probabilities, fit_chain
 from wardpulse.llm.corpus import Columns, identified_texts, map_texts, text_hash, whole_text
 from wardpulse.llm.shuffles import settle
-from wardpulse.llm.words import NOT_ALPHANUMERIC, Words, find, list_array, sorted_set, split_words
+from wardpulse.llm.words import (
+    NOT_ALPHANUMERIC,
+    Words,
+    find,
+    list_array,
+    run_starts,
+    sorted_set,
+    split_words,
+)
 
 # Words that sort a text that annotators call toxic into a category.
 CATEGORY_CUES = {
@@ -150,10 +158,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 
 def _features(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """For each lower-cased word, the hashes of itself and of its first few bytes."""
+    """For each lower-cased word, the hashes of itself and of its first few bytes.
+
+    A harmless word may happen to begin like a slur, but seldom do two in one text. So a beginning
+    that different words of a text share gives a second feature.
+    """
     words = split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
-    stems = (~words.hashes(size) for size in _STEM_BYTES)
-    return words, np.column_stack([words.hashes(), *stems]).view(np.int64)
+    hashes, owners = words.hashes(), words.owners.astype(np.uint64)
+
+    def stems_of(size: int) -> np.ndarray:
+        stems = ~words.hashes(size)
+        in_text = stems + owners
+        order = np.argsort(in_text)
+        stems[order[~run_starts(in_text[order]) & run_starts(hashes[order])]] += np.uint64(1)
+        return stems
+
+    return words, np.column_stack([hashes, *map(stems_of, _STEM_BYTES)]).view(np.int64)
 
 
 def _telling_features(sample: DataFrame, labels: Mapping[str, Sequence], most: int) -> np.ndarray:
