@@ -36,7 +36,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
