@@ -3,10 +3,12 @@
 import math
 import random
 import statistics
+import struct
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.texts import assert_native, documents, prose, text, with_odd_rows
 from wardpulse.llm.fingerprints import SAMPLES, fingerprint_texts, likeness
@@ -17,6 +19,30 @@ def generalised_jaccard(*texts):
     return (a & b).total() / (a | b).total()
 
 
+def ranking_all_terms(content):
+    """The fingerprint by the method's own formulas, from the hashes that Spark draws."""
+
+    def spark_hash(*fields):
+        seed = 42
+        for field in fields:
+            seed = xxh64_intdigest(field, seed)
+        return seed
+
+    def ranked(word, count, sample):
+        term = spark_hash(word.encode())
+        bits = spark_hash(struct.pack("<Q", term ^ sample))
+        u, v, w = (((bits >> shift) % 2**21 + 0.5) / 2**21 for shift in (0, 21, 42))
+        x, y, z = -math.log(1 - u), -math.log(v), -math.log(w)
+        c, r = x + y, z + math.log((x + y) / x)
+        level = math.floor(math.log(1 + math.log(count)) / r + z / r)
+        pick = spark_hash(*map(struct.pack, ("<Q", "<i", "<q"), (term, sample, level)))
+        return c * math.exp(-r * (level - z / r + 1)), pick % 2**16
+
+    counts = Counter(content.lower().split() or [""]).items()
+    winners = (min(ranked(*term, sample) for term in counts) for sample in range(SAMPLES))
+    return "".join(f"{pick:04x}" for _, pick in winners)
+
+
 def pair(kind, seed):
     dice = random.Random(seed)
     if kind == "one word":
@@ -41,6 +67,16 @@ def test_collision_rate_is_the_similarity_and_samples_are_independent(spark):
         assert statistics.stdev(errors) == pytest.approx(1, abs=0.1), kind
 
 
+@pytest.mark.parametrize("contenders", [3, 8])
+def test_skipping_terms_never_changes_a_pick(spark, monkeypatch, contenders):
+    # With three contenders, most texts have a sample in which no term beats the limit.
+    monkeypatch.setattr("wardpulse.llm.fingerprints._CONTENDERS", contenders)
+    texts = [text(n_words, n_words) for n_words in (*range(120), 3_000)]
+    texts += [one for seed in range(30) for one in pair("weights only", seed)]
+    found = fingerprint_texts(documents(spark, enumerate(texts)))
+    assert sorted(found.collect()) == list(enumerate(map(ranking_all_terms, texts)))
+
+
 def test_odd_rows_and_equal_weights(spark, capsys):
     long = text(40_000, 1)
     rows = with_odd_rows(["b A\ta", "a a  b", "a b b", long, long])

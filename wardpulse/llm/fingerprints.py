@@ -10,7 +10,8 @@ For each term and sample the method needs two Gamma(2, 1) variables, ``r`` and `
 ``c * exp(-r * (t - beta + 1))``, and the lowest rank wins. Here all three come from exponential
 variables ``x``, ``y`` and ``z``: ``c = x + y``, ``r = z + ln(c / x)`` and ``beta = z / r``. They
 are independent and distributed as required, and the rank becomes ``x * exp(-r * t)``. That has a
-lower bound without any logarithm, which shows at once that most terms cannot win.
+lower bound without any logarithm, which shows at once that most terms cannot win. The result is
+always that of ranking all terms.
 
 Words are counted within their row, and each sample is a ``min`` that is complete before any
 shuffle, so only signatures move between executors.
@@ -18,6 +19,7 @@ shuffle, so only signatures move between executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,9 +34,13 @@ SAMPLES = 32
 _DIGITS = 4
 _PICK_MASK = 16**_DIGITS - 1
 
-# The lowest rank times the text's total weight is exponentially distributed. It exceeds this less
-# often than different picks agree.
-_HOPELESS = 11.1
+# One hash gives three uniform variables.
+_UNIFORM_BITS = 21
+_STEPS = 2**_UNIFORM_BITS
+
+# About this many terms per sample are expected to beat the rank limit. It changes only the cost:
+# one text in a hundred has a sample in which none does, and then all its terms are ranked.
+_CONTENDERS = 8
 
 
 def fingerprint_texts(
@@ -52,11 +58,11 @@ def fingerprint_texts(
     terms = docs.select(
         *(F.col(key).alias(name) for key, name in zip(keys, names)),
         text_hash().alias("text_hash"),
-        _weighted_terms(whole_text()).alias("terms"),
+        _weighted_terms(whole_text(), samples).alias("terms"),
     ).select(*names, "text_hash", F.inline_outer("terms"))
 
     winners = [f"min(if(sample = {number}, pick, NULL))" for number in range(samples)]
-    digits = ", ".join(f"coalesce({winner} & {_PICK_MASK}, 0)" for winner in winners)
+    digits = ", ".join(f"{winner} & {_PICK_MASK}" for winner in winners)
     fingerprint = F.expr(f"format_string('{f'%0{_DIGITS}x' * samples}', {digits})")
     return (
         _ranked_picks(terms, samples)
@@ -76,7 +82,7 @@ def likeness(one: Column, other: Column) -> Column:
     return F.array_size(agreeing) * _DIGITS / F.length(one)
 
 
-def _weighted_terms(text: Column) -> Column:
+def _weighted_terms(text: Column, samples: int) -> Column:
     """For each distinct word its hash, its weight, and the rank above which it cannot win."""
 
     def weigh(hashes: Column) -> Column:
@@ -84,24 +90,19 @@ def _weighted_terms(text: Column) -> Column:
             F.sequence(F.lit(1), F.size(hashes)),
             lambda end, last: ~F.get(hashes, last).eqNullSafe(F.get(hashes, end)),
         )
-        return let(ends, lambda ends: let(weights(ends), lambda all_: terms(hashes, ends, all_)))
+        return let(ends, lambda ends: terms(hashes, ends))
 
-    def weights(ends: Column) -> Column:
-        def weight(end: Column, i: Column) -> Column:
+    def terms(hashes: Column, ends: Column) -> Column:
+        def term(end: Column, i: Column, limit: Column) -> Column:
             count = end - F.coalesce(F.get(ends, i - 1), F.lit(0))
-            return F.when(count == 1, 1.0).otherwise(1 + F.log(count))
-
-        return F.transform(ends, weight)
-
-    def terms(hashes: Column, ends: Column, weights: Column) -> Column:
-        def term(end: Column, weight: Column, limit: Column) -> Column:
+            weight = F.when(count == 1, 1.0).otherwise(1 + F.log(count))
             word = F.element_at(hashes, end)
             return F.struct(word.alias("term"), weight.alias("weight"), limit.alias("rank_limit"))
 
-        total = F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+        distinct = F.transform(ends, lambda end: F.element_at(hashes, end))
         return let(
-            _HOPELESS / total,
-            lambda limit: F.zip_with(ends, weights, lambda end, weight: term(end, weight, limit)),
+            let(distinct, lambda words: _rank_limit(words, samples)),
+            lambda limit: F.transform(ends, lambda end, i: term(end, i, limit)),
         )
 
     hashes = let(
@@ -111,19 +112,40 @@ def _weighted_terms(text: Column) -> Column:
     return let(F.sort_array(hashes), weigh)
 
 
+def _rank_limit(terms: Column, samples: int) -> Column:
+    """A low rank that one of the terms is shown to beat in every sample, or else infinity.
+
+    A rank is at most ``x = -ln(1 - u)``, so the first term with a low ``u`` settles a sample.
+    """
+
+    def limit(cut: Column) -> Column:
+        def beaten(sample: Column) -> Column:
+            return F.exists(terms, lambda term: _bits(term, sample).bitwiseAND(_STEPS - 1) < cut)
+
+        shown = (cut < _STEPS) & F.forall(F.sequence(F.lit(0), F.lit(samples - 1)), beaten)
+        return F.when(shown, -F.log(1 - cut / _STEPS)).otherwise(math.inf)
+
+    return let(F.ceil(_CONTENDERS * _STEPS / F.size(terms)), limit)
+
+
+def _bits(term: Column, sample: Column) -> Column:
+    """The random bits of a term in a sample, which are the same in every text."""
+    return F.xxhash64(term.bitwiseXOR(sample))
+
+
 def _ranked_picks(terms: DataFrame, samples: int) -> DataFrame:
     """Each ``sample`` that a term may win, and a ``pick``: its rank, then a hash of its level."""
 
     def uniform(field: int) -> Column:
-        return F.expr(f"((shiftright(bits, {21 * field}) & {2**21 - 1}) + 0.5D) * {2.0**-21}D")
+        step = F.shiftright("bits", _UNIFORM_BITS * field).bitwiseAND(_STEPS - 1)
+        return (step + 0.5) * (1 / _STEPS)
 
     return (
         terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-        .withColumn("bits", F.expr("xxhash64(term ^ sample)"))
+        .withColumn("bits", _bits(F.col("term"), F.col("sample")))
         .withColumns({"u": uniform(0), "v": uniform(1), "w": uniform(2)})
         # The rank is at least x * exp(-z) / weight, and x itself if the weight is 1; and x >= u.
-        # Sample 0 is not pruned, so that every text is certain to keep a row.
-        .where("if(weight = 1, u, u * w) <= rank_limit * weight OR sample = 0")
+        .where("if(weight = 1, u, u * w) <= rank_limit * weight")
         .withColumns({"x": -F.log(1 - F.col("u")), "y": -F.log("v"), "z": -F.log("w")})
         .withColumn("r", F.expr("z + ln((x + y) / x)"))
         .withColumn("level", F.expr("if(weight = 1, 0, floor((ln(weight) + z) / r))"))
