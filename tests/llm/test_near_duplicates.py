@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import table, tuples
 from tests.llm.texts import documents, in_any_order, prose, stored_texts, text
-from wardpulse.llm import heavy_light, near_duplicates, queries
+from wardpulse.llm import heavy_light, near_duplicates, queries, shuffles
 from wardpulse.llm.components import component_roots
 from wardpulse.llm.heavy_light import ALWAYS_HEAVY, cheapest_boundary, overlapping_pairs
 from wardpulse.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -72,6 +72,7 @@ def test_groups_equal_those_from_all_pairs(spark, monkeypatch, width, percent, b
     if boundary:
         monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
         monkeypatch.setattr(joins, "ROWS_PER_SHARD", 10)
+        monkeypatch.setattr(shuffles, "ROWS_PER_SALT", 1)
     rows = hard_rows(width)
     groups = near_duplicate_groups(documents(spark, rows), width, percent, boundary)
     assert in_any_order(groups.select(*RESULT).collect()) == all_pairs(rows, width, percent)
@@ -131,3 +132,8 @@ def test_components_of_a_long_path_a_star_and_a_tangle(spark):
     links += [tuple(dice.choices(range(200, 300), k=2)) for _ in range(70)]
     roots = tuples(component_roots(table(spark, [*links, (1, None)], "a long, b long")))
     assert roots == [(n, min(g)) for n, g in enumerate(groups_of(300, links)) if n != min(g)]
+
+
+def test_path_that_needs_many_passes_is_resolved(spark):
+    path = spark.range(2**16).selectExpr("id AS a", "id + 1 AS b")
+    assert tuples(component_roots(path).groupBy("root").count()) == [(0, 2**16)]

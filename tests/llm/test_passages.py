@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, documents, in_any_order, prose, stored_texts, text
-from wardpulse.llm import queries
+from wardpulse.llm import queries, shuffles
 from wardpulse.llm.chaining import GAP_COST, Match, align, chain_scores, collinear_chains
 from wardpulse.llm.passages import cut_repeated_passages
 from wardpulse.operators import joins
@@ -108,6 +108,7 @@ def test_rows_without_an_id_stay_and_those_with_one_id_are_cut_each_for_itself(c
 def test_passage_is_found_although_earlier_fragments_take_all_its_seeds(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 10)
+    monkeypatch.setattr(shuffles, "ROWS_PER_SALT", 1)
     dice, words = random.Random(3), prose(400, "quoted")
     spans = [(start, 30) for start in range(0, 400, 10)]
     spans += [(dice.randrange(340), dice.randint(45, 70)) for _ in range(60)]

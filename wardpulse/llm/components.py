@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.llm.shuffles import settle
-from wardpulse.operators.joins import broadcast_if_small
+from wardpulse.llm.shuffles import look_up, settle, stored
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,10 +19,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = settle(edges)
     while True:
         lowest = settle(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
-        lowest = broadcast_if_small(lowest)
-        edges = settle(
-            edges.join(lowest, "node")
-            .join(lowest.toDF("parent", "above"), "parent", "left")
+        # A checkpoint would keep Spark's estimate of its size, which every join multiplies. After
+        # some passes that number has millions of digits, and planning never ends.
+        edges = stored(
+            look_up(edges, lowest, keys=["node", "parent"], spread_by=["node", "parent"])
+            .withColumnsRenamed({"of_node": "lowest", "of_parent": "above"})
             .selectExpr(
                 "if(parent = lowest, node, lowest) AS a",
                 "coalesce(above, parent) AS b",
@@ -31,7 +31,8 @@ def component_roots(links: DataFrame) -> DataFrame:
             )
             .where("a != b")
             .groupBy(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-            .agg(F.max("moved").alias("moved"))
+            .agg(F.max("moved").alias("moved")),
+            "links",
         )
         if edges.where("moved").isEmpty():
             return edges.select("node", F.col("parent").alias("root"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wardpulse.llm.components import component_roots
 from wardpulse.llm.corpus import Columns, identified_texts, join_verdicts, map_texts, without
 from wardpulse.llm.heavy_light import overlapping_pairs
-from wardpulse.llm.shuffles import join_counted, settle
+from wardpulse.llm.shuffles import fetch, join_counted, look_up, settle
 from wardpulse.llm.words import gram_hashes, list_array, sorted_set, split_words
 from wardpulse.operators.joins import broadcast_if_small
 
@@ -67,8 +67,8 @@ def near_duplicate_groups(
     links = _verified(overlapping_pairs(entries, boundary), sets, percent)
 
     names = settle(_component_ids(members, component_roots(followers.union(links))))
-    return rows.join(broadcast_if_small(names), "member", "left").selectExpr(
-        "doc_id", "text_hash", "size AS n_shingles", "nvl(component_id, doc_id) AS component_id"
+    return look_up(rows, names, keys=["member"], spread_by=["doc_id"]).selectExpr(
+        "doc_id", "text_hash", "size AS n_shingles", "nvl(of_member, doc_id) AS component_id"
     )
 
 
@@ -201,8 +201,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that link."""
     common = "bigint(size(array_intersect(of_a, of_b)))"
     return (
-        pairs.join(sets.toDF("a", "of_a"), "a")
-        .join(sets.toDF("b", "of_b"), "b")
+        fetch(settle(pairs), sets, keys=["a", "b"], spread_by=["a", "b"])
         .where(f"{100 + percent} * {common} >= {percent} * (bigint(size(of_a)) + size(of_b))")
         .select("a", "b")
     )

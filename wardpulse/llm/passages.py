@@ -34,7 +34,7 @@ from wardpulse.llm.corpus import (
     map_texts,
     slices,
 )
-from wardpulse.llm.shuffles import join_counted, settle
+from wardpulse.llm.shuffles import fetch, join_counted, settle
 from wardpulse.llm.words import (
     as_binary,
     as_lists,
@@ -260,8 +260,10 @@ def _aligned(leads: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame
     margin, width = rule.margin_words, _WORD_TYPE.itemsize
     last = "element_at(matches, -1)"
     length = f"{last}.origin + {last}.length + {margin} - skipped"
+    chains = leads.where("source_id IS NOT NULL")
     fetched = (
-        leads.join(words.selectExpr("doc_id AS source_id", "words"), "source_id")
+        fetch(chains, words.select("doc_id", "words"), keys=["source_id"], spread_by=["doc_id"])
+        .withColumnRenamed("of_source_id", "words")
         .withColumn("skipped", F.expr(f"greatest(matches[0].origin - {margin}, 0)"))
         .withColumn("words", F.expr(f"substr(words, {width} * skipped + 1, {width} * ({length}))"))
         .unionByName(leads.where("source_id IS NULL"), allowMissingColumns=True)

@@ -1,12 +1,18 @@
-"""Keeping the disk use of long jobs to that of their largest step."""
+"""Keeping the shuffles of long jobs balanced, and their disk use to that of the largest step."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardpulse.operators.joins import sharded_join
+from wardpulse.operators.joins import fits_broadcast, sharded_join
 from wardpulse.sources.scratch import materialise, work_folder
 
+# A key with no more rows than this is not worth dividing.
+ROWS_PER_SALT = 1_000
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Keep rows in the shared folder, and let Spark drop the shuffles that led to them."""
@@ -16,7 +22,7 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Keep rows in the shared folder as Parquet, which packs narrow rows tightly."""
+    """Keep rows in the shared folder as Parquet, which packs narrow rows and has a true size."""
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
     rows.write.parquet(path)
@@ -29,3 +35,58 @@ def join_counted(facts: DataFrame, summary: DataFrame, key: str, spread_by: str)
     The summary grows with the corpus, so the join is planned as a shuffle at every size.
     """
     return sharded_join(facts, settle(summary), [key], fact_count="n_facts", spread_by=spread_by)
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """``fetch`` from a narrow stored lookup, which is broadcast if it is measured to be small.
+
+    Rows whose key is not there stay, and get a null.
+    """
+    if not fits_broadcast(lookup):
+        return fetch(rows, lookup, keys, spread_by, "left")
+    for key in keys:
+        rows = rows.join(F.broadcast(lookup).toDF(key, f"of_{key}"), key, "left")
+    return rows
+
+
+def fetch(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """For each of the ``keys`` columns add ``of_<key>``: its value in a two-column lookup.
+
+    Any share of the rows may ask for one value, such as the leader of a crowd of copies. They are
+    then dealt over several tasks by their ``spread_by`` columns, and each task gets the value.
+    The rows are counted first, so they should be stored.
+    """
+    crowded = _crowded_keys(rows, keys)
+    salts = F.coalesce("_salts", F.lit(1))
+    for key in keys:
+        salted = crowded.toDF(key, "_salts")
+        dealt = rows.join(salted, key, "left").select(
+            *rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt")
+        )
+        copied = (
+            lookup.toDF(key, f"of_{key}")
+            .join(salted, key, "left")
+            .select(key, f"of_{key}", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+        )
+        rows = dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return rows
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with over a quarter of a partition's share of the rows, and its number of salts.
+
+    There are fewer than four such keys per partition and key column, which bounds the broadcast.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(rows.count() / (4 * partitions), ROWS_PER_SALT)
+    counts = rows.select(F.explode(F.array(*keys)).alias("key")).groupBy("key").count()
+    salts = F.ceil(F.col("count") / share).alias("salts")
+    return F.broadcast(stored(counts.select("key", salts).where("salts > 1"), "salts"))
