@@ -120,6 +120,21 @@ def test_passage_is_found_although_earlier_fragments_take_all_its_seeds(spark, m
     assert sum(map(bool, found.values())) > 15
 
 
+def test_edited_quote_is_found_behind_any_number_of_earlier_fragments(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(shuffles, "ROWS_PER_SALT", 1)
+    quotes, expected = [], {}
+    for n_fragments in (1, 3, 70):
+        words = prose(80, n_fragments)
+        quotes += [words[:40], words[40:]] * n_fragments + [words]
+        # The edit is made up for the test.
+        expected[len(quotes)] = [(1, 81, len(quotes) - 1, 1)]
+        quotes.append([*words[:40], "typo", *words[41:]])
+    rows = [(n, f"a{n} {' '.join(quote)} z{n}") for n, quote in enumerate(quotes)]
+    cut = cut_repeated_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: row.passages for row in cut if row.passages} == expected
+
+
 def test_query_cuts_all_exact_repeats_and_only_what_resembles_its_source(spark, medium_dir):
     texts = dict(stored_texts(medium_dir))
     repeated = exactly_repeated(texts.items())

@@ -8,6 +8,8 @@
 4. Each chain is aligned with the stretch of the source that it points to.
 5. Fragments in still earlier documents can draw a passage's seeds away from its true source. So
    wherever shared seeds lie densely and nothing was aligned, all windows are compared exactly.
+6. These steps cut most repeats cheaply, but miss edited ones whose minimisers are spoilt or drawn
+   away. So ``passage_search`` goes through what is left, with every seed and every earlier holder.
 
 Afterwards no run of ``min_words`` words stands uncut in two documents. Words end at ASCII white
 space and are compared by hash, with A-Z as a-z.
@@ -34,6 +36,7 @@ from wardpulse.llm.corpus import (
     map_texts,
     slices,
 )
+from wardpulse.llm.passage_search import PASSAGE, WORD_TYPE, remaining_passages
 from wardpulse.llm.shuffles import fetch, join_counted, settle
 from wardpulse.llm.words import (
     as_binary,
@@ -45,13 +48,10 @@ from wardpulse.llm.words import (
 )
 from wardpulse.operators.joins import broadcast_if_small
 
-_WORD_TYPE = np.dtype("<u4")
-_PASSAGE = "struct<first_word: int, end_word: int, source_id: long, edits: int>"
-
 
 @dataclass(frozen=True)
 class PassageRule:
-    """What counts as a repeated passage, and how densely it is looked for.
+    """What counts as a repeated passage, and how the cheap first steps look for it.
 
     Attributes:
         min_words: the fewest words of a passage.
@@ -92,15 +92,9 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     not count. Rows without an id or a text neither repeat nor are repeated.
     """
     texts = identified_texts(docs).where(F.col("doc_id").isNotNull())
-    seeds = settle(_seeds(texts.drop("text_hash"), rule))
-    leads = settle(_leads(_with_first_occurrence(seeds), rule))
-
-    named = settle(leads.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct())
-    words = settle(_word_hashes(texts.join(broadcast_if_small(named), "doc_id", "semi")))
-    aligned = settle(_aligned(leads, words, rule))
+    plain = _plain_passages(texts, rule)
     return settle(
-        aligned.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
-        .union(_repeated_windows(aligned.drop("passages"), rule))
+        remaining_passages(_word_hashes(texts), plain, rule.min_words, rule.identity)
         .groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set("passage")).alias("passages"))
     )
@@ -138,6 +132,18 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     )
 
 
+def _plain_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each ``passage`` that is exact, or that the first occurrences of its minimisers lead to."""
+    seeds = settle(_seeds(texts.drop("text_hash"), rule))
+    leads = settle(_leads(_with_first_occurrence(seeds), rule))
+
+    named = settle(leads.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct())
+    words = settle(_word_hashes(texts.join(broadcast_if_small(named), "doc_id", "semi")).distinct())
+    aligned = settle(_aligned(leads, words, rule))
+    chained = aligned.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
+    return settle(chained.union(_repeated_windows(aligned.drop("passages"), rule)))
+
+
 def _seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The ``hashes`` and ``places`` of each text's minimisers, with all that tie."""
 
@@ -247,9 +253,9 @@ def _dense_stretches(
 def _word_hashes(texts: DataFrame) -> DataFrame:
     def hashed(texts: pa.Array) -> Columns:
         words = split_words(texts, lower=True)
-        return {"words": as_binary(words.hashes().astype(_WORD_TYPE), words.bounds)}
+        return {"words": as_binary(words.hashes().astype(WORD_TYPE), words.bounds)}
 
-    return map_texts(texts, hashed, "words binary").distinct()
+    return map_texts(texts, hashed, "words binary")
 
 
 def _aligned(leads: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
@@ -257,7 +263,7 @@ def _aligned(leads: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame
 
     Only the stretch around a chain is fetched from its source, however long that document is.
     """
-    margin, width = rule.margin_words, _WORD_TYPE.itemsize
+    margin, width = rule.margin_words, WORD_TYPE.itemsize
     last = "element_at(matches, -1)"
     length = f"{last}.origin + {last}.length + {margin} - skipped"
     chains = leads.where("source_id IS NOT NULL")
@@ -283,7 +289,7 @@ def _aligned(leads: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame
                 "places": list_array(places),
             }
 
-    found = f"passages array<{_PASSAGE}>, hashes array<long>, places array<int>"
+    found = f"passages array<{PASSAGE}>, hashes array<long>, places array<int>"
     schema = f"doc_id long, text_hash long, {found}"
     return map_batches(words.join(fetched, "doc_id"), compare, schema)
 
@@ -292,7 +298,7 @@ def _compare(
     words: bytes, leads: Iterable[dict], rule: PassageRule
 ) -> tuple[list[tuple], np.ndarray, np.ndarray]:
     """Align one text's chains. Windows in dense stretches stay open unless a passage holds them."""
-    hashes = np.frombuffer(words, _WORD_TYPE)
+    hashes = np.frombuffer(words, WORD_TYPE)
     passages, is_open = [], np.zeros(len(hashes), bool)
     for lead in leads:
         chain, source_id = [Match(**match) for match in lead["matches"]], lead["source_id"]
@@ -302,7 +308,7 @@ def _compare(
             continue
         first = max(chain[0].start - rule.margin_words, 0)
         text = hashes[first : chain[-1].end + rule.margin_words].tolist()
-        source = np.frombuffer(lead["words"], _WORD_TYPE).tolist()
+        source = np.frombuffer(lead["words"], WORD_TYPE).tolist()
         chain = [Match(m.start - first, m.origin - lead["skipped"], m.length) for m in chain]
         for start, end, edits in align(text, source, chain, rule.min_words, rule.identity):
             passages.append((first + start, first + end, source_id, edits))
@@ -320,7 +326,7 @@ def _repeated_windows(windows: DataFrame, rule: PassageRule) -> DataFrame:
     """A ``passage`` for each run of open windows that one earlier document has too."""
     starts = "filter(places, (place, i) -> NOT get(places, i - 1) <=> place - 1)"
     lasts = "filter(places, (place, i) -> NOT get(places, i + 1) <=> place + 1)"
-    passage = f"cast(struct(one, other + {rule.min_words}, source_id, 0) AS {_PASSAGE})"
+    passage = f"cast(struct(one, other + {rule.min_words}, source_id, 0) AS {PASSAGE})"
     return (
         _with_first_occurrence(windows)
         .where("source_id < doc_id")
