@@ -150,5 +150,25 @@ def test_query_cuts_all_exact_repeats_and_only_what_resembles_its_source(spark,
             assert sum(word.lower() in source for word in words[first:end]) >= 0.8 * (end - first)
 
 
+def test_short_passages_are_found_with_up_to_a_fifth_of_their_words_edited(spark):
+    rows, expected = [], {}
+    sizes = [(50, 5), (50, 10), (60, 6), (60, 9), (60, 12), (100, 15), (100, 20), (50, 11)]
+    for size, n_edits in sizes * 10:
+        n = len(rows)
+        words = prose(size, f"planted {n}")
+        # The edits are made up for the test, and spread evenly to spoil the most seeds.
+        edited = {int((edit + 0.5) * size / n_edits) for edit in range(n_edits)}
+        copy = [f"typo{place}" if place in edited else word for place, word in enumerate(words)]
+        rows += [(n, " ".join(words)), (n + 1, " ".join([*prose(n, f"own {n}"), *copy, "end"]))]
+        if n_edits <= size / 5:
+            expected[n + 1] = set(range(n, n + size))
+    cut = cut_repeated_passages(documents(spark, rows)).collect()
+    found = {row.doc_id: cut_words(row) for row in cut if row.passages}
+    assert found.keys() == expected.keys()
+    for doc_id, words in found.items():
+        # Two equal words and the edit behind them may stay at either end.
+        assert words <= expected[doc_id] and len(words) >= max(50, len(expected[doc_id]) - 6)
+
+
 def test_no_documents_give_no_rows(spark):
     assert cut_repeated_passages(documents(spark, [])).collect() == []

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from functools import lru_cache
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text. A matched word earns 1.
@@ -134,9 +135,78 @@ def align(
             middle = (first + last) / 2
             worst = max(range(first, last), key=lambda i: (gaps[i], -abs(i - middle)))
             pending += [(worst + 1, last), (first, worst)]
+    return passages + _narrow_passages(text, source, blocks, gaps, passages, min_words, identity)
+
+
+def _narrow_passages(
+    text: list[int],
+    source: list[int],
+    blocks: Sequence[Match],
+    gaps: Sequence[float],
+    known: Sequence[Passage],
+    min_words: int,
+    identity: float,
+) -> list[Passage]:
+    """The passages outside the known ones that splitting at the worst gap misses.
+
+    Every run of blocks is tried, also with the single equal words beyond its ends.
+    """
+    runs = [[]]
+    for number, (block, gap) in enumerate(zip(blocks, [0, *gaps])):
+        taken = any(one.start <= block.start < one.end for one in known)
+        if taken or gap == float("inf"):
+            runs.append([])
+        if not taken:
+            runs[-1].append(number)
+
+    passages, reach = [], 2 * LONGEST_CHANGE
+    for run in runs:
+        if not run or blocks[run[-1]].end - blocks[run[0]].start + 2 * reach < min_words:
+            continue
+        starts, ends = [], []
+        for number, spent in zip(run, accumulate(gaps[run[0] : run[-1]], initial=0)):
+            block = blocks[number]
+            sides = (text, block.start, block.end), (source, block.origin, block.origin_end)
+            behind = _rims(*(tuple(words[max(at - reach, 0) : at][::-1]) for words, at, _ in sides))
+            ahead = _rims(*(tuple(words[at : at + reach]) for words, _, at in sides))
+            starts += [(block.start - size, number, spent - edits) for size, edits in behind]
+            ends += [(block.end + size, number, spent + edits) for size, edits in ahead]
+        # A nearer end is worth trying only if it leaves more edits to spare than all further ones.
+        useful, most, done = [], float("-inf"), 0
+        for end, last, after in sorted(ends, key=lambda end: (-end[0], end[2])):
+            if (spare := (1 - identity) * end - after) > most:
+                useful.append((end, last, after))
+                most = spare
+        for start, first, before in sorted(starts):
+            for end, last, after in useful:
+                length, edits = end - start, int(after - before)
+                if end <= done or length < min_words:
+                    break
+                if first <= last and length - edits >= identity * length:
+                    passages.append(Passage(start, end, edits))
+                    done = end
     return passages
 
 
+@lru_cache(maxsize=4096)
+def _rims(ours: tuple[int, ...], theirs: tuple[int, ...]) -> list[tuple[int, int]]:
+    """The words and edits of each beginning of ``ours`` that may be added to a passage.
+
+    It ends in an equal word, and at most half of it is edited. Otherwise a common word that both
+    texts have by chance would draw the unrelated words before it into the passage.
+    """
+    rims, known = [(0, 0)], set(theirs)
+    shared = accumulate(word in known for word in ours)
+    longest = max((size for size, n in enumerate(shared, 1) if 2 * n >= size), default=0)
+    row = list(range(len(theirs) + 1))
+    for size, word in enumerate(ours[:longest], 1):
+        edits = min((cost for cost, other in zip(row, theirs) if word == other), default=size)
+        if 2 * edits <= size:
+            rims.append((size, edits))
+        row = _next_distances(row, word, theirs)
+    return rims
+
+
 def _exact_parts(text: list[int], source: list[int], chain: Sequence[Match]) -> Iterator[Match]:
     """The runs of equal words in a chain's matches, cut so that they overlap in neither text."""
     end = origin_end = 0
@@ -188,7 +258,13 @@ def _gap_edits(ours: list[int], theirs: list[int]) -> float:
         return float("inf")
     row = list(range(len(theirs) + 1))
     for word in ours:
-        above, row = row, [row[0] + 1]
-        for place, other in enumerate(theirs):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (word != other)))
+        row = _next_distances(row, word, theirs)
     return row[-1] if row[-1] <= LONGEST_CHANGE else float("inf")
+
+
+def _next_distances(above: list[int], word: int, theirs: list[int]) -> list[int]:
+    """A text's edit distances to each beginning of ``theirs``, once it has one more word."""
+    row = [above[0] + 1]
+    for place, other in enumerate(theirs):
+        row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (word != other)))
+    return row
