@@ -124,6 +124,23 @@ def test_each_fault_is_named_and_no_message_is_lost(faults):
         assert len(json.loads(row.transcript)["messages"]) == row.n_messages == len(rows)
 
 
+def test_arguments_are_checked_as_deep_as_their_schema_goes(spark):
+    schema, good, bad = BOOKING, {"city": "Oslo"}, {"nights": "two"}
+    for _ in range(10):
+        schema = {"properties": {"legs": {"items": schema}}}
+        good, bad = {"legs": [good]}, {"legs": [bad]}
+    rows = [answers(n, 1, "a") for n in (0, 1)]
+    for n, value in enumerate([good, bad]):
+        rows.append(asks(n, 0, call("a", name="trip", arguments=json.dumps(value))))
+    tools = table(spark, [("trip", json.dumps(schema))], "name string, parameters string")
+    found = transcripts(link_tool_calls(table(spark, rows, MESSAGE_SCHEMA), tools)).collect()
+    path = "$" + ".legs[0]" * 10
+    assert {row.conv_id: row.problems for row in found} == {
+        0: [],
+        1: [f"a: missing {path}.city", f"a: wrong_type {path}.nights"],
+    }
+
+
 def test_long_conversation_comes_in_parts_with_every_call_after_those_it_needs(spark):
     dice, rows, needs = random.Random(1), [], {}
     for turn in range(0, 600, 2):

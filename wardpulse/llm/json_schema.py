@@ -6,28 +6,44 @@ The keywords ``type``, ``enum``, ``minimum``, ``maximum``, ``required``, ``addit
 
 from __future__ import annotations
 
-_KEYWORDS = (
-    "type: variant, enum: array<variant>, minimum: double, maximum: double, "
-    "required: array<string>, additionalProperties: boolean"
+# One level of a schema. Those below it stay variants until a value reaches them.
+SCHEMA_TYPE = (
+    "struct<type: variant, enum: array<variant>, minimum: double, maximum: double, "
+    "required: array<string>, additionalProperties: boolean, "
+    "properties: map<string, variant>, items: variant>"
 )
+_NODES = f"array<struct<value: variant, schema: {SCHEMA_TYPE}, path: string>>"
 
 
-def schema_type(depth: int) -> str:
-    """The Spark type of a schema that describes values nested ``depth`` deep."""
-    if not depth:
-        return f"struct<{_KEYWORDS}>"
-    inner = schema_type(depth - 1)
-    return f"struct<{_KEYWORDS}, properties: map<string, {inner}>, items: {inner}>"
+def most_levels(schema_json: str) -> str:
+    """SQL for a bound on the levels of a schema in JSON: each of them opens a brace."""
+    return f"length({schema_json}) - length(replace({schema_json}, '{{'))"
 
 
-def violations(value: str, schema: str, depth: int, path: str = "'$'") -> str:
+def violations(value: str, schema: str, levels: str) -> str:
     """SQL for the list of faults of a variant, such as ``wrong_type $.tags[1]``.
 
-    ``value``, ``schema`` (of ``schema_type(depth)``) and ``path`` are SQL too. A null schema allows
-    anything.
+    ``value``, ``schema`` (of ``SCHEMA_TYPE``) and its ``most_levels`` are SQL too. A null schema
+    allows anything. The value is walked level by level, so one expression serves any depth.
     """
-    node, key, item, place = (f"{name}{depth}" for name in ("node", "key", "item", "place"))
-    json, fields = f"{node}.json", f"{node}.fields"
+    # Each value is decoded once for all keywords.
+    decoded = """transform(filter(walk.open, node -> node.schema IS NOT NULL), node -> named_struct(
+        'value', node.value, 'schema', node.schema, 'path', node.path,
+        'json', to_json(node.value), 'fields', try_cast(node.value AS map<string, variant>)))"""
+    step = f"""transform(array({decoded}), nodes -> named_struct(
+        'faults', concat(walk.faults, flatten(transform(nodes, node -> {_own_faults("node")}))),
+        'open', flatten(transform(nodes, node -> {_children("node")}))))[0]"""
+    return f"""aggregate(
+        sequence(0, nvl({levels}, 0)),
+        named_struct('faults', cast(array() AS array<string>),
+                     'open', cast(array(struct({value}, {schema}, '$')) AS {_NODES})),
+        (walk, level) -> if(size(walk.open) = 0, walk, {step}),
+        walk -> walk.faults)"""
+
+
+def _own_faults(node: str) -> str:
+    """SQL for the faults of a decoded value, without those of the values in it."""
+    json, fields, schema, path = (f"{node}.{name}" for name in ("json", "fields", "schema", "path"))
     # A cast that fails costs an exception, so only what begins like a number is tried.
     number = f"if(contains('-0123456789', left({json}, 1)), try_cast({json} AS double), NULL)"
     kinds = f"""CASE left({json}, 1)
@@ -35,32 +51,31 @@ def violations(value: str, schema: str, depth: int, path: str = "'$'") -> str:
         WHEN 't' THEN array('boolean') WHEN 'f' THEN array('boolean') WHEN 'n' THEN array('null')
         ELSE if({number} % 1 = 0, array('number', 'integer'), array('number')) END"""
     allowed = f"nvl(try_cast({schema}.type AS array<string>), array(string({schema}.type)))"
-    declared = f"nvl(map_keys({schema}.properties), array())" if depth else "NULL"
+    declared = f"nvl(map_keys({schema}.properties), array())"
     lists = [
         f"""array(
             if(NOT arrays_overlap({kinds}, {allowed}), 'wrong_type ' || {path}, NULL),
-            if(NOT exists({schema}.enum, {item} -> to_json({item}) = {json}),
+            if(NOT exists({schema}.enum, item -> to_json(item) = {json}),
                'not_in_enum ' || {path}, NULL),
             if({number} < {schema}.minimum OR {number} > {schema}.maximum,
                'out_of_range ' || {path}, NULL))""",
         f"""transform(array_except({schema}.required, map_keys({fields})),
-            {key} -> 'missing ' || {path} || '.' || {key})""",
+            key -> 'missing ' || {path} || '.' || key)""",
         f"""transform(
             if(NOT {schema}.additionalProperties,
                array_except(map_keys({fields}), cast({declared} AS array<string>)), NULL),
-            {key} -> 'unexpected ' || {path} || '.' || {key})""",
+            key -> 'unexpected ' || {path} || '.' || key)""",
     ]
-    if depth:
-        of_field = f"try_element_at({schema}.properties, {item}.key)"
-        in_field = violations(f"{item}.value", of_field, depth - 1, f"{path} || '.' || {item}.key")
-        in_item = violations(item, f"{schema}.items", depth - 1, f"{path} || '[' || {place} || ']'")
-        items = f"try_cast({value} AS array<variant>)"
-        lists += [
-            f"flatten(transform(map_entries({fields}), {item} -> {in_field}))",
-            f"flatten(transform({items}, ({item}, {place}) -> {in_item}))",
-        ]
-    faults = f"array_compact(flatten(array_compact(array({', '.join(lists)}))))"
-    # The value is decoded once for all keywords.
-    decoded = f"""named_struct(
-        'json', to_json({value}), 'fields', try_cast({value} AS map<string, variant>))"""
-    return f"if({schema} IS NULL, array(), transform(array({decoded}), {node} -> {faults})[0])"
+    return f"array_compact(flatten(array_compact(array({', '.join(lists)}))))"
+
+
+def _children(node: str) -> str:
+    """SQL for the fields or items of a decoded value, each with its schema and path."""
+    of_field = f"try_element_at({node}.schema.properties, field.key)"
+    fields = f"""transform(map_entries({node}.fields), field -> named_struct(
+        'value', field.value, 'schema', try_cast({of_field} AS {SCHEMA_TYPE}),
+        'path', {node}.path || '.' || field.key))"""
+    items = f"""transform(try_cast({node}.value AS array<variant>), (item, place) -> named_struct(
+        'value', item, 'schema', try_cast({node}.schema.items AS {SCHEMA_TYPE}),
+        'path', {node}.path || '[' || place || ']'))"""
+    return f"coalesce({fields}, {items}, array())"

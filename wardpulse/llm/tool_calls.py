@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardpulse.llm.json_schema import schema_type, violations
+from wardpulse.llm.json_schema import SCHEMA_TYPE, most_levels, violations
 from wardpulse.llm.shuffles import stored
 from wardpulse.operators.joins import broadcast_if_small
 from wardpulse.sources.scratch import materialise
@@ -51,12 +51,12 @@ _CANONICAL_JSON = """to_json(named_struct(
 ), map('ignoreNullFields', 'true'))"""
 
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame, depth: int = 3) -> DataFrame:
+def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """Each message as ``json``, where it belongs (``conv_id``, ``turn``, ``place``), and faults.
 
     ``messages`` has the columns of ``MESSAGE_SCHEMA``: a call's ``after`` lists the calls that it
     depends on, and a message with a ``tool_call_id`` is a result. ``tools`` has each tool's
-    ``name`` and the JSON schema of its ``parameters``, which is checked ``depth`` levels down. A
+    ``name`` and the JSON schema of its ``parameters``, which is checked to its full depth. A
     message is at place 0 of its turn, and its results follow from place 1.
 
     Nothing is dropped for a fault; it is named in the ``problems`` of a row of that turn, which may
@@ -77,7 +77,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, depth: int = 3) -> Da
         .select("*", F.expr(f"inline(array({_ORDERED_CALLS}))"))
         .withColumn("calls", F.concat("done", "open"))
     )
-    calls = stored(_checked_calls(ordered, tools, depth), "calls")
+    calls = stored(_checked_calls(ordered, tools), "calls")
     answers = ordered.where("tool_call_id IS NOT NULL")
     ledger = stored(_ledger(calls, answers), "ledger")
 
@@ -169,9 +169,10 @@ def _section_cuts(rows: DataFrame, most: int) -> DataFrame:
     )
 
 
-def _checked_calls(ordered: DataFrame, tools: DataFrame, depth: int) -> DataFrame:
+def _checked_calls(ordered: DataFrame, tools: DataFrame) -> DataFrame:
     """Where each call stands, its ``id``, ``after``, and the ``problems`` that it has by itself."""
-    schema = F.expr(f"try_cast(try_parse_json(parameters) AS {schema_type(depth)})")
+    schema = F.expr(f"try_cast(try_parse_json(parameters) AS {SCHEMA_TYPE})")
+    levels = F.expr(most_levels("parameters"))
     known = broadcast_if_small(
         tools.groupBy("name").agg(F.max("parameters").alias("parameters"), F.lit(1).alias("known"))
     )
@@ -180,12 +181,12 @@ def _checked_calls(ordered: DataFrame, tools: DataFrame, depth: int) -> DataFram
               if(place > free, 'dependency_cycle', NULL),
               if(known IS NULL, 'unknown_tool', NULL)),
         if(parsed IS NULL, array('malformed_arguments'),
-           {violations("parsed", "schema", depth)})))"""
+           {violations("parsed", "schema", "levels")})))"""
     of_message = ("conv_id", "turn", "message")
     return (
         ordered.selectExpr(*of_message, "size(done) AS free", "posexplode(calls) AS (number, call)")
         .selectExpr(*of_message, "free", "number + 1 AS place", "call.*")
-        .join(known.withColumn("schema", schema), "name", "left")
+        .join(known.withColumns({"schema": schema, "levels": levels}), "name", "left")
         .withColumn("parsed", F.try_parse_json("arguments"))
         .selectExpr(*of_message, "place", "id", "after", f"{problems} AS problems")
     )
