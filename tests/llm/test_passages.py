@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, documents, in_any_order, prose, stored_texts, text
-from wardpulse.llm import queries, shuffles
+from wardpulse.llm import passage_search, queries, shuffles
 from wardpulse.llm.chaining import GAP_COST, Match, align, chain_scores, collinear_chains
 from wardpulse.llm.passages import cut_repeated_passages
 from wardpulse.operators import joins
@@ -170,5 +171,45 @@ def test_short_passages_are_found_with_up_to_a_fifth_of_their_words_edited(spark
         assert words <= expected[doc_id] and len(words) >= max(50, len(expected[doc_id]) - 6)
 
 
+def test_texts_with_only_a_phrase_in_common_are_not_aligned(spark, monkeypatch):
+    aligned_tiles, meetings = passage_search._aligned_tiles, []
+
+    def counted(tiles, *others):
+        meetings.append(tiles.count())
+        return aligned_tiles(tiles, *others)
+
+    monkeypatch.setattr(passage_search, "_aligned_tiles", counted)
+    # Each text ends a frequent line of its own with the phrase, which is thus its rarest seed.
+    lines = [text(48, f"line {n}") for n in range(10)]
+    rows = list(enumerate([*lines * 20, *(f"{line} one of these" for line in lines)]))
+    cut = cut_repeated_passages(documents(spark, rows)).collect()
+    assert [row.doc_id for row in cut if row.passages] == []
+    assert sum(meetings) == 0
+
+
+@settings(max_examples=300)
+@given(st.randoms(use_true_random=True), st.integers(50, 90), st.floats(0, 0.6))
+def test_no_seed_of_a_passage_is_ruled_out_whatever_else_is_shared(dice, size, chance):
+    edited, source, common = set(dice.sample(range(size), size // 5)), [], []
+    for word in range(size):
+        source += dice.choice([[], [-1], [-1, word]]) if word in edited else [word]
+        if source[-3:] == [word - 2, word - 1, word] and word >= 2:
+            common.append((word - 2, len(source) - 3))
+    for in_source, seeds in zip((False, True), zip(*common)):
+        places = np.array(sorted({*seeds, *(n for n in range(-30, 140) if dice.random() < chance)}))
+        possible, _ = passage_search._in_possible_passage(
+            places, np.zeros_like(places), 50, 0.8, in_source=in_source
+        )
+        assert set(seeds) <= set(places[possible])
+
+
+def test_seeds_that_need_too_many_edits_are_ruled_out():
+    for places in (np.arange(0, 400, 2), np.arange(12), np.array([*range(6), *range(14, 20)])):
+        possible, _ = passage_search._in_possible_passage(
+            places, np.zeros_like(places), 50, 0.8, in_source=False
+        )
+        assert not possible.any()
+
+
 def test_no_documents_give_no_rows(spark):
     assert cut_repeated_passages(documents(spark, [])).collect() == []
