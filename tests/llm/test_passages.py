@@ -187,6 +187,26 @@ def test_texts_with_only_a_phrase_in_common_are_not_aligned(spark, monkeypatch):
     assert sum(meetings) == 0
 
 
+def packed(words):
+    return np.array(words, passage_search.WORD_TYPE).tobytes()
+
+
+@settings(max_examples=100)
+@given(st.sets(st.integers(0, 29), max_size=9), st.sets(st.integers(0, 29), max_size=3))
+def test_looping_texts_give_the_passages_that_chaining_finds(changed, lost):
+    ours = list(range(30)) * 5
+    theirs = ([word + 100 * (word in changed) for word in range(30) if word not in lost] * 5)[7:]
+    found = passage_search._tile_passages(packed(ours), [(1, packed(theirs))], 50, 0.8)
+    assert [one[:3] for one in found] == passage_search.passages_between(ours, theirs, 50, 0.8)
+
+
+def test_later_holders_are_aligned_for_as_long_as_they_share_uncut_seeds():
+    words = list(range(140))
+    holders = enumerate(map(packed, [words[:70], words[:70], words[5:60], words[20:71], words]))
+    found = passage_search._tile_passages(packed(words), holders, 50, 0.8)
+    assert list(found) == [(0, 70, 0, 0), (20, 71, 0, 3), (0, 140, 0, 4)]
+
+
 @settings(max_examples=300)
 @given(st.randoms(use_true_random=True), st.integers(50, 90), st.floats(0, 0.6))
 def test_no_seed_of_a_passage_is_ruled_out_whatever_else_is_shared(dice, size, chance):
