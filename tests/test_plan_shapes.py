@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import setting
+from tests.builders import series, setting, stored
 from wardpulse.operators import baseline
 from wardpulse.operators.cleaning import timed_readings
 from wardpulse.operators.rules import apply_rules, load_rules
 from wardpulse.operators.sustained import flag_sustained
 from wardpulse.operators.windows import window_stats
 from wardpulse.plans import detection, intake, modelling, reporting
+from wardpulse.sources import deliveries
 from wardpulse.sources.scratch import materialise
 from wardpulse.sources.tables import read_table
 
@@ -84,3 +85,18 @@ def test_baselines_scan_the_readings_once_and_stay_in_the_jvm(
     plans = capsys.readouterr().out
     assert plans.count("FileScan") == 1
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plans)
+
+
+def test_deliveries_are_written_unsorted_from_small_splits(spark, tmp_path, monkeypatch):
+    write, settings = deliveries.write_partitioned, {}
+
+    def watched(rows, *others):
+        settings.update(rows.sparkSession.conf.getAll)
+        write(rows, *others)
+
+    monkeypatch.setattr(deliveries, "write_partitioned", watched)
+    readings = stored(spark.newSession(), series("P", [60, 61, 62]))
+    days = deliveries.deliveries_of(readings, str(tmp_path), ["heart_rate"])
+    assert [days.read(day).count() for day in days.release()] == [2, 1]
+    assert int(settings["spark.sql.maxConcurrentOutputFileWriters"]) > 1
+    assert settings["spark.sql.files.maxPartitionBytes"] == "16m"
