@@ -12,7 +12,7 @@ from wardpulse.operators.rules import apply_rules, load_rules
 from wardpulse.operators.sustained import flag_sustained
 from wardpulse.operators.windows import window_stats
 from wardpulse.plans import detection, intake, modelling, reporting
-from wardpulse.sources import deliveries
+from wardpulse.sources import deliveries, folders, tables
 from wardpulse.sources.scratch import materialise
 from wardpulse.sources.tables import read_table
 
@@ -100,3 +100,19 @@ def test_deliveries_are_written_unsorted_from_small_splits(spark, tmp_path, monk
     assert [days.read(day).count() for day in days.release()] == [2, 1]
     assert int(settings["spark.sql.maxConcurrentOutputFileWriters"]) > 1
     assert settings["spark.sql.files.maxPartitionBytes"] == "16m"
+
+
+def divided_plan(query, spark, data_dir, capsys, monkeypatch):
+    """The plan of a query whose readings fill three tasks per core, and that number of tasks."""
+    expected, tasks = query(spark, data_dir).count(), 3 * spark.sparkContext.defaultParallelism
+    files = read_table(spark, data_dir, "vital_readings").inputFiles()
+    size = sum(folders.file_size(spark, file) for file in files)
+    monkeypatch.setattr(tables, "STORED_BYTES_PER_TASK", -(-size // tasks))
+    rows = query(spark, data_dir)
+    assert rows.count() == expected
+    return executed_plan(rows, capsys), tasks
+
+
+def test_more_readings_give_the_length_sweep_more_tasks(spark, small_dir, capsys, monkeypatch):
+    plan, tasks = divided_plan(reporting.window_length_sweep, spark, small_dir, capsys, monkeypatch)
+    assert re.search(rf"hashpartitioning\(patient_id#\d+, block#\w+, {tasks}\)", plan)

@@ -16,6 +16,7 @@ from wardpulse.operators.sustained import ends_run, flag_sustained
 from wardpulse.operators.timeline import BLOCK_SLOTS, Timeline
 from wardpulse.operators.windows import merged_measures, window_stats, with_bounds, with_mean
 from wardpulse.settings import HIGH_HEART_RATE, Condition
+from wardpulse.sources.tables import partitions_for
 
 
 def sweep_thresholds(
@@ -73,7 +74,9 @@ def sweep_window_lengths(
     timeline = Timeline(
         condition.entity, back=back, block_slots=unit * math.ceil(max(BLOCK_SLOTS, back) / unit)
     )
-    panes = timeline.split(window_stats(readings, replace(condition, window_seconds=pane)))
+    panes = timeline.split(
+        window_stats(readings, replace(condition, window_seconds=pane)), partitions_for(readings)
+    )
 
     width = (F.col("window_seconds") / pane).cast("long")
     windows = _regroup(
