@@ -119,6 +119,16 @@ def test_copies_count_once_and_are_forgotten_with_their_window(spark, feed):
     assert run.state_rows == 1
 
 
+def test_distinct_readings_of_a_window_share_one_row_of_state(spark, feed):
+    run = Run(closed_distinct_windows(feed.stream(spark)).drop("window"), feed)
+    rates = (-(2**31), -1, 0, 70, 2**31 - 1)
+    readings = [reading("P", at(0, second), rate) for second in (0, 1, 119) for rate in rates]
+    run.deliver(readings)
+    assert run.state_rows == 1
+    windows = run.deliver(readings + tick(1))
+    assert tuples(windows, *measure_columns(HIGH_HEART_RATE)) == [(15, 204, max(rates), min(rates))]
+
+
 def test_rules_with_different_windows_share_one_restartable_stream(spark, feed, caplog):
     rules = [
         (1, "heart_rate", "above", 100.0, 120, 2, True),
