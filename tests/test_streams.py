@@ -30,6 +30,7 @@ from wardpulse.operators.cleaning import usable_readings
 from wardpulse.operators.rules import load_rules
 from wardpulse.operators.sustained import flag_sustained
 from wardpulse.operators.windows import measure_columns, window_stats
+from wardpulse.plans import monitoring
 from wardpulse.settings import CATCH_UP, HIGH_HEART_RATE
 from wardpulse.sources.schemas import TABLE_SCHEMAS
 from wardpulse.streaming import outputs
@@ -111,6 +112,22 @@ def test_pause_is_bridged_below_ten_minutes_and_state_is_released(spark, feed):
     assert run.state_rows == 1
 
 
+def test_one_run_closes_each_delivery_before_the_next(spark, tmp_path, monkeypatch):
+    start, started = Sink.start, []
+
+    def counted(*arguments):
+        started.append(start(*arguments))
+        return started[-1]
+
+    monkeypatch.setattr(Sink, "start", counted)
+    too_late = [reading("P", at(0), 0, received_at=at(3))]
+    readings = series("P", [120, None, None, 120]) + tick(1) + too_late + tick(4)
+    stored(spark, readings).write.parquet(f"{tmp_path}/vital_readings.parquet")
+    alerts = monitoring.stream_idle_reset(spark, str(tmp_path))
+    assert tuples(alerts, "patient_id", "window_start", "gap_seconds") == [("P", at(3), 240)]
+    assert [query.isActive for query in started] == [False]
+
+
 def test_copies_count_once_and_are_forgotten_with_their_window(spark, feed):
     run = Run(closed_distinct_windows(feed.stream(spark)).drop("window"), feed)
     run.deliver([reading("P", at(0), 60)] * 3 + [reading("P", at(0, 119), 60)])
