@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import series, setting, stored
+from tests.builders import START, series, setting, stored
+from wardpulse.jobs import merge
 from wardpulse.operators import baseline
 from wardpulse.operators.cleaning import timed_readings
 from wardpulse.operators.rules import apply_rules, load_rules
 from wardpulse.operators.sustained import flag_sustained
 from wardpulse.operators.windows import window_stats
 from wardpulse.plans import detection, intake, modelling, reporting
-from wardpulse.sources import deliveries, folders, tables
+from wardpulse.sources import deliveries, folders, tables, versioned
 from wardpulse.sources.scratch import materialise
 from wardpulse.sources.tables import read_table
 
@@ -116,3 +117,16 @@ def divided_plan(query, spark, data_dir, capsys, monkeypatch):
 def test_more_readings_give_the_length_sweep_more_tasks(spark, small_dir, capsys, monkeypatch):
     plan, tasks = divided_plan(reporting.window_length_sweep, spark, small_dir, capsys, monkeypatch)
     assert re.search(rf"hashpartitioning\(patient_id#\d+, block#\w+, {tasks}\)", plan)
+
+
+def test_a_delivery_of_readings_is_shuffled_and_sorted_once(spark, tmp_path, capsys, monkeypatch):
+    write, plans = versioned.write_partitioned, []
+
+    def explained(rows, *others):
+        plans.append(executed_plan(rows, capsys))
+        write(rows, *others)
+
+    monkeypatch.setattr(versioned, "write_partitioned", explained)
+    merge.merge_readings(stored(spark, series("P", [60, 61, 62]) * 2), START.date(), str(tmp_path))
+    assert [(plan.count("- Exchange "), plan.count(" Sort [")) for plan in plans] == [(1, 1)]
+    assert merge.merged_readings(spark, str(tmp_path)).read().count() == 3

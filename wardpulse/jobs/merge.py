@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardpulse.functions.clock import utc_date
+from wardpulse.functions.clock import slot_of, utc_date
 from wardpulse.operators.cleaning import usable_readings
 from wardpulse.operators.windows import merged_measures, window_stats, with_mean
 from wardpulse.settings import HIGH_HEART_RATE, Condition
@@ -28,6 +28,9 @@ _WINDOWS_SCHEMA = """
     reading_count bigint, sum_heart_rate bigint, max_heart_rate int, min_heart_rate int,
     last_delivery date, delivery_count bigint, window_date date"""
 
+# A patient's readings of so long a stretch are shuffled side by side, where they compress well.
+_STRETCH_SECONDS = 600
+
 
 def merge_readings(delivery: DataFrame, day: date, table: str) -> bool:
     """Keep one row per patient and second: the version received last, and a count of all versions.
@@ -56,7 +59,9 @@ def merge_windows(
 
 def merged_readings(spark: SparkSession, table: str) -> VersionedTable:
     """The table that ``merge_readings`` keeps."""
-    return VersionedTable(spark, table, _READINGS_SCHEMA, ("event_date",), _latest_versions)
+    return VersionedTable(
+        spark, table, _READINGS_SCHEMA, ("event_date",), _latest_versions, rebalance=False
+    )
 
 
 def merged_windows(spark: SparkSession, table: str) -> VersionedTable:
@@ -65,8 +70,11 @@ def merged_windows(spark: SparkSession, table: str) -> VersionedTable:
 
 
 def _latest_versions(rows: DataFrame) -> DataFrame:
+    """Few readings have several versions, so they are sorted and merged only after the shuffle."""
     return (
-        rows.groupBy("patient_id", "event_time", "event_date")
+        rows.withColumn("stretch", slot_of("event_time", _STRETCH_SECONDS))
+        .repartition("patient_id", "stretch")
+        .groupBy("event_date", "patient_id", "stretch", "event_time")
         .agg(
             F.max(F.struct("received_at", "arrival_id", *VITALS)).alias("latest"),
             F.sum("version_count").alias("version_count"),
