@@ -130,3 +130,9 @@ def test_a_delivery_of_readings_is_shuffled_and_sorted_once(spark, tmp_path, cap
     merge.merge_readings(stored(spark, series("P", [60, 61, 62]) * 2), START.date(), str(tmp_path))
     assert [(plan.count("- Exchange "), plan.count(" Sort [")) for plan in plans] == [(1, 1)]
     assert merge.merged_readings(spark, str(tmp_path)).read().count() == 3
+
+
+def test_more_readings_give_resampling_more_tasks(spark, small_dir, capsys, monkeypatch):
+    plan, tasks = divided_plan(intake.resampled_vitals, spark, small_dir, capsys, monkeypatch)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == [str(tasks)] * 2
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]

@@ -11,6 +11,7 @@ from wardpulse.functions.clock import HOUR_SECONDS
 from wardpulse.functions.values import finite
 from wardpulse.operators.timeline import Timeline
 from wardpulse.sources.schemas import VITALS
+from wardpulse.sources.tables import partitions_for
 
 
 def resample(
@@ -27,7 +28,11 @@ def resample(
     """
     if step_seconds < 1 or longest_gap_seconds < 1:
         raise ValueError("step_seconds and longest_gap_seconds must be positive")
-    points = readings.groupBy("patient_id", F.unix_seconds("event_time").alias("slot")).agg(
+    timed = readings.withColumn("slot", F.unix_seconds("event_time"))
+    if partitions := partitions_for(readings):
+        # Nearly every reading is a point, so a task that reads them would hold all of its split.
+        timed = timed.repartition(partitions, "patient_id", "slot")
+    points = timed.groupBy("patient_id", "slot").agg(
         *(F.avg(finite(metric)).alias(metric) for metric in metrics)
     )
     reach, second = longest_gap_seconds, F.col("slot")
@@ -50,7 +55,7 @@ def resample(
     first, last = second + F.pmod(-second, F.lit(step_seconds)), F.col("until") - 1
     grid = F.when(first <= last, F.sequence(first, last, F.lit(step_seconds)))
     return (
-        timeline.rejoin(timeline.split(points).withColumns(nearest))
+        timeline.rejoin(timeline.split(points, partitions).withColumns(nearest))
         .withColumn("grid", F.explode(grid))
         .select(
             "patient_id",
