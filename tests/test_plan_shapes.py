@@ -136,3 +136,8 @@ def test_more_readings_give_resampling_more_tasks(spark, small_dir, capsys, monk
     plan, tasks = divided_plan(intake.resampled_vitals, spark, small_dir, capsys, monkeypatch)
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == [str(tasks)] * 2
     assert "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
+def test_more_readings_give_sliding_windows_more_tasks(spark, small_dir, capsys, monkeypatch):
+    plan, tasks = divided_plan(reporting.sliding_only_alerts, spark, small_dir, capsys, monkeypatch)
+    assert re.search(rf"hashpartitioning\(patient_id#\d+, block#\w+, {tasks}\)", plan)

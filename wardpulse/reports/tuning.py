@@ -118,7 +118,10 @@ def compare_sliding_windows(
     # Slots count slides here, and a window is named after the pane in which it begins.
     reach = runs * width - 1
     timeline = Timeline(condition.entity, back=reach, ahead=reach + width - 1)
-    panes = timeline.split(window_stats(readings, replace(condition, window_seconds=slide_seconds)))
+    panes = timeline.split(
+        window_stats(readings, replace(condition, window_seconds=slide_seconds)),
+        partitions_for(readings),
+    )
     windows = _regroup(
         panes.withColumn("shift", F.explode(F.lit(list(range(width))))),
         condition,
