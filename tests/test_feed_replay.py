@@ -2,9 +2,12 @@
 
 from pathlib import Path
 
-from tests.builders import at, table
+from tests.builders import at, series, table, tuples
 from wardpulse.jobs.feed_replay import FeedReplay
+from wardpulse.settings import CATCH_UP
+from wardpulse.sources.feed import stream_feed
 from wardpulse.sources.schemas import FEED_HEADER, TABLE_SCHEMAS
+from wardpulse.streaming.sinks import Sink
 
 
 def file_numbers(folder):
@@ -20,3 +23,18 @@ def test_inbox_holds_only_the_running_trigger_and_the_next(spark, tmp_path):
         seen.append(file_numbers(replay.inbox))
     assert seen == [[0, 1, 2, 3], [2, 3, 4, 5], [2, 3, 4, 5], [4, 5, 6], [6], []]
     assert file_numbers(replay.played) == list(range(7))
+
+
+def test_files_read_as_bytes_give_the_same_lines(spark, feed, tmp_path):
+    def lines(decompress):
+        rows = stream_feed(spark, feed.path, CATCH_UP, decompress=decompress)
+        sink = Sink.inside(str(tmp_path), f"lines-{decompress}")
+        sink.catch_up(rows)
+        return tuples(sink.read(spark, rows.schema))
+
+    feed.drop(series("Zoë", [60, 120]))
+    # The damaged files are made up for the test.
+    for text in ("", '\ufeff\nheader\r\n  \r\nx,"P,1",98.0\r\n', "header\na\rb,\0"):
+        feed.drop_text(text)
+    as_bytes = lines(False)
+    assert as_bytes == lines(True) and len(as_bytes) == 5
