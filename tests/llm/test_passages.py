@@ -179,12 +179,13 @@ def test_texts_with_only_a_phrase_in_common_are_not_aligned(spark, monkeypatch):
         return aligned_tiles(tiles, *others)
 
     monkeypatch.setattr(passage_search, "_aligned_tiles", counted)
-    # Each text ends a frequent line of its own with the phrase, which is thus its rarest seed.
+    # Each text ends a repeated line of its own with the phrase, which is thus its rarest seed.
     lines = [text(48, f"line {n}") for n in range(10)]
     rows = list(enumerate([*lines * 20, *(f"{line} one of these" for line in lines)]))
     cut = cut_repeated_passages(documents(spark, rows)).collect()
     assert [row.doc_id for row in cut if row.passages] == []
-    assert sum(meetings) == 0
+    # The 21 texts of each line meet one another, and no text of another line.
+    assert sum(meetings) == 10 * (21 * 20 // 2)
 
 
 def packed(words):
