@@ -3,14 +3,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, documents, in_any_order, prose, stored_texts, text
-from wardpulse.llm import passage_search, queries, shuffles
+from wardpulse.llm import passage_search, passages, queries, shuffles
 from wardpulse.llm.chaining import GAP_COST, Match, align, chain_scores, collinear_chains
 from wardpulse.llm.passages import cut_repeated_passages
+from wardpulse.llm.words import numbered_set
 from wardpulse.operators import joins
 
 MATCHES = st.builds(Match, st.integers(0, 200), st.integers(0, 200), st.integers(5, 30))
@@ -201,6 +203,48 @@ def test_looping_texts_give_the_passages_that_chaining_finds(changed, lost):
     assert [one[:3] for one in found] == passage_search.passages_between(ours, theirs, 50, 0.8)
 
 
+def close_pairs(pairs):
+    ours, theirs = (pa.array(map(packed, side)) for side in zip(*pairs))
+    return passage_search._close_pairs(ours, theirs, 50, 0.8).tolist()
+
+
+def test_tiles_whose_common_words_lie_far_apart_are_not_aligned():
+    ours = [1] * 20 + [2] * 20 + [3] * 20
+    scattered = [word for word in (1, 7, 2, 8, 3) for _ in range(60)]
+    assert close_pairs([(ours, scattered), (ours, ours), (ours, [9] * 60)]) == [1]
+    assert close_pairs([(ours, [9] * 60)]) == []
+
+
+def test_shortcuts_before_the_alignment_lose_no_passage(monkeypatch):
+    dice, pairs = random.Random(5), []
+    for _ in range(1_500):
+        vocabulary = range(dice.choice([12, 100, 100_000]))
+        theirs = dice.choices(vocabulary, k=dice.randint(45, 75))
+        ours = theirs.copy()
+        for _ in range(dice.randrange(6)):
+            place = dice.randrange(len(ours))
+            ours[place : place + dice.randrange(9)] = dice.choices(vocabulary, k=dice.randrange(9))
+        pairs.append([[*dice.choices(vocabulary, k=9), *side] for side in (ours, theirs)])
+    close = {n: passage_search.passages_between(*pairs[n], 50, 0.8) for n in close_pairs(pairs)}
+    monkeypatch.setattr(passage_search, "_is_isolated", lambda *_: False)
+    expected = [passage_search.passages_between(*pair, 50, 0.8) for pair in pairs]
+    assert [close.get(n, []) for n in range(len(pairs))] == expected
+    assert 500 < sum(map(bool, expected)) <= len(close) < len(pairs)
+
+
+def test_matches_of_a_repeated_word_with_one_origin_are_not_chained(monkeypatch):
+    monkeypatch.setattr(passages, "collinear_chains", lambda *_: pytest.fail("They were chained."))
+    places, zeros = np.arange(300), np.zeros(300, int)
+    assert not list(passages._chains(zeros + 1, zeros, places, zeros, passages.PassageRule()))
+
+
+@pytest.mark.parametrize("size, bits", [(0, 8), (999, 8), (999, 54), (999, 55), (999, 64)])
+def test_seeds_of_any_width_are_numbered_in_rising_order(size, bits):
+    seeds = np.random.default_rng(bits).integers(0, 1 << bits, size, np.uint64)
+    for found, expected in zip(numbered_set(seeds), np.unique(seeds, return_inverse=True)):
+        assert found.tolist() == expected.tolist()
+
+
 def test_later_holders_are_aligned_for_as_long_as_they_share_uncut_seeds():
     words = list(range(140))
     holders = enumerate(map(packed, [words[:70], words[:70], words[5:60], words[20:71], words]))

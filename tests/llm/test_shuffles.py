@@ -1,13 +1,16 @@
 """Fetching one value for many rows spreads them over tasks, and loses none."""
 
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from wardpulse.llm.shuffles import fetch, look_up
+from wardpulse.llm.shuffles import fetch, look_up, release_unused, settle
 from wardpulse.operators import joins
 from wardpulse.session import own_session
+from wardpulse.sources import folders
+from wardpulse.sources.scratch import shared_folder
 
 ROWS = 60_000
 
@@ -39,3 +42,23 @@ def test_rows_with_a_null_or_unknown_key_stay(unaided, monkeypatch, broadcast_by
     lookup = unaided.range(2).selectExpr("id", "'known'")
     found = look_up(rows, lookup, keys=["key"], spread_by=["id"]).select("key", "of_key").collect()
     assert Counter(found) == dict.fromkeys([(None, None), (1, "known"), (2, None)], 3_000)
+
+
+def test_settled_rows_leave_the_disk_at_the_first_release(spark):
+    shared_folder(spark)
+
+    def tables():
+        return set(folders.subfolders(spark, spark.sparkContext.getCheckpointDir()))
+
+    kept = settle(spark.range(5))
+    earlier = tables()
+    dropped = settle(spark.range(7))
+    own = tables() - earlier
+    assert own
+    del dropped
+    release_unused(spark)
+    deadline = time.monotonic() + 20
+    while own & tables() and time.monotonic() < deadline:
+        time.sleep(0.5)
+    assert not own & tables()
+    assert kept.count() == 5
