@@ -190,6 +190,21 @@ def test_texts_with_only_a_phrase_in_common_are_not_aligned(spark, monkeypatch):
     assert sum(meetings) == 10 * (21 * 20 // 2)
 
 
+def test_texts_that_share_a_line_are_joined_once_and_not_for_each_of_its_seeds(spark, monkeypatch):
+    meetings, joined = passage_search._meetings, []
+
+    def counted(wanted, holders):
+        sources = holders.selectExpr("home", "doc_id AS source_id")
+        joined.append(sources.join(wanted, "home").where("source_id < doc_id").count())
+        return meetings(wanted, holders)
+
+    monkeypatch.setattr(passage_search, "_meetings", counted)
+    rows = [(n, f"{text(20, n)} {text(45, 'line')} {text(20, -n - 1)}") for n in range(25)]
+    cut = cut_repeated_passages(documents(spark, rows)).collect()
+    assert [row.doc_id for row in cut if row.passages] == []
+    assert sum(joined) == 25 * 24 // 2
+
+
 def packed(words):
     return np.array(words, passage_search.WORD_TYPE).tobytes()
 
